@@ -1,0 +1,209 @@
+"""Parquet tables stored in parts, of which a load rewrites only those that it changes."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import replace
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from factload import catalog, folders
+from factload.folders import OwnFolder
+from factload.functions.literals import literal, sql_text
+from factload.functions.names import without
+from factload.operators.columns import fit_to_schema
+from factload.operators.merge import ACTION, Merge
+from factload.sinks.parquet import StagedTable
+from factload.sinks.partitioning import Partitioning
+from factload.sinks.table import Period, Written, action_counts, load_label
+
+# Table property that says how the table is divided.
+PARTITIONING_PROPERTY = "factload.partitioning"
+
+# The catalog's partition columns: the load that wrote a row, and the part that it belongs to.
+LOAD = "tbl_load"
+PART = "tbl_part"
+
+
+class Partition(NamedTuple):
+    """The rows that one load wrote to one part."""
+
+    load: str
+    part: str
+
+    @property
+    def folder(self) -> str:
+        """Where they lie below the table's home."""
+        return f"{LOAD}={self.load}/{PART}={self.part}"
+
+
+class PartitionedTable(StagedTable):
+    """A table whose files lie in ``<home>/tbl_load=<load>/tbl_part=<part>/``.
+
+    Readers see only the partitions that the catalog lists, so publishing is a catalog statement
+    and moves no file, which makes it safe on object stores too. ``read`` leaves out the two
+    partition columns; queries on the table itself can filter on ``tbl_part``.
+
+    What is collected to the application is one row per partition, never rows of the table.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, home: str, partitioning: Partitioning):
+        super().__init__(spark, name, home)
+        self.partitioning = partitioning
+
+    def read(self) -> DataFrame:
+        return self._labelled().drop(LOAD, PART)
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that make up the table now."""
+        if not self._is_divided():
+            return set()
+        return {
+            Partition(*(unquote(level.partition("=")[2]) for level in row.partition.split("/")))
+            for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        }
+
+    def rows_of_load(self, load_id: str | None) -> int | None:
+        if load_id is None:
+            return None
+        label = load_label(load_id)
+        written = [found for found in self.partitions() if found.load.startswith(label)]
+        return self._rows_in(written).count() if written else None
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> int:
+        if not self.exists():
+            return self.overwrite(rows, load_id)
+        published = self.rows_of_load(load_id)
+        if published is not None:
+            return published
+        self._divide()
+        return self._replace([], fit_to_schema(rows, self.read().schema), load_id)
+
+    def overwrite(self, rows: DataFrame, load_id: str | None = None) -> int:
+        staged, count = self._stage(rows, load_id)
+        self._publish(staged, rows.schema)
+        return count
+
+    def merge(self, merge: Merge, load_id: str | None = None) -> Written:
+        self._divide()
+        candidates = self._labelled()
+        if not without([self.partitioning.column], merge.rules.natural_key):
+            parts = merge.batch.agg(F.collect_set(self.partitioning.label())).first()[0]
+            candidates = candidates.where(F.col(PART).isin(parts))
+
+        outcomes = (
+            replace(merge, target=candidates)
+            .stored_rows()
+            .groupBy(LOAD, PART)
+            .agg(F.count("*").alias("stored_rows"), *action_counts())
+            .collect()
+        )
+        touched = {
+            Partition(row[LOAD], row[PART]): row.stored_rows for row in outcomes if row.updated_rows
+        }
+        rewritten = replace(merge, target=self._rows_in(touched)).stored_rows().drop(ACTION)
+        inserted = replace(merge, target=candidates.drop(LOAD, PART)).inserted_rows()
+        count = self._replace(touched, rewritten.unionByName(inserted), load_id)
+        return Written(
+            inserted_rows=count - sum(touched.values()),
+            updated_rows=sum(row.updated_rows for row in outcomes),
+            unchanged_rows=sum(row.unchanged_rows for row in outcomes),
+        )
+
+    def replace_period(self, rows: DataFrame, period: Period) -> Written:
+        self._divide()
+        candidates = self._labelled()
+        if self.partitioning == Partitioning.by_month(period.column):
+            first, last = (self.partitioning.label(literal(t)) for t in (period.start, period.end))
+            candidates = candidates.where(F.col(PART).between(first, last))
+
+        affected = (
+            candidates.groupBy(LOAD, PART)
+            .agg(
+                F.count_if(period.contains()).alias("deleted_rows"),
+                F.count_if(~period.contains()).alias("kept_rows"),
+            )
+            .where(F.col("deleted_rows") > 0)
+            .collect()
+        )
+        touched = [Partition(row[LOAD], row[PART]) for row in affected]
+        kept = self._rows_in(touched).where(~period.contains())
+        incoming = fit_to_schema(rows, kept.schema).where(period.contains())
+        count = self._replace(touched, kept.unionByName(incoming), None)
+        return Written(
+            inserted_rows=count - sum(row.kept_rows for row in affected),
+            deleted_rows=sum(row.deleted_rows for row in affected),
+        )
+
+    def unused_folders(self) -> list[str]:
+        """Superseded partitions and leftovers of killed loads, for a retention job to remove.
+
+        Ask only while no load is running, since the folders that it is staging would be listed.
+        """
+        in_use = {f"{self.home}/{partition.folder}" for partition in self.partitions()}
+        found = folders.matching(self.spark, f"{self.home}/{LOAD}=*/{PART}=*")
+        return [folder for folder in found if folder not in in_use]
+
+    def _labelled(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def _rows_in(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        wanted = F.concat_ws("/", LOAD, PART).isin(["/".join(found) for found in partitions])
+        return self._labelled().where(wanted).drop(LOAD, PART)
+
+    def _is_divided(self) -> bool:
+        details = self._describe()
+        return details is not None and PARTITIONING_PROPERTY in details.properties
+
+    def _divide(self) -> None:
+        """Store the table in this object's parts, unless it already is."""
+        if self._describe().properties.get(PARTITIONING_PROPERTY) != self.partitioning.to_json():
+            self.overwrite(self.read())
+
+    def _replace(self, old: Collection[Partition], rows: DataFrame, load_id: str | None) -> int:
+        """Publish ``rows`` in place of the ``old`` partitions, and return their number."""
+        staged, count = self._stage(rows, load_id)
+        if old:
+            self._publish(self.partitions().difference(old) | staged, self.read().schema)
+        else:
+            self._add(self.name, staged)
+        return count
+
+    def _stage(self, rows: DataFrame, load_id: str | None) -> tuple[set[Partition], int]:
+        """Write ``rows`` as partitions that the catalog does not list yet.
+
+        Rebalancing gathers a small part in one file and spreads a huge one over many tasks.
+        """
+        folder = OwnFolder(self.spark, self.home, f"{LOAD}={load_label(load_id)}-")
+        seen = Observation()
+        labelled = (
+            rows.withColumn(PART, self.partitioning.label())
+            .hint("rebalance", PART)
+            .observe(seen, F.count("*").alias("rows"), F.collect_set(PART).alias("parts"))
+        )
+        self._write(labelled, folder, folder.path, PART)
+        if not seen.get["rows"]:
+            folder.discard()
+        load = folder.name.removeprefix(f"{LOAD}=")
+        return {Partition(load, part) for part in seen.get["parts"]}, seen.get["rows"]
+
+    def _publish(self, partitions: Collection[Partition], schema: StructType) -> None:
+        """Make the table consist of exactly these partitions, in one exchange."""
+        labelled = StructType(list(schema)).add(LOAD, "string").add(PART, "string")
+        layout = {PARTITIONING_PROPERTY: self.partitioning.to_json()}
+        successor = self._register_successor(self.home, labelled, [LOAD, PART], layout)
+        self._add(successor, partitions)
+        catalog.exchange(self.spark, self.name, successor)
+
+    def _add(self, table: str, partitions: Collection[Partition]) -> None:
+        if partitions:
+            specs = (
+                f"PARTITION ({LOAD} = {sql_text(load)}, {PART} = {sql_text(part)})"
+                for load, part in sorted(partitions)
+            )
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(specs)}")

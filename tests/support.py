@@ -9,11 +9,24 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from factload.servicedesk.tables import SCHEMAS, path_of
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def frame(schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
+    """A DataFrame of the given rows."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return SparkSession.active().createDataFrame(table, fields)
+
 
 def data_dir(scale: str) -> str:
     """The folder with the desk's tables at one scale."""

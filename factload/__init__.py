@@ -20,16 +20,17 @@ from factload.plans.loads import (
     full_load,
     high_water_mark_load,
     incremental_load,
+    screened_load,
     upsert_load,
 )
-from factload.plans.merges import merge_into
+from factload.plans.merges import merge_into, undo_merge
 from factload.plans.result import LoadResult
 from factload.plans.runs import RunFailed, RunLog
 from factload.plans.spec import LoadSpec
 from factload.plans.steps import Step, run_by_month, run_steps
 from factload.plans.validated import Validation, validated_load
 from factload.session import build_session
-from factload.sinks.opening import open_table
+from factload.sinks.opening import attach_table, open_for_merges, open_table
 from factload.sinks.partitioning import Partitioning
 from factload.sinks.table import Period, Table
 from factload.sources.sql import sql_source
@@ -54,6 +55,7 @@ __all__ = [
     "UnknownJob",
     "Validation",
     "add_surrogate_key",
+    "attach_table",
     "backfill_load",
     "build_session",
     "full_load",
@@ -65,12 +67,15 @@ __all__ = [
     "merge_frame",
     "merge_into",
     "new_records",
+    "open_for_merges",
     "open_table",
     "remove_columns",
     "run_by_month",
     "run_job",
     "run_steps",
+    "screened_load",
     "sql_source",
+    "undo_merge",
     "upsert_load",
     "validated_load",
 ]

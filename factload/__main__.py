@@ -1,4 +1,4 @@
-"""Command line: ``python -m factload JOB --jobs MODULE --run-log TABLE [--params JSON]``."""
+"""Command line: ``python -m factload JOB --jobs MODULE [--params JSON]``."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from factload.errors import CallRefused
 from factload.plans.jobs import run_job
 from factload.plans.runs import RunLog
 from factload.session import build_session
+from factload.sources.files import register_folder
 
 logger = logging.getLogger("factload")
 
@@ -21,8 +22,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="factload", description="Run a load job by name.")
     parser.add_argument("job", help="the name of the job")
     parser.add_argument("--jobs", required=True, help="module whose JOBS maps names to jobs")
-    parser.add_argument("--run-log", required=True, help="table in which the run is recorded")
     parser.add_argument("--params", default="{}", help="the job's parameters as a JSON object")
+    parser.add_argument("--database", help="the database in which table names are looked up")
+    parser.add_argument("--tables", help="folder of NAME.parquet files that stand in for tables")
+    parser.add_argument("--run-log", default="run_log", help="table in which the run is recorded")
     parser.add_argument("--quiet", action="store_true", help="log only warnings and errors")
     options = parser.parse_args(arguments)
 
@@ -32,6 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     jobs = importlib.import_module(options.jobs).JOBS
     spark = build_session(f"factload {options.job}")
     try:
+        if options.database:
+            spark.catalog.setCurrentDatabase(options.database)
+        if options.tables:
+            register_folder(spark, options.tables)
         run_job(jobs, RunLog(spark, options.run_log), options.job, options.params)
     except CallRefused as refusal:
         logger.error("%s", refusal)

@@ -6,9 +6,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from factload.errors import SettingsError
+
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -24,11 +26,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """``path`` as a qualified location. Raises ``SettingsError`` if there is nothing at it.
+
+    Spark reads a table over a missing location as empty, and a full load would pass that on.
+    """
+    if not exists(spark, path):
+        raise SettingsError(f"There is no file or folder {path}.")
+    return qualified(spark, path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match a glob ``pattern``, in order of their names."""
+    """The paths that match a glob ``pattern``, in order of their names."""
     file_system, located = _locate(spark, pattern)
-    found = file_system.globStatus(located) or []
-    return sorted(entry.getPath().toString() for entry in found if entry.isDirectory())
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(located) or [])
 
 
 class OwnFolder:

@@ -17,7 +17,8 @@ def quote(name: str) -> str:
 
 def column(name: str) -> Column:
     """The top-level column called ``name``."""
-    return F.col(quote(name))
+    # Unlike col, expr does not spend a dozen calls to the JVM on recording where it was called.
+    return F.expr(quote(name))
 
 
 def columns(names: Iterable[str]) -> list[Column]:

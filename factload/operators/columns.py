@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from factload.errors import SchemaMismatch
 from factload.functions.keys import DEFAULT_KEY_LENGTH, surrogate_key
@@ -28,13 +28,9 @@ def add_surrogate_key(
 
 def cast_like(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give the columns that ``schema`` knows its spelling and type; leave the others alone."""
-    fields = {field.name.lower(): field for field in schema.toNullable()}
-
-    def fitted(name: str):
-        field = fields.get(name.lower())
-        return column(name).cast(field.dataType).alias(field.name) if field else column(name)
-
-    return rows.select([fitted(name) for name in rows.columns])
+    wanted = {field.name.lower(): field for field in schema.toNullable()}
+    present = rows.schema.toNullable()
+    return rows.select([_as(field, wanted.get(field.name.lower(), field)) for field in present])
 
 
 def fit_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -43,14 +39,9 @@ def fit_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     A column that the target lacks raises ``SchemaMismatch`` rather than being dropped unnoticed.
     """
     require(rows.columns, schema.names, "target")
-    absent = without(schema.names, rows.columns)
-
-    def value(name: str):
-        return F.lit(None) if name in absent else column(name)
-
-    return rows.select(
-        [value(field.name).cast(field.dataType).alias(field.name) for field in schema.toNullable()]
-    )
+    present = {field.name.lower(): field for field in rows.schema.toNullable()}
+    wanted = schema.toNullable()
+    return rows.select([_as(present.get(field.name.lower()), field) for field in wanted])
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -74,3 +65,9 @@ def expect_columns(rows: DataFrame, expected: StructType) -> DataFrame:
     if problems:
         raise SchemaMismatch(f"Unexpected source columns: {'; '.join(problems)}.")
     return rows
+
+
+def _as(present: StructField | None, wanted: StructField) -> Column:
+    """A column with the ``wanted`` name and type, holding the ``present`` one's values or null."""
+    value = F.lit(None) if present is None else column(present.name)
+    return value if present == wanted else value.cast(wanted.dataType).alias(wanted.name)

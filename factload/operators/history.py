@@ -11,7 +11,7 @@ from factload.functions.comparisons import differs
 from factload.functions.keys import is_complete
 from factload.functions.names import as_names, column, columns
 from factload.operators.joins import lookup
-from factload.operators.ordered import OrderedGroups, running_min
+from factload.operators.ordered import OrderedGroups, largest_group, running_min
 from factload.operators.versions import latest_per_key
 
 # Up to this many versions per key, testing each one is cheaper than sorting the facts.
@@ -63,8 +63,7 @@ def lookup_as_of(
         .groupBy(*columns(key), column(order_by[0]).alias("_from"))
         .agg(F.max_by(F.struct(*columns(attributes)), F.struct(*columns(order_by))).alias("_state"))
     )
-    most_versions = versions.groupBy(columns(key)).count().agg(F.max("count")).first()[0] or 0
-    match = _test_each_period if most_versions <= _FEW_VERSIONS else _interleave
+    match = _test_each_period if largest_group(versions, key) <= _FEW_VERSIONS else _interleave
     return match(facts, effective, key, at).select(*columns(facts.columns), "_state.*")
 
 

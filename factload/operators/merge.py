@@ -19,6 +19,7 @@ from factload.functions.comparisons import any_of, differs
 from factload.functions.keys import is_complete
 from factload.functions.literals import literal
 from factload.functions.names import as_names, column, columns, require, without
+from factload.operators.change_log import AFTER, BEFORE, CHANGE_KIND, INSERT
 from factload.operators.columns import cast_like, fit_to_schema, remove_columns
 from factload.operators.joins import lookup
 from factload.operators.new_records import new_records, repeated_keys
@@ -104,7 +105,7 @@ class Merge:
         target: The stored rows.
         batch: The incoming rows, with a subset of the target's columns and the target's types.
         rules: How they are merged.
-        unique_keys: No matchable key is known to repeat in the batch, which saves a shuffle.
+        unique_keys: It is known that no matchable key repeats in the batch, which saves a shuffle.
     """
 
     target: DataFrame
@@ -154,8 +155,6 @@ class Merge:
 
     def batch_summary(self) -> DataFrame:
         """One row: the number of ``batch_rows``, and of ``repeated_keys`` among them."""
-        if self.unique_keys:
-            return self.batch.agg(F.count("*").alias("batch_rows"), F.lit(0).alias("repeated_keys"))
         key = self.rules.natural_key
         matchable = F.lit(True) if self.rules.null_safe_keys else is_complete(key)
         per_key = self.batch.groupBy(columns(key)).agg(F.count("*").alias("_rows"))
@@ -199,12 +198,12 @@ class Merge:
         """
 
         def image(kind: str, values: Sequence[Column]) -> Column:
-            return F.struct(F.lit(kind).alias("change_kind"), *values)
+            return F.struct(F.lit(kind).alias(CHANGE_KIND), *values)
 
         as_stored = columns(self.target.columns)
-        images = F.array(image("before", as_stored), image("after", self._values_after()))
+        images = F.array(image(BEFORE, as_stored), image(AFTER, self._values_after()))
         updates = self._paired().where(F.col(_CHANGED)).select(F.inline(images))
-        inserts = self.inserted_rows().select(F.lit("insert").alias("change_kind"), *as_stored)
+        inserts = self.inserted_rows().select(F.lit(INSERT).alias(CHANGE_KIND), *as_stored)
         return updates.unionByName(inserts)
 
     def classified_batch(self) -> DataFrame:

@@ -16,7 +16,7 @@ from factload.session import fits_broadcast
 def stored_keys(
     target: DataFrame, batch: DataFrame, key: Sequence[str], null_safe: bool = False
 ) -> DataFrame:
-    """Distinct keys of ``target``, including at least all those that occur in ``batch``.
+    """Keys of the rows of ``target``, including at least all those that occur in ``batch``.
 
     Only the key columns are read. An anti-join can broadcast only the target's side, which is of
     no use for a small batch against a huge target. In that case the batch's keys are broadcast
@@ -25,8 +25,8 @@ def stored_keys(
     stored = target.select(columns(key))
     wanted = batch.select(columns(key)).distinct()
     if not fits_broadcast(stored) and fits_broadcast(wanted):
-        stored = lookup(stored, F.broadcast(wanted), key, "left_semi", null_safe)
-    return stored.distinct()
+        return lookup(stored, F.broadcast(wanted), key, "left_semi", null_safe)
+    return stored
 
 
 def new_records(
@@ -38,7 +38,9 @@ def new_records(
     """
     if isinstance(target, str):
         target = batch.sparkSession.table(target)
-    return lookup(batch, stored_keys(target, batch, key, null_safe), key, "left_anti", null_safe)
+    # Only the batch's side of an anti-join can be split, so the target's hot keys are reduced.
+    known = stored_keys(target, batch, key, null_safe).distinct()
+    return lookup(batch, known, key, "left_anti", null_safe)
 
 
 def repeated_keys(batch: DataFrame, key: Sequence[str], null_safe: bool = False) -> DataFrame:

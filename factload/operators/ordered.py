@@ -1,9 +1,9 @@
 """Running aggregates within ordered groups, however large one group may be.
 
-A window partitioned by the group would hand a group with a third of all rows to one task. Here the
-rows are first cut into slices of equal size along (group, order), so that a large group spans many
-slices. Windows run within one group's share of one slice, and what the group's earlier slices
-contribute is added from a small table. The result is exact wherever the cuts fall.
+A window partitioned by the group would hand a group with a third of all rows to one task. So if
+some group is large, the rows are first cut into slices of equal size along (group, order), and that
+group spans many slices. Windows run within one group's share of one slice, and what its earlier
+slices contribute is added from a small table. The result is exact wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factload.functions.names import as_names, columns
 from factload.operators.joins import lookup
 from factload.scratch import materialize
+from factload.session import MAX_GROUP_ROWS, tuning
 
 _SLICE = "_slice"
 
@@ -45,32 +46,46 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
+def largest_group(rows: DataFrame, key: Sequence[str]) -> int:
+    """The greatest number of rows that share a ``key``. Only the key's columns are read."""
+    sizes = rows.groupBy(columns(key)).agg(F.count("*").alias("_rows"))
+    return sizes.agg(F.max("_rows")).first()[0] or 0
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices for running aggregates. Build it with ``OrderedGroups.of``."""
+    """Rows prepared for running aggregates. Build it with ``OrderedGroups.of``."""
 
-    sliced: DataFrame
+    prepared: DataFrame
     group: Sequence[str]
     order: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Slice ``rows``. Those of a group that tie in ``order`` come in any order.
+        """Prepare ``rows``. Those of a group that tie in ``order`` come in any order.
 
-        The cuts come from a random sample, so the sliced rows are written once and for all.
+        Spark chooses the cuts anew for every job, so sliced rows are written once and for all.
         """
         group, order = as_names(group), as_names(order)
-        ranged = rows.repartitionByRange(*columns([*group, *order]))
-        return cls(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), group, order)
+        if largest_group(rows, group) > tuning(rows.sparkSession, MAX_GROUP_ROWS):
+            ranged = rows.repartitionByRange(*columns([*group, *order]))
+            rows = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(rows, group, order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.prepared.drop(_SLICE)
+
+    @property
+    def is_sliced(self) -> bool:
+        """Whether some group was too large for one task."""
+        return _SLICE in self.prepared.columns
 
     def where(self, condition: Column) -> OrderedGroups:
-        """Only the rows that meet ``condition``, written so that what follows starts afresh."""
-        return replace(self, sliced=materialize(self.sliced.where(condition)))
+        """Only the rows that meet ``condition``. Sliced rows are read twice, so they are stored."""
+        kept = self.prepared.where(condition)
+        return replace(self, prepared=materialize(kept) if self.is_sliced else kept)
 
     def with_earlier(self, **aggregates: Running) -> OrderedGroups:
         """Add a column for each aggregate, taken over the group's rows before this one."""
@@ -84,35 +99,43 @@ class OrderedGroups:
         """Add the column ``name``: ``value`` in the nearest earlier row where it is not null."""
         placed = F.struct(F.struct(*columns(self.order)).alias("place"), value.alias("value"))
         found = self.with_earlier(**{name: running_max(F.when(value.isNotNull(), placed))})
-        return replace(self, sliced=found.sliced.withColumn(name, F.col(name)["value"]))
+        return replace(self, prepared=found.prepared.withColumn(name, F.col(name)["value"]))
 
     def _with_running(self, aggregates: dict[str, Running], descending: bool) -> OrderedGroups:
-        def rows_before(partition: Sequence[str], order: Sequence[str]):
-            directed = [term.desc() if descending else term.asc() for term in columns(order)]
-            window = Window.partitionBy(columns(partition)).orderBy(directed)
-            return window.rowsBetween(Window.unboundedPreceding, -1)
-
-        share = [*self.group, _SLICE]
-        slices_before = rows_before(self.group, [_SLICE])
-        totals = self.sliced.groupBy(columns(share)).agg(
+        if self.is_sliced:
+            share = [*self.group, _SLICE]
+            # Only one group can reach into a slice from its neighbour, so this is a row per slice.
+            carried = F.broadcast(self._carried(aggregates, descending))
+            rows = lookup(self.prepared, carried, share, null_safe=True)
+            from_before = {name: F.col("_carried")[name] for name in aggregates}
+        else:
+            share, rows = self.group, self.prepared
+            from_before = dict.fromkeys(aggregates, F.lit(None))
+
+        within_share = _rows_before(share, self.order, descending)
+        results = {
+            name: each.combine(from_before[name], each.aggregate(each.value).over(within_share))
+            for name, each in aggregates.items()
+        }
+        return replace(self, prepared=rows.withColumns(results).drop("_carried"))
+
+    def _carried(self, aggregates: dict[str, Running], descending: bool) -> DataFrame:
+        """For each slice that continues a group, the aggregates over its slices before that one."""
+        share = columns([*self.group, _SLICE])
+        totals = self.prepared.groupBy(share).agg(
             *[each.aggregate(each.value).alias(name) for name, each in aggregates.items()]
         )
+        slices_before = _rows_before(self.group, [_SLICE], descending)
         from_before = [
             each.aggregate(F.col(name)).over(slices_before).alias(name)
             for name, each in aggregates.items()
         ]
         continued = F.count("*").over(slices_before) > 0
-        carried = totals.select(
-            *columns(share), F.when(continued, F.struct(*from_before)).alias("_carried")
-        ).where(F.col("_carried").isNotNull())
+        carried = F.when(continued, F.struct(*from_before)).alias("_carried")
+        return totals.select(*share, carried).where(F.col("_carried").isNotNull())
 
-        # Only one group can reach into a slice from its neighbour, so this is a row per slice.
-        joined = lookup(self.sliced, F.broadcast(carried), share, null_safe=True)
-        within_slice = rows_before(share, self.order)
-        results = {
-            name: each.combine(
-                F.col("_carried")[name], each.aggregate(each.value).over(within_slice)
-            )
-            for name, each in aggregates.items()
-        }
-        return replace(self, sliced=joined.withColumns(results).drop("_carried"))
+
+def _rows_before(partition: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
+    directed = [term.desc() if descending else term.asc() for term in columns(order)]
+    window = Window.partitionBy(columns(partition)).orderBy(directed)
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factload.functions.names import columns
+from factload.errors import SchemaMismatch
+from factload.functions.names import columns, without
 from factload.operators.joins import lookup
 from factload.operators.merge import MergeRules
 from factload.operators.new_records import stored_keys
@@ -36,9 +37,11 @@ def triage(
     its key, else ``superseded`` if a faultless row with its key is later in ``latest_by``, else
     ``inserted``. The ``rules`` give key and order, and say whether null key parts match.
     """
+    if without(batch.columns, [REASON, OUTCOME]) != batch.columns:
+        raise SchemaMismatch(f"Triage adds the columns {REASON} and {OUTCOME}; rename the batch's.")
     key, latest_by, null_safe = rules.natural_key, rules.latest_by, rules.null_safe_keys
     checked = batch.withColumn(REASON, first_fault(faults))
-    per_key = stored_keys(target, batch, key, null_safe).withColumn("_known", F.lit(True))
+    known = stored_keys(target, batch, key, null_safe).withColumn("_known", F.lit(True))
     outcome = F.when(F.col(REASON).isNotNull(), REJECTED).when(F.col("_known"), KNOWN)
 
     if latest_by:
@@ -46,11 +49,13 @@ def triage(
         valid = checked.where(F.col(REASON).isNull())
         per_key = (
             valid.select(*columns(key), version.alias("_latest"))
-            .unionByName(per_key, allowMissingColumns=True)
+            .unionByName(known, allowMissingColumns=True)
             .groupBy(columns(key))
             .agg(F.max("_known").alias("_known"), F.max("_latest").alias("_latest"))
         )
         outcome = outcome.when(version < F.col("_latest"), SUPERSEDED)
+    else:
+        per_key = known.distinct()
 
     judged = lookup(checked, per_key, key, null_safe=null_safe)
     return judged.select(*columns(checked.columns), outcome.otherwise(INSERTED).alias(OUTCOME))

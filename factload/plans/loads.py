@@ -6,23 +6,28 @@ its error and leaves the target as it was.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factload.errors import RepeatedNewKeys
+from factload.errors import RepeatedNewKeys, SettingsError
 from factload.functions.names import column, without
 from factload.operators.columns import remove_columns
+from factload.operators.key_summary import extend_summary, screen, summarize_keys
 from factload.operators.merge import AUDIT_COLUMNS, CREATED_AT, latest_versions
 from factload.operators.new_records import new_records, repeated_keys
 from factload.plans.merges import merge_into
 from factload.plans.result import LoadResult, reported
 from factload.plans.spec import LoadSpec
-from factload.scratch import cached, materialize_counted
+from factload.scratch import materialize_counted, spooled
+from factload.session import estimated_bytes
 from factload.sinks.opening import open_table
 from factload.sinks.table import Period, Table, Written
 
+# A batch counts as small if the target has this many bytes for each of its rows.
+_SMALL_BATCH_RATIO = 1000
+
 
 @reported
 def full_load(spark: SparkSession, spec: LoadSpec, load_id: str | None = None) -> LoadResult:
@@ -46,10 +51,8 @@ def incremental_load(spark: SparkSession, spec: LoadSpec, load_id: str | None =
 
 def upsert_load(spark: SparkSession, spec: LoadSpec, load_id: str | None = None) -> LoadResult:
     """Merge the whole batch, so that corrections reach the rows that were loaded before."""
-    table = open_table(spark, spec.target)
-    batch = _current_rows(spec.read_batch(spark), table, spec)
-    rules = replace(spec.merge_rules, latest_by=())
-    return merge_into(spec.keyed(batch), table, rules, load_id=load_id)
+    batch = spec.keyed(spec.read_batch(spark))
+    return merge_into(batch, spec.target, spec.merge_rules, spool=True, load_id=load_id)
 
 
 @reported
@@ -82,8 +85,37 @@ def high_water_mark_load(
 
     batch = batch.withColumns({name: column(landed_at) for name in AUDIT_COLUMNS})
     batch = remove_columns(batch, without([landed_at], [*stored.columns, *spec.latest_by]))
-    with cached(batch):
-        return _insert_new(batch, table, spec, load_id)
+    return _insert_new(batch, table, spec, load_id)
+
+
+@reported
+def screened_load(
+    spark: SparkSession, spec: LoadSpec, key_summary: str, load_id: str | None = None
+) -> LoadResult:
+    """An incremental load for large batches of mostly new rows.
+
+    The table ``key_summary``, built on first use, proves most of them new. Only the others are
+    looked up in the target, which is not shuffled if they are few, and not read if there are none.
+    The summary must know every stored key: drop it if anything else has written to the target.
+    """
+    if spec.null_safe_keys:
+        raise SettingsError("A key summary knows only complete keys, so null parts cannot match.")
+    table, summary = open_table(spark, spec.target), open_table(spark, key_summary)
+    key = spec.natural_key
+    if not summary.exists():
+        summary.overwrite(summarize_keys(table.read(), key, capacity=2 * table.read().count()))
+
+    with (
+        spooled(screen(spec.read_batch(spark), summary.read(), key)) as (batch, batch_rows),
+        spooled(batch.where("maybe_known")) as (doubtful, doubtful_rows),
+    ):
+        new = batch.where("NOT maybe_known")
+        # The summary goes first: if the load then fails, it knows too many keys, which is harmless.
+        summary.overwrite(extend_summary(summary.read(), new, key))
+        if doubtful_rows:
+            new = new.unionByName(new_records(doubtful, table.read(), key))
+        inserted = _append(new.drop("maybe_known"), table, spec, load_id)
+    return LoadResult.of(table, batch_rows, Written(inserted_rows=inserted))
 
 
 def _current_rows(batch: DataFrame, table: Table, spec: LoadSpec) -> DataFrame:
@@ -97,14 +129,22 @@ def _current_rows(batch: DataFrame, table: Table, spec: LoadSpec) -> DataFrame:
 def _insert_new(batch: DataFrame, table: Table, spec: LoadSpec, load_id: str | None) -> LoadResult:
     stored = table.read()
     batch_rows = batch.count()
-    new = new_records(batch, stored, spec.natural_key, spec.null_safe_keys)
-    new = _current_rows(new, table, spec)
 
+    # The planner overestimates the result of a join by far. Spooling a small batch shows it the
+    # true size, so that the target is filtered by the batch's keys instead of being shuffled.
+    small = batch_rows * _SMALL_BATCH_RATIO < estimated_bytes(stored)
+    with spooled(batch) if small else nullcontext((batch, batch_rows)) as (rows, _):
+        new = new_records(rows, stored, spec.natural_key, spec.null_safe_keys)
+        inserted = _append(new, table, spec, load_id)
+    return LoadResult.of(table, batch_rows, Written(inserted_rows=inserted))
+
+
+def _append(new: DataFrame, table: Table, spec: LoadSpec, load_id: str | None) -> int:
+    """Give rows with new keys their surrogate keys, add them to the table, and count them."""
+    new = _current_rows(new, table, spec)
     if spec.refuse_repeated_keys:
         keys, count = materialize_counted(repeated_keys(new, spec.natural_key, spec.null_safe_keys))
         if count:
             message = f"Refused to load {table.name}: {count} repeated keys among the new rows."
             raise RepeatedNewKeys(message, keys, count)
-
-    inserted = table.append(spec.keyed(new), load_id)
-    return LoadResult.of(table, batch_rows, Written(inserted_rows=inserted))
+    return table.append(spec.keyed(new), load_id)

@@ -1,15 +1,19 @@
-"""Merging a batch into a named table."""
+"""Merging a batch into a named table, and taking a merge back."""
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from factload.errors import AmbiguousMerge
+from factload import catalog
+from factload.errors import AmbiguousMerge, LoadError
+from factload.operators.change_log import BEFORE, CHANGE_KIND, INSERT, Undo
 from factload.operators.merge import Merge, MergeRules
 from factload.plans.result import LoadResult, reported
-from factload.scratch import cached, materialize, materialize_counted
+from factload.scratch import materialize_counted, spooled
 from factload.sinks.opening import open_table
 from factload.sinks.table import Table, Written
 
@@ -20,7 +24,8 @@ def merge_into(
     target: str | Table,
     rules: MergeRules,
     *,
-    change_log: str | Table | None = None,
+    spool: bool = False,
+    change_log: str | None = None,
     load_id: str | None = None,
 ) -> LoadResult:
     """Update the rows of ``target`` that ``batch`` changes, and insert those that it lacks.
@@ -30,31 +35,69 @@ def merge_into(
     ``AmbiguousMerge`` if several batch rows could update one target row.
 
     Args:
+        spool: Compute the batch once, into the shared folder. It is read several times, so ask for
+            this unless it is a plain scan. The planner then also knows its true size, and
+            broadcasts a small one instead of shuffling the target. ``latest_by`` implies it.
         change_log: A table to which the rows before and after each change are appended.
-        load_id: Names this merge. If the target has already had it, nothing is done.
+        load_id: Names this merge, in the change log too. If the target has had it, it is skipped.
     """
-    spark = batch.sparkSession
-    table = open_table(spark, target)
+    table = open_table(batch.sparkSession, target)
     merge = Merge.of(table.read(), batch, rules)
+    if change_log is None:
+        return _merge_once(merge, table, spool, None, load_id)
 
-    # The batch is read several times. Once it is cached, the planner also knows its true size,
-    # and broadcasts a small one instead of shuffling the target.
-    with cached(merge.batch):
-        batch_rows, repeated_keys = merge.batch_summary().first()
-        if table.rows_of_load(load_id) is not None:
-            return LoadResult(table, batch_rows, wrote=False)
-        if repeated_keys and merge.compared_columns:
-            _refuse_if_ambiguous(merge, table)
-        merge = replace(merge, unique_keys=not repeated_keys)
-
-        changes = materialize(merge.change_log()) if change_log else None
-        if merge.compared_columns:
+    # The changes wait in a table of their own until the merge is published. So the log never shows
+    # a merge that failed, and a restart can complete the log of one that died just after its write.
+    pending = open_table(table.spark, catalog.sibling(change_log, "_pending"))
+    result = _merge_once(merge, table, spool, pending, load_id)
+    changes = pending.read().where(F.col("load_id").eqNullSafe(load_id))
+    open_table(table.spark, change_log).append(changes, load_id)
+    return result
+
+
+@reported
+def undo_merge(changes: DataFrame, target: str | Table) -> LoadResult:
+    """Take back the merges whose rows of the change log are ``changes``.
+
+    Raises ``LoadError`` before anything is written if a row that they wrote has changed since.
+    """
+    table = open_table(changes.sparkSession, target)
+    undo = Undo.of(table.read(), changes)
+    missing = undo.missing_rows()
+    if missing:
+        raise LoadError(f"Refused to undo: {missing} logged rows are no longer in {table.name}.")
+
+    kind = F.col(CHANGE_KIND)
+    counts = changes.agg(F.count("*"), F.count_if(kind == BEFORE), F.count_if(kind == INSERT))
+    logged, restored, removed = counts.first()
+    if logged:
+        table.overwrite(undo.rows())
+    return LoadResult.of(table, logged, Written(updated_rows=restored, deleted_rows=removed))
+
+
+def _merge_once(
+    merge: Merge, table: Table, spool: bool, changes: Table | None, load_id: str | None
+) -> LoadResult:
+    if table.rows_of_load(load_id) is not None:
+        return LoadResult(table, batch_rows=0, wrote=False)
+
+    with ExitStack() as scratch:
+        if spool or merge.unique_keys:
+            batch, batch_rows = scratch.enter_context(spooled(merge.batch))
+            merge = replace(merge, batch=batch)
+        if not merge.unique_keys:
+            batch_rows, repeated_keys = merge.batch_summary().first()
+            if repeated_keys and merge.compared_columns:
+                _refuse_if_ambiguous(merge, table)
+            merge = replace(merge, unique_keys=not repeated_keys)
+
+        if changes:
+            label = F.lit(load_id).cast("string")
+            changes.overwrite(merge.change_log().withColumn("load_id", label))
+        if batch_rows and merge.compared_columns:
             written = table.merge(merge, load_id)
         else:
             written = Written(inserted_rows=table.append(merge.inserted_rows(), load_id))
-
-    if change_log:
-        open_table(spark, change_log).append(changes, load_id)
     return LoadResult.of(table, batch_rows, written)
 
 

@@ -13,7 +13,7 @@ from factload.operators.columns import add_surrogate_key
 from factload.operators.joins import lookup
 from factload.operators.versions import drop_duplicates
 from factload.plans.result import LoadResult, reported
-from factload.scratch import materialize_counted
+from factload.scratch import spooled
 from factload.sinks.opening import open_table
 from factload.sinks.table import Table
 
@@ -29,7 +29,7 @@ def fill_missing_lookups(
     """Give the rows whose ``attribute`` is null its value in ``current``, one row per key.
 
     This repairs facts that were loaded before their lookup row arrived. Only the rows with a gap
-    are joined, and the table is rewritten only if some gap was filled; ``updated_rows`` counts them.
+    are joined, and the table is rewritten only if some were filled; ``updated_rows`` counts them.
     """
     table = open_table(spark, target)
     stored = table.read()
@@ -40,13 +40,36 @@ def fill_missing_lookups(
         *columns(lookup_key), value.cast(stored.schema[attribute].dataType).alias(attribute)
     )
     gaps = stored.where(has_gap).drop(attribute)
-    retried, filled = materialize_counted(lookup(gaps, values, lookup_key), value.isNotNull())
-    if not filled:
-        return LoadResult(table, stored.count(), wrote=False)
-    count = table.overwrite(stored.where(~has_gap).unionByName(retried))
+    with spooled(lookup(gaps, values, lookup_key)) as (retried, _):
+        filled = retried.where(value.isNotNull()).count()
+        if not filled:
+            return LoadResult(table, stored.count(), wrote=False)
+        count = table.overwrite(stored.where(~has_gap).unionByName(retried))
     return LoadResult(table, count, wrote=True, updated_rows=filled)
 
 
+@reported
+def repoint_references(
+    spark: SparkSession, target: str | Table, reference: str, moves: DataFrame
+) -> LoadResult:
+    """Make the column ``reference`` follow ``moves``: two columns, an old value and its new one.
+
+    Each old value has at most one row. The table is rewritten only if some row refers to one;
+    ``updated_rows`` counts those.
+    """
+    table = open_table(spark, target)
+    stored = table.read()
+    moves = moves.toDF(reference, "_moved_to").where(column(reference) != F.col("_moved_to"))
+    moved = lookup(stored, moves, [reference], "left_semi").count()
+    if not moved:
+        return LoadResult(table, stored.count(), wrote=False)
+
+    new_value = F.col("_moved_to").cast(stored.schema[reference].dataType)
+    rows = lookup(stored, moves, [reference])
+    rows = rows.withColumn(reference, F.coalesce(new_value, column(reference))).drop("_moved_to")
+    return LoadResult(table, table.overwrite(rows), wrote=True, updated_rows=moved)
+
+
 @reported
 def deduplicate_table(
     spark: SparkSession,
@@ -82,3 +105,11 @@ def rekey_table(
         rows = rows.withColumn(keep_old_as, column(surrogate_key))
     count = table.overwrite(add_surrogate_key(rows, natural_key, surrogate_key, length))
     return LoadResult(table, count, wrote=True, updated_rows=count)
+
+
+@reported
+def compact_table(spark: SparkSession, target: str | Table) -> LoadResult:
+    """Rewrite the small files that many appends have left as few large ones. No row changes."""
+    table = open_table(spark, target)
+    count = table.overwrite(table.read().hint("rebalance"))
+    return LoadResult(table, count, wrote=True, unchanged_rows=count)

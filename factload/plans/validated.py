@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factload.functions.names import without
 from factload.operators.columns import remove_columns
-from factload.operators.triage import INSERTED, OUTCOME, REJECTED, triage
+from factload.operators.triage import INSERTED, OUTCOME, REASON, REJECTED, triage
 from factload.plans.result import LoadResult, reported
 from factload.plans.spec import LoadSpec
 from factload.sinks.opening import open_table
@@ -41,19 +41,24 @@ def validated_load(
     """Insert the faultless batch rows with new keys, and quarantine the faulty ones.
 
     The batch may have columns that serve only the checks; the target takes those it has. Rows are
-    judged once, into the ledger, so quarantine and target cannot disagree with it.
+    judged once, into the ledger, so quarantine and target cannot disagree with it. A restart with
+    the same ``load_id`` goes on from those verdicts.
     """
     table = open_table(spark, spec.target)
     ledger = open_table(spark, validation.ledger)
     stored = table.read()
     batch = spec.read_batch(spark)
-    batch_rows = ledger.overwrite(triage(batch, stored, spec.merge_rules, validation.faults))
+    batch_rows = ledger.rows_of_load(load_id)
+    if batch_rows is None:
+        verdicts = triage(batch, stored, spec.merge_rules, validation.faults)
+        batch_rows = ledger.overwrite(verdicts, load_id)
 
     judged = ledger.read()
     rejected = judged.where(F.col(OUTCOME) == REJECTED).drop(OUTCOME)
-    open_table(spark, validation.quarantine).append(rejected.select(*validation.quarantined), load_id)
+    quarantine = open_table(spark, validation.quarantine)
+    quarantine.append(rejected.select(*validation.quarantined), load_id)
 
-    accepted = judged.where(F.col(OUTCOME) == INSERTED)
-    for_checks_only = without(judged.columns, batch.columns) + without(batch.columns, stored.columns)
-    inserted = table.append(spec.keyed(remove_columns(accepted, for_checks_only)), load_id)
+    for_checks_only = [REASON, OUTCOME, *without(batch.columns, stored.columns)]
+    accepted = remove_columns(judged.where(F.col(OUTCOME) == INSERTED), for_checks_only)
+    inserted = table.append(spec.keyed(accepted), load_id)
     return LoadResult.of(table, batch_rows, Written(inserted_rows=inserted))

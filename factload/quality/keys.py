@@ -5,16 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factload.functions.keys import (
-    DEFAULT_KEY_LENGTH,
-    check_key_length,
-    is_complete,
-    key_text,
-    surrogate_key,
-)
+from factload.errors import SettingsError
+from factload.functions.keys import DEFAULT_KEY_LENGTH, is_complete, key_text, surrogate_key
 from factload.functions.names import as_names, column, columns
 from factload.operators.joins import lookup
 from factload.scratch import materialize
@@ -49,37 +44,41 @@ def collisions_by_length(rows: DataFrame, key: Sequence[str], lengths: Sequence[
     """How the distinct complete keys of ``rows`` would collide at each surrogate ``key_length``.
 
     ``natural_keys`` map onto ``surrogate_keys``; ``colliding_keys`` of them share theirs with
-    another, and at most ``largest_group`` share one.
+    another, and at most ``largest_group`` share one. Lengths start at 3.
+
+    Keys that collide at any length are neighbours once sorted, so one sort serves all lengths.
     """
     lengths = sorted(set(lengths))
-    check_key_length(lengths[0])
-    each_length = F.explode(F.lit(lengths)).alias("key_length")
+    if not lengths or lengths[0] < _BUCKET_DIGITS:
+        raise SettingsError(f"Give key lengths of at least {_BUCKET_DIGITS}, not {lengths}.")
 
     keys = rows.where(is_complete(key)).select(columns(key)).distinct()
-    longest = keys.select(surrogate_key(key, lengths[-1]).alias("longest"))
-    bucketed = longest.withColumn("bucket", F.substring("longest", 1, lengths[0]))
-    if lengths[0] >= _BUCKET_DIGITS:
-        # Keys that collide at any length share the shortest prefix, so one shuffle serves all.
-        bucketed = bucketed.repartition("bucket")
-    groups = (
-        bucketed.select("bucket", "longest", each_length)
-        .groupBy("bucket", "key_length", F.substring("longest", 1, F.col("key_length")))
-        .agg(F.count("*").alias("size"))
-        .select("key_length", "size")
+    in_order = Window.partitionBy("bucket").orderBy("longest")
+    neighbours = (
+        keys.select(surrogate_key(key, lengths[-1]).alias("longest"))
+        .withColumn("bucket", F.substring("longest", 1, _BUCKET_DIGITS))
+        .withColumn("place", F.row_number().over(in_order))
+        .withColumn("previous", F.lag("longest", default="").over(in_order))
     )
 
-    size = F.col("size")
-    even_without_keys = rows.sparkSession.range(1).select(each_length, F.lit(0).alias("size"))
-    return (
-        groups.union(even_without_keys)
-        .groupBy("key_length")
-        .agg(
-            F.sum(size).alias("natural_keys"),
-            F.count_if(size > 0).alias("surrogate_keys"),
-            F.sum(F.when(size > 1, size).otherwise(0)).alias("colliding_keys"),
-            F.max(size).alias("largest_group"),
+    def number_in_group(length: int) -> Column:
+        starts_group = F.substring("longest", 1, length) != F.substring("previous", 1, length)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.col("place") - F.max(F.when(starts_group, F.col("place"))).over(so_far) + 1
+
+    def counts(length: int) -> Column:
+        number = F.col(f"number_{length}")
+        return F.struct(
+            F.lit(length).alias("key_length"),
+            F.count("*").alias("natural_keys"),
+            F.count_if(number == 1).alias("surrogate_keys"),
+            (F.count_if(number > 1) + F.count_if(number == 2)).alias("colliding_keys"),
+            F.coalesce(F.max(number), F.lit(0)).cast("bigint").alias("largest_group"),
         )
-    )
+
+    numbered = neighbours.select([number_in_group(n).alias(f"number_{n}") for n in lengths])
+    report = F.array([counts(length) for length in lengths]).alias("report")
+    return numbered.agg(report).select(F.inline("report"))
 
 
 def ambiguous_key_texts(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Intermediate results that are read more than once. Both kinds survive a lost executor."""
+"""Intermediate results that are read more than once. All kinds survive a lost executor."""
 
 from __future__ import annotations
 
@@ -23,22 +23,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts their lineage, fixes their content even if a table they came from changes later, and
     tells the planner their true size.
     """
-    path = scratch_folder(rows.sparkSession, "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 def materialize_counted(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and, in the same pass, count them, or those that meet ``counted``."""
-    seen = Observation()
-    count = F.count_if(F.lit(True) if counted is None else counted)
-    stored = materialize(rows.observe(seen, count.alias("rows")))
-    return stored, seen.get["rows"]
+    return _written_counted(rows, scratch_folder(rows.sparkSession, "rows"), counted)
+
+
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """``rows`` materialized for the length of a block, and their number."""
+    folder = scratch_folder(rows.sparkSession, "spool")
+    try:
+        yield _written_counted(rows, folder)
+    finally:
+        folder.discard()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a block. A cache that the caller made is left alone."""
+    """Keep ``rows`` cached for the length of a block. A cache of the caller's is left alone."""
     level = rows.storageLevel
     if level.useMemory or level.useDisk:
         yield rows
@@ -48,3 +53,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def _written_counted(
+    rows: DataFrame, folder: OwnFolder, counted: Column | None = None
+) -> tuple[DataFrame, int]:
+    seen = Observation()
+    count = F.count("*") if counted is None else F.count_if(counted)
+    return _written(rows.observe(seen, count.alias("rows")), folder), seen.get["rows"]

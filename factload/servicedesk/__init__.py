@@ -1,8 +1,10 @@
 """The jobs of a customer service desk's warehouse, built from the rest of the library.
 
-Every job takes a session and a folder with one ``<table>.parquet`` per table of the desk. A job
-that writes does so in a database of its own, never in that folder, and returns what it wrote.
+There are two kinds of function. A *load* takes a ``Warehouse`` and its parameters, and writes to
+the tables there; ``jobs`` lists them under the names that a scheduler calls. A *trial* or *report*
+takes a session and a folder with one ``<table>.parquet`` per table, and returns a DataFrame. Trials
+run the loads in a new database, never in that folder, and return what those wrote.
 
-Beside each module of jobs, a ``_sql`` module states their results in DuckDB's SQL, independently
-of the Spark code. The tests compare the two.
+Beside each module, a ``_sql`` module states the results of its trials and reports in DuckDB's SQL,
+independently of the Spark code. The tests compare the two.
 """

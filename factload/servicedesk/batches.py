@@ -26,8 +26,8 @@ TYPED_TICKET_KEY = ("desk_code", "ticket_id", "opened_on", "refund", "tbl_crt_dt
 def interactions_with_queues(
     spark: SparkSession, data_dir: str, params_json: str = '{"default_limit_secs": 300}'
 ) -> DataFrame:
-    """Every interaction with its queue's name and time limit, or else the limit in the parameters."""
-    warehouse = Warehouse(spark, data_dir)
+    """Every interaction with its queue's name and time limit, or else the parameters' limit."""
+    warehouse = Warehouse.trial(spark, data_dir)
     tables = {"source": warehouse.source("interactions"), "queues": warehouse.source("queues")}
     return sql_source(spark, INTERACTIONS_WITH_QUEUES, {**tables, **parse_params(params_json)})
 
@@ -52,5 +52,6 @@ def ticket_key_derivation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changes_to_unknown_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes whose ticket is not in the ticket facts yet."""
-    warehouse = Warehouse(spark, data_dir)
-    return new_records(warehouse.read("ticket_changes"), warehouse.source("fact_tickets"), TICKET_KEY)
+    warehouse = Warehouse.trial(spark, data_dir)
+    changes = warehouse.read("ticket_changes")
+    return new_records(changes, warehouse.source("fact_tickets"), TICKET_KEY)

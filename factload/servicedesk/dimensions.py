@@ -9,6 +9,7 @@ from factload.operators.chains import Chains
 from factload.operators.history import validity_periods
 from factload.operators.merge import AUDIT_COLUMNS, CREATED_AT
 from factload.plans.loads import full_load, upsert_load
+from factload.plans.result import LoadResult
 from factload.plans.spec import LoadSpec
 from factload.scratch import materialize
 from factload.servicedesk.tables import VERSION_ORDER, current_accounts
@@ -17,31 +18,28 @@ from factload.servicedesk.warehouse import Warehouse
 ACCOUNT_ATTRIBUTES = ("account_name", "segment", "health", "tags", "address")
 
 
-def add_placeholder_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account dimension with a bare row added for each account that only facts mention."""
-    warehouse = Warehouse(spark, data_dir)
+def add_placeholder_accounts(warehouse: Warehouse) -> LoadResult:
+    """Add a bare row to the account dimension for each account that only interactions mention."""
     mentioned = (
         warehouse.read("interactions")
         .where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(F.min("ingested_at").alias(CREATED_AT))
     )
-    dimension = _merge_accounts(warehouse, mentioned)
-    return dimension.select("account_id", "account_name", "segment", *AUDIT_COLUMNS, "account_sk")
+    return _merge_accounts(warehouse, mentioned)
 
 
-def refresh_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account dimension after merging each account's latest version."""
-    warehouse = Warehouse(spark, data_dir)
+def refresh_accounts(warehouse: Warehouse) -> LoadResult:
+    """Merge each account's latest version into the account dimension."""
     latest = current_accounts(warehouse.read("accounts"), *ACCOUNT_ATTRIBUTES, "updated_at")
     audited = latest.withColumns(dict.fromkeys(AUDIT_COLUMNS, F.col("updated_at")))
     return _merge_accounts(warehouse, audited.drop("updated_at"))
 
 
-def load_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A history dimension with one row for each period in which an account had one segment."""
-    warehouse = Warehouse(spark, data_dir)
-    versions = warehouse.read("accounts").select("account_id", "version_id", "segment", "updated_at")
+def load_segment_history(warehouse: Warehouse) -> LoadResult:
+    """Load a history dimension with a row for each period in which an account had one segment."""
+    accounts = warehouse.read("accounts")
+    versions = accounts.select("account_id", "version_id", "segment", "updated_at")
     periods = validity_periods(versions, "account_id", VERSION_ORDER, tracked=["segment"])
     spec = LoadSpec(
         source=periods.drop("updated_at"),
@@ -49,12 +47,11 @@ def load_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
         natural_key=["account_id", "version_id"],
         surrogate_key="period_sk",
     )
-    return full_load(spark, spec).target.read()
+    return full_load(warehouse.spark, spec)
 
 
-def load_queue_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each queue with its root and depth, and the records in it and in all queues below it."""
-    warehouse = Warehouse(spark, data_dir)
+def load_queue_hierarchy(warehouse: Warehouse) -> LoadResult:
+    """Load each queue with its root and depth, and the records in it and in the queues below it."""
     records = materialize(
         warehouse.read("interactions")
         .groupBy("queue_id")
@@ -73,19 +70,20 @@ def load_queue_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("total").alias("subtree_records"),
         )
     )
-    return warehouse.store("dim_queues", flattened).read()
+    return full_load(warehouse.spark, LoadSpec(flattened, warehouse.name("dim_queues"), "queue_id"))
 
 
-def map_merged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account with the one that survives its chain of mergers, and its number of facts."""
-    warehouse = Warehouse(spark, data_dir)
-    facts = warehouse.read("fact_interactions").groupBy("account_id").count()
-    mapping = (
-        surviving_accounts(warehouse.read("accounts"))
-        .join(facts, "account_id", "left")
-        .select("account_id", "survivor_id", "hops", F.coalesce("count", F.lit(0)).alias("fact_rows"))
+def load_account_survivors(warehouse: Warehouse) -> LoadResult:
+    """Load each account with the one that survives its mergers, and with its number of facts."""
+    facts = warehouse.read("fact_interactions")
+    counts = facts.groupBy("account_id").agg(F.count("*").alias("fact_rows"))
+    mapping = surviving_accounts(warehouse.read("accounts")).join(counts, "account_id", "left")
+    spec = LoadSpec(
+        source=mapping.fillna(0, "fact_rows"),
+        target=warehouse.name("account_survivors"),
+        natural_key=["account_id"],
     )
-    return warehouse.store("account_survivors", mapping).read()
+    return full_load(warehouse.spark, spec)
 
 
 def surviving_accounts(accounts: DataFrame) -> DataFrame:
@@ -95,13 +93,39 @@ def surviving_accounts(accounts: DataFrame) -> DataFrame:
     return roots.select("account_id", F.col("root").alias("survivor_id"), F.col("hops").cast("int"))
 
 
-def _merge_accounts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+def accounts_with_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account dimension's plain columns after adding the placeholders."""
+    dimension = add_placeholder_accounts(Warehouse.trial(spark, data_dir)).target.read()
+    return dimension.select("account_id", "account_name", "segment", *AUDIT_COLUMNS, "account_sk")
+
+
+def refreshed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account dimension after merging each account's latest version."""
+    return refresh_accounts(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history dimension as loaded: each account's segments, with their periods."""
+    return load_segment_history(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def queue_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue dimension as loaded: the flattened hierarchy, with records rolled up."""
+    return load_queue_hierarchy(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def account_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mapping from every account to its survivor, as loaded."""
+    return load_account_survivors(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def _merge_accounts(warehouse: Warehouse, batch: DataFrame) -> LoadResult:
     """Facts refer to the surrogate keys that were issued, so a merge must never replace them."""
     spec = LoadSpec(
         source=batch,
-        target=warehouse.target("dim_accounts").name,
+        target=warehouse.target("dim_accounts"),
         natural_key=["account_id"],
         surrogate_key="account_sk",
         excluded_columns=[*AUDIT_COLUMNS, "account_sk"],
     )
-    return upsert_load(warehouse.spark, spec).target.read()
+    return upsert_load(warehouse.spark, spec)

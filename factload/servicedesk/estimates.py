@@ -10,25 +10,28 @@ from factload.operators.key_summary import screen, summarize_keys
 from factload.quality.estimates import distinct_keys_by_period, hot_keys, quantiles_by_group
 from factload.servicedesk.tables import STEP_KEY, distinct_records, read_table
 from factload.servicedesk.warehouse import Warehouse
+from factload.sinks.opening import open_table
 
+COUNTED_KEYS = {
+    "approx_keys": STEP_KEY,
+    "approx_tickets": ["ticket_id"],
+    "approx_accounts": ["account_id"],
+}
 DELAY_QUANTILES = {"p50_secs": 0.5, "p95_secs": 0.95, "p99_secs": 0.99}
 
 
 def monthly_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many steps, tickets and accounts landed in each month, and in all."""
-    counts = distinct_keys_by_period(
-        read_table(spark, data_dir, "interactions"),
-        month_label(F.col("ingested_at")),
-        {"approx_keys": STEP_KEY, "approx_tickets": ["ticket_id"], "approx_accounts": ["account_id"]},
-    )
+    interactions = read_table(spark, data_dir, "interactions")
+    counts = distinct_keys_by_period(interactions, month_label(F.col("ingested_at")), COUNTED_KEYS)
     return counts.withColumnRenamed("period", "load_period")
 
 
-def screen_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def screened_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary of the facts' keys, and mark each record as ``new`` or ``maybe_known``."""
-    warehouse = Warehouse(spark, data_dir)
-    facts = warehouse.read("fact_interactions")
-    summary = warehouse.store("fact_interactions_keys", summarize_keys(facts, STEP_KEY))
+    warehouse = Warehouse.trial(spark, data_dir)
+    summary = open_table(spark, warehouse.name("fact_interactions_keys"))
+    summary.overwrite(summarize_keys(warehouse.read("fact_interactions"), STEP_KEY))
     records = distinct_records(warehouse.read("interactions"), *STEP_KEY)
     verdict = F.when(F.col("maybe_known"), "maybe_known").otherwise("new")
     screened = screen(records, summary.read(), STEP_KEY)

@@ -11,10 +11,11 @@ from factload.functions.times import date_key
 from factload.operators.history import lookup_as_of
 from factload.operators.joins import lookup
 from factload.operators.merge import MergeRules
-from factload.operators.ordered import OrderedGroups
+from factload.operators.sequences import summarize_sequences
 from factload.operators.snapshots import daily_state_counts
 from factload.plans.loads import full_load
 from factload.plans.merges import merge_into
+from factload.plans.result import LoadResult
 from factload.plans.spec import LoadSpec
 from factload.servicedesk.tables import (
     CHANGE_ORDER,
@@ -23,18 +24,18 @@ from factload.servicedesk.tables import (
     VERSION_ORDER,
     current_steps,
     distinct_records,
-    total_handling_secs,
+    handling_secs,
 )
 from factload.servicedesk.warehouse import Warehouse
+from factload.sinks.opening import open_table
 from factload.sources.sql import parse_params
 
 UNKNOWN_ACCOUNT_SK = "unknown"
 OPEN_STATUSES = ("new", "open", "pending")
 
 
-def load_star_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact per step, with its account's surrogate key, its queue's name and its date key."""
-    warehouse = Warehouse(spark, data_dir)
+def load_star_facts(warehouse: Warehouse) -> LoadResult:
+    """Load one fact per step, with its account's surrogate key, queue's name and date key."""
     interactions = warehouse.read("interactions")
     steps = current_steps(interactions, "account_id", "queue_id", "started_at", "handle_secs")
     account_keys = (
@@ -51,12 +52,11 @@ def load_star_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         "handle_secs",
     )
     spec = LoadSpec(facts, warehouse.name("fact_steps"), STEP_KEY, "interaction_sk")
-    return full_load(spark, spec).target.read()
+    return full_load(warehouse.spark, spec)
 
 
-def load_point_in_time_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact per record, with the account version that was in force when it started."""
-    warehouse = Warehouse(spark, data_dir)
+def load_point_in_time_facts(warehouse: Warehouse) -> LoadResult:
+    """Load one fact per record, with the account version that was in force when it started."""
     facts = lookup_as_of(
         distinct_records(warehouse.read("interactions"), *STEP_KEY, "account_id", "started_at"),
         warehouse.read("accounts"),
@@ -65,67 +65,64 @@ def load_point_in_time_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         order_by=VERSION_ORDER,
         attributes=["version_id", "segment"],
     )
-    spec = LoadSpec(facts, warehouse.name("fact_records"), STEP_KEY, "interaction_sk")
-    return full_load(spark, spec).target.read()
+    spec = LoadSpec(facts, warehouse.name("fact_dated_records"), STEP_KEY, "interaction_sk")
+    return full_load(warehouse.spark, spec)
 
 
-def load_ticket_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact per ticket that sums up its steps and counts its transfers between queues.
+def load_ticket_summaries(warehouse: Warehouse) -> LoadResult:
+    """Load one fact per ticket that sums up its steps and counts its transfers between queues.
 
     Transfers depend on the order of steps, and the alert ticket has more steps than one task
-    should sort, so they are found with ``OrderedGroups``.
+    should sort, so tickets are summed up stretch by stretch.
     """
-    warehouse = Warehouse(spark, data_dir)
     interactions = warehouse.read("interactions")
     steps = current_steps(interactions, "channel", "queue_id", "started_at", "handle_secs")
-    summaries = (
-        OrderedGroups.of(steps, group=["ticket_id"], order=["step_no"])
-        .with_previous("previous_queue_id", F.col("queue_id"))
-        .rows.groupBy("ticket_id")
-        .agg(
-            F.count("*").alias("step_count"),
-            F.min("started_at").alias("first_at"),
-            F.max("started_at").alias("last_at"),
-            total_handling_secs().alias("total_secs"),
-            F.min_by("channel", "step_no").alias("first_channel"),
-            F.count_if(F.col("queue_id") != F.col("previous_queue_id")).alias("transfers"),
-        )
-    )
+    summaries = summarize_sequences(
+        steps,
+        key=["ticket_id"],
+        number="step_no",
+        state="queue_id",
+        measures={
+            "step_count": (F.sum, F.lit(1)),
+            "first_at": (F.min, F.col("started_at")),
+            "last_at": (F.max, F.col("started_at")),
+            "total_secs": (F.sum, handling_secs()),
+            "first_channel": (lambda channel: F.min_by(channel, "step_no"), F.col("channel")),
+        },
+    ).withColumnRenamed("changes", "transfers")
     spec = LoadSpec(summaries, warehouse.name("fact_ticket_summaries"), ["ticket_id"], "ticket_sk")
-    return full_load(spark, spec).target.read()
+    return full_load(warehouse.spark, spec)
+
 
+def refresh_daily_totals(warehouse: Warehouse) -> LoadResult:
+    """Merge the source's totals per day and channel into the stored ones.
 
-def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored totals per day and channel after merging the source's, and what became of each."""
-    warehouse = Warehouse(spark, data_dir)
-    stored = _daily_totals(warehouse.read("fact_interactions"))
-    target = warehouse.store("fact_daily_totals", stored.withColumn("last_action", F.lit("kept")))
+    These start as the totals of the interaction facts. ``last_action`` says whether a refresh has
+    since ``inserted`` or ``updated`` a row, or ``kept`` it as it was.
+    """
+    totals = open_table(warehouse.spark, warehouse.name("fact_daily_totals"))
+    if not totals.exists():
+        starting = _daily_totals(warehouse.read("fact_interactions"))
+        totals.overwrite(starting.withColumn("last_action", F.lit("kept")))
     steps = current_steps(warehouse.read("interactions"), "channel", "started_at", "handle_secs")
     rules = MergeRules(
         natural_key=["fact_day", "channel"],
         on_insert={"last_action": "inserted"},
         on_update={"last_action": "updated"},
     )
-    merge_into(_daily_totals(steps), target.name, rules)
-    return target.read()
+    return merge_into(_daily_totals(steps), totals, rules, spool=True)
 
 
-def load_backlog_snapshots(
-    spark: SparkSession,
-    data_dir: str,
-    params_json: str = '{"first_day": "2025-01-01", "last_day": "2025-06-30"}',
-) -> DataFrame:
-    """One fact per day and queue, with the number of tickets that were open as the day ended."""
-    params = parse_params(params_json)
-    warehouse = Warehouse(spark, data_dir)
+def load_backlog_snapshots(warehouse: Warehouse, first_day: str, last_day: str) -> LoadResult:
+    """Load one fact per day and queue, with the number of tickets open as the day ended."""
     backlog = daily_state_counts(
         warehouse.read("ticket_changes").select(*TICKET_KEY, "status", "queue_id", *CHANGE_ORDER),
         key=TICKET_KEY,
         order_by=CHANGE_ORDER,
         counted=F.col("status").isin(*OPEN_STATUSES),
         group_by=["queue_id"],
-        first_day=date.fromisoformat(params["first_day"]),
-        last_day=date.fromisoformat(params["last_day"]),
+        first_day=date.fromisoformat(first_day),
+        last_day=date.fromisoformat(last_day),
     )
     spec = LoadSpec(
         source=backlog.withColumnsRenamed({"day": "snapshot_day", "count": "open_tickets"}),
@@ -133,12 +130,42 @@ def load_backlog_snapshots(
         natural_key=["snapshot_day", "queue_id"],
         surrogate_key="snapshot_sk",
     )
-    return full_load(spark, spec).target.read()
+    return full_load(warehouse.spark, spec)
+
+
+def star_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star-schema facts as loaded: one per step, whatever the dimensions repeat or lack."""
+    return load_star_facts(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def point_in_time_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts as loaded with the account versions of their time: one per record."""
+    return load_point_in_time_facts(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def ticket_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts at ticket grain, as loaded."""
+    return load_ticket_summaries(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def refreshed_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals per day and channel after their first refresh."""
+    return refresh_daily_totals(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def backlog_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    params_json: str = '{"first_day": "2025-01-01", "last_day": "2025-06-30"}',
+) -> DataFrame:
+    """The daily backlog per queue, as loaded for the days in the parameters."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    return load_backlog_snapshots(warehouse, **parse_params(params_json)).target.read()
 
 
 def _daily_totals(steps: DataFrame) -> DataFrame:
     return (
         steps.where(F.col("started_at").isNotNull() & F.col("channel").isNotNull())
         .groupBy(F.col("started_at").cast("date").alias("fact_day"), "channel")
-        .agg(F.count("*").alias("row_count"), total_handling_secs().alias("total_secs"))
+        .agg(F.count("*").alias("row_count"), F.sum(handling_secs()).alias("total_secs"))
     )

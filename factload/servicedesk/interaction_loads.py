@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from factload.errors import RepeatedNewKeys
 from factload.operators.columns import no_rows
 from factload.operators.joins import lookup
+from factload.operators.new_records import new_records
 from factload.plans.loads import (
     backfill_load,
     full_load,
     high_water_mark_load,
     incremental_load,
+    screened_load,
     upsert_load,
 )
+from factload.plans.result import LoadResult
 from factload.plans.runs import run_param
 from factload.plans.spec import LoadSpec
 from factload.servicedesk.tables import RECORD_ORDER, STEP_KEY
@@ -53,50 +56,136 @@ INTERACTIONS_WITH_CURRENT_SEGMENT = """
 """
 
 
-def interaction_spec(warehouse: Warehouse, target: str, sql: str = INTERACTIONS) -> LoadSpec:
-    """The settings that all loads of the interaction facts share."""
+def interaction_spec(
+    warehouse: Warehouse,
+    sql: str = INTERACTIONS,
+    source: str | None = None,
+    target: str | None = None,
+) -> LoadSpec:
+    """The settings that all loads of the interaction facts share.
+
+    ``source`` and ``target`` name other tables than the usual ones.
+    """
     return LoadSpec(
         source=sql,
-        target=target,
+        target=target or warehouse.target("fact_interactions"),
         natural_key=STEP_KEY,
         surrogate_key="interaction_sk",
-        params={"source": warehouse.source("interactions"), "accounts": warehouse.source("accounts")},
+        params={
+            "source": source or warehouse.source("interactions"),
+            "accounts": warehouse.source("accounts"),
+        },
+    )
+
+
+def load_new_interactions(
+    warehouse: Warehouse,
+    source: str | None = None,
+    null_safe_keys: bool = False,
+    refuse_repeated_keys: bool = False,
+) -> LoadResult:
+    """Insert the steps that the facts lack. The two switches are those of ``LoadSpec``."""
+    spec = replace(
+        interaction_spec(warehouse, source=source),
+        null_safe_keys=null_safe_keys,
+        refuse_repeated_keys=refuse_repeated_keys,
     )
+    return incremental_load(warehouse.spark, spec)
+
+
+def reload_interactions(warehouse: Warehouse, source: str | None = None) -> LoadResult:
+    """Replace the facts' rows and schema with the source's."""
+    return full_load(warehouse.spark, interaction_spec(warehouse, source=source))
+
+
+def load_corrected_interactions(warehouse: Warehouse) -> LoadResult:
+    """Merge each step's latest record, with its account's current segment."""
+    spec = interaction_spec(warehouse, INTERACTIONS_WITH_CURRENT_SEGMENT)
+    return upsert_load(warehouse.spark, replace(spec, latest_by=RECORD_ORDER))
+
+
+def load_recent_interactions(warehouse: Warehouse) -> LoadResult:
+    """Insert the new steps among only those records that landed since the last load."""
+    spec = interaction_spec(warehouse, LANDED_INTERACTIONS)
+    return high_water_mark_load(warehouse.spark, spec, landed_at="ingested_at")
 
 
-def load_new_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_screened_interactions(warehouse: Warehouse, source: str | None = None) -> LoadResult:
+    """Insert the steps that the facts lack, looking up only those that a key summary may know."""
+    spec = interaction_spec(warehouse, source=source)
+    return screened_load(warehouse.spark, spec, warehouse.name("fact_interactions_keys"))
+
+
+def backfill_interactions(warehouse: Warehouse, start: str, end: str) -> LoadResult:
+    """Reload the steps that began from ``start``, inclusive, to ``end``, exclusive.
+
+    The facts are stored by month, so the months outside the period are neither read nor written.
+    """
+    period = Period("started_at", datetime.fromisoformat(start), datetime.fromisoformat(end))
+    facts = warehouse.divided("fact_interactions", Partitioning.by_month(period.column))
+    spec = replace(interaction_spec(warehouse), target=facts)
+    return backfill_load(warehouse.spark, spec, period)
+
+
+def facts_after_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction facts after inserting the steps that they lacked."""
-    warehouse = Warehouse(spark, data_dir)
-    spec = interaction_spec(warehouse, warehouse.target("fact_interactions").name)
-    return incremental_load(spark, spec).target.read()
+    return load_new_interactions(Warehouse.trial(spark, data_dir)).target.read()
 
 
-def reload_all_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def facts_after_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction facts after replacing their rows and schema with the source's."""
-    warehouse = Warehouse(spark, data_dir)
-    spec = interaction_spec(warehouse, warehouse.target("fact_interactions").name)
-    return full_load(spark, spec).target.read()
+    return reload_interactions(Warehouse.trial(spark, data_dir)).target.read()
 
 
-def load_new_interactions_twice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts after two incremental runs, of which the second adds only the keyless rows again."""
-    warehouse = Warehouse(spark, data_dir)
-    spec = interaction_spec(warehouse, warehouse.target("fact_interactions").name)
-    incremental_load(spark, spec)
-    return incremental_load(spark, spec).target.read()
+def facts_after_two_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after two incremental runs, of which the second adds the keyless rows again."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    load_new_interactions(warehouse)
+    return load_new_interactions(warehouse).target.read()
 
 
-def load_new_interactions_matching_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def facts_after_null_safe_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after an incremental load in which null key parts match, so reruns add nothing."""
-    warehouse = Warehouse(spark, data_dir)
-    spec = interaction_spec(warehouse, warehouse.target("fact_interactions").name)
-    return incremental_load(spark, replace(spec, null_safe_keys=True)).target.read()
+    warehouse = Warehouse.trial(spark, data_dir)
+    return load_new_interactions(warehouse, null_safe_keys=True).target.read()
+
+
+def facts_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after a load that updates corrected steps as well as inserting new ones."""
+    return load_corrected_interactions(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def facts_after_recent_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after a load of the records beyond their high-water mark."""
+    return load_recent_interactions(Warehouse.trial(spark, data_dir)).target.read()
 
 
-def start_interaction_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def facts_after_screened_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after a load with a key summary, which gives the same rows as one without."""
+    return load_screened_interactions(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def facts_after_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    params_json: str = '{"start": "2025-03-01 00:00:00", "end": "2025-04-01 00:00:00"}',
+) -> DataFrame:
+    """The facts after reloading the period in the parameters."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    return backfill_interactions(warehouse, **parse_params(params_json)).target.read()
+
+
+def facts_to_be_inserted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the incremental load: the rows that it would add, with their surrogate keys."""
+    spec = interaction_spec(Warehouse.trial(spark, data_dir))
+    return spec.keyed(new_records(spec.read_batch(spark), spec.target, spec.natural_key))
+
+
+def first_two_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of a new table's first two runs: a full load, then one that finds nothing new."""
-    warehouse = Warehouse(spark, data_dir)
-    spec = interaction_spec(warehouse, warehouse.name("fact_interactions"), KEYED_INTERACTIONS)
+    warehouse = Warehouse.trial(spark, data_dir)
+    target = warehouse.name("fact_keyed_interactions")
+    spec = interaction_spec(warehouse, KEYED_INTERACTIONS, target=target)
     run_log = warehouse.run_log()
     run_log.run("full", lambda: full_load(spark, spec), {"run_no": 1})
     run_log.run("incremental", lambda: incremental_load(spark, spec), {"run_no": 2})
@@ -111,58 +200,21 @@ def start_interaction_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_corrected_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts after merging each step's latest record, with its account's current segment."""
-    warehouse = Warehouse(spark, data_dir)
-    target = warehouse.target("fact_interactions")
-    spec = interaction_spec(warehouse, target.name, INTERACTIONS_WITH_CURRENT_SEGMENT)
-    return upsert_load(spark, replace(spec, latest_by=RECORD_ORDER)).target.read()
-
-
-def load_recent_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts after inserting new steps from only the records that landed since the last load."""
-    warehouse = Warehouse(spark, data_dir)
-    target = warehouse.target("fact_interactions")
-    spec = interaction_spec(warehouse, target.name, LANDED_INTERACTIONS)
-    return high_water_mark_load(spark, spec, landed_at="ingested_at").target.read()
-
-
-def backfill_interactions(
-    spark: SparkSession,
-    data_dir: str,
-    params_json: str = '{"from": "2025-03-01 00:00:00", "to": "2025-04-01 00:00:00"}',
-) -> DataFrame:
-    """The facts after reloading the steps that started in one period.
-
-    The facts are stored by month, so the months outside the period are neither read nor written.
-    """
-    params = parse_params(params_json)
-    start, end = (datetime.fromisoformat(params[name]) for name in ("from", "to"))
-    warehouse = Warehouse(spark, data_dir)
-    target = warehouse.store(
-        "fact_interactions", warehouse.read("fact_interactions"), Partitioning.by_month("started_at")
-    )
-    spec = interaction_spec(warehouse, target.name)
-    return backfill_load(spark, spec, Period("started_at", start, end)).target.read()
-
-
-def load_unless_keys_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_new_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try an incremental load that forbids repeated new keys, and return the keys that stop it.
 
     Several ``source_records`` mean a correction, more ``source_rows`` than records a redelivery,
     and more ``batch_rows`` than source rows an account with several versions.
     """
-    warehouse = Warehouse(spark, data_dir)
-    spec = interaction_spec(warehouse, warehouse.target("fact_interactions").name)
+    warehouse = Warehouse.trial(spark, data_dir)
     try:
-        incremental_load(spark, replace(spec, refuse_repeated_keys=True))
+        load_new_interactions(warehouse, refuse_repeated_keys=True)
     except RepeatedNewKeys as refusal:
         repeated = refusal.keys
     else:
         repeated = no_rows(spark, "ticket_id bigint, step_no bigint, batch_rows bigint")
 
-    return (
-        lookup(warehouse.read("interactions"), repeated, STEP_KEY, "inner")
-        .groupBy(*STEP_KEY, "batch_rows")
-        .agg(F.count("*").alias("source_rows"), F.count_distinct("record_id").alias("source_records"))
+    records = lookup(warehouse.read("interactions"), repeated, STEP_KEY, "inner")
+    return records.groupBy(*STEP_KEY, "batch_rows").agg(
+        F.count("*").alias("source_rows"), F.count_distinct("record_id").alias("source_records")
     )

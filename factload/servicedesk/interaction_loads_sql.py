@@ -12,11 +12,9 @@ from factload.servicedesk.tables_sql import (
 
 RELOADED_FACTS = f"SELECT *, {STEP_SK} AS interaction_sk FROM {BATCH}"
 
-FACTS_WITH_NEW_STEPS = f"""
-    SELECT * FROM fact_interactions
-    UNION ALL BY NAME
-    {RELOADED_FACTS} ANTI JOIN fact_interactions USING (ticket_id, step_no)
-"""
+NEW_FACTS = f"{RELOADED_FACTS} ANTI JOIN fact_interactions USING (ticket_id, step_no)"
+
+FACTS_WITH_NEW_STEPS = f"SELECT * FROM fact_interactions UNION ALL BY NAME {NEW_FACTS}"
 
 FACTS_AFTER_TWO_LOADS = f"""
     {FACTS_WITH_NEW_STEPS} UNION ALL BY NAME {RELOADED_FACTS} WHERE NOT {HAS_STEP_KEY}

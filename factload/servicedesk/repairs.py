@@ -2,45 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factload.operators.merge import CREATED_AT, UPDATED_AT
-from factload.plans.repairs import deduplicate_table, fill_missing_lookups, rekey_table
+from factload.plans.repairs import (
+    deduplicate_table,
+    fill_missing_lookups,
+    rekey_table,
+    repoint_references,
+)
+from factload.plans.result import LoadResult
+from factload.scratch import spooled
+from factload.servicedesk.dimensions import surviving_accounts
 from factload.servicedesk.tables import STEP_KEY, STEP_VALUES, current_accounts
 from factload.servicedesk.warehouse import Warehouse
 
 
-def fill_missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts after giving those without a segment the current one of their account."""
-    warehouse = Warehouse(spark, data_dir)
-    target = warehouse.target("fact_interactions")
+def fill_missing_segments(warehouse: Warehouse) -> LoadResult:
+    """Give the facts that have no segment the current one of their account."""
+    facts = warehouse.target("fact_interactions")
     accounts = current_accounts(warehouse.read("accounts"), "segment")
-    fill_missing_lookups(spark, target.name, "segment", accounts, lookup_key=["account_id"])
-    return target.read()
+    return fill_missing_lookups(warehouse.spark, facts, "segment", accounts, ["account_id"])
+
 
+def repoint_merged_accounts(warehouse: Warehouse) -> LoadResult:
+    """Move the facts of merged accounts to the surviving ones. Where mergers loop, facts stay."""
+    facts = warehouse.target("fact_interactions")
+    merged = surviving_accounts(warehouse.read("accounts")).where("hops > 0")
+    with spooled(merged.select("account_id", "survivor_id")) as (moves, _):
+        return repoint_references(warehouse.spark, facts, "account_id", moves)
 
-def deduplicate_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts after keeping only the earliest created of each set of duplicates."""
-    target = Warehouse(spark, data_dir).target("fact_interactions")
-    deduplicate_table(
-        spark,
-        target.name,
+
+def deduplicate_interactions(warehouse: Warehouse) -> LoadResult:
+    """Keep only the earliest created of each set of duplicate facts."""
+    return deduplicate_table(
+        warehouse.spark,
+        warehouse.target("fact_interactions"),
         natural_key=STEP_KEY,
         keep_first_by=[CREATED_AT, "interaction_sk", UPDATED_AT, *STEP_VALUES, "segment"],
         keyless_identity=STEP_VALUES,
     )
-    return target.read()
-
-
-def rekey_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts with longer surrogate keys that take in the account, and the old ones beside them."""
-    target = Warehouse(spark, data_dir).target("fact_interactions")
-    rekey_table(
-        spark,
-        target.name,
-        natural_key=["account_id", *STEP_KEY],
-        surrogate_key="interaction_sk",
-        length=20,
-        keep_old_as="old_sk",
-    )
-    return target.read()
+
+
+def rekey_interactions(warehouse: Warehouse, natural_key: Sequence[str], length: int) -> LoadResult:
+    """Reissue the facts' surrogate keys from another natural key, and keep the old as ``old_sk``."""
+    facts = warehouse.target("fact_interactions")
+    return rekey_table(warehouse.spark, facts, natural_key, "interaction_sk", length, "old_sk")
+
+
+def facts_with_filled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after filling in the segments that were missing when they were loaded."""
+    return fill_missing_segments(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def facts_of_surviving_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after moving those of merged accounts to the survivors."""
+    return repoint_merged_accounts(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def deduplicated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after removing their duplicates."""
+    return deduplicate_interactions(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def rekeyed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts with longer surrogate keys that take in the account, beside their old ones."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    return rekey_interactions(warehouse, ["account_id", *STEP_KEY], length=20).target.read()

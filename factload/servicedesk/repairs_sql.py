@@ -1,5 +1,6 @@
 """Expected results of the repairs, in DuckDB SQL."""
 
+from factload.servicedesk.dimensions_sql import ACCOUNT_SURVIVORS
 from factload.servicedesk.tables_sql import HAS_STEP_KEY, LATEST_ACCOUNTS, key_sql
 
 FACTS_WITH_FILLED_SEGMENTS = f"""
@@ -7,6 +8,11 @@ FACTS_WITH_FILLED_SEGMENTS = f"""
     FROM fact_interactions AS f LEFT JOIN {LATEST_ACCOUNTS} AS a USING (account_id)
 """
 
+FACTS_OF_SURVIVING_ACCOUNTS = f"""
+    SELECT f.* REPLACE (coalesce(s.survivor_id, f.account_id) AS account_id)
+    FROM fact_interactions AS f LEFT JOIN ({ACCOUNT_SURVIVORS}) AS s ON s.account_id = f.account_id
+"""
+
 _VALUES = "account_id, channel, started_at, handle_secs"
 _EARLIEST_FIRST = f"ORDER BY tbl_crt_dttm, interaction_sk, tbl_updt_dttm, {_VALUES}, segment"
 

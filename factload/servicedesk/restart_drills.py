@@ -14,57 +14,56 @@ from factload.plans.result import LoadResult
 from factload.plans.runs import RunFailed
 from factload.plans.spec import LoadSpec
 from factload.scratch import materialize
-from factload.servicedesk.interaction_loads import interaction_spec
+from factload.servicedesk.interaction_loads import (
+    interaction_spec,
+    load_new_interactions,
+    reload_interactions,
+)
 from factload.servicedesk.tables import STEP_KEY
 from factload.servicedesk.warehouse import Warehouse
+from factload.sinks.opening import open_table
 from factload.sinks.parquet import ParquetTable
 
 
 class InterruptedTable(ParquetTable):
-    """A table whose writes stop about halfway and leave their files behind, as a killed job does."""
+    """A table whose writes stop about halfway and leave their files, as a killed job's do."""
 
     def _write(self, rows: DataFrame, staged: OwnFolder, path: str, *partition_by: str) -> None:
         super()._write(rows.where(F.xxhash64("*") > 0), staged, path, *partition_by)
         raise InterruptedError(f"The write to {self.name} was stopped halfway, as a drill.")
 
 
-def restart_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def facts_after_restarted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction facts after an incremental load that was stopped and then started again."""
-    warehouse = Warehouse(spark, data_dir)
-    target = warehouse.target("fact_interactions")
-    spec = interaction_spec(warehouse, target.name)
+    warehouse = Warehouse.trial(spark, data_dir)
+    _attempt_and_stop(warehouse, "incremental", incremental_load)
+    warehouse.run_log().run("incremental", lambda: load_new_interactions(warehouse))
+    return warehouse.read("fact_interactions")
 
-    _attempt_and_stop(warehouse, incremental_load, spec, target)
-    warehouse.run_log().run("incremental_load", lambda: incremental_load(spark, spec))
-    return target.read()
 
-
-def restart_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def facts_around_restarted_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction facts as readers see them after a failed full load, and after its restart."""
-    warehouse = Warehouse(spark, data_dir)
-    target = warehouse.target("fact_interactions")
-    spec = interaction_spec(warehouse, target.name)
+    warehouse = Warehouse.trial(spark, data_dir)
 
     def as_read(stage: str) -> DataFrame:
-        return target.read().select(F.lit(stage).alias("stage"), *STEP_KEY, "segment", "interaction_sk")
+        facts = warehouse.read("fact_interactions")
+        return facts.select(F.lit(stage).alias("stage"), *STEP_KEY, "segment", "interaction_sk")
 
-    _attempt_and_stop(warehouse, full_load, spec, target)
+    _attempt_and_stop(warehouse, "full", full_load)
     after_failure = materialize(as_read("after_failure"))
-    warehouse.run_log().run("full_load", lambda: full_load(spark, spec))
+    warehouse.run_log().run("full", lambda: reload_interactions(warehouse))
     return after_failure.unionByName(as_read("after_restart"))
 
 
 def _attempt_and_stop(
-    warehouse: Warehouse,
-    load: Callable[[SparkSession, LoadSpec], LoadResult],
-    spec: LoadSpec,
-    target: ParquetTable,
+    warehouse: Warehouse, job_name: str, load: Callable[[SparkSession, LoadSpec], LoadResult]
 ) -> None:
     """Run ``load`` so that it stops in mid-write. The run log records it as failed, and why."""
-    spark = warehouse.spark
+    spark, spec = warehouse.spark, interaction_spec(warehouse)
+    target = open_table(spark, spec.target)
     doomed = replace(spec, target=InterruptedTable(spark, target.name, target.home))
     try:
-        warehouse.run_log().run(load.__name__, lambda: load(spark, doomed))
+        warehouse.run_log().run(job_name, lambda: load(spark, doomed))
     except RunFailed as failure:
         if not isinstance(failure.__cause__, InterruptedError):
             raise

@@ -1,39 +1,26 @@
-"""Jobs as a scheduler runs them: called by name, recorded in the run log, and resumable."""
+"""Series of loads that are recorded step by step in the run log, and resume where they stopped."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factload.errors import CallRefused
 from factload.functions.keys import is_complete
-from factload.plans.jobs import load_job, run_job
 from factload.plans.loads import full_load, incremental_load
 from factload.plans.merges import merge_into
-from factload.plans.runs import RunFailed, run_param
+from factload.plans.result import LoadResult
+from factload.plans.runs import RunRecord, run_param
 from factload.plans.spec import LoadSpec
 from factload.plans.steps import Step, run_by_month, run_steps
 from factload.servicedesk.interaction_loads import LANDED_INTERACTIONS, interaction_spec
 from factload.servicedesk.tables import CHANGE_ORDER, TICKET_KEY, VERSION_ORDER, schema_of
 from factload.servicedesk.ticket_merges import TICKET_RULES
 from factload.servicedesk.warehouse import Warehouse
-from factload.sinks.partitioning import Partitioning
-
-# Two sound calls, and between them each way in which a call can go wrong.
-TYPICAL_CALLS = (
-    ("incremental", "{}"),
-    ("unknown", "{}"),
-    ("", "{}"),
-    ("full", '{"source": "absent"}'),
-    ("full", '{"source": '),
-    ("full", "{}"),
-)
+from factload.sinks.opening import open_for_merges
 
 MONTHLY_SUMMARY = """
     SELECT trunc(CAST(started_at AS DATE), 'month') AS fact_month,
@@ -45,46 +32,15 @@ MONTHLY_SUMMARY = """
     GROUP BY ALL
 """
 
-_CALL_REPORT = pa.schema(
-    {
-        "call_no": pa.int32(),
-        "job_name": pa.string(),
-        "status": pa.string(),
-        "start_time": pa.timestamp("us", "UTC"),
-        "end_time": pa.timestamp("us", "UTC"),
-        "message": pa.string(),
-        "target_rows": pa.int64(),
-    }
-)
-
-
-def call_interaction_jobs(
-    spark: SparkSession, data_dir: str, calls: Sequence[tuple[str, str]] = TYPICAL_CALLS
-) -> DataFrame:
-    """Work through ``calls``, each a job name and JSON parameters, and report how each went.
-
-    The jobs are ``incremental`` and ``full``; their parameter ``source`` names another source table.
+
+def refresh_warehouse(
+    warehouse: Warehouse, night: str, stop_after: str | None = None
+) -> list[RunRecord]:
+    """Load the account dimension, the facts and their summary, each from the one before.
+
+    Loads that are recorded as finished for this ``night`` are skipped.
     """
-    warehouse = Warehouse(spark, data_dir)
-    target, run_log = warehouse.target("fact_interactions"), warehouse.run_log()
-    spec = interaction_spec(warehouse, target.name)
-    jobs = {"incremental": load_job(incremental_load, spec), "full": load_job(full_load, spec)}
-
-    reports = []
-    for call_no, (job_name, params_json) in enumerate(calls, start=1):
-        try:
-            outcome = vars(run_job(jobs, run_log, job_name, params_json))
-        except RunFailed as failure:
-            outcome = vars(failure.record)
-        except CallRefused as refusal:
-            outcome = {"job_name": job_name, "message": str(refusal)}
-        reports.append({**outcome, "call_no": call_no, "target_rows": target.read().count()})
-    return spark.createDataFrame(pa.Table.from_pylist(reports, _CALL_REPORT))
-
-
-def nightly_steps(warehouse: Warehouse, facts: str, night: date) -> list[Step]:
-    """The account dimension, the table ``facts`` and their summary, each fed by the one before."""
-    spark, params = warehouse.spark, {"night": night}
+    spark, params = warehouse.spark, {"night": date.fromisoformat(night)}
     dimension = LoadSpec(
         source="SELECT * FROM IDENTIFIER(:source)",
         target=warehouse.name("dim_current_accounts"),
@@ -93,61 +49,71 @@ def nightly_steps(warehouse: Warehouse, facts: str, night: date) -> list[Step]:
         params={"source": warehouse.source("accounts")},
         latest_by=VERSION_ORDER,
     )
-    fact = interaction_spec(warehouse, facts).with_params({"accounts": dimension.target})
+    facts = interaction_spec(warehouse).with_params({"accounts": dimension.target})
     summary = LoadSpec(
         source=MONTHLY_SUMMARY,
         target=warehouse.name("monthly_summary"),
         natural_key=["fact_month", "segment"],
         surrogate_key="summary_sk",
-        params={"facts": facts},
+        params={"facts": facts.target},
     )
-    return [
+    steps = [
         Step("account_dimension", partial(full_load, spark, dimension), params),
-        Step("interaction_facts", partial(incremental_load, spark, fact), params),
+        Step("interaction_facts", partial(incremental_load, spark, facts), params),
         Step("monthly_summary", partial(full_load, spark, summary), params),
     ]
+    return run_steps(warehouse.run_log(), steps, stop_after)
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly summary after a nightly run that stops after the facts and is started again."""
-    warehouse = Warehouse(spark, data_dir)
-    steps = nightly_steps(warehouse, warehouse.target("fact_interactions").name, date.today())
-    run_steps(warehouse.run_log(), steps, stop_after="interaction_facts")
-    run_steps(warehouse.run_log(), steps)
-    return spark.table(warehouse.name("monthly_summary")).drop("summary_sk")
+def replay_ticket_changes(warehouse: Warehouse) -> list[RunRecord]:
+    """Merge the change feed into the ticket facts month by month, in the order it landed.
 
-
-def replay_ticket_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticket facts after merging the change feed month by month, in the order it landed.
-
-    The facts are stored in ranges of ticket ids, and a month rewrites only those that it changes.
+    Large facts are stored in ranges of ticket ids, and a month rewrites only those it changes.
     """
-    warehouse = Warehouse(spark, data_dir)
-    facts = warehouse.read("fact_tickets")
-    target = warehouse.store("fact_tickets", facts, Partitioning.by_range("ticket_id", like=facts))
+    facts = open_for_merges(warehouse.spark, warehouse.target("fact_tickets"), "ticket_id")
     rules = replace(TICKET_RULES, latest_by=CHANGE_ORDER)
 
-    def merge_month(changes: DataFrame, load_id: str):
-        return merge_into(changes.drop("ingested_at"), target, rules, load_id=load_id)
+    def merge_month(changes: DataFrame, load_id: str) -> LoadResult:
+        return merge_into(changes.drop("ingested_at"), facts, rules, load_id=load_id)
 
     backlog = warehouse.read("ticket_changes").where(is_complete(TICKET_KEY))
-    run_by_month(warehouse.run_log(), "ticket_replay", backlog, "ingested_at", merge_month)
-    return target.read()
+    return run_by_month(warehouse.run_log(), "ticket_month", backlog, "ingested_at", merge_month)
+
+
+def catch_up_interactions(warehouse: Warehouse) -> list[RunRecord]:
+    """Build the interaction facts from nothing, with one incremental load per month of arrivals."""
+    facts = warehouse.ensure("fact_interactions", schema_of("fact_interactions"))
+    spec = interaction_spec(warehouse, LANDED_INTERACTIONS)
+
+    def load_month(arrivals: DataFrame, load_id: str) -> LoadResult:
+        month = replace(spec, source=arrivals.drop("ingested_at"), target=facts)
+        return incremental_load(warehouse.spark, month, load_id)
+
+    backlog, run_log = spec.read_batch(warehouse.spark), warehouse.run_log()
+    return run_by_month(run_log, "interaction_month", backlog, "ingested_at", load_month)
+
+
+def summary_after_resumed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly summary after a nightly run that stops after the facts and is started again."""
+    warehouse, tonight = Warehouse.trial(spark, data_dir), date.today().isoformat()
+    refresh_warehouse(warehouse, tonight, stop_after="interaction_facts")
+    refresh_warehouse(warehouse, tonight)
+    return spark.table(warehouse.name("monthly_summary")).drop("summary_sk")
 
 
-def catch_up_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the facts from nothing with a load per month of arrivals; return each load's counts."""
-    warehouse = Warehouse(spark, data_dir)
-    spec = interaction_spec(warehouse, warehouse.name("fact_interactions"), LANDED_INTERACTIONS)
-    backlog, run_log = spec.read_batch(spark), warehouse.run_log()
-    target = warehouse.create("fact_interactions", schema_of("fact_interactions"))
+def tickets_after_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket facts after merging every month of the change feed in turn."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    replay_ticket_changes(warehouse)
+    return warehouse.read("fact_tickets")
 
-    def load_month(arrivals: DataFrame, load_id: str):
-        month = replace(spec, source=arrivals.drop("ingested_at"), target=target)
-        return incremental_load(spark, month, load_id)
 
-    run_by_month(run_log, "interaction_catch_up", backlog, "ingested_at", load_month)
-    return run_log.ended_runs().select(
+def catch_up_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the interaction facts month by month, and return each load's counts from the log."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    catch_up_interactions(warehouse)
+    loads = warehouse.run_log().ended_runs()
+    return loads.select(
         run_param("month").cast("date").alias("load_month"),
         "batch_rows",
         "inserted_rows",

@@ -1,7 +1,7 @@
 """The desk's streaming loads.
 
-The functions that return a writer take any stream with the source's schema. The jobs beside them
-replay the stored source through these writers, stopping and resuming after each delivery.
+The functions that return a writer take any stream with the source's schema. The trials beside
+them replay the stored source through these writers, stopping and resuming after each delivery.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ from factload.servicedesk.tables import (
     TICKET_KEY,
     TICKET_STATE,
     current_accounts,
+    read_table,
 )
 from factload.servicedesk.warehouse import Warehouse
-from factload.sinks.partitioning import Partitioning
+from factload.sinks.opening import open_for_merges
+from factload.sinks.table import Table
 from factload.streaming.loads import insert_new_keys, merge_batches
 from factload.streaming.replay import replay
 
@@ -56,7 +58,7 @@ def new_steps_writer(
 
 
 def new_records_writer(interactions: DataFrame, queues: DataFrame, target: str) -> DataStreamWriter:
-    """Append each record once. A correction is a record of its own, with its step's surrogate key."""
+    """Append each record once. A correction is a new record, with its step's surrogate key."""
 
     def as_facts(records: DataFrame) -> DataFrame:
         facts = lookup(records, queues, "queue_id").select(*_RECORD_FACT, "queue_name")
@@ -66,7 +68,7 @@ def new_records_writer(interactions: DataFrame, queues: DataFrame, target: str)
     return insert_new_keys(records, target, ["record_id"], enrich=as_facts)
 
 
-def ticket_state_writer(changes: DataFrame, target: str) -> DataStreamWriter:
+def ticket_state_writer(changes: DataFrame, target: str | Table) -> DataStreamWriter:
     """Keep each ticket at its latest change. The target stores which change that was."""
     keyed = changes.where(is_complete(TICKET_KEY)).select(*TICKET_KEY, *TICKET_STATE, *CHANGE_ORDER)
     rules = MergeRules(TICKET_KEY, latest_by=CHANGE_ORDER, only_newer=True)
@@ -90,54 +92,56 @@ def hourly_arrivals(interactions: DataFrame) -> DataFrame:
     )
 
 
-def stream_new_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_new_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the interactions into their facts, and return the facts that this added."""
-    warehouse = Warehouse(spark, data_dir)
-    target, quarantine = warehouse.target("fact_interactions"), warehouse.name("keyless_records")
+    warehouse = Warehouse.trial(spark, data_dir)
+    facts, quarantine = warehouse.target("fact_interactions"), warehouse.name("keyless_records")
     segments = materialize(current_accounts(warehouse.read("accounts"), "segment"))
     replay(
         warehouse.read("interactions").select(*STEP_KEY, *STEP_VALUES, *RECORD_ORDER),
         "ingested_at",
-        lambda stream: new_steps_writer(stream, segments, target.name, quarantine),
+        lambda stream: new_steps_writer(stream, segments, facts, quarantine),
     )
-    keyed_facts = target.read().where(is_complete(STEP_KEY)).drop(*AUDIT_COLUMNS)
-    return new_records(keyed_facts, warehouse.read("fact_interactions"), STEP_KEY)
+    keyed_facts = spark.table(facts).where(is_complete(STEP_KEY)).drop(*AUDIT_COLUMNS)
+    return new_records(keyed_facts, read_table(spark, data_dir, "fact_interactions"), STEP_KEY)
 
 
-def stream_record_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_record_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the interactions into a new append-only fact folder, and return its rows."""
-    warehouse = Warehouse(spark, data_dir)
-    target, queues = warehouse.name("fact_records"), warehouse.read("queues")
+    warehouse = Warehouse.trial(spark, data_dir)
+    facts, queues = warehouse.name("fact_records"), warehouse.read("queues")
     replay(
         warehouse.read("interactions").select(*_RECORD_FACT, "queue_id", "ingested_at"),
         "ingested_at",
-        lambda stream: new_records_writer(stream, queues, target),
+        lambda stream: new_records_writer(stream, queues, facts),
     )
-    return spark.table(target)
+    return spark.table(facts)
 
 
-def stream_ticket_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change feed into the ticket facts, and return them.
+def streamed_ticket_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the ticket facts columns for their latest change, stream the feed in, and return them.
 
-    The facts are stored in ranges of ticket ids, and a batch rewrites only those that it changes.
+    Large facts are stored in ranges of ticket ids, and a batch rewrites only those it changes.
     """
-    warehouse = Warehouse(spark, data_dir)
-    facts = warehouse.read("fact_tickets").withColumns(
-        {"change_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp_ntz")}
-    )
-    target = warehouse.store("fact_tickets", facts, Partitioning.by_range("ticket_id", like=facts))
+    warehouse = Warehouse.trial(spark, data_dir)
+    no_change_yet = {
+        "change_id": F.lit(None).cast("bigint"),
+        "changed_at": F.lit(None).cast("timestamp_ntz"),
+    }
+    facts = open_for_merges(spark, warehouse.target("fact_tickets"), "ticket_id")
+    facts.overwrite(facts.read().withColumns(no_change_yet))
     replay(
         warehouse.read("ticket_changes"),
         "ingested_at",
-        lambda stream: ticket_state_writer(stream, target.name),
+        lambda stream: ticket_state_writer(stream, facts),
     )
-    return target.read().select(*TICKET_KEY, *TICKET_STATE, "review_note", "change_id", "changed_at")
+    return facts.read().select(*TICKET_KEY, *TICKET_STATE, "review_note", *no_change_yet)
 
 
-def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the interactions through the hourly counts, and return the table that holds them."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.trial(spark, data_dir)
     interactions = warehouse.read("interactions").select(*STEP_KEY, "started_at", "ingested_at")
-    counts = warehouse.create("hourly_arrivals", hourly_arrivals(interactions).schema)
+    counts = warehouse.ensure("hourly_arrivals", hourly_arrivals(interactions).schema)
     replay(interactions, "ingested_at", lambda stream: arrival_counts_writer(stream, counts.name))
     return counts.read()

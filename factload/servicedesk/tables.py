@@ -95,6 +95,6 @@ def distinct_records(interactions: DataFrame, *names: str) -> DataFrame:
     return interactions.select("record_id", *names).distinct()
 
 
-def total_handling_secs() -> Column:
-    """The sum of positive ``handle_secs``, since the source writes -1 for an unknown time."""
-    return F.sum(F.greatest("handle_secs", F.lit(0)))
+def handling_secs() -> Column:
+    """``handle_secs`` if it is positive, else 0, since the source writes -1 for an unknown time."""
+    return F.greatest("handle_secs", F.lit(0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from factload.errors import AmbiguousMerge
 from factload.operators.columns import no_rows
 from factload.operators.merge import AUDIT_COLUMNS, UPDATED_AT, Merge, MergeRules
-from factload.plans.merges import merge_into
+from factload.plans.merges import merge_into, undo_merge
+from factload.plans.result import LoadResult
 from factload.plans.runs import run_param
 from factload.servicedesk.tables import CHANGE_ORDER, TICKET_KEY, TICKET_STATE, read_table
 from factload.servicedesk.warehouse import Warehouse
@@ -19,72 +21,113 @@ from factload.sinks.partitioning import Partitioning
 from factload.sources.sql import parse_params
 
 TICKET_RULES = MergeRules(natural_key=TICKET_KEY, excluded_columns=AUDIT_COLUMNS)
+CHANGE_LOG = "fact_tickets_changes"
+
+
+def merge_tickets(
+    warehouse: Warehouse,
+    null_safe_keys: bool = False,
+    null_safe_changes: bool = False,
+    load_time: str | None = None,
+    log_as: str | None = None,
+) -> LoadResult:
+    """Update changed tickets and insert new ones from the extract.
+
+    Args:
+        null_safe_keys: As in ``MergeRules``.
+        null_safe_changes: As in ``MergeRules``.
+        load_time: Mark the rows that the merge creates or changes with this time.
+        log_as: Record the changes in the change log under this id, so that they can be undone.
+    """
+    rules = MergeRules(TICKET_KEY, AUDIT_COLUMNS, null_safe_keys, null_safe_changes)
+    return merge_into(
+        warehouse.read("tickets"),
+        warehouse.target("fact_tickets"),
+        rules.stamped(datetime.fromisoformat(load_time)) if load_time else rules,
+        change_log=warehouse.name(CHANGE_LOG) if log_as else None,
+        load_id=log_as,
+    )
+
+
+def undo_ticket_merge(warehouse: Warehouse, logged_as: str) -> LoadResult:
+    """Take back the merge that the change log has under the id ``logged_as``."""
+    log = warehouse.spark.table(warehouse.name(CHANGE_LOG))
+    return undo_merge(log.where(F.col("load_id") == logged_as), warehouse.target("fact_tickets"))
 
 
-def merge_tickets(spark: SparkSession, data_dir: str, rules: MergeRules = TICKET_RULES) -> DataFrame:
+def merge_status_and_refund(warehouse: Warehouse) -> LoadResult:
+    """Merge a narrow extract, whose priority counts only for new tickets."""
+    narrow = [*TICKET_KEY, "status", "priority", "refund", UPDATED_AT]
+    batch = warehouse.read("tickets").select(narrow)
+    rules = MergeRules(TICKET_KEY, excluded_columns=["priority", *AUDIT_COLUMNS])
+    return merge_into(batch, warehouse.target("fact_tickets"), rules)
+
+
+def merge_one_desk(warehouse: Warehouse, desk: str) -> LoadResult:
+    """Merge one desk's tickets. The facts are stored by desk, so no other desk's files are read."""
+    facts = warehouse.divided("fact_tickets", Partitioning.by_value("desk_code"))
+    batch = warehouse.read("tickets").where(F.col("desk_code") == desk)
+    return merge_into(batch, facts, TICKET_RULES)
+
+
+def merge_changes(warehouse: Warehouse, latest_by: Sequence[str] = CHANGE_ORDER) -> LoadResult:
+    """Merge each ticket's latest change. Without ``latest_by``, several changes are ambiguous."""
+    rules = replace(TICKET_RULES, latest_by=latest_by)
+    changes = warehouse.read("ticket_changes").select(*TICKET_KEY, *TICKET_STATE, *rules.latest_by)
+    return merge_into(changes, warehouse.target("fact_tickets"), rules)
+
+
+def tickets_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket facts after updating changed tickets and inserting new ones from the extract."""
-    warehouse = Warehouse(spark, data_dir)
-    target = warehouse.target("fact_tickets")
-    merge_into(warehouse.read("tickets"), target.name, rules)
-    return target.read()
+    return merge_tickets(Warehouse.trial(spark, data_dir)).target.read()
 
 
-def merge_tickets_matching_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def tickets_after_null_safe_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after a merge that treats null as a value, so that a rerun would change nothing."""
-    rules = replace(TICKET_RULES, null_safe_keys=True, null_safe_changes=True)
-    return merge_tickets(spark, data_dir, rules)
+    warehouse = Warehouse.trial(spark, data_dir)
+    return merge_tickets(warehouse, null_safe_keys=True, null_safe_changes=True).target.read()
 
 
-def merge_tickets_stamping_audit_times(
+def tickets_after_stamped_merge(
     spark: SparkSession, data_dir: str, params_json: str = '{"load_time": "2025-07-01 02:00:00"}'
 ) -> DataFrame:
     """The facts after a merge that marks the rows it creates or changes with the load time."""
-    load_time = datetime.fromisoformat(parse_params(params_json)["load_time"])
-    return merge_tickets(spark, data_dir, TICKET_RULES.stamped(load_time))
+    warehouse = Warehouse.trial(spark, data_dir)
+    return merge_tickets(warehouse, **parse_params(params_json)).target.read()
 
 
-def merge_status_and_refund(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts after merging a narrow extract, whose priority counts only for new tickets."""
-    warehouse = Warehouse(spark, data_dir)
-    target = warehouse.target("fact_tickets")
-    batch = warehouse.read("tickets").select(*TICKET_KEY, "status", "priority", "refund", UPDATED_AT)
-    merge_into(batch, target.name, MergeRules(TICKET_KEY, ["priority", *AUDIT_COLUMNS]))
-    return target.read()
+def tickets_after_narrow_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after a merge that updates only status and refund."""
+    return merge_status_and_refund(Warehouse.trial(spark, data_dir)).target.read()
 
 
-def merge_one_desk(
+def tickets_after_desk_merge(
     spark: SparkSession, data_dir: str, params_json: str = '{"desk": "retail"}'
 ) -> DataFrame:
-    """The facts, stored by desk, after merging one desk's tickets. No other desk's files are read."""
-    desk = parse_params(params_json)["desk"]
-    warehouse = Warehouse(spark, data_dir)
-    target = warehouse.store(
-        "fact_tickets", warehouse.read("fact_tickets"), Partitioning.by_value("desk_code")
-    )
-    batch = warehouse.read("tickets").where(F.col("desk_code") == desk)
-    merge_into(batch, target.name, TICKET_RULES)
-    return target.read()
+    """The facts, stored by desk, after merging the tickets of the desk in the parameters."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    return merge_one_desk(warehouse, **parse_params(params_json)).target.read()
 
 
-def merge_latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def tickets_after_latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after merging only the latest of each ticket's changes."""
-    warehouse = Warehouse(spark, data_dir)
-    target = warehouse.target("fact_tickets")
-    changes = warehouse.read("ticket_changes").select(*TICKET_KEY, *TICKET_STATE, *CHANGE_ORDER)
-    merge_into(changes, target.name, replace(TICKET_RULES, latest_by=CHANGE_ORDER))
-    return target.read()
+    return merge_changes(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def tickets_after_undone_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after merging the extract and taking that back, which restores every row."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    merge_tickets(warehouse, log_as="extract")
+    return undo_ticket_merge(warehouse, logged_as="extract").target.read()
 
 
-def merge_changes_unless_ambiguous(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguously_changed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to merge the raw change feed, and return the stored tickets that it changes repeatedly.
 
     If there are any, the merge is refused and the facts stay as they were.
     """
-    warehouse = Warehouse(spark, data_dir)
-    target = warehouse.target("fact_tickets")
-    changes = warehouse.read("ticket_changes").select(*TICKET_KEY, *TICKET_STATE)
     try:
-        merge_into(changes, target.name, TICKET_RULES)
+        merge_changes(Warehouse.trial(spark, data_dir), latest_by=())
     except AmbiguousMerge as refusal:
         return refusal.keys
     return no_rows(
@@ -92,31 +135,27 @@ def merge_changes_unless_ambiguous(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def preview_ticket_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a merge would insert each ticket of the extract, update it or leave it unchanged."""
     facts, tickets = (read_table(spark, data_dir, name) for name in ("fact_tickets", "tickets"))
-    classified = Merge.of(facts, tickets, TICKET_RULES).classified_batch()
-    return classified.select("ticket_id", "desk_code", "matched_rows", "changed_rows", "change_kind")
+    preview = Merge.of(facts, tickets, TICKET_RULES).classified_batch()
+    return preview.select("ticket_id", "desk_code", "matched_rows", "changed_rows", "change_kind")
 
 
-def merge_tickets_logging_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extract, and return the change log: inserted rows, and updated ones both ways."""
-    warehouse = Warehouse(spark, data_dir)
-    target, change_log = warehouse.target("fact_tickets"), warehouse.name("fact_tickets_changes")
-    merge_into(warehouse.read("tickets"), target.name, TICKET_RULES, change_log=change_log)
-    return spark.table(change_log).select("change_kind", *TICKET_KEY, *TICKET_STATE, "opened_on")
+    warehouse = Warehouse.trial(spark, data_dir)
+    merge_tickets(warehouse, log_as="extract")
+    log = spark.table(warehouse.name(CHANGE_LOG))
+    return log.select("change_kind", *TICKET_KEY, *TICKET_STATE, "opened_on")
 
 
-def merge_tickets_under_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extract twice, and return what the audit table says about the two runs."""
-    warehouse = Warehouse(spark, data_dir)
-    target, run_log = warehouse.target("fact_tickets"), warehouse.run_log()
+    warehouse = Warehouse.trial(spark, data_dir)
+    run_log = warehouse.run_log()
     for run_no in (1, 2):
-        run_log.run(
-            "ticket_merge",
-            lambda: merge_into(warehouse.read("tickets"), target.name, TICKET_RULES),
-            {"run_no": run_no},
-        )
+        run_log.run("ticket_merge", lambda: merge_tickets(warehouse), {"run_no": run_no})
     return run_log.ended_runs().select(
         run_param("run_no").cast("int").alias("run_no"),
         *["job_name", "status", "start_time", "end_time", "message"],

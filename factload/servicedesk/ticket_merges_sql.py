@@ -9,6 +9,8 @@ _CHANGED = f"coalesce({' OR '.join(f't.{name} <> b.{name}' for name in _COMPARED
 
 MERGED_TICKETS = merged_sql("fact_tickets", "tickets", _KEY, _COMPARED)
 
+TICKETS_AS_BEFORE = "SELECT * FROM fact_tickets"
+
 TICKETS_MERGED_MATCHING_NULLS = merged_sql(
     "fact_tickets", "tickets", _KEY, _COMPARED, null_safe=True
 )

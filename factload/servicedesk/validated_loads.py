@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from factload.functions.keys import is_complete
 from factload.functions.text_formats import AMOUNT, DATE_SINCE_1900, IDENTIFIER, WHOLE_NUMBER
-from factload.operators.columns import expect_columns
+from factload.operators.columns import add_surrogate_key, expect_columns
 from factload.operators.joins import lookup
 from factload.operators.triage import INSERTED, OUTCOME, REASON
+from factload.plans.result import LoadResult
 from factload.plans.spec import LoadSpec
 from factload.plans.validated import Validation, validated_load
-from factload.scratch import materialize
+from factload.scratch import spooled
 from factload.servicedesk.tables import (
     RECORD_ORDER,
     STEP_KEY,
@@ -24,6 +25,11 @@ from factload.servicedesk.tables import (
     schema_of,
 )
 from factload.servicedesk.warehouse import Warehouse
+from factload.sources.files import register_source
+
+# The tables that say what the latest run did with each line and record.
+IMPORT_LEDGER = "ticket_import_ledger"
+INTERACTION_LEDGER = "interaction_ledger"
 
 # For each typed field of an imported line, in the order of checking: its column in the ticket
 # facts, and the form that its text must have.
@@ -35,11 +41,10 @@ IMPORT_FIELDS = {
 }
 
 
-def import_ticket_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the new tickets in the resellers' untyped lists, and return each line's outcome."""
-    warehouse = Warehouse(spark, data_dir)
+def import_ticket_lists(warehouse: Warehouse) -> LoadResult:
+    """Convert the resellers' untyped lists to the ticket facts' types, and insert new tickets."""
     target = warehouse.target("fact_tickets")
-    target_schema = target.read().schema
+    target_schema = warehouse.spark.table(target).schema
 
     typed, faults = {}, {}
     for field, (name, text_format) in IMPORT_FIELDS.items():
@@ -55,32 +60,17 @@ def import_ticket_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     validation = Validation(
         faults,
         quarantine=warehouse.name("rejected_ticket_imports"),
-        ledger=warehouse.name("ticket_import_ledger"),
+        ledger=warehouse.name(IMPORT_LEDGER),
         quarantined=["received.*", F.col(REASON).alias("bad_field")],
     )
-    validated_load(spark, LoadSpec(lines, target.name, TICKET_KEY), validation)
-    return spark.table(validation.ledger).select(
-        *["line_id", *TICKET_KEY, "status", "priority", "refund", "opened_on"],
-        F.col(REASON).alias("bad_field"),
-        OUTCOME,
-    )
+    return validated_load(warehouse.spark, LoadSpec(lines, target, TICKET_KEY), validation)
 
 
-def load_valid_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the latest sound record of each new step, and return every record's outcome."""
-    warehouse = Warehouse(spark, data_dir)
-    as_delivered = spark.read.parquet(path_of(data_dir, "interactions"))
-    source = expect_columns(as_delivered, schema_of("interactions"))
+def load_valid_interactions(warehouse: Warehouse) -> LoadResult:
+    """Insert the latest sound record of each new step, if the source has the expected columns."""
+    source = expect_columns(warehouse.read("interactions"), schema_of("interactions"))
     accounts = current_accounts(warehouse.read("accounts"), "segment", "version_id")
     records = distinct_records(source, *STEP_KEY, *STEP_VALUES, "ingested_at")
-
-    spec = LoadSpec(
-        source=materialize(lookup(records, accounts, "account_id")),
-        target=warehouse.target("fact_interactions").name,
-        natural_key=STEP_KEY,
-        surrogate_key="interaction_sk",
-        latest_by=RECORD_ORDER,
-    )
     validation = Validation(
         faults={
             "null_key": ~is_complete(STEP_KEY),
@@ -89,13 +79,35 @@ def load_valid_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
             "unknown_account": F.col("account_id").isNotNull() & F.col("version_id").isNull(),
         },
         quarantine=warehouse.name("rejected_interactions"),
-        ledger=warehouse.name("interaction_ledger"),
+        ledger=warehouse.name(INTERACTION_LEDGER),
     )
-    validated_load(spark, spec, validation)
+    facts = warehouse.target("fact_interactions")
+    with spooled(lookup(records, accounts, "account_id")) as (batch, _):
+        spec = LoadSpec(batch, facts, STEP_KEY, "interaction_sk", latest_by=RECORD_ORDER)
+        return validated_load(warehouse.spark, spec, validation)
 
-    ledger, inserted = spark.table(validation.ledger), F.col(OUTCOME) == INSERTED
-    loaded = ledger.where(inserted).select("record_id", *STEP_KEY, F.lit("loaded").alias(OUTCOME))
-    others = ledger.where(~inserted).select(
-        "record_id", *STEP_KEY, F.coalesce(REASON, OUTCOME).alias(OUTCOME)
+
+def import_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the ticket lists, and return each line's typed values and what became of it."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    import_ticket_lists(warehouse)
+    return spark.table(warehouse.name(IMPORT_LEDGER)).select(
+        *["line_id", *TICKET_KEY, "status", "priority", "refund", "opened_on"],
+        F.col(REASON).alias("bad_field"),
+        OUTCOME,
     )
-    return spec.keyed(loaded).unionByName(others, allowMissingColumns=True)
+
+
+def record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sound interactions, and return what became of every record."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    # Registered without a schema, so that the check of columns sees those of the files.
+    register_source(spark, warehouse.name("interactions"), path_of(data_dir, "interactions"))
+    load_valid_interactions(warehouse)
+
+    outcome = F.when(F.col(OUTCOME) == INSERTED, "loaded").otherwise(F.coalesce(REASON, OUTCOME))
+    ledger = spark.table(warehouse.name(INTERACTION_LEDGER))
+    records = ledger.select("record_id", *STEP_KEY, outcome.alias(OUTCOME))
+    was_loaded = F.col(OUTCOME) == "loaded"
+    loaded = add_surrogate_key(records.where(was_loaded), STEP_KEY, "interaction_sk")
+    return loaded.unionByName(records.where(~was_loaded), allowMissingColumns=True)

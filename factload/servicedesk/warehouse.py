@@ -1,7 +1,9 @@
-"""The database in which one of the desk's jobs works."""
+"""The database in which the desk's loads find their sources and keep their targets."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,56 +11,77 @@ from factload.functions.literals import sql_text
 from factload.operators.columns import no_rows
 from factload.plans.runs import RunLog
 from factload.scratch import scratch_folder
-from factload.servicedesk.tables import path_of, read_table, schema_of
-from factload.sinks.opening import open_table
-from factload.sinks.parquet import ParquetTable
+from factload.servicedesk.tables import path_of, schema_of
+from factload.sinks.opening import attach_table, open_table
 from factload.sinks.partitioning import Partitioning
 from factload.sinks.table import Table
 from factload.sources.files import register_source
 
 
+@dataclass(frozen=True)
 class Warehouse:
-    """A new database in the cluster's shared folder, fed from the tables in ``data_dir``."""
+    """A database with the desk's tables.
+
+    Attributes:
+        spark: The session whose catalog has the database.
+        database: Its name.
+        data_dir: A folder with one ``<table>.parquet`` per table. Sources and targets that the
+            database lacks start as these files, which are never changed.
+    """
+
+    spark: SparkSession
+    database: str
+    data_dir: str | None = None
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    @classmethod
+    def current(cls, spark: SparkSession) -> Warehouse:
+        """The session's current database."""
+        return cls(spark, spark.catalog.currentDatabase())
+
+    @classmethod
+    def trial(cls, spark: SparkSession, data_dir: str) -> Warehouse:
+        """A new database in the cluster's shared folder, for trying loads out on ``data_dir``."""
         folder = scratch_folder(spark, "servicedesk")
-        self.spark = spark
-        self.data_dir = data_dir
-        self.database = folder.name.replace("-", "_")
-        self._folder = folder.path
-        spark.sql(f"CREATE DATABASE {self.database} LOCATION {sql_text(folder.path)}")
+        database = folder.name.replace("-", "_")
+        spark.sql(f"CREATE DATABASE {database} LOCATION {sql_text(folder.path)}")
+        return cls(spark, database, data_dir)
 
     def name(self, table: str) -> str:
-        """The full name of a table in this database."""
+        """The full name of a table in this database, which need not exist."""
         return f"{self.database}.{table}"
 
-    def read(self, table: str) -> DataFrame:
-        """One of the desk's tables as it lies in the data folder."""
-        return read_table(self.spark, self.data_dir, table)
-
     def source(self, table: str) -> str:
-        """The name under which source SQL can read one of the desk's tables."""
+        """The full name of one of the desk's tables that is to be read."""
         name = self.name(table)
-        if not self.spark.catalog.tableExists(name):
+        if self._starts_as_files(name):
             register_source(self.spark, name, path_of(self.data_dir, table), schema_of(table))
         return name
 
-    def target(self, table: str) -> ParquetTable:
-        """A target that starts as one of the desk's tables. The original files stay as they are."""
-        target = ParquetTable(self.spark, self.name(table), f"{self._folder}/{table}")
-        target.attach(path_of(self.data_dir, table), schema_of(table))
-        return target
+    def target(self, table: str) -> str:
+        """The full name of one of the desk's tables that is to be loaded."""
+        name = self.name(table)
+        if self._starts_as_files(name):
+            attach_table(self.spark, name, path_of(self.data_dir, table), schema_of(table))
+        return name
 
-    def store(self, table: str, rows: DataFrame, partitioning: Partitioning | None = None) -> Table:
-        """Create or replace a table with ``rows``."""
-        stored = open_table(self.spark, self.name(table), partitioning=partitioning)
-        stored.overwrite(rows)
-        return stored
+    def read(self, table: str) -> DataFrame:
+        """The rows of one of the desk's tables."""
+        return self.spark.table(self.source(table))
 
-    def create(self, table: str, schema: StructType) -> Table:
-        """Create an empty table."""
-        return self.store(table, no_rows(self.spark, schema))
+    def divided(self, table: str, partitioning: Partitioning) -> Table:
+        """One of the desk's targets, which from its next write on is stored in parts."""
+        return open_table(self.spark, self.target(table), partitioning=partitioning)
+
+    def ensure(self, table: str, schema: StructType) -> Table:
+        """A table that is created empty if the database lacks it."""
+        opened = open_table(self.spark, self.name(table))
+        if not opened.exists():
+            opened.overwrite(no_rows(self.spark, schema))
+        return opened
 
     def run_log(self) -> RunLog:
         """This database's run log."""
         return RunLog(self.spark, self.name("run_log"))
+
+    def _starts_as_files(self, name: str) -> bool:
+        return self.data_dir is not None and not self.spark.catalog.tableExists(name)

@@ -18,6 +18,17 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# The library's own settings: the most rows of one group that a single task may sort, and the size
+# of the ranges into which a table is divided for repeated merges. Neither changes any result.
+MAX_GROUP_ROWS = "spark.factload.maxGroupRows"
+BYTES_PER_RANGE = "spark.factload.bytesPerRange"
+_TUNING_DEFAULTS = {MAX_GROUP_ROWS: 20_000, BYTES_PER_RANGE: 1 << 30}
+
+
+def tuning(spark: SparkSession, name: str) -> int:
+    """One of the library's own settings, as the session has it."""
+    return int(spark.conf.get(name, str(_TUNING_DEFAULTS[name])))
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session set up for loads. Master, memory and catalog are left to ``spark-submit``."""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from factload import catalog
+from factload import catalog, folders
 from factload.errors import SettingsError
 from factload.sinks.parquet import HOME_PROPERTY, ParquetTable
 from factload.sinks.partitioned import PARTITIONING_PROPERTY, PartitionedTable
@@ -54,6 +55,28 @@ def open_table(
     return ParquetTable(spark, name, home)
 
 
+def attach_table(spark: SparkSession, name: str, path: str, schema: StructType) -> Table:
+    """Create a table that starts as the Parquet files at ``path``, which are never changed."""
+    table = ParquetTable(spark, name, _default_home(spark, name))
+    location, properties = folders.existing(spark, path), {HOME_PROPERTY: table.home}
+    catalog.register_parquet(spark, name, location, schema, properties=properties)
+    return table
+
+
+def open_for_merges(spark: SparkSession, name: str, id_column: str) -> Table:
+    """An existing table that is to take many merges, none of which should rewrite all of it.
+
+    An undivided Parquet table that has outgrown one range is divided into ranges of the integer
+    ``id_column`` by its next write. Any other table is opened as it is.
+    """
+    table = open_table(spark, name)
+    if isinstance(table, ParquetTable):
+        ranges = Partitioning.by_range(id_column, like=table.read())
+        if ranges.bounds:
+            return PartitionedTable(spark, name, table.home, ranges)
+    return table
+
+
 def _default_home(spark: SparkSession, name: str) -> str:
     _, table = catalog.split_name(name)
     return f"{catalog.namespace_folder(spark, name)}/{table.lower()}.loads"

@@ -75,12 +75,6 @@ class ParquetTable(StagedTable):
     ``PartitionedTable``.
     """
 
-    def attach(self, path: str, schema: StructType) -> None:
-        """Create the table over existing files, without copying them or ever changing them."""
-        location = folders.qualified(self.spark, path)
-        properties = {HOME_PROPERTY: self.home}
-        catalog.register_parquet(self.spark, self.name, location, schema, properties=properties)
-
     def rows_of_load(self, load_id: str | None) -> int | None:
         details = self._describe() if load_id is not None else None
         if details is None:

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from factload.functions.names import column
 from factload.functions.times import month_label
-from factload.session import estimated_bytes
+from factload.session import BYTES_PER_RANGE, estimated_bytes, tuning
 
 _NULL_LABEL = "_null"
-_BYTES_PER_RANGE = 1 << 30
-_MIN_RANGES = 4
-_MAX_RANGES = 1024
+
+# Beyond this, ranges grow instead: every one of them is an entry in the catalog.
+_MAX_RANGES = 4096
 
 
 @dataclass(frozen=True)
@@ -45,14 +45,14 @@ class Partitioning:
     def by_range(cls, name: str, like: DataFrame) -> Partitioning:
         """Ranges of an integer id that hold equal shares of the rows ``like``.
 
-        There is about one range per gigabyte. Where ids grow with time and mostly recent rows
-        change, merges leave the older ranges alone.
+        There is about one range per gigabyte, unless the session says otherwise. Where ids grow
+        with time and mostly recent rows change, merges leave the older ranges alone.
         """
-        wanted = math.ceil(estimated_bytes(like) / _BYTES_PER_RANGE)
-        ranges = min(max(wanted, _MIN_RANGES), _MAX_RANGES)
+        wanted = math.ceil(estimated_bytes(like) / tuning(like.sparkSession, BYTES_PER_RANGE))
+        ranges = min(wanted, _MAX_RANGES)
         shares = [step / ranges for step in range(1, ranges)]
-        bounds = like.agg(F.percentile_approx(column(name), shares)).first()[0] or []
-        return cls("range", name, tuple(sorted(set(bounds))))
+        bounds = shares and like.agg(F.percentile_approx(column(name), shares)).first()[0]
+        return cls("range", name, tuple(sorted(set(bounds or ()))))
 
     @classmethod
     def from_json(cls, text: str) -> Partitioning:
@@ -70,18 +70,20 @@ class Partitioning:
         if self.kind == "month":
             label = month_label(value)
         elif self.kind == "range":
-            label = self._range_label(value, 0, len(self.bounds))
+            label = F.lpad(self._range_number(value).cast("string"), 4, "0")
         else:
             text = value.cast("string")
             plain = text.rlike(r"\A[a-z0-9-]{1,64}\z")
             label = F.when(plain, text).otherwise(F.concat(F.lit("_"), F.md5(text)))
         return F.when(value.isNull(), _NULL_LABEL).otherwise(label)
 
-    def _range_label(self, value: Column, first: int, last: int) -> Column:
-        """The number of the range from ``first`` to ``last`` that holds ``value``, by bisection."""
-        if first == last:
-            return F.lit(f"{first:04d}")
-        middle = (first + last) // 2
-        below = self._range_label(value, first, middle)
-        above = self._range_label(value, middle + 1, last)
-        return F.when(value < self.bounds[middle], below).otherwise(above)
+    def _range_number(self, value: Column) -> Column:
+        """How many bounds are not above ``value``, found by bisection."""
+        bounds = F.lit(list(self.bounds)).cast("array<bigint>")
+        strides = [2**power for power in reversed(range(len(self.bounds).bit_length() + 1))]
+
+        def advance(passed: Column, stride: Column) -> Column:
+            reaches = F.get(bounds, passed + stride - 1) <= value
+            return F.when(reaches, passed + stride).otherwise(passed)
+
+        return F.aggregate(F.lit(strides), F.lit(0), advance)

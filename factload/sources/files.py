@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from factload.folders import qualified
+from factload import folders
+from factload.functions.names import quote
 
 
 def register_source(
@@ -15,4 +16,15 @@ def register_source(
 
     Nothing is copied. Declaring the ``schema`` saves the job that would infer it.
     """
-    spark.catalog.createTable(name, path=qualified(spark, path), source="parquet", schema=schema)
+    location = folders.existing(spark, path)
+    spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+    if folders.matching(spark, f"{location}/*=*"):
+        spark.catalog.recoverPartitions(name)
+
+
+def register_folder(spark: SparkSession, folder: str) -> None:
+    """Register each ``<name>.parquet`` in ``folder``, unless the current database has that name."""
+    for path in folders.matching(spark, f"{folders.existing(spark, folder)}/*.parquet"):
+        name = quote(path.rpartition("/")[2].removesuffix(".parquet"))
+        if not spark.catalog.tableExists(name):
+            register_source(spark, name, path)

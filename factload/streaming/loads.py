@@ -57,11 +57,12 @@ def insert_new_keys(
     def load(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
             lead = column(key[0])
-            keyless, least, greatest = batch.agg(F.count_if(~complete), F.min(lead), F.max(lead)).first()
+            extent = batch.agg(F.count_if(~complete), F.min(lead), F.max(lead))
+            keyless, least, greatest = extent.first()
             if set_aside:
                 set_aside.append(batch.where(~complete), load_id)
             elif keyless:
-                raise LoadError(f"{keyless} rows for {table.name} lack a key, and have no quarantine.")
+                raise LoadError(f"{keyless} keyless rows for {table.name} have no quarantine.")
 
             stored = table.read()
             if isinstance(least, int):
@@ -81,7 +82,7 @@ def merge_batches(stream: DataFrame, target: str | Table, rules: MergeRules) ->
     """
     table = open_table(stream.sparkSession, target)
     return _each_batch(
-        stream, lambda batch, load_id: merge_into(batch, table, rules, load_id=load_id)
+        stream, lambda batch, load_id: merge_into(batch, table, rules, spool=True, load_id=load_id)
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from factload.servicedesk.tables import SCHEMAS
 from tests.servicedesk.odd_tables import odd_rows, write_tables
-from tests.support import NO_BROADCAST, data_dir
+from tests.support import AS_IF_HUGE, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -22,9 +22,9 @@ def empty_tables(spark, tmp_path_factory):
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def tables(request, configure):
-    """A folder of tables. The odd ones are joined as large tables are, and in another time zone."""
+    """A folder of tables. The odd ones are treated as huge, and read in another time zone."""
     if request.param == "sample":
         return data_dir("sf0.001")
     if request.param == "odd":
-        configure({**NO_BROADCAST, "spark.sql.session.timeZone": "America/New_York"})
+        configure({**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"})
     return request.getfixturevalue(f"{request.param}_tables")

@@ -9,11 +9,12 @@ from factload.servicedesk import (
     checks_sql,
     dimensions,
     dimensions_sql,
-    estimates,
     fact_models,
     fact_models_sql,
     interaction_loads,
     interaction_loads_sql,
+    jobs,
+    jobs_sql,
     repairs,
     repairs_sql,
     restart_drills,
@@ -32,55 +33,55 @@ from factload.servicedesk import (
 from tests.support import assert_matches_sql, bag, duck
 
 EXACT = {
-    interaction_loads.load_new_interactions: interaction_loads_sql.FACTS_WITH_NEW_STEPS,
-    interaction_loads.reload_all_interactions: interaction_loads_sql.RELOADED_FACTS,
-    interaction_loads.start_interaction_facts: interaction_loads_sql.FIRST_TWO_RUNS,
-    interaction_loads.load_new_interactions_twice: interaction_loads_sql.FACTS_AFTER_TWO_LOADS,
-    interaction_loads.load_new_interactions_matching_nulls: (
+    interaction_loads.facts_after_incremental_load: interaction_loads_sql.FACTS_WITH_NEW_STEPS,
+    interaction_loads.facts_after_full_load: interaction_loads_sql.RELOADED_FACTS,
+    interaction_loads.first_two_runs: interaction_loads_sql.FIRST_TWO_RUNS,
+    interaction_loads.facts_after_two_loads: interaction_loads_sql.FACTS_AFTER_TWO_LOADS,
+    interaction_loads.facts_after_null_safe_load: (
         interaction_loads_sql.FACTS_WITH_NEW_STEPS_MATCHING_NULLS
     ),
-    interaction_loads.load_corrected_interactions: interaction_loads_sql.CORRECTED_FACTS,
-    interaction_loads.load_recent_interactions: interaction_loads_sql.FACTS_WITH_RECENT_STEPS,
-    interaction_loads.backfill_interactions: interaction_loads_sql.FACTS_WITH_MARCH_RELOADED,
-    interaction_loads.load_unless_keys_repeat: interaction_loads_sql.REPEATED_NEW_KEYS,
-    restart_drills.restart_incremental_load: restart_drills_sql.FACTS_AFTER_RESTART,
-    restart_drills.restart_full_load: restart_drills_sql.FACTS_AFTER_FAILURE_AND_RESTART,
+    interaction_loads.facts_after_corrections: interaction_loads_sql.CORRECTED_FACTS,
+    interaction_loads.facts_after_recent_load: interaction_loads_sql.FACTS_WITH_RECENT_STEPS,
+    interaction_loads.facts_after_backfill: interaction_loads_sql.FACTS_WITH_MARCH_RELOADED,
+    interaction_loads.repeated_new_steps: interaction_loads_sql.REPEATED_NEW_KEYS,
+    restart_drills.facts_after_restarted_load: restart_drills_sql.FACTS_AFTER_RESTART,
+    restart_drills.facts_around_restarted_reload: restart_drills_sql.FACTS_AFTER_FAILURE_AND_RESTART,
     batches.interactions_with_queues: batches_sql.INTERACTIONS_WITH_QUEUES,
     batches.stripped_interactions: batches_sql.STRIPPED_INTERACTIONS,
     batches.ticket_key_derivation: batches_sql.TICKET_KEY_DERIVATION,
     batches.changes_to_unknown_tickets: batches_sql.CHANGES_TO_UNKNOWN_TICKETS,
-    ticket_merges.merge_tickets: ticket_merges_sql.MERGED_TICKETS,
-    ticket_merges.merge_tickets_matching_nulls: ticket_merges_sql.TICKETS_MERGED_MATCHING_NULLS,
-    ticket_merges.merge_tickets_stamping_audit_times: (
+    ticket_merges.tickets_after_merge: ticket_merges_sql.MERGED_TICKETS,
+    ticket_merges.tickets_after_null_safe_merge: ticket_merges_sql.TICKETS_MERGED_MATCHING_NULLS,
+    ticket_merges.tickets_after_stamped_merge: (
         ticket_merges_sql.TICKETS_WITH_STAMPED_AUDIT_TIMES
     ),
-    ticket_merges.merge_status_and_refund: ticket_merges_sql.TICKETS_WITH_MERGED_STATUS_AND_REFUND,
-    ticket_merges.merge_one_desk: ticket_merges_sql.TICKETS_WITH_RETAIL_MERGED,
-    ticket_merges.merge_latest_changes: ticket_merges_sql.TICKETS_WITH_LATEST_CHANGES,
-    ticket_merges.merge_changes_unless_ambiguous: ticket_merges_sql.AMBIGUOUS_CHANGE_KEYS,
-    ticket_merges.preview_ticket_merge: ticket_merges_sql.TICKET_MERGE_PREVIEW,
-    ticket_merges.merge_tickets_logging_changes: ticket_merges_sql.TICKET_CHANGE_LOG,
-    dimensions.add_placeholder_accounts: dimensions_sql.ACCOUNTS_WITH_PLACEHOLDERS,
-    dimensions.refresh_accounts: dimensions_sql.REFRESHED_ACCOUNTS,
-    dimensions.load_segment_history: dimensions_sql.SEGMENT_HISTORY,
-    dimensions.load_queue_hierarchy: dimensions_sql.QUEUE_HIERARCHY,
-    dimensions.map_merged_accounts: dimensions_sql.ACCOUNT_SURVIVORS,
-    fact_models.load_star_facts: fact_models_sql.STAR_FACTS,
-    fact_models.load_point_in_time_facts: fact_models_sql.POINT_IN_TIME_FACTS,
-    fact_models.load_ticket_summaries: fact_models_sql.TICKET_SUMMARIES,
-    fact_models.refresh_daily_totals: fact_models_sql.REFRESHED_DAILY_TOTALS,
-    fact_models.load_backlog_snapshots: fact_models_sql.BACKLOG_SNAPSHOTS,
-    validated_loads.import_ticket_lists: validated_loads_sql.IMPORT_OUTCOMES,
-    validated_loads.load_valid_interactions: validated_loads_sql.RECORD_OUTCOMES,
-    repairs.fill_missing_segments: repairs_sql.FACTS_WITH_FILLED_SEGMENTS,
-    repairs.deduplicate_interactions: repairs_sql.DEDUPLICATED_FACTS,
-    repairs.rekey_interactions: repairs_sql.REKEYED_FACTS,
-    scheduled.refresh_warehouse: scheduled_sql.MONTHLY_SUMMARY,
-    scheduled.replay_ticket_changes: scheduled_sql.REPLAYED_TICKETS,
-    scheduled.catch_up_interactions: scheduled_sql.CATCH_UP_COUNTS,
-    streams.stream_record_facts: streams_sql.RECORD_FACTS,
-    streams.stream_ticket_changes: streams_sql.TICKETS_AT_LATEST_CHANGE,
-    streams.stream_hourly_arrivals: streams_sql.HOURLY_ARRIVALS,
+    ticket_merges.tickets_after_narrow_merge: ticket_merges_sql.TICKETS_WITH_MERGED_STATUS_AND_REFUND,
+    ticket_merges.tickets_after_desk_merge: ticket_merges_sql.TICKETS_WITH_RETAIL_MERGED,
+    ticket_merges.tickets_after_latest_changes: ticket_merges_sql.TICKETS_WITH_LATEST_CHANGES,
+    ticket_merges.ambiguously_changed_tickets: ticket_merges_sql.AMBIGUOUS_CHANGE_KEYS,
+    ticket_merges.ticket_merge_preview: ticket_merges_sql.TICKET_MERGE_PREVIEW,
+    ticket_merges.ticket_change_log: ticket_merges_sql.TICKET_CHANGE_LOG,
+    dimensions.accounts_with_placeholders: dimensions_sql.ACCOUNTS_WITH_PLACEHOLDERS,
+    dimensions.refreshed_accounts: dimensions_sql.REFRESHED_ACCOUNTS,
+    dimensions.segment_history: dimensions_sql.SEGMENT_HISTORY,
+    dimensions.queue_hierarchy: dimensions_sql.QUEUE_HIERARCHY,
+    dimensions.account_survivors: dimensions_sql.ACCOUNT_SURVIVORS,
+    fact_models.star_facts: fact_models_sql.STAR_FACTS,
+    fact_models.point_in_time_facts: fact_models_sql.POINT_IN_TIME_FACTS,
+    fact_models.ticket_summaries: fact_models_sql.TICKET_SUMMARIES,
+    fact_models.refreshed_daily_totals: fact_models_sql.REFRESHED_DAILY_TOTALS,
+    fact_models.backlog_snapshots: fact_models_sql.BACKLOG_SNAPSHOTS,
+    validated_loads.import_outcomes: validated_loads_sql.IMPORT_OUTCOMES,
+    validated_loads.record_outcomes: validated_loads_sql.RECORD_OUTCOMES,
+    repairs.facts_with_filled_segments: repairs_sql.FACTS_WITH_FILLED_SEGMENTS,
+    repairs.deduplicated_facts: repairs_sql.DEDUPLICATED_FACTS,
+    repairs.rekeyed_facts: repairs_sql.REKEYED_FACTS,
+    scheduled.summary_after_resumed_refresh: scheduled_sql.MONTHLY_SUMMARY,
+    scheduled.tickets_after_replay: scheduled_sql.REPLAYED_TICKETS,
+    scheduled.catch_up_counts: scheduled_sql.CATCH_UP_COUNTS,
+    streams.streamed_record_facts: streams_sql.RECORD_FACTS,
+    streams.streamed_ticket_states: streams_sql.TICKETS_AT_LATEST_CHANGE,
+    streams.streamed_hourly_arrivals: streams_sql.HOURLY_ARRIVALS,
     checks.reconcile_interactions: checks_sql.DAILY_RECONCILIATION,
     checks.stale_interaction_facts: checks_sql.STALE_FACTS,
     checks.preview_interaction_reload: checks_sql.RELOAD_DIFFERENCES,
@@ -92,6 +93,10 @@ EXACT = {
     checks.profile_ticket_changes: checks_sql.TICKET_CHANGE_PROFILE,
     run_reports.jobs_to_restart: run_reports_sql.JOBS_TO_RESTART,
     run_reports.overlapping_runs: run_reports_sql.OVERLAPPING_RUNS,
+    interaction_loads.facts_to_be_inserted: interaction_loads_sql.NEW_FACTS,
+    interaction_loads.facts_after_screened_load: interaction_loads_sql.FACTS_WITH_NEW_STEPS,
+    ticket_merges.tickets_after_undone_merge: ticket_merges_sql.TICKETS_AS_BEFORE,
+    repairs.facts_of_surviving_accounts: repairs_sql.FACTS_OF_SURVIVING_ACCOUNTS,
 }
 FLOATING_POINT = {
     run_reports.job_summaries: run_reports_sql.JOB_SUMMARIES,
@@ -110,16 +115,16 @@ def test_report_gives_the_figures_of_its_sql(spark, tables, job):
 
 
 def test_audit_table_counts_what_each_merge_wrote(spark, tables):
-    audit = ticket_merges.merge_tickets_under_audit(spark, tables)
+    audit = ticket_merges.ticket_merge_audit(spark, tables)
     counts = audit.drop("start_time", "end_time")
     assert_matches_sql(counts, tables, ticket_merges_sql.AUDITED_MERGE_COUNTS)
     assert all(run.start_time <= run.end_time for run in audit.collect())
 
 
 def test_calls_succeed_fail_or_are_refused(spark, tables):
-    report = scheduled.call_interaction_jobs(spark, tables)
+    report = jobs.call_outcomes(spark, tables)
     outcomes = report.drop("start_time", "end_time", "message")
-    assert_matches_sql(outcomes, tables, scheduled_sql.CALL_OUTCOMES)
+    assert_matches_sql(outcomes, tables, jobs_sql.CALL_OUTCOMES)
 
     first, unknown, unnamed, no_source, malformed, last = report.orderBy("call_no").collect()
     assert first.message == last.message == "Pipeline executed successfully."
@@ -130,7 +135,7 @@ def test_calls_succeed_fail_or_are_refused(spark, tables):
 
 
 def test_stream_adds_one_of_each_new_steps_records(spark, tables):
-    added = bag(streams.stream_new_steps(spark, tables))
+    added = bag(streams.streamed_new_steps(spark, tables))
     with duck(tables) as connection:
         possible = bag(connection.sql(streams_sql.POSSIBLE_NEW_STEPS).fetchall())
     assert added <= possible

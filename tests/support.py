@@ -16,9 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from factload.servicedesk.tables import SCHEMAS, path_of
+from factload.session import BYTES_PER_RANGE, MAX_GROUP_ROWS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Makes a few rows take the paths that huge tables take: shuffled joins, slices and ranges.
+AS_IF_HUGE = {**NO_BROADCAST, MAX_GROUP_ROWS: "1", BYTES_PER_RANGE: "2000"}
+
 
 def frame(schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
     """A DataFrame of the given rows."""

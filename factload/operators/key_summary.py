@@ -3,19 +3,21 @@
 The summary is a split-block Bloom filter (Putze, Sanders and Singler, 2007) kept as a table with
 one row per block. A key belongs to one block and sets one bit in each of its eight words. Being a
 table, it is built by an aggregation and probed by a join, and never has to fit on one machine.
+
+A ``key`` here is the key's columns with the types that they have in the target.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factload.functions.comparisons import all_of, holds
 from factload.functions.keys import is_complete
-from factload.functions.names import columns
+from factload.functions.names import column, columns
 from factload.operators.joins import lookup
 
 _WORDS = [f"word_{number}" for number in range(8)]
@@ -24,7 +26,7 @@ _WORDS = [f"word_{number}" for number in range(8)]
 _KEYS_PER_BLOCK = 32
 
 
-def summarize_keys(rows: DataFrame, key: Sequence[str], capacity: int | None = None) -> DataFrame:
+def summarize_keys(rows: DataFrame, key: StructType, capacity: int | None = None) -> DataFrame:
     """The summary of the complete keys in ``rows``, at about two bytes a key.
 
     It is sized for ``capacity`` keys, by default the number of rows. Leave room if it is to be
@@ -34,7 +36,7 @@ def summarize_keys(rows: DataFrame, key: Sequence[str], capacity: int | None = N
     return _combine(_bits(rows, key, max(block_count, 1)))
 
 
-def extend_summary(summary: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def extend_summary(summary: DataFrame, rows: DataFrame, key: StructType) -> DataFrame:
     """``summary`` with the keys of ``rows`` added, as is needed after loading them."""
     block_count = _block_count(summary)
     if block_count is None:
@@ -42,26 +44,27 @@ def extend_summary(summary: DataFrame, rows: DataFrame, key: Sequence[str]) -> D
     return _combine(summary.unionByName(_bits(rows, key, block_count)))
 
 
-def screen(batch: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
+def screen(batch: DataFrame, summary: DataFrame, key: StructType) -> DataFrame:
     """``batch`` with ``maybe_known``, which is false only if the key is surely not summarized."""
-    blocks = summary.select("block", *_WORDS)
-    placed = batch.withColumn("block", _block(key, _block_count(summary) or 1))
-    all_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _word_bits(key).items())
-    maybe_known = is_complete(key) & holds(all_set)
-    probed = lookup(placed, blocks, "block")
+    blocks = summary.select(F.col("block").alias("_block"), F.struct(*_WORDS).alias("_words"))
+    placed = batch.withColumn("_block", _block(key, _block_count(summary) or 1))
+    words = F.col("_words")
+    all_set = all_of(words[word].bitwiseAND(bit) != 0 for word, bit in _word_bits(key).items())
+    maybe_known = is_complete(key.names) & holds(all_set)
+    probed = lookup(placed, blocks, "_block")
     return probed.select(*columns(batch.columns), maybe_known.alias("maybe_known"))
 
 
-def _hash(key: Sequence[str], purpose: str) -> Column:
-    """Hashed as text, so that a batch may hold as int what the target holds as bigint."""
-    return F.xxhash64(F.lit(purpose), *[part.cast("string") for part in columns(key)])
+def _hash(key: StructType, purpose: str) -> Column:
+    """Hashed as the target would store it, whatever types the rows have."""
+    return F.xxhash64(F.lit(purpose), *[column(part.name).cast(part.dataType) for part in key])
 
 
-def _block(key: Sequence[str], block_count: int) -> Column:
+def _block(key: StructType, block_count: int) -> Column:
     return F.pmod(_hash(key, "block"), F.lit(block_count))
 
 
-def _word_bits(key: Sequence[str]) -> dict[str, Column]:
+def _word_bits(key: StructType) -> dict[str, Column]:
     """The key's bit in each word, chosen by six bits of its hash apiece."""
     hashed, one = _hash(key, "bits"), F.lit(1).cast("bigint")
     positions = (F.shiftright(hashed, 6 * number).bitwiseAND(63) for number in range(len(_WORDS)))
@@ -71,8 +74,8 @@ def _word_bits(key: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def _bits(rows: DataFrame, key: Sequence[str], block_count: int) -> DataFrame:
-    return rows.where(is_complete(key)).select(
+def _bits(rows: DataFrame, key: StructType, block_count: int) -> DataFrame:
+    return rows.where(is_complete(key.names)).select(
         F.lit(block_count).cast("bigint").alias("block_count"),
         _block(key, block_count).alias("block"),
         *[bit.alias(word) for word, bit in _word_bits(key).items()],

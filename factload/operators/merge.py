@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from factload.errors import SettingsError
 from factload.functions.comparisons import any_of, differs
-from factload.functions.keys import is_complete
+from factload.functions.keys import is_complete, key_text
 from factload.functions.literals import literal
 from factload.functions.names import as_names, column, columns, require, without
 from factload.operators.change_log import AFTER, BEFORE, CHANGE_KIND, INSERT
@@ -244,7 +244,8 @@ class Merge:
             per_key = self.batch.groupBy(columns(key)).agg(
                 F.any_value(incoming).alias(_INCOMING), F.count("*").alias("_batch_rows")
             )
-            refusal = F.raise_error(F.lit("Several batch rows match one target row."))
+            # Naming the target's key also keeps the optimizer from testing unmatched batch rows.
+            refusal = F.raise_error(F.concat(F.lit("Several batch rows match "), key_text(key)))
             checked = F.when(F.col("_batch_rows") > 1, refusal).otherwise(F.col(_INCOMING))
             paired = lookup(self.target, per_key, key, null_safe=null_safe)
             paired = paired.withColumn(_INCOMING, checked)

@@ -35,7 +35,10 @@ def daily_state_counts(
     beyond = F.lit(last_day + timedelta(days=1))
 
     day = F.greatest(column(order_by[0]).cast("date"), F.lit(first_day))
-    dated = changes.where(is_complete([*key, order_by[0]])).withColumn("day", day)
+    needed = columns(dict.fromkeys([*key, *order_by, *as_names(group_by)]))
+    dated = changes.where(is_complete([*key, order_by[0]])).select(
+        *needed, day.alias("day"), counted.alias("_counted")
+    )
     states = latest_per_key(dated.where(F.col("day") < beyond), [*key, "day"], order_by)
 
     days_of_key = Window.partitionBy(columns(key)).orderBy("day")
@@ -45,7 +48,7 @@ def daily_state_counts(
     )
     net_changes = (
         states.withColumn("_until", F.coalesce(F.lead("day").over(days_of_key), beyond))
-        .where(counted)
+        .where("_counted")
         .select(*columns(group_by), F.inline(begins_and_ends))
         .groupBy(*columns(group_by), "day")
         .agg(F.sum("change").alias("change"))
@@ -58,5 +61,5 @@ def daily_state_counts(
             "_until": F.lead("day").over(days_of_group),
         }
     )
-    each_day = F.explode(F.sequence("day", F.date_sub("_until", 1)))
-    return levels.where(F.col("count") > 0).select(each_day.alias("day"), *columns(group_by), "count")
+    each_day = F.explode(F.sequence("day", F.date_sub("_until", 1))).alias("day")
+    return levels.where(F.col("count") > 0).select(each_day, *columns(group_by), "count")

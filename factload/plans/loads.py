@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factload.errors import RepeatedNewKeys, SettingsError
-from factload.functions.names import column, without
+from factload.functions.names import column, columns, without
 from factload.operators.columns import remove_columns
 from factload.operators.key_summary import extend_summary, screen, summarize_keys
-from factload.operators.merge import AUDIT_COLUMNS, CREATED_AT, latest_versions
+from factload.operators.merge import AUDIT_COLUMNS, CREATED_AT, Merge, latest_versions
 from factload.operators.new_records import new_records, repeated_keys
-from factload.plans.merges import merge_into
+from factload.plans.merges import apply_merge
 from factload.plans.result import LoadResult, reported
 from factload.plans.spec import LoadSpec
 from factload.scratch import materialize_counted, spooled
@@ -49,10 +49,12 @@ def incremental_load(spark: SparkSession, spec: LoadSpec, load_id: str | None =
     return _insert_new(spec.read_batch(spark), table, spec, load_id)
 
 
+@reported
 def upsert_load(spark: SparkSession, spec: LoadSpec, load_id: str | None = None) -> LoadResult:
     """Merge the whole batch, so that corrections reach the rows that were loaded before."""
-    batch = spec.keyed(spec.read_batch(spark))
-    return merge_into(batch, spec.target, spec.merge_rules, spool=True, load_id=load_id)
+    table = open_table(spark, spec.target)
+    merge = Merge.of(table.read(), spec.keyed(spec.read_batch(spark)), spec.merge_rules)
+    return apply_merge(merge, table, spool=True, load_id=load_id)
 
 
 @reported
@@ -101,9 +103,10 @@ def screened_load(
     if spec.null_safe_keys:
         raise SettingsError("A key summary knows only complete keys, so null parts cannot match.")
     table, summary = open_table(spark, spec.target), open_table(spark, key_summary)
-    key = spec.natural_key
+    stored = table.read()
+    key = stored.select(columns(spec.natural_key)).schema
     if not summary.exists():
-        summary.overwrite(summarize_keys(table.read(), key, capacity=2 * table.read().count()))
+        summary.overwrite(summarize_keys(stored, key, capacity=2 * stored.count()))
 
     with (
         spooled(screen(spec.read_batch(spark), summary.read(), key)) as (batch, batch_rows),
@@ -113,7 +116,7 @@ def screened_load(
         # The summary goes first: if the load then fails, it knows too many keys, which is harmless.
         summary.overwrite(extend_summary(summary.read(), new, key))
         if doubtful_rows:
-            new = new.unionByName(new_records(doubtful, table.read(), key))
+            new = new.unionByName(new_records(doubtful, stored, spec.natural_key))
         inserted = _append(new.drop("maybe_known"), table, spec, load_id)
     return LoadResult.of(table, batch_rows, Written(inserted_rows=inserted))
 

@@ -44,12 +44,12 @@ def merge_into(
     table = open_table(batch.sparkSession, target)
     merge = Merge.of(table.read(), batch, rules)
     if change_log is None:
-        return _merge_once(merge, table, spool, None, load_id)
+        return apply_merge(merge, table, spool, load_id)
 
     # The changes wait in a table of their own until the merge is published. So the log never shows
     # a merge that failed, and a restart can complete the log of one that died just after its write.
     pending = open_table(table.spark, catalog.sibling(change_log, "_pending"))
-    result = _merge_once(merge, table, spool, pending, load_id)
+    result = apply_merge(merge, table, spool, load_id, changes=pending)
     changes = pending.read().where(F.col("load_id").eqNullSafe(load_id))
     open_table(table.spark, change_log).append(changes, load_id)
     return result
@@ -75,9 +75,10 @@ def undo_merge(changes: DataFrame, target: str | Table) -> LoadResult:
     return LoadResult.of(table, logged, Written(updated_rows=restored, deleted_rows=removed))
 
 
-def _merge_once(
-    merge: Merge, table: Table, spool: bool, changes: Table | None, load_id: str | None
+def apply_merge(
+    merge: Merge, table: Table, spool: bool, load_id: str | None, changes: Table | None = None
 ) -> LoadResult:
+    """Check and write a merge, unless it is published. ``changes`` first gets its change log."""
     if table.rows_of_load(load_id) is not None:
         return LoadResult(table, batch_rows=0, wrote=False)
 

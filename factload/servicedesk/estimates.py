@@ -31,10 +31,11 @@ def screened_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary of the facts' keys, and mark each record as ``new`` or ``maybe_known``."""
     warehouse = Warehouse.trial(spark, data_dir)
     summary = open_table(spark, warehouse.name("fact_interactions_keys"))
-    summary.overwrite(summarize_keys(warehouse.read("fact_interactions"), STEP_KEY))
+    stored_keys = warehouse.read("fact_interactions").select(*STEP_KEY)
+    summary.overwrite(summarize_keys(stored_keys, stored_keys.schema))
     records = distinct_records(warehouse.read("interactions"), *STEP_KEY)
     verdict = F.when(F.col("maybe_known"), "maybe_known").otherwise("new")
-    screened = screen(records, summary.read(), STEP_KEY)
+    screened = screen(records, summary.read(), stored_keys.schema)
     return screened.select(*records.columns, verdict.alias("verdict"))
 
 

@@ -13,6 +13,7 @@ from factload.plans.runs import RunLog
 from factload.scratch import scratch_folder
 from factload.servicedesk.tables import path_of, schema_of
 from factload.sinks.opening import attach_table, open_table
+from factload.sinks.partitioned import without_labels
 from factload.sinks.partitioning import Partitioning
 from factload.sinks.table import Table
 from factload.sources.files import register_source
@@ -66,7 +67,7 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The rows of one of the desk's tables."""
-        return self.spark.table(self.source(table))
+        return without_labels(self.spark.table(self.source(table)))
 
     def divided(self, table: str, partitioning: Partitioning) -> Table:
         """One of the desk's targets, which from its next write on is stored in parts."""

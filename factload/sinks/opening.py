@@ -13,6 +13,9 @@ from factload.sinks.partitioning import Partitioning
 from factload.sinks.table import Table
 from factload.sinks.transactional import TransactionalTable
 
+# Formats without transactions, in which a failed overwrite would lose the table's rows.
+_PLAIN_FORMATS = {"avro", "csv", "hive", "json", "orc", "text", "xml"}
+
 
 def open_table(
     spark: SparkSession,
@@ -34,10 +37,13 @@ def open_table(
         return name
     catalog.settle(spark, name)
     stored_format = catalog.table_format(spark, name)
-    if (stored_format or table_format) != "parquet":
+    table_format = stored_format or table_format.lower()
+    if table_format in _PLAIN_FORMATS:
+        raise SettingsError(f"{name} cannot be loaded safely as {table_format}; use Parquet.")
+    if table_format != "parquet":
         if partitioning or home:
             raise SettingsError(f"{name} is not a Parquet table, so its format lays it out.")
-        return TransactionalTable(spark, name, stored_format or table_format)
+        return TransactionalTable(spark, name, table_format)
 
     properties = {}
     if stored_format:

@@ -41,6 +41,11 @@ class Partition(NamedTuple):
         return f"{LOAD}={self.load}/{PART}={self.part}"
 
 
+def without_labels(rows: DataFrame) -> DataFrame:
+    """A table's rows without the partition columns, if it has them."""
+    return rows.drop(LOAD, PART)
+
+
 class PartitionedTable(StagedTable):
     """A table whose files lie in ``<home>/tbl_load=<load>/tbl_part=<part>/``.
 
@@ -56,7 +61,7 @@ class PartitionedTable(StagedTable):
         self.partitioning = partitioning
 
     def read(self) -> DataFrame:
-        return self._labelled().drop(LOAD, PART)
+        return without_labels(self._labelled())
 
     def partitions(self) -> set[Partition]:
         """The partitions that make up the table now."""
@@ -106,7 +111,7 @@ class PartitionedTable(StagedTable):
             Partition(row[LOAD], row[PART]): row.stored_rows for row in outcomes if row.updated_rows
         }
         rewritten = replace(merge, target=self._rows_in(touched)).stored_rows().drop(ACTION)
-        inserted = replace(merge, target=candidates.drop(LOAD, PART)).inserted_rows()
+        inserted = replace(merge, target=without_labels(candidates)).inserted_rows()
         count = self._replace(touched, rewritten.unionByName(inserted), load_id)
         return Written(
             inserted_rows=count - sum(touched.values()),
@@ -118,7 +123,7 @@ class PartitionedTable(StagedTable):
         self._divide()
         candidates = self._labelled()
         if self.partitioning == Partitioning.by_month(period.column):
-            first, last = (self.partitioning.label(literal(t)) for t in (period.start, period.end))
+            first, last = (self.partitioning.label(literal(t)) for t in period.first_and_last)
             candidates = candidates.where(F.col(PART).between(first, last))
 
         affected = (
@@ -154,7 +159,7 @@ class PartitionedTable(StagedTable):
     def _rows_in(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
         wanted = F.concat_ws("/", LOAD, PART).isin(["/".join(found) for found in partitions])
-        return self._labelled().where(wanted).drop(LOAD, PART)
+        return without_labels(self._labelled().where(wanted))
 
     def _is_divided(self) -> bool:
         details = self._describe()

@@ -30,6 +30,11 @@ class Period:
         if self.end <= self.start:
             raise SettingsError(f"The period from {self.start} to {self.end} is empty.")
 
+    @property
+    def first_and_last(self) -> tuple[date | datetime, date | datetime]:
+        """The earliest and the latest value that lie in the period."""
+        return self.start, self.end - self.end.resolution
+
     def contains(self) -> Column:
         """Whether a row is in the period. Never null: a row without a time is outside."""
         time = column(self.column)

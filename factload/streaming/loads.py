@@ -81,9 +81,15 @@ def merge_batches(stream: DataFrame, target: str | Table, rules: MergeRules) ->
     does not matter. For a streaming aggregation, set the writer's output mode to ``update``.
     """
     table = open_table(stream.sparkSession, target)
-    return _each_batch(
-        stream, lambda batch, load_id: merge_into(batch, table, rules, spool=True, load_id=load_id)
-    )
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        if table.rows_of_load(load_id) is None:
+            merge_into(batch, table, rules, spool=True, load_id=load_id)
+        else:
+            # Stateful steps of the stream save their state only if the batch is computed.
+            batch.write.format("noop").mode("overwrite").save()
+
+    return _each_batch(stream, load)
 
 
 def _each_batch(stream: DataFrame, load: Callable[[DataFrame, str], object]) -> DataStreamWriter:

@@ -11,6 +11,8 @@ from factload.functions.literals import sql_text
 
 pytest.register_assert_rewrite("tests.support")
 
+QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,10 +20,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "factload tests",
         {
-            "spark.master": "local[*]",
+            # Every task gets a second attempt, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_WARM_UP,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

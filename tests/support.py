@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
+import string
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -12,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +35,24 @@ def frame(schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
     return SparkSession.active().createDataFrame(table, fields)
 
 
+def failing(rows: DataFrame, name: str, value) -> DataFrame:
+    """``rows``, except that computing the one with ``value`` in the column ``name`` raises."""
+    broken = F.when(F.col(name) == value, F.raise_error(F.lit("made to fail")))
+    return rows.repartition(2).withColumn(name, broken.otherwise(F.col(name)))
+
+
+def in_base62(hex_digits: str) -> str:
+    """A number in base 62, worked out digit by digit with Python's own integers."""
+    digits, number = string.digits + string.ascii_letters, int(hex_digits, 16)
+    return "".join(digits[number // 62**place % 62] for place in range(42, -1, -1)).lstrip("0")
+
+
+def key_of(*parts, length: int = 16) -> str:
+    """The surrogate key that some key parts should get."""
+    text = "!!@#%*".join(str(part) for part in parts if part is not None)
+    return in_base62(hashlib.sha256(text.encode()).hexdigest())[:length]
+
+
 def data_dir(scale: str) -> str:
     """The folder with the desk's tables at one scale."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -71,7 +92,7 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 
 def assert_matches_sql(actual: DataFrame, folder: str, sql: str, rounded: bool = False) -> None:
-    """``actual`` has the columns and rows of ``sql``. ``rounded`` allows for floating-point error."""
+    """``actual`` has the columns and rows of ``sql``, if ``rounded`` within floating-point error."""
     with duck(folder) as connection:
         result = connection.sql(sql)
         names, expected = result.columns, result.fetchall()

@@ -23,7 +23,7 @@ def duration_secs() -> Column:
 
 
 def summarize_jobs(runs: DataFrame) -> DataFrame:
-    """Per job: its runs by outcome, the volume and duration of successes, and its commonest failure.
+    """Per job: runs by outcome, the volume and duration of successes, and the commonest failure.
 
     Ties between failure messages go to the one that sorts first.
     """

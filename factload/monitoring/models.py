@@ -57,10 +57,11 @@ def fit_volumes(runs: DataFrame) -> DataFrame:
     the job's own departure from it as far as its number of runs warrants. All three are medians,
     so outsize batches do not pull them. After the first step a job has seven rows at most.
     """
+    median_size = F.percentile_approx(F.log("batch_rows"), 0.5)
     cells = (
         runs.where(succeeded() & (F.col("batch_rows") > 0))
         .groupBy("job_name", F.weekday("start_time").alias("weekday"))
-        .agg(F.percentile_approx(F.log("batch_rows"), 0.5).alias("size"), F.count("*").alias("runs"))
+        .agg(median_size.alias("size"), F.count("*").alias("runs"))
     )
     job = Window.partitionBy("job_name")
     size, effect, runs_seen = F.col("size"), F.coalesce("effect", F.lit(0.0)), F.col("runs")
@@ -81,10 +82,11 @@ def fit_volumes(runs: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(habit)).alias("habits"))
     )
     own_habit = F.coalesce(F.try_element_at("habits", "weekday"), F.lit(0.0))
+    expected = F.exp(F.col("level") + effect + own_habit)
     return (
         jobs.withColumn("weekday", F.explode(F.lit(list(range(7)))))
         .join(seven_effects, "weekday", "left")
-        .select("job_name", "weekday", F.exp(F.col("level") + effect + own_habit).alias("expected_rows"))
+        .select("job_name", "weekday", expected.alias("expected_rows"))
     )
 
 
@@ -94,7 +96,8 @@ def flag_unusual_volumes(runs: DataFrame, volumes: DataFrame, factor: float = 3.
     A run is ``unusual`` if its batch is more than ``factor`` times smaller or larger than that.
     """
     size, expected = F.col("batch_rows"), F.col("expected_rows")
-    judged = runs.where(succeeded() & size.isNotNull()).withColumn("weekday", F.weekday("start_time"))
+    sized = runs.where(succeeded() & size.isNotNull())
+    judged = sized.withColumn("weekday", F.weekday("start_time"))
     return (
         lookup(judged, volumes, ["job_name", "weekday"], "inner")
         .drop("weekday")

@@ -72,7 +72,7 @@ class Chains:
 
         ``weights`` has at most one row per node. Every node counts once, in loops too.
         """
-        given = weights.select(column(self.node_column).alias("node"), column(weight).alias("total"))
+        given = weights.select(column(self.node_column), column(weight)).toDF("node", "total")
         own = self.nodes.join(given, "node", "left").fillna(0, "total")
 
         shortcuts = list(self.shortcuts)

@@ -22,7 +22,7 @@ from factload.functions.names import as_names, column, columns, require, without
 from factload.operators.change_log import AFTER, BEFORE, CHANGE_KIND, INSERT
 from factload.operators.columns import cast_like, fit_to_schema, remove_columns
 from factload.operators.joins import lookup
-from factload.operators.new_records import new_records, repeated_keys
+from factload.operators.new_records import new_records, repeated_keys, stored_keys
 from factload.operators.versions import drop_superseded, latest_per_key
 
 # The audit columns of a target: when a row was created, and when it was last updated.
@@ -167,8 +167,9 @@ class Merge:
         """Stored keys that several batch rows have, with ``batch_rows`` and ``target_rows``."""
         key, null_safe = self.rules.natural_key, self.rules.null_safe_keys
         repeated = repeated_keys(self.batch, key, null_safe)
-        matched = lookup(self.target.select(columns(key)), repeated, key, "inner", null_safe)
-        return matched.groupBy(*columns(key), "batch_rows").agg(F.count("*").alias("target_rows"))
+        stored = stored_keys(self.target, self.batch, key, null_safe)
+        counted = stored.groupBy(columns(key)).agg(F.count("*").alias("target_rows"))
+        return lookup(repeated, counted, key, "inner", null_safe)
 
     def stored_rows(self) -> DataFrame:
         """Every target row as the merge leaves it, and its ``ACTION``."""

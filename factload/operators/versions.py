@@ -2,32 +2,30 @@
 
 These are aggregations rather than ranking windows. Every task reduces its own share of a key
 before the shuffle, so a key with billions of versions costs one shuffled row per task.
+
+Rows that tie in the given order are ranked by their other columns, so a rerun chooses the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factload.functions.keys import is_complete
-from factload.functions.names import as_names, columns, without
+from factload.functions.names import as_names, column, columns, without
 
+# The types whose values Spark cannot put in order.
+_UNORDERED_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in ``order_by``. Null is a key value like any other.
 
-    Rows that tie in ``order_by`` should be copies, or else any one of them is chosen.
-    """
-    others = without(rows.columns, as_names(key))
-    latest = F.max_by(F.struct(*columns(others)), F.struct(*columns(order_by)))
-    return (
-        rows.groupBy(columns(key))
-        .agg(latest.alias("_latest"))
-        .select(*columns(key), "_latest.*")
-        .select(columns(rows.columns))
-    )
+def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in ``order_by``. Null is a key value like any other."""
+    key = as_names(key)
+    rank = {name: column(name) for name in without(as_names(order_by), key)}
+    return _extreme_rows(rows, key, rank, greatest=True)
 
 
 def drop_superseded(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -47,7 +45,28 @@ def drop_duplicates(
     Rows with a complete key are duplicates if they share it. A key with a null part identifies
     nothing, so such rows must agree in ``keyless_identity`` as well.
     """
+    key, rank = as_names(key), {}
+    for name in without(as_names(keep_first_by), key):
+        rank |= {f"_lacks_{name}": column(name).isNull(), name: column(name)}
     identity = F.when(~is_complete(key), F.struct(*columns(keyless_identity)))
-    rank = [term for value in columns(keep_first_by) for term in (value.isNull(), value)]
-    first = F.min_by(F.struct(*columns(rows.columns)), F.struct(*rank))
-    return rows.groupBy(*columns(key), identity).agg(first.alias("_first")).select("_first.*")
+    identified = rows.withColumn("_identity", identity)
+    return _extreme_rows(identified, [*key, "_identity"], rank, greatest=False).drop("_identity")
+
+
+def _extreme_rows(
+    rows: DataFrame, key: Sequence[str], rank: Mapping[str, Column], greatest: bool
+) -> DataFrame:
+    """Each key's greatest or least row by ``rank``. A ranking column is shuffled only once."""
+    extreme, at_extreme = (F.max, F.max_by) if greatest else (F.min, F.min_by)
+    unordered = [name for name, data_type in rows.dtypes if _UNORDERED_TYPE.search(data_type)]
+    ranked = F.struct(
+        *[term.alias(name) for name, term in rank.items()],
+        *columns(without(rows.columns, [*key, *rank, *unordered])),
+    )
+    carried = [at_extreme(column(name), ranked).alias(name) for name in unordered]
+    return (
+        rows.groupBy(columns(key))
+        .agg(extreme(ranked).alias("_chosen"), *carried)
+        .select(*columns([*key, *unordered]), "_chosen.*")
+        .select(columns(rows.columns))
+    )

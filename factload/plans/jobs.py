@@ -35,7 +35,8 @@ def run_job(
 
     def work() -> Any:
         if job_name not in jobs:
-            raise UnknownJob(f"There is no job {job_name!r}; known jobs: {', '.join(sorted(jobs))}.")
+            known = ", ".join(sorted(jobs))
+            raise UnknownJob(f"There is no job {job_name!r}; known jobs: {known}.")
         return jobs[job_name](run_log.spark, params)
 
     return run_log.run(job_name, work, params)

@@ -31,7 +31,7 @@ _SMALL_BATCH_RATIO = 1000
 
 @reported
 def full_load(spark: SparkSession, spec: LoadSpec, load_id: str | None = None) -> LoadResult:
-    """Replace the target's rows and schema with the batch, in one pass. Creates a missing target."""
+    """Replace the target's rows and schema with the batch, or create it, in one pass."""
     table = open_table(spark, spec.target)
     batch = latest_versions(spec.read_batch(spark), spec.merge_rules)
     count = table.overwrite(spec.keyed(batch), load_id)

@@ -60,7 +60,8 @@ def repoint_references(
     table = open_table(spark, target)
     stored = table.read()
     moves = moves.toDF(reference, "_moved_to").where(column(reference) != F.col("_moved_to"))
-    moved = lookup(stored, moves, [reference], "left_semi").count()
+    referring = stored.groupBy(column(reference)).agg(F.count("*").alias("_rows"))
+    moved = lookup(referring, moves, [reference], "left_semi").agg(F.sum("_rows")).first()[0]
     if not moved:
         return LoadResult(table, stored.count(), wrote=False)
 

@@ -62,7 +62,8 @@ def run_steps(
         if step.call in finished:
             logger.info("%s is already finished", step.load_id)
         else:
-            records.append(run_log.run(step.job_name, partial(step.work, step.load_id), step.params))
+            work = partial(step.work, step.load_id)
+            records.append(run_log.run(step.job_name, work, step.params))
         if step.job_name == stop_after:
             break
     return records

@@ -86,7 +86,8 @@ def hot_keys(rows: DataFrame, names: Sequence[str], share: float = 0.01) -> Data
     return (
         per_column.select("column_name", "all_rows", most_frequent)
         .where(F.col("count") >= 0.75 * share * F.col("all_rows"))
-        .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("approx_rows"))
+        .drop("all_rows")
+        .withColumnsRenamed({"item": "key_value", "count": "approx_rows"})
     )
 
 

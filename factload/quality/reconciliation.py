@@ -107,11 +107,11 @@ def changes_by_column(
 
 def row_differences(target: DataFrame, batch: DataFrame, compared: Sequence[str]) -> DataFrame:
     """The combinations of ``compared`` whose ``old_copies`` and ``new_copies`` differ in number."""
-    from_batch = F.col("_from_source")
+    is_new = F.col("_from_source")
     return (
         _stacked(batch, target, compared)
         .groupBy(columns(compared))
-        .agg(F.count_if(~from_batch).alias("old_copies"), F.count_if(from_batch).alias("new_copies"))
+        .agg(F.count_if(~is_new).alias("old_copies"), F.count_if(is_new).alias("new_copies"))
         .where(F.col("old_copies") != F.col("new_copies"))
     )
 

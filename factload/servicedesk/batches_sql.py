@@ -13,7 +13,8 @@ STRIPPED_INTERACTIONS = "SELECT * EXCLUDE (note, account_id) FROM interactions"
 TICKET_KEY_DERIVATION = f"""
     WITH texts AS (
         SELECT ticket_id,
-               concat_ws('!!@#%*', desk_code, ticket_id, opened_on, refund, tbl_crt_dttm) AS key_text
+               concat_ws('!!@#%*', desk_code, ticket_id, opened_on, refund, tbl_crt_dttm)
+                   AS key_text
         FROM tickets
     ), hashes AS (
         SELECT *, sha256(key_text) AS key_hash FROM texts

@@ -49,7 +49,7 @@ def reconcile_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_interaction_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that differ from their step's latest record, since incremental loads never update."""
+    """The facts that differ from their step's latest record, which inserts never bring in."""
     latest = current_steps(read_table(spark, data_dir, "interactions"), "record_id", *STEP_VALUES)
     facts = read_table(spark, data_dir, "fact_interactions")
     return stale_rows(facts, latest, STEP_KEY, STEP_VALUES)
@@ -96,7 +96,7 @@ def interaction_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_ticket_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each column of the ticket facts differs from the extract, and how often by a null."""
+    """How often each column of the ticket facts differs from the extract, by a value or a null."""
     facts, tickets = (read_table(spark, data_dir, name) for name in ("fact_tickets", "tickets"))
     compared = [*TICKET_STATE, "opened_on", *AUDIT_COLUMNS]
     return changes_by_column(facts, tickets, TICKET_KEY, compared)

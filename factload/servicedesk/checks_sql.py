@@ -83,7 +83,9 @@ def _key_profile_sql(candidate: str) -> str:
                count(*) FILTER (complete AND size > 1) AS repeated_keys,
                coalesce(max(size) FILTER (complete), 0) AS largest_group,
                null_rows = 0 AND repeated_keys = 0 AS usable
-        FROM (SELECT {complete} AS complete, count(*) AS size FROM interactions GROUP BY {candidate})
+        FROM (
+            SELECT {complete} AS complete, count(*) AS size FROM interactions GROUP BY {candidate}
+        )
     """
 
 
@@ -118,7 +120,8 @@ AMBIGUOUS_IMPORT_KEYS = """
 """
 
 SURROGATE_KEY_CONFLICTS = f"""
-    SELECT *, NOT coalesce(regexp_full_match(interaction_sk, '[0-9a-zA-Z]{{16}}'), false) AS malformed,
+    SELECT *,
+           NOT coalesce(regexp_full_match(interaction_sk, '[0-9a-zA-Z]{{16}}'), false) AS malformed,
            count(interaction_sk) OVER (PARTITION BY interaction_sk) > 1 AS is_shared,
            count(interaction_sk) OVER (PARTITION BY ticket_id, step_no) > 1 AS is_split
     FROM (

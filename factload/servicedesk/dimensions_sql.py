@@ -29,7 +29,8 @@ SEGMENT_HISTORY = f"""
         SELECT account_id, version_id, segment, updated_at AS valid_from
         FROM {latest_sql("accounts", "account_id, updated_at", "updated_at", "version_id")}
         WINDOW versions AS (PARTITION BY account_id ORDER BY updated_at)
-        QUALIFY row_number() OVER versions = 1 OR segment IS DISTINCT FROM lag(segment) OVER versions
+        QUALIFY row_number() OVER versions = 1
+            OR segment IS DISTINCT FROM lag(segment) OVER versions
     ), periods AS (
         SELECT *, lead(valid_from) OVER (PARTITION BY account_id ORDER BY valid_from) AS valid_to
         FROM starts

@@ -20,7 +20,7 @@ FACTS_AFTER_TWO_LOADS = f"""
     {FACTS_WITH_NEW_STEPS} UNION ALL BY NAME {RELOADED_FACTS} WHERE NOT {HAS_STEP_KEY}
 """
 
-FACTS_WITH_NEW_STEPS_MATCHING_NULLS = f"""
+FACTS_AFTER_NULL_SAFE_LOAD = f"""
     SELECT * FROM fact_interactions
     UNION ALL BY NAME
     {RELOADED_FACTS} AS b ANTI JOIN fact_interactions AS t

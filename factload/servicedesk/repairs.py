@@ -47,7 +47,7 @@ def deduplicate_interactions(warehouse: Warehouse) -> LoadResult:
 
 
 def rekey_interactions(warehouse: Warehouse, natural_key: Sequence[str], length: int) -> LoadResult:
-    """Reissue the facts' surrogate keys from another natural key, and keep the old as ``old_sk``."""
+    """Reissue the facts' surrogate keys from another natural key. The old stay as ``old_sk``."""
     facts = warehouse.target("fact_interactions")
     return rekey_table(warehouse.spark, facts, natural_key, "interaction_sk", length, "old_sk")
 

@@ -4,7 +4,7 @@ from factload.servicedesk.interaction_loads_sql import FACTS_WITH_NEW_STEPS, REL
 
 FACTS_AFTER_RESTART = FACTS_WITH_NEW_STEPS
 
-FACTS_AFTER_FAILURE_AND_RESTART = f"""
+FACTS_AROUND_RESTART = f"""
     SELECT 'after_failure' AS stage, ticket_id, step_no, segment, interaction_sk
     FROM fact_interactions
     UNION ALL

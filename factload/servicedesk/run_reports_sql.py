@@ -27,7 +27,8 @@ JOBS_TO_RESTART = """
     )
     SELECT job_name, run_id, status, coalesce(params_json, '{}') AS params_json,
            max(start_time) FILTER (status = 'SUCCESS') OVER job AS last_success_at,
-           place - coalesce(max(place) FILTER (status = 'SUCCESS') OVER job, 0) AS runs_since_success
+           place - coalesce(max(place) FILTER (status = 'SUCCESS') OVER job, 0)
+               AS runs_since_success
     FROM numbered
     WINDOW job AS (PARTITION BY job_name)
     QUALIFY place = max(place) OVER job AND status <> 'SUCCESS'

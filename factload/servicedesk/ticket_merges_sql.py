@@ -23,11 +23,11 @@ _STAMPED_BATCH = """(
     FROM tickets
 )"""
 
-TICKETS_WITH_STAMPED_AUDIT_TIMES = merged_sql(
+STAMPED_TICKETS = merged_sql(
     "fact_tickets", _STAMPED_BATCH, _KEY, _COMPARED, also_updated=["tbl_updt_dttm"]
 )
 
-TICKETS_WITH_MERGED_STATUS_AND_REFUND = merged_sql(
+TICKETS_AFTER_NARROW_MERGE = merged_sql(
     "fact_tickets",
     "(SELECT desk_code, ticket_id, status, priority, refund, tbl_updt_dttm FROM tickets)",
     _KEY,

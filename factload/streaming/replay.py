@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from factload import folders
+from factload.functions.comparisons import holds
 from factload.functions.names import column
 from factload.scratch import scratch_folder
 
 _DELIVERY = "replay_delivery"
 
+# A delivery that is larger than this is taken in several micro-batches.
+_BATCH_BYTES = 256 << 30
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start a streaming query from its checkpoint, load all that has arrived, and stop."""
@@ -32,29 +36,30 @@ def replay(
 ) -> None:
     """Stream all of ``history``, unaltered, through ``load``.
 
-    The time that ``arrived_at`` spans is cut into ``deliveries``. These land in a folder one after
-    the other. For each, the query is started from its checkpoint and stops when it has caught up.
+    It is cut along ``arrived_at`` into ``deliveries`` of equal size, which land in a folder one
+    after the other. For each, the query starts from its checkpoint and stops once it has caught up.
     """
     spark = history.sparkSession
     folder = scratch_folder(spark, "replay")
     landing = f"{folder.path}/landing"
+    reader = spark.readStream.schema(history.schema).option("maxBytesPerTrigger", _BATCH_BYTES)
     try:
         numbered = history.withColumn(_DELIVERY, _delivery_number(history, arrived_at, deliveries))
         numbered.write.partitionBy(_DELIVERY).parquet(f"{folder.path}/waiting")
+        # Even without any history there is a first delivery, so that the load is started.
+        history.limit(0).write.mode("ignore").parquet(f"{folder.path}/waiting/{_DELIVERY}=0")
         for number in range(deliveries):
             waiting = f"waiting/{_DELIVERY}={number}"
             if folders.exists(spark, f"{folder.path}/{waiting}"):
                 folder.move_out(waiting, f"{landing}/{number}")
-                stream = spark.readStream.schema(history.schema).parquet(f"{landing}/*")
-                run_available(load(stream), f"{folder.path}/checkpoint")
+                run_available(load(reader.parquet(f"{landing}/*")), f"{folder.path}/checkpoint")
     finally:
         folder.discard()
 
 
 def _delivery_number(history: DataFrame, arrived_at: str, deliveries: int) -> Column:
-    """Which of several equally long stretches of time a row arrived in; the first if unknown."""
+    """Which of several equally large deliveries a row arrived in; the first if that is unknown."""
     second = F.unix_seconds(column(arrived_at).cast("timestamp"))
-    first, last = history.agg(F.min(second), F.max(second)).first()
-    if first is None:
-        return F.lit(0)
-    return F.coalesce(F.floor((second - first) * deliveries / (last - first + 1)), F.lit(0))
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = history.agg(F.percentile_approx(second, shares, 100)).first()[0] or []
+    return sum((holds(second > end).cast("int") for end in ends[:-1]), F.lit(0))

@@ -39,8 +39,9 @@ BLANKS = [None, "", "   "]
 def test_only_the_agreed_form_is_converted(spark, text_format, data_type, valid, invalid):
     rows = frame("text string", [(text,) for text in [*BLANKS, *valid, *invalid]])
     text = F.col("text")
+    value, rejected = text_format.convert(text, data_type), text_format.rejects(text, data_type)
     assert_rows(
-        rows.select(text, text_format.convert(text, data_type), text_format.rejects(text, data_type)),
+        rows.select(text, value, rejected),
         [(blank, None, False) for blank in BLANKS]
         + [(given, value, False) for given, value in valid.items()]
         + [(given, None, True) for given in invalid],

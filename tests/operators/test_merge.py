@@ -85,7 +85,8 @@ def test_nested_and_floating_values_compare_by_content():
 
 
 def test_only_the_latest_version_is_merged_and_its_order_need_not_be_stored():
-    versions = [(1, "first", 1), (1, "last", 3), (1, "undated", None), (None, "p", 1), (None, "q", 2)]
+    versions = [(1, "first", 1), (1, "last", 3), (1, "undated", None)]
+    versions += [(None, "p", 1), (None, "q", 2)]
     result = merge_frame(
         frame("k int, v string", [(1, "stored")]),
         frame("k int, v string, at int", versions),
@@ -134,7 +135,8 @@ def duckdb_merge(target, batch, null_safe_keys, null_safe_changes):
                 connection.execute(f"INSERT INTO {name} VALUES (?, ?, ?, ?, ?)", row)
         connection.execute(f"""
             MERGE INTO t USING b ON t.j {same} b.j AND t.k {same} b.k
-            WHEN MATCHED AND (t.v {differs} b.v OR t.w {differs} b.w) THEN UPDATE SET v = b.v, w = b.w
+            WHEN MATCHED AND (t.v {differs} b.v OR t.w {differs} b.w)
+                THEN UPDATE SET v = b.v, w = b.w
             WHEN NOT MATCHED THEN INSERT VALUES (b.j, b.k, b.v, b.w, b.crt)
         """)
         return connection.sql("FROM t").fetchall()

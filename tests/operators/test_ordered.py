@@ -58,9 +58,9 @@ def test_a_hot_group_is_spread_over_the_slices(spark, configure):
 
 
 def random_versions(count, seed):
-    chance = random.Random(seed)
+    chance, states = random.Random(seed), [None, "x", "y"]
     return [
-        (chance.choice(GROUPS), chance.randrange(count // 2), number, chance.choice([None, "x", "y"]))
+        (chance.choice(GROUPS), chance.randrange(count // 2), number, chance.choice(states))
         for number in range(count)
     ]
 

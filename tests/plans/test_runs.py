@@ -69,8 +69,8 @@ def test_a_killed_run_shows_up_as_one_to_restart(log):
     log.run("job", lambda: None)
     with pytest.raises(SystemExit):
         log.run("job", killed, {"day": 2})
-    to_restart = unfinished_jobs(log.history()).select("status", "params_json", "runs_since_success")
-    assert_rows(to_restart, [("IN_PROGRESS", '{"day": 2}', 1)])
+    waiting = unfinished_jobs(log.history()).select("status", "params_json", "runs_since_success")
+    assert_rows(waiting, [("IN_PROGRESS", '{"day": 2}', 1)])
     assert_rows(summarize_jobs(log.history()).select("succeeded", "unfinished"), [(1, 1)])
 
 

@@ -37,25 +37,21 @@ EXACT = {
     interaction_loads.facts_after_full_load: interaction_loads_sql.RELOADED_FACTS,
     interaction_loads.first_two_runs: interaction_loads_sql.FIRST_TWO_RUNS,
     interaction_loads.facts_after_two_loads: interaction_loads_sql.FACTS_AFTER_TWO_LOADS,
-    interaction_loads.facts_after_null_safe_load: (
-        interaction_loads_sql.FACTS_WITH_NEW_STEPS_MATCHING_NULLS
-    ),
+    interaction_loads.facts_after_null_safe_load: interaction_loads_sql.FACTS_AFTER_NULL_SAFE_LOAD,
     interaction_loads.facts_after_corrections: interaction_loads_sql.CORRECTED_FACTS,
     interaction_loads.facts_after_recent_load: interaction_loads_sql.FACTS_WITH_RECENT_STEPS,
     interaction_loads.facts_after_backfill: interaction_loads_sql.FACTS_WITH_MARCH_RELOADED,
     interaction_loads.repeated_new_steps: interaction_loads_sql.REPEATED_NEW_KEYS,
     restart_drills.facts_after_restarted_load: restart_drills_sql.FACTS_AFTER_RESTART,
-    restart_drills.facts_around_restarted_reload: restart_drills_sql.FACTS_AFTER_FAILURE_AND_RESTART,
+    restart_drills.facts_around_restarted_reload: restart_drills_sql.FACTS_AROUND_RESTART,
     batches.interactions_with_queues: batches_sql.INTERACTIONS_WITH_QUEUES,
     batches.stripped_interactions: batches_sql.STRIPPED_INTERACTIONS,
     batches.ticket_key_derivation: batches_sql.TICKET_KEY_DERIVATION,
     batches.changes_to_unknown_tickets: batches_sql.CHANGES_TO_UNKNOWN_TICKETS,
     ticket_merges.tickets_after_merge: ticket_merges_sql.MERGED_TICKETS,
     ticket_merges.tickets_after_null_safe_merge: ticket_merges_sql.TICKETS_MERGED_MATCHING_NULLS,
-    ticket_merges.tickets_after_stamped_merge: (
-        ticket_merges_sql.TICKETS_WITH_STAMPED_AUDIT_TIMES
-    ),
-    ticket_merges.tickets_after_narrow_merge: ticket_merges_sql.TICKETS_WITH_MERGED_STATUS_AND_REFUND,
+    ticket_merges.tickets_after_stamped_merge: ticket_merges_sql.STAMPED_TICKETS,
+    ticket_merges.tickets_after_narrow_merge: ticket_merges_sql.TICKETS_AFTER_NARROW_MERGE,
     ticket_merges.tickets_after_desk_merge: ticket_merges_sql.TICKETS_WITH_RETAIL_MERGED,
     ticket_merges.tickets_after_latest_changes: ticket_merges_sql.TICKETS_WITH_LATEST_CHANGES,
     ticket_merges.ambiguously_changed_tickets: ticket_merges_sql.AMBIGUOUS_CHANGE_KEYS,

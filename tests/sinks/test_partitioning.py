@@ -15,7 +15,7 @@ from tests.support import assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("database")
 
-DESKS = ["retail", "Retail", "retail ", "", None, "_null", "café", "a/b=c%20", "007", "7", "x" * 500]
+DESKS = ["cards", "Cards", "cards ", "", None, "_null", "café", "a/b=c%20", "007", "7", "x" * 500]
 
 
 def stored(spark, partitioning, schema, rows):

@@ -4,7 +4,6 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from factload import MergeRules, Partitioning, open_table
 from factload.streaming.loads import insert_new_keys, merge_batches
@@ -101,12 +100,13 @@ def test_running_counts_take_no_row_twice(spark, deliver, monkeypatch):
 
 
 def test_replay_delivers_all_of_the_history_in_order_of_arrival(spark):
-    history = frame("at timestamp_ntz", [(datetime(2025, 1, day),) for day in (9, 1, 5, 9)])
+    arrivals = [datetime(1970, 1, 1), *(datetime(2025, 1, day) for day in [*range(1, 29), 28])]
     batches = []
 
     def note(batch, _):
-        batches.append(sorted(batch.select(F.coalesce(F.day("at"), F.lit(0))).collect()))
+        batches.append([row.at for row in batch.orderBy("at").collect()])
 
-    with_unknown = history.union(frame("at timestamp_ntz", [(None,)]))
-    replay(with_unknown, "at", lambda stream: stream.writeStream.foreachBatch(note))
-    assert batches == [[(0,), (1,)], [(5,)], [(9,), (9,)]]
+    history = frame("at timestamp_ntz", [(at,) for at in [*reversed(arrivals), None]])
+    replay(history, "at", lambda stream: stream.writeStream.foreachBatch(note))
+    assert [at for batch in batches for at in batch] == [None, *arrivals]
+    assert [len(batch) for batch in batches] == [11, 10, 10]

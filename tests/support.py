@@ -92,7 +92,7 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 
 def assert_matches_sql(actual: DataFrame, folder: str, sql: str, rounded: bool = False) -> None:
-    """``actual`` has the columns and rows of ``sql``, if ``rounded`` within floating-point error."""
+    """``actual`` has the columns and rows of ``sql``. With ``rounded``, floats may be off a bit."""
     with duck(folder) as connection:
         result = connection.sql(sql)
         names, expected = result.columns, result.fetchall()

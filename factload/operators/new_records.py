@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factload.functions.keys import is_complete
-from factload.functions.names import columns
+from factload.functions.names import as_names, columns
 from factload.operators.joins import lookup
+from factload.operators.versions import latest_per_key
 from factload.session import fits_broadcast
 
 
@@ -43,6 +44,16 @@ def new_records(
     return lookup(batch, known, key, "left_anti", null_safe)
 
 
+def one_per_new_key(
+    batch: DataFrame, target: DataFrame, key: Sequence[str], latest_by: Sequence[str] = ()
+) -> DataFrame:
+    """The latest batch row of each complete key that is not in ``target``."""
+    latest = latest_per_key(batch.where(is_complete(key)), key, latest_by)
+    known = stored_keys(target, batch, key).distinct()
+    # With one row per key on both sides nothing is hot, so a plain join reuses their partitions.
+    return latest.join(known, list(as_names(key)), "left_anti").select(columns(batch.columns))
+
+
 def repeated_keys(batch: DataFrame, key: Sequence[str], null_safe: bool = False) -> DataFrame:
     """The keys that two or more batch rows share, with their number as ``batch_rows``."""
     matchable = batch if null_safe else batch.where(is_complete(key))

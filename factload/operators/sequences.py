@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from factload.functions.names import column, columns
 
-# A short stretch spans 2 ** 16 numbers, a long one 2 ** 40. No window thus sees more than 65,536
-# rows, or more than 2 ** 24 summaries.
-_STRETCH_BITS = (16, 40)
+# A short stretch spans 2 ** 14 numbers, a long one 2 ** 39. No window thus sees more than 16,384
+# rows, or more than 2 ** 25 summaries.
+_STRETCH_BITS = (14, 39)
 
 
 def summarize_sequences(

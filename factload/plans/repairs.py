@@ -49,25 +49,28 @@ def fill_missing_lookups(
 
 
 @reported
-def repoint_references(
-    spark: SparkSession, target: str | Table, reference: str, moves: DataFrame
+def repoint_rows(
+    spark: SparkSession, target: str | Table, foreign_key: str, moves: DataFrame
 ) -> LoadResult:
-    """Make the column ``reference`` follow ``moves``: two columns, an old value and its new one.
+    """Make ``foreign_key`` follow ``moves``, which has two columns: an old value and its new one.
 
     Each old value has at most one row. The table is rewritten only if some row refers to one;
     ``updated_rows`` counts those.
     """
     table = open_table(spark, target)
     stored = table.read()
-    moves = moves.toDF(reference, "_moved_to").where(column(reference) != F.col("_moved_to"))
-    referring = stored.groupBy(column(reference)).agg(F.count("*").alias("_rows"))
-    moved = lookup(referring, moves, [reference], "left_semi").agg(F.sum("_rows")).first()[0]
+    moves = moves.toDF(foreign_key, "_moved_to").where(column(foreign_key) != F.col("_moved_to"))
+    referring = stored.groupBy(column(foreign_key)).agg(F.count("*").alias("_rows"))
+    moved = lookup(referring, moves, [foreign_key], "left_semi").agg(F.sum("_rows")).first()[0]
     if not moved:
         return LoadResult(table, stored.count(), wrote=False)
 
-    new_value = F.col("_moved_to").cast(stored.schema[reference].dataType)
-    rows = lookup(stored, moves, [reference])
-    rows = rows.withColumn(reference, F.coalesce(new_value, column(reference))).drop("_moved_to")
+    moved_to = F.col("_moved_to").cast(stored.schema[foreign_key].dataType)
+    rows = (
+        lookup(stored, moves, [foreign_key])
+        .withColumn(foreign_key, F.coalesce(moved_to, column(foreign_key)))
+        .drop("_moved_to")
+    )
     return LoadResult(table, table.overwrite(rows), wrote=True, updated_rows=moved)
 
 

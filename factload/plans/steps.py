@@ -86,10 +86,9 @@ def run_by_month(
     spark = backlog.sparkSession
     folder = scratch_folder(spark, "backlog")
     seen = Observation()
-    by_month = (
-        backlog.withColumn(_MONTH, month_start(column(time_column)).cast("string"))
-        .hint("rebalance", _MONTH)
-        .observe(seen, F.collect_set(_MONTH).alias("months"), F.max(F.isnull(_MONTH)).alias("gaps"))
+    dated = backlog.withColumn(_MONTH, month_start(column(time_column)).cast("string"))
+    by_month = dated.observe(
+        seen, F.collect_set(_MONTH).alias("months"), F.max(F.isnull(_MONTH)).alias("gaps")
     )
 
     def step(month: str) -> Step:

@@ -17,6 +17,7 @@ from factload.servicedesk import (
     interaction_loads,
     repairs,
     scheduled,
+    streams,
     ticket_merges,
     validated_loads,
 )
@@ -53,6 +54,10 @@ LOADS = {
     "nightly": scheduled.refresh_warehouse,
     "ticket_replay": scheduled.replay_ticket_changes,
     "catch_up": scheduled.catch_up_interactions,
+    "stream_steps": streams.landing_load(streams.new_steps_writer, "interactions"),
+    "stream_records": streams.landing_load(streams.new_records_writer, "interactions"),
+    "stream_arrivals": streams.landing_load(streams.arrival_counts_writer, "interactions"),
+    "stream_tickets": streams.landing_load(streams.ticket_state_writer, "ticket_changes"),
 }
 
 # Two sound calls, and between them each way in which a call can go wrong.

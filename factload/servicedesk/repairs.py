@@ -11,7 +11,7 @@ from factload.plans.repairs import (
     deduplicate_table,
     fill_missing_lookups,
     rekey_table,
-    repoint_references,
+    repoint_rows,
 )
 from factload.plans.result import LoadResult
 from factload.scratch import spooled
@@ -32,7 +32,7 @@ def repoint_merged_accounts(warehouse: Warehouse) -> LoadResult:
     facts = warehouse.target("fact_interactions")
     merged = surviving_accounts(warehouse.read("accounts")).where("hops > 0")
     with spooled(merged.select("account_id", "survivor_id")) as (moves, _):
-        return repoint_references(warehouse.spark, facts, "account_id", moves)
+        return repoint_rows(warehouse.spark, facts, "account_id", moves)
 
 
 def deduplicate_interactions(warehouse: Warehouse) -> LoadResult:

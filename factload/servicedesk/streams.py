@@ -1,11 +1,15 @@
 """The desk's streaming loads.
 
-The functions that return a writer take any stream with the source's schema. The trials beside
-them replay the stored source through these writers, stopping and resuming after each delivery.
+A writer takes any stream of its source's rows, whether from files or a message queue. As a job, it
+is fed the files in a landing folder. In a trial, the stored source is replayed through it, and it
+stops and resumes after each delivery.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,12 +18,13 @@ from factload.functions.keys import is_complete
 from factload.functions.times import hour_start, seconds_between
 from factload.operators.columns import add_surrogate_key
 from factload.operators.joins import lookup
-from factload.operators.merge import AUDIT_COLUMNS, MergeRules
+from factload.operators.merge import AUDIT_COLUMNS, CREATED_AT, MergeRules
 from factload.operators.new_records import new_records
 from factload.scratch import materialize
 from factload.servicedesk.tables import (
     CHANGE_ORDER,
     RECORD_ORDER,
+    SCHEMAS,
     STEP_KEY,
     STEP_VALUES,
     TICKET_KEY,
@@ -29,119 +34,118 @@ from factload.servicedesk.tables import (
 )
 from factload.servicedesk.warehouse import Warehouse
 from factload.sinks.opening import open_for_merges
-from factload.sinks.table import Table
 from factload.streaming.loads import insert_new_keys, merge_batches
-from factload.streaming.replay import replay
+from factload.streaming.replay import landed_files, replay, run_available
 
 LATE_AFTER_SECS = 24 * 60 * 60
 
 _RECORD_FACT = ("record_id", *STEP_KEY, "started_at", "handle_secs")
+_STEP_RECORD = (*STEP_KEY, *STEP_VALUES, *RECORD_ORDER)
+
+Writer = Callable[[Warehouse, DataFrame], DataStreamWriter]
+
 
+def new_steps_writer(warehouse: Warehouse, interactions: DataFrame) -> DataStreamWriter:
+    """Insert each step once, and set keyless records aside.
 
-def new_steps_writer(
-    interactions: DataFrame, segments: DataFrame, target: str, quarantine: str
-) -> DataStreamWriter:
-    """Insert each step once, with its account's row in ``segments``; set keyless records aside."""
+    A step gets the segment that its account had when the stream was last started.
+    """
+    segments = materialize(current_accounts(warehouse.read("accounts"), "segment"))
 
     def as_facts(records: DataFrame) -> DataFrame:
         facts = lookup(records.select(*STEP_KEY, *STEP_VALUES), segments, "account_id")
         return add_surrogate_key(facts, STEP_KEY, "interaction_sk")
 
     return insert_new_keys(
-        interactions.select(*STEP_KEY, *STEP_VALUES, *RECORD_ORDER),
-        target,
+        interactions.select(*_STEP_RECORD),
+        warehouse.target("fact_interactions"),
         STEP_KEY,
         latest_by=RECORD_ORDER,
         enrich=as_facts,
-        quarantine=quarantine,
+        quarantine=warehouse.name("keyless_records"),
     )
 
 
-def new_records_writer(interactions: DataFrame, queues: DataFrame, target: str) -> DataStreamWriter:
+def new_records_writer(warehouse: Warehouse, interactions: DataFrame) -> DataStreamWriter:
     """Append each record once. A correction is a new record, with its step's surrogate key."""
+    queues = warehouse.read("queues")
 
     def as_facts(records: DataFrame) -> DataFrame:
         facts = lookup(records, queues, "queue_id").select(*_RECORD_FACT, "queue_name")
         return add_surrogate_key(facts, STEP_KEY, "interaction_sk")
 
     records = interactions.select(*_RECORD_FACT, "queue_id")
-    return insert_new_keys(records, target, ["record_id"], enrich=as_facts)
+    return insert_new_keys(records, warehouse.name("fact_records"), ["record_id"], enrich=as_facts)
+
 
+def ticket_state_writer(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
+    """Keep each ticket at its latest change. The facts get two columns that say which that was.
 
-def ticket_state_writer(changes: DataFrame, target: str | Table) -> DataStreamWriter:
-    """Keep each ticket at its latest change. The target stores which change that was."""
+    Large facts are stored in ranges of ticket ids, and a batch rewrites only those it changes.
+    """
+    facts = open_for_merges(warehouse.spark, warehouse.target("fact_tickets"), "ticket_id")
+    facts.add_columns(changes.select("change_id", "changed_at").schema)
     keyed = changes.where(is_complete(TICKET_KEY)).select(*TICKET_KEY, *TICKET_STATE, *CHANGE_ORDER)
     rules = MergeRules(TICKET_KEY, latest_by=CHANGE_ORDER, only_newer=True)
-    return merge_batches(keyed, target, rules)
-
+    return merge_batches(keyed, facts, rules)
 
-def arrival_counts_writer(interactions: DataFrame, target: str) -> DataStreamWriter:
-    """Keep the hourly counts current. Their state is one row per hour, so none is ever dropped."""
-    rules = MergeRules(["hour_start"], null_safe_changes=True)
-    return merge_batches(hourly_arrivals(interactions), target, rules).outputMode("update")
 
+def arrival_counts_writer(warehouse: Warehouse, interactions: DataFrame) -> DataStreamWriter:
+    """Count the rows that land in each hour, and how many are keyless or over a day late.
 
-def hourly_arrivals(interactions: DataFrame) -> DataFrame:
-    """The rows that landed in each hour, and how many of them were keyless or over a day late."""
+    The state is one row per hour, so there is no need for a watermark, and no late row is dropped.
+    """
     delay = seconds_between(F.col("started_at"), F.col("ingested_at"))
-    return interactions.groupBy(hour_start(F.col("ingested_at")).alias("hour_start")).agg(
+    counts = interactions.groupBy(hour_start(F.col("ingested_at")).alias("hour_start")).agg(
         F.count("*").alias("row_count"),
         F.count_if(~is_complete(STEP_KEY)).alias("keyless_rows"),
         F.count_if(delay > LATE_AFTER_SECS).alias("late_rows"),
         F.min("started_at").alias("oldest_started_at"),
     )
+    table = warehouse.ensure("hourly_arrivals", counts.schema)
+    return merge_batches(counts, table, MergeRules(["hour_start"])).outputMode("update")
+
+
+def landing_load(writer: Writer, source: str) -> Callable[[Warehouse, str, str], None]:
+    """A load that feeds ``writer`` the new files in a folder, which hold rows of ``source``."""
+
+    def load(warehouse: Warehouse, landing: str, checkpoint: str) -> None:
+        stream = landed_files(warehouse.spark, landing, SCHEMAS[source])
+        run_available(writer(warehouse, stream), checkpoint)
+
+    return load
 
 
 def streamed_new_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the interactions into their facts, and return the facts that this added."""
     warehouse = Warehouse.trial(spark, data_dir)
-    facts, quarantine = warehouse.target("fact_interactions"), warehouse.name("keyless_records")
-    segments = materialize(current_accounts(warehouse.read("accounts"), "segment"))
-    replay(
-        warehouse.read("interactions").select(*STEP_KEY, *STEP_VALUES, *RECORD_ORDER),
-        "ingested_at",
-        lambda stream: new_steps_writer(stream, segments, facts, quarantine),
-    )
-    keyed_facts = spark.table(facts).where(is_complete(STEP_KEY)).drop(*AUDIT_COLUMNS)
-    return new_records(keyed_facts, read_table(spark, data_dir, "fact_interactions"), STEP_KEY)
+    history = warehouse.read("interactions").select(*_STEP_RECORD)
+    replay(history, "ingested_at", partial(new_steps_writer, warehouse))
+
+    facts = warehouse.read("fact_interactions")
+    maybe_added = facts.where(is_complete(STEP_KEY) & F.isnull(CREATED_AT)).drop(*AUDIT_COLUMNS)
+    return new_records(maybe_added, read_table(spark, data_dir, "fact_interactions"), STEP_KEY)
 
 
 def streamed_record_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the interactions into a new append-only fact folder, and return its rows."""
     warehouse = Warehouse.trial(spark, data_dir)
-    facts, queues = warehouse.name("fact_records"), warehouse.read("queues")
-    replay(
-        warehouse.read("interactions").select(*_RECORD_FACT, "queue_id", "ingested_at"),
-        "ingested_at",
-        lambda stream: new_records_writer(stream, queues, facts),
-    )
-    return spark.table(facts)
+    history = warehouse.read("interactions").select(*_RECORD_FACT, "queue_id", "ingested_at")
+    replay(history, "ingested_at", partial(new_records_writer, warehouse))
+    return spark.table(warehouse.name("fact_records"))
 
 
 def streamed_ticket_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the ticket facts columns for their latest change, stream the feed in, and return them.
-
-    Large facts are stored in ranges of ticket ids, and a batch rewrites only those it changes.
-    """
+    """Stream the change feed into the ticket facts, and return each ticket's state."""
     warehouse = Warehouse.trial(spark, data_dir)
-    no_change_yet = {
-        "change_id": F.lit(None).cast("bigint"),
-        "changed_at": F.lit(None).cast("timestamp_ntz"),
-    }
-    facts = open_for_merges(spark, warehouse.target("fact_tickets"), "ticket_id")
-    facts.overwrite(facts.read().withColumns(no_change_yet))
-    replay(
-        warehouse.read("ticket_changes"),
-        "ingested_at",
-        lambda stream: ticket_state_writer(stream, facts),
-    )
-    return facts.read().select(*TICKET_KEY, *TICKET_STATE, "review_note", *no_change_yet)
+    replay(warehouse.read("ticket_changes"), "ingested_at", partial(ticket_state_writer, warehouse))
+    facts = warehouse.read("fact_tickets")
+    return facts.select(*TICKET_KEY, *TICKET_STATE, "review_note", "change_id", "changed_at")
 
 
 def streamed_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the interactions through the hourly counts, and return the table that holds them."""
     warehouse = Warehouse.trial(spark, data_dir)
-    interactions = warehouse.read("interactions").select(*STEP_KEY, "started_at", "ingested_at")
-    counts = warehouse.ensure("hourly_arrivals", hourly_arrivals(interactions).schema)
-    replay(interactions, "ingested_at", lambda stream: arrival_counts_writer(stream, counts.name))
-    return counts.read()
+    history = warehouse.read("interactions").select(*STEP_KEY, "started_at", "ingested_at")
+    replay(history, "ingested_at", partial(arrival_counts_writer, warehouse))
+    return spark.table(warehouse.name("hourly_arrivals"))

@@ -138,7 +138,8 @@ def ambiguously_changed_tickets(spark: SparkSession, data_dir: str) -> DataFrame
 def ticket_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a merge would insert each ticket of the extract, update it or leave it unchanged."""
     facts, tickets = (read_table(spark, data_dir, name) for name in ("fact_tickets", "tickets"))
-    preview = Merge.of(facts, tickets, TICKET_RULES).classified_batch()
+    # The extract has each ticket once.
+    preview = replace(Merge.of(facts, tickets, TICKET_RULES), unique_keys=True).classified_batch()
     return preview.select("ticket_id", "desk_code", "matched_rows", "changed_rows", "change_kind")
 
 

@@ -11,10 +11,11 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factload.errors import SettingsError
 from factload.functions.literals import literal
-from factload.functions.names import column
+from factload.functions.names import column, without
 from factload.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, Merge
 
 
@@ -75,6 +76,13 @@ class Table(ABC):
         """The stored rows."""
         return self.spark.table(self.name)
 
+    def add_columns(self, schema: StructType) -> None:
+        """Add the columns of ``schema`` that the table lacks, as nulls. No file is rewritten."""
+        missing = [schema[name] for name in without(schema.names, self.read().columns)]
+        if missing:
+            definitions = StructType(missing).toNullable().toDDL()
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({definitions})")
+
     @abstractmethod
     def rows_of_load(self, load_id: str | None) -> int | None:
         """How many rows that load wrote, or ``None`` if it has not been published.

@@ -21,8 +21,7 @@ from factload.functions.keys import is_complete
 from factload.functions.names import as_names, column
 from factload.operators.columns import no_rows
 from factload.operators.merge import MergeRules
-from factload.operators.new_records import new_records
-from factload.operators.versions import latest_per_key
+from factload.operators.new_records import one_per_new_key
 from factload.plans.merges import merge_into
 from factload.scratch import cached
 from factload.sinks.opening import open_table
@@ -68,8 +67,7 @@ def insert_new_keys(
             if isinstance(least, int):
                 # Where ids grow with time, this lets the scan skip most of the target.
                 stored = stored.where(lead.between(least, greatest))
-            arrivals = latest_per_key(batch.where(complete), key, latest_by or key)
-            table.append(enrich(new_records(arrivals, stored, key)), load_id)
+            table.append(enrich(one_per_new_key(batch, stored, key, latest_by)), load_id)
 
     return _each_batch(stream, load)
 

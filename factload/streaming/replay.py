@@ -1,12 +1,13 @@
-"""Feeding stored history through a streaming load, as when that load is first put into service."""
+"""Feeding a streaming load from files: as they land, or from stored history when it is new."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from factload import folders
 from factload.functions.comparisons import holds
@@ -15,10 +16,16 @@ from factload.scratch import scratch_folder
 
 _DELIVERY = "replay_delivery"
 
-# A delivery that is larger than this is taken in several micro-batches.
+# A backlog of files that is larger than this is taken in several micro-batches.
 _BATCH_BYTES = 256 << 30
 
 
+def landed_files(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files in ``folder`` and its subfolders as a stream, including later ones."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BATCH_BYTES)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start a streaming query from its checkpoint, load all that has arrived, and stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -42,7 +49,6 @@ def replay(
     spark = history.sparkSession
     folder = scratch_folder(spark, "replay")
     landing = f"{folder.path}/landing"
-    reader = spark.readStream.schema(history.schema).option("maxBytesPerTrigger", _BATCH_BYTES)
     try:
         numbered = history.withColumn(_DELIVERY, _delivery_number(history, arrived_at, deliveries))
         numbered.write.partitionBy(_DELIVERY).parquet(f"{folder.path}/waiting")
@@ -52,7 +58,8 @@ def replay(
             waiting = f"waiting/{_DELIVERY}={number}"
             if folders.exists(spark, f"{folder.path}/{waiting}"):
                 folder.move_out(waiting, f"{landing}/{number}")
-                run_available(load(reader.parquet(f"{landing}/*")), f"{folder.path}/checkpoint")
+                stream = landed_files(spark, landing, history.schema)
+                run_available(load(stream), f"{folder.path}/checkpoint")
     finally:
         folder.discard()
 

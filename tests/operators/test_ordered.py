@@ -106,7 +106,7 @@ def test_facts_get_the_version_in_force(any_size, version_count):
 
 def test_sequences_are_summed_up_across_stretches(spark):
     chance = random.Random(5)
-    edges = [-(2**63) + 2, -(2**40), 0, 2**16, 2**17, 3 * 2**16, 2**40, 2**41, 2**63 - 3]
+    edges = [-(2**63) + 2, -(2**39), 0, 2**14, 2**15, 3 * 2**14, 2**39, 2**40, 2**63 - 3]
     numbers = [edge + step for edge in edges for step in range(-2, 3)]
     rows = [
         (group, number, chance.choice([None, None, None, 1, 2]), chance.choice([None, "p", "q"]))

@@ -8,7 +8,7 @@ from factload.plans.repairs import (
     deduplicate_table,
     fill_missing_lookups,
     rekey_table,
-    repoint_references,
+    repoint_rows,
 )
 from tests.support import assert_rows, frame, key_of
 
@@ -29,9 +29,9 @@ def test_only_gaps_are_filled_and_only_once(spark, facts):
     assert_rows(facts.read(), [(1, "gold", 10), *STORED[1:]])
 
 
-def test_references_follow_their_moves(spark, facts):
+def test_foreign_keys_follow_their_moves(spark, facts):
     moves = frame("old bigint, new bigint", [(10, 20), (20, 20), (30, None), (None, 1)])
-    results = [repoint_references(spark, "facts", "account", moves) for _ in range(2)]
+    results = [repoint_rows(spark, "facts", "account", moves) for _ in range(2)]
     assert [(result.updated_rows, result.wrote) for result in results] == [(2, True), (0, False)]
     assert facts.read().dtypes[2] == ("account", "int")
     assert_rows(facts.read(), [(1, None, 20), (1, "", 20), *STORED[2:]])

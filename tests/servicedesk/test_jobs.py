@@ -4,7 +4,7 @@ import pytest
 
 from factload import run_job
 from factload.__main__ import main
-from factload.servicedesk import interaction_loads_sql
+from factload.servicedesk import interaction_loads_sql, streams_sql
 from factload.servicedesk.jobs import desk_jobs
 from factload.servicedesk.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, data_dir
@@ -54,6 +54,16 @@ def test_target_and_quarantine_gain_what_the_ledger_says(warehouse, job, table,
     assert warehouse.read(table).dtypes == types
 
 
+def test_a_stream_job_takes_each_landed_file_once(spark, warehouse, tmp_path):
+    params = {"landing": str(tmp_path / "landing"), "checkpoint": str(tmp_path / "checkpoint")}
+    interactions = warehouse.read("interactions")
+    for arrivals in ("ingested_at >= '2025-04-01'", "ingested_at < '2025-04-01'"):
+        interactions.where(arrivals).write.mode("append").parquet(params["landing"])
+        desk_jobs(warehouse)["stream_arrivals"](spark, params)
+    counts = warehouse.read("hourly_arrivals")
+    assert_matches_sql(counts, warehouse.data_dir, streams_sql.HOURLY_ARRIVALS)
+
+
 def test_command_line_runs_a_job_and_reports_through_its_exit_status(spark, database):
     folder = data_dir("sf0.001")
     options = ["--jobs", "factload.servicedesk.jobs", "--database", database, "--tables", folder]

@@ -43,6 +43,13 @@ def test_append_adds_files_and_rewrites_none(table):
     assert before < files(table)
 
 
+def test_columns_are_added_without_rewriting_a_file(table):
+    before = files(table)
+    table.add_columns(frame("ID int, extra int").schema)
+    assert_rows(table.read(), [(*row, None) for row in STORED])
+    assert files(table) == before
+
+
 def test_append_refuses_a_column_that_would_be_lost(table):
     with pytest.raises(SchemaMismatch):
         table.append(frame("id int, extra int"))

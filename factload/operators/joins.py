@@ -28,8 +28,8 @@ def lookup(
 
     Spark broadcasts ``table`` if it finds it small enough. Otherwise adaptive execution splits the
     partitions of hot keys, but only where both inputs come straight from a shuffle. A table that
-    was just aggregated by the same key would not: its partitioning would be reused. Joining with
-    ``<=>`` hashes different expressions, so both inputs get the shuffle that splitting needs.
+    was just aggregated by the same key would not: its partitioning would be reused. Comparing a key
+    part with ``<=>`` hashes other expressions, so both inputs get the shuffle that splitting needs.
     """
     key = as_names(key)
     aliases = {name: f"_lookup_key_{position}" for position, name in enumerate(key)}
@@ -38,7 +38,12 @@ def lookup(
         *[column(name).alias(alias) for name, alias in aliases.items()],
         *columns(without(table.columns, key)),
     )
-    matches = all_of(column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items())
+
+    def same(name: str) -> Column:
+        ours, theirs = column(name), column(aliases[name])
+        return ours.eqNullSafe(theirs) if null_safe or name == key[-1] else ours == theirs
+
+    matches = all_of(map(same, key))
     if condition is not None:
         matches &= condition
     return rows.join(renamed, matches, how).drop(*aliases.values())

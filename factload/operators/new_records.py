@@ -39,8 +39,10 @@ def new_records(
     """
     if isinstance(target, str):
         target = batch.sparkSession.table(target)
-    # Only the batch's side of an anti-join can be split, so the target's hot keys are reduced.
-    known = stored_keys(target, batch, key, null_safe).distinct()
+    known = target.select(columns(key))
+    if not fits_broadcast(known):
+        # Only the batch's side of an anti-join can be split, so the target's hot keys are reduced.
+        known = stored_keys(target, batch, key, null_safe).distinct()
     return lookup(batch, known, key, "left_anti", null_safe)
 
 

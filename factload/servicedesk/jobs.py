@@ -56,7 +56,9 @@ LOADS = {
     "catch_up": scheduled.catch_up_interactions,
     "stream_steps": streams.landing_load(streams.new_steps_writer, "interactions"),
     "stream_records": streams.landing_load(streams.new_records_writer, "interactions"),
-    "stream_arrivals": streams.landing_load(streams.arrival_counts_writer, "interactions"),
+    "stream_arrivals": streams.landing_load(
+        streams.arrival_counts_writer, "interactions", streams.SMALL_STATE
+    ),
     "stream_tickets": streams.landing_load(streams.ticket_state_writer, "ticket_changes"),
 }
 

@@ -7,7 +7,7 @@ stops and resumes after each delivery.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +33,16 @@ from factload.servicedesk.tables import (
     read_table,
 )
 from factload.servicedesk.warehouse import Warehouse
+from factload.session import configured
 from factload.sinks.opening import open_for_merges
 from factload.streaming.loads import insert_new_keys, merge_batches
 from factload.streaming.replay import landed_files, replay, run_available
 
 LATE_AFTER_SECS = 24 * 60 * 60
 
+# Every shuffle partition saves a state file in every batch, and a row per hour needs only a few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 _RECORD_FACT = ("record_id", *STEP_KEY, "started_at", "handle_secs")
 _STEP_RECORD = (*STEP_KEY, *STEP_VALUES, *RECORD_ORDER)
 
@@ -106,12 +110,15 @@ def arrival_counts_writer(warehouse: Warehouse, interactions: DataFrame) -> Data
     return merge_batches(counts, table, MergeRules(["hour_start"])).outputMode("update")
 
 
-def landing_load(writer: Writer, source: str) -> Callable[[Warehouse, str, str], None]:
+def landing_load(
+    writer: Writer, source: str, settings: Mapping[str, str] | None = None
+) -> Callable[[Warehouse, str, str], None]:
     """A load that feeds ``writer`` the new files in a folder, which hold rows of ``source``."""
 
     def load(warehouse: Warehouse, landing: str, checkpoint: str) -> None:
         stream = landed_files(warehouse.spark, landing, SCHEMAS[source])
-        run_available(writer(warehouse, stream), checkpoint)
+        with configured(warehouse.spark, settings or {}):
+            run_available(writer(warehouse, stream), checkpoint)
 
     return load
 
@@ -147,5 +154,6 @@ def streamed_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the interactions through the hourly counts, and return the table that holds them."""
     warehouse = Warehouse.trial(spark, data_dir)
     history = warehouse.read("interactions").select(*STEP_KEY, "started_at", "ingested_at")
-    replay(history, "ingested_at", partial(arrival_counts_writer, warehouse))
+    with configured(spark, SMALL_STATE):
+        replay(history, "ingested_at", partial(arrival_counts_writer, warehouse))
     return spark.table(warehouse.name("hourly_arrivals"))

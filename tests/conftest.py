@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import ExitStack
 
 import pytest
 
 from factload import build_session
 from factload.functions.literals import sql_text
+from factload.session import configured
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -51,16 +53,5 @@ def database(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))

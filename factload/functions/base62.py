@@ -43,7 +43,7 @@ def base62(hex_hash: Column, length: int = FULL_LENGTH) -> Column:
     # Nested, so that it travels to executors by value and they need not have this package.
     def encode(hashes: pa.Array) -> pa.Array:
         count = len(hashes)
-        packed = hashes.fill_null(bytes(_HASH_BYTES)).cast(pa.binary(_HASH_BYTES))
+        packed = hashes.cast(pa.binary(_HASH_BYTES))
         words = np.frombuffer(
             packed.buffers()[1], ">u2", count * _WORDS, packed.offset * _HASH_BYTES
         ).reshape(count, _WORDS)
@@ -64,7 +64,7 @@ def base62(hex_hash: Column, length: int = FULL_LENGTH) -> Column:
         width = _GROUPS * _GROUP_DIGITS
         letters = values.reshape(width, count).T.tobytes().translate(DIGITS.encode().ljust(256))
         padded = pa.Array.from_buffers(pa.binary(width), count, [None, pa.py_buffer(letters)])
-        text = pc.ascii_ltrim(padded.cast(pa.string()), "0")
-        return pc.if_else(hashes.is_valid(), pc.utf8_slice_codeunits(text, 0, length), None)
+        text = pc.utf8_slice_codeunits(pc.ascii_ltrim(padded.cast(pa.string()), "0"), 0, length)
+        return pc.if_else(hashes.is_valid(), text, pa.nulls(count, pa.string()))
 
     return F.arrow_udf(encode, StringType())(F.unhex(hex_hash))

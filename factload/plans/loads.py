@@ -96,31 +96,38 @@ def screened_load(
 ) -> LoadResult:
     """An incremental load for large batches of mostly new rows.
 
-    The table ``key_summary``, built on first use, proves most of them new. Only the others are
-    looked up in the target, which is not shuffled if they are few, and not read if there are none.
-    The summary must know every stored key: drop it if anything else has written to the target.
+    The table ``key_summary`` proves most of them new. Only the others are looked up in the target,
+    which is not shuffled if they are few. The summary notes which of the target's files it covers,
+    and is built afresh if anything else has written to the target since.
     """
     if spec.null_safe_keys:
         raise SettingsError("A key summary knows only complete keys, so null parts cannot match.")
     table, summary = open_table(spark, spec.target), open_table(spark, key_summary)
     stored = table.read()
-    key = stored.select(columns(spec.natural_key)).schema
-    if not summary.exists():
-        summary.overwrite(summarize_keys(stored, key, capacity=2 * stored.count()))
+    key, covered = stored.select(columns(spec.natural_key)).schema, _files_id(stored)
+    if summary.rows_of_load(covered) is None:
+        summary.overwrite(summarize_keys(stored, key, capacity=2 * stored.count()), covered)
 
     with (
         spooled(screen(spec.read_batch(spark), summary.read(), key)) as (batch, batch_rows),
         spooled(batch.where("maybe_known")) as (doubtful, doubtful_rows),
     ):
-        new = batch.where("NOT maybe_known")
-        # The summary goes first: if the load then fails, it knows too many keys, which is harmless.
-        summary.overwrite(extend_summary(summary.read(), new, key))
+        new = surely_new = batch.where("NOT maybe_known")
         if doubtful_rows:
-            new = new.unionByName(new_records(doubtful, stored, spec.natural_key))
+            new = surely_new.unionByName(new_records(doubtful, stored, spec.natural_key))
         inserted = _append(new.drop("maybe_known"), table, spec, load_id)
+        if inserted:
+            extended = extend_summary(summary.read(), surely_new, key)
+            summary.overwrite(extended, _files_id(table.read()))
     return LoadResult.of(table, batch_rows, Written(inserted_rows=inserted))
 
 
+def _files_id(stored: DataFrame) -> str:
+    """A name for the set of files that hold a table's rows. No column is read to find it."""
+    files = stored.select(F.input_file_name().alias("file")).distinct()
+    return f"files {files.agg(F.bit_xor(F.xxhash64('file'))).first()[0]}"
+
+
 def _current_rows(batch: DataFrame, table: Table, spec: LoadSpec) -> DataFrame:
     """The batch without superseded versions, and without columns that served only to find them."""
     if not spec.latest_by:

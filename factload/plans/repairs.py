@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factload.errors import LoadError
 from factload.functions.keys import DEFAULT_KEY_LENGTH, is_complete
 from factload.functions.names import column, columns
 from factload.operators.columns import add_surrogate_key
 from factload.operators.joins import lookup
+from factload.operators.new_records import new_records
 from factload.operators.versions import drop_duplicates
 from factload.plans.result import LoadResult, reported
 from factload.scratch import spooled
 from factload.sinks.opening import open_table
-from factload.sinks.table import Table
+from factload.sinks.table import Table, Written
 
 
 @reported
@@ -74,6 +76,32 @@ def repoint_rows(
     return LoadResult(table, table.overwrite(rows), wrote=True, updated_rows=moved)
 
 
+@reported
+def remove_purged_rows(
+    spark: SparkSession,
+    target: str | Table,
+    source: DataFrame,
+    natural_key: Sequence[str],
+    max_share: float,
+) -> LoadResult:
+    """Delete the rows whose key ``source`` no longer has. Rows with a null key part stay.
+
+    An incomplete source would take the table's rows with it. So if more than ``max_share`` of them
+    would go, ``LoadError`` is raised before anything is written.
+    """
+    table = open_table(spark, target)
+    stored = table.read()
+    keyed = stored.where(is_complete(natural_key))
+    per_key = keyed.groupBy(columns(natural_key)).agg(F.count("*").alias("_rows"))
+    with spooled(new_records(per_key, source, natural_key)) as (purged, _):
+        total, doomed = stored.count(), purged.agg(F.sum("_rows")).first()[0] or 0
+        if doomed > max_share * total:
+            raise LoadError(f"Refused to delete {doomed} of the {total} rows of {table.name}.")
+        if doomed:
+            table.overwrite(lookup(stored, purged, natural_key, "left_anti"))
+    return LoadResult.of(table, total, Written(deleted_rows=doomed))
+
+
 @reported
 def deduplicate_table(
     spark: SparkSession,

@@ -49,6 +49,7 @@ LOADS = {
     "backlog_snapshots": fact_models.load_backlog_snapshots,
     "fill_segments": repairs.fill_missing_segments,
     "repoint_accounts": repairs.repoint_merged_accounts,
+    "remove_purged": repairs.remove_purged_steps,
     "deduplicate": repairs.deduplicate_interactions,
     "rekey": repairs.rekey_interactions,
     "nightly": scheduled.refresh_warehouse,

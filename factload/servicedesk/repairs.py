@@ -11,6 +11,7 @@ from factload.plans.repairs import (
     deduplicate_table,
     fill_missing_lookups,
     rekey_table,
+    remove_purged_rows,
     repoint_rows,
 )
 from factload.plans.result import LoadResult
@@ -35,6 +36,12 @@ def repoint_merged_accounts(warehouse: Warehouse) -> LoadResult:
         return repoint_rows(warehouse.spark, facts, "account_id", moves)
 
 
+def remove_purged_steps(warehouse: Warehouse, max_share: float = 0.1) -> LoadResult:
+    """Delete the facts of steps that the source has purged, unless they exceed ``max_share``."""
+    facts, source = warehouse.target("fact_interactions"), warehouse.read("interactions")
+    return remove_purged_rows(warehouse.spark, facts, source, STEP_KEY, max_share)
+
+
 def deduplicate_interactions(warehouse: Warehouse) -> LoadResult:
     """Keep only the earliest created of each set of duplicate facts."""
     return deduplicate_table(
@@ -62,6 +69,11 @@ def facts_of_surviving_accounts(spark: SparkSession, data_dir: str) -> DataFrame
     return repoint_merged_accounts(Warehouse.trial(spark, data_dir)).target.read()
 
 
+def facts_without_purged_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after deleting every step that is no longer in the source, however many."""
+    return remove_purged_steps(Warehouse.trial(spark, data_dir), max_share=1).target.read()
+
+
 def deduplicated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after removing their duplicates."""
     return deduplicate_interactions(Warehouse.trial(spark, data_dir)).target.read()

@@ -13,6 +13,12 @@ FACTS_OF_SURVIVING_ACCOUNTS = f"""
     FROM fact_interactions AS f LEFT JOIN ({ACCOUNT_SURVIVORS}) AS s ON s.account_id = f.account_id
 """
 
+FACTS_WITHOUT_PURGED_STEPS = f"""
+    SELECT * FROM fact_interactions SEMI JOIN interactions USING (ticket_id, step_no)
+    UNION ALL
+    SELECT * FROM fact_interactions WHERE NOT {HAS_STEP_KEY}
+"""
+
 _VALUES = "account_id, channel, started_at, handle_secs"
 _EARLIEST_FIRST = f"ORDER BY tbl_crt_dttm, interaction_sk, tbl_updt_dttm, {_VALUES}, segment"
 

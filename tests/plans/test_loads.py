@@ -125,6 +125,19 @@ def test_screened_load_gives_the_rows_of_an_incremental_one(spark, facts):
         screened_load(spark, replace(SPEC, null_safe_keys=True), "facts_keys")
 
 
+def test_screened_load_reuses_its_summary_until_another_load_writes(spark, facts):
+    def only(number):
+        return replace(SPEC, source=frame("id int", [(number,)]))
+
+    screened_load(spark, only(7), "facts_keys")
+    summary_files = spark.table("facts_keys").inputFiles()
+    assert not screened_load(spark, only(7), "facts_keys").wrote
+    assert spark.table("facts_keys").inputFiles() == summary_files
+
+    incremental_load(spark, only(8))
+    assert not screened_load(spark, only(8), "facts_keys").wrote
+
+
 def test_screened_load_knows_a_key_that_comes_in_another_type(spark, facts):
     source = frame("id string", [("001",)])
     assert not screened_load(spark, replace(SPEC, source=source), "facts_keys").wrote

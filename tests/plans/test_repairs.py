@@ -2,12 +2,13 @@
 
 import pytest
 
-from factload import SettingsError, open_table
+from factload import LoadError, SettingsError, open_table
 from factload.plans.repairs import (
     compact_table,
     deduplicate_table,
     fill_missing_lookups,
     rekey_table,
+    remove_purged_rows,
     repoint_rows,
 )
 from tests.support import assert_rows, frame, key_of
@@ -37,6 +38,15 @@ def test_foreign_keys_follow_their_moves(spark, facts):
     assert_rows(facts.read(), [(1, None, 20), (1, "", 20), *STORED[2:]])
 
 
+def test_purged_keys_are_removed_unless_they_are_too_many(spark, facts):
+    source = frame("id int", [(2,), (2,), (3,), (9,)])
+    with pytest.raises(LoadError, match="2 of the 5 rows"):
+        remove_purged_rows(spark, "facts", source, ["id"], max_share=0.3)
+    results = [remove_purged_rows(spark, "facts", source, ["id"], max_share=0.4) for _ in range(2)]
+    assert [(result.deleted_rows, result.wrote) for result in results] == [(2, True), (0, False)]
+    assert_rows(facts.read(), STORED[2:])
+
+
 def test_deduplication_counts_what_it_removes(spark, facts):
     results = [deduplicate_table(spark, "facts", "id", ["segment"], ["account"]) for _ in range(2)]
     assert [result.deleted_rows for result in results] == [1, 0]

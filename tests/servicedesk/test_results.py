@@ -93,6 +93,7 @@ EXACT = {
     interaction_loads.facts_after_screened_load: interaction_loads_sql.FACTS_WITH_NEW_STEPS,
     ticket_merges.tickets_after_undone_merge: ticket_merges_sql.TICKETS_AS_BEFORE,
     repairs.facts_of_surviving_accounts: repairs_sql.FACTS_OF_SURVIVING_ACCOUNTS,
+    repairs.facts_without_purged_steps: repairs_sql.FACTS_WITHOUT_PURGED_STEPS,
 }
 FLOATING_POINT = {
     run_reports.job_summaries: run_reports_sql.JOB_SUMMARIES,

@@ -65,7 +65,7 @@ def table_format(spark: SparkSession, name: str) -> str | None:
     formats = [line.data_type for line in lines if line.col_name == "Provider"]
     if not formats:
         raise SettingsError(f"{name} is not a table that can be written to.")
-    return formats[-1].lower()
+    return formats[-1]
 
 
 def describe(spark: SparkSession, name: str) -> TableDetails | None:

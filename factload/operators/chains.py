@@ -106,7 +106,7 @@ def _double(shortcuts: DataFrame) -> tuple[DataFrame, int]:
 def _pass_up(totals: DataFrame, jumps: DataFrame) -> DataFrame:
     """Extend totals over d levels to 2d levels, given each node's ancestor exactly d links up.
 
-    Within a loop the sums go round and may overflow, but those are replaced afterwards.
+    Within a loop the sums keep circling and may overflow, but those are replaced afterwards.
     """
     receivers = F.explode(F.array_compact(F.array("node", "top")))
     return (

@@ -23,7 +23,7 @@ def open_table(
     *,
     partitioning: Partitioning | None = None,
     home: str | None = None,
-    table_format: str = "parquet",
+    table_format: str | None = None,
 ) -> Table:
     """The table called ``name``, which need not exist yet. An open table is returned as it is.
 
@@ -31,16 +31,17 @@ def open_table(
         partitioning: How to divide a Parquet table. It is remembered in the table, so later loads
             need only the name. A table that is stored otherwise is converted by its next write.
         home: The folder for a new Parquet table's files; by default one in its database's folder.
-        table_format: The format of a new table. An existing table keeps the one it has.
+        table_format: The format of a new table; by default ``spark.sql.sources.default`` if that
+            has transactions, else Parquet. An existing table keeps the one it has.
     """
     if isinstance(name, Table):
         return name
     catalog.settle(spark, name)
     stored_format = catalog.table_format(spark, name)
-    table_format = stored_format or table_format.lower()
-    if table_format in _PLAIN_FORMATS:
+    table_format = stored_format or table_format or _default_format(spark)
+    if table_format.lower() in _PLAIN_FORMATS:
         raise SettingsError(f"{name} cannot be loaded safely as {table_format}; use Parquet.")
-    if table_format != "parquet":
+    if table_format.lower() != "parquet":
         if partitioning or home:
             raise SettingsError(f"{name} is not a Parquet table, so its format lays it out.")
         return TransactionalTable(spark, name, table_format)
@@ -83,6 +84,11 @@ def open_for_merges(spark: SparkSession, name: str, id_column: str) -> Table:
     return table
 
 
+def _default_format(spark: SparkSession) -> str:
+    preferred = spark.conf.get("spark.sql.sources.default")
+    return "parquet" if preferred.lower() in _PLAIN_FORMATS else preferred
+
+
 def _default_home(spark: SparkSession, name: str) -> str:
     _, table = catalog.split_name(name)
     return f"{catalog.namespace_folder(spark, name)}/{table.lower()}.loads"

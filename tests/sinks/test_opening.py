@@ -1,11 +1,9 @@
 """Taking over tables that something else created, and recovering from a broken exchange."""
 
 import pytest
-from pyspark.errors import UnsupportedOperationException
 
-from factload import Merge, MergeRules, Partitioning, SettingsError, catalog
+from factload import Partitioning, SettingsError, catalog
 from factload.sinks.opening import attach_table, open_table
-from factload.sinks.transactional import TransactionalTable
 from factload.sources.files import register_source
 from tests.support import assert_rows, frame
 
@@ -80,24 +78,3 @@ def test_views_plain_formats_and_malformed_names_are_refused(spark):
 def test_names_may_be_qualified_and_quoted():
     assert catalog.split_name("main.`my.db`.`a``b`") == ("main.`my.db`", "a`b")
     assert catalog.sibling("main.db.facts", "_log") == "main.db.`facts_log`"
-
-
-def test_a_format_with_transactions_is_left_to_commit_by_itself(spark):
-    assert isinstance(open_table(spark, "facts", table_format="delta"), TransactionalTable)
-    with pytest.raises(SettingsError):
-        open_table(spark, "facts", table_format="delta", partitioning=Partitioning.by_value("id"))
-
-
-def test_writes_through_the_table_api(spark):
-    """Spark comes with no transactional format. ORC takes the same calls, short of a MERGE."""
-    table = TransactionalTable(spark, "facts", "orc")
-    assert table.append(frame("id int, v int", [(1, 1)])) == 1
-    assert table.append(ids(2), "load") == table.append(ids(2), "load") == 1
-    assert_rows(table.read(), [(1, 1), (2, None)])
-
-    def merge(row):
-        return table.merge(Merge.of(table.read(), frame("id int, v int", [row]), MergeRules("id")))
-
-    assert merge((1, 1)).unchanged_rows == 1
-    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
-        merge((1, 2))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import logging
 import sys
+import textwrap
 from collections.abc import Sequence
 
 from factload.errors import CallRefused
-from factload.plans.jobs import run_job
+from factload.plans.jobs import Job, run_job
 from factload.plans.runs import RunLog
 from factload.session import build_session
 from factload.sources.files import register_folder
@@ -20,7 +22,8 @@ logger = logging.getLogger("factload")
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 0 for success, 1 for a failed run, 2 for a refused call."""
     parser = argparse.ArgumentParser(prog="factload", description="Run a load job by name.")
-    parser.add_argument("job", help="the name of the job")
+    parser.add_argument("job", nargs="?", help="the name of the job")
+    parser.add_argument("--list", action="store_true", help="say what each job does, and run none")
     parser.add_argument("--jobs", required=True, help="module whose JOBS maps names to jobs")
     parser.add_argument("--params", default="{}", help="the job's parameters as a JSON object")
     parser.add_argument("--database", help="the database in which table names are looked up")
@@ -33,6 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.WARNING if options.quiet else logging.INFO)
 
     jobs = importlib.import_module(options.jobs).JOBS
+    if options.list:
+        sys.stdout.write("\n".join(_described(name, job) for name, job in jobs.items()))
+        return 0
+
     spark = build_session(f"factload {options.job}")
     try:
         if options.database:
@@ -49,5 +56,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _described(name: str, job: Job) -> str:
+    return f"{name}\n{textwrap.indent(inspect.getdoc(job) or '', '    ')}\n"
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,9 @@ def add_placeholder_accounts(warehouse: Warehouse) -> LoadResult:
 
 def refresh_accounts(warehouse: Warehouse) -> LoadResult:
     """Merge each account's latest version into the account dimension."""
-    latest = current_accounts(warehouse.read("accounts"), *ACCOUNT_ATTRIBUTES, "updated_at")
-    audited = latest.withColumns(dict.fromkeys(AUDIT_COLUMNS, F.col("updated_at")))
-    return _merge_accounts(warehouse, audited.drop("updated_at"))
+    versions = warehouse.read("accounts").select("account_id", *ACCOUNT_ATTRIBUTES, *VERSION_ORDER)
+    audited = versions.withColumns(dict.fromkeys(AUDIT_COLUMNS, F.col("updated_at")))
+    return _merge_accounts(warehouse, audited, latest_by=VERSION_ORDER)
 
 
 def load_segment_history(warehouse: Warehouse) -> LoadResult:
@@ -119,7 +121,9 @@ def account_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_account_survivors(Warehouse.trial(spark, data_dir)).target.read()
 
 
-def _merge_accounts(warehouse: Warehouse, batch: DataFrame) -> LoadResult:
+def _merge_accounts(
+    warehouse: Warehouse, batch: DataFrame, latest_by: Sequence[str] = ()
+) -> LoadResult:
     """Facts refer to the surrogate keys that were issued, so a merge must never replace them."""
     spec = LoadSpec(
         source=batch,
@@ -127,5 +131,6 @@ def _merge_accounts(warehouse: Warehouse, batch: DataFrame) -> LoadResult:
         natural_key=["account_id"],
         surrogate_key="account_sk",
         excluded_columns=[*AUDIT_COLUMNS, "account_sk"],
+        latest_by=latest_by,
     )
     return upsert_load(warehouse.spark, spec)

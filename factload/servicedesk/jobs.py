@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import inspect
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -90,7 +91,12 @@ def desk_jobs(warehouse: Warehouse | None = None) -> dict[str, Job]:
     """The loads as jobs for ``run_job``, in ``warehouse`` or else in the current database."""
 
     def as_job(load: Callable[..., Any]) -> Job:
-        return lambda spark, params: load(warehouse or Warehouse.current(spark), **params)
+        def job(spark: SparkSession, params: Mapping[str, Any]) -> Any:
+            return load(warehouse or Warehouse.current(spark), **params)
+
+        _, *names = inspect.signature(load).parameters
+        job.__doc__ = f"{inspect.getdoc(load)}\nParameters: {', '.join(names) or 'none'}"
+        return job
 
     return {name: as_job(load) for name, load in LOADS.items()}
 

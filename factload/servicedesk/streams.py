@@ -120,6 +120,7 @@ def landing_load(
         with configured(warehouse.spark, settings or {}):
             run_available(writer(warehouse, stream), checkpoint)
 
+    load.__doc__ = writer.__doc__
     return load
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from factload.servicedesk.tables import SCHEMAS
+from factload.session import configured
 from tests.servicedesk.odd_tables import odd_rows, write_tables
 from tests.support import AS_IF_HUGE, data_dir
 
@@ -20,11 +21,13 @@ def empty_tables(spark, tmp_path_factory):
     return write_tables(str(tmp_path_factory.mktemp("empty")), {})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def tables(request, configure):
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def tables(request, spark):
     """A folder of tables. The odd ones are treated as huge, and read in another time zone."""
     if request.param == "sample":
-        return data_dir("sf0.001")
-    if request.param == "odd":
-        configure({**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"})
-    return request.getfixturevalue(f"{request.param}_tables")
+        yield data_dir("sf0.001")
+    elif request.param == "empty":
+        yield request.getfixturevalue("empty_tables")
+    else:
+        with configured(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"}):
+            yield request.getfixturevalue("odd_tables")

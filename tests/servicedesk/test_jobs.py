@@ -70,9 +70,15 @@ def test_command_line_runs_a_job_and_reports_through_its_exit_status(spark, data
     assert main(["incremental", *options]) == 0
     assert main(["full", *options, "--params", '{"source": "absent"}']) == 1
     assert main(["full", *options, "--params", '{"misspelt": 1}']) == 1
-    assert main(["full", *options, "--params", "{"]) == 2
+    assert main(["full", *options, "--params", "{"]) == main(options) == 2
 
     facts = spark.table("fact_interactions")
     assert_matches_sql(facts, folder, interaction_loads_sql.FACTS_WITH_NEW_STEPS)
     statuses = spark.table("run_log").groupBy("status").count()
     assert_rows(statuses, [("SUCCESS", 1), ("FATAL_ERROR", 2)])
+
+
+def test_command_line_says_what_the_jobs_do_and_take(capsys):
+    assert main(["--list", "--jobs", "factload.servicedesk.jobs"]) == 0
+    listing = capsys.readouterr().out
+    assert "backfill\n    Reload the steps" in listing and "Parameters: start, end" in listing

@@ -1,5 +1,7 @@
 """Every job with a fixed result, against the SQL that states that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from factload.servicedesk import (
@@ -101,14 +103,23 @@ FLOATING_POINT = {
 }
 
 
-@pytest.mark.parametrize("job", EXACT)
-def test_job_gives_the_rows_of_its_sql(spark, tables, job):
-    assert_matches_sql(job(spark, tables), tables, EXACT[job])
+@pytest.fixture(scope="module")
+def started(request, spark, tables):
+    """The selected jobs, running side by side, since on small tables each mostly waits."""
+    calls = [item.callspec for item in request.session.items if hasattr(item, "callspec")]
+    selected = [call.params["trial"] for call in calls if "trial" in call.params]
+    with ThreadPoolExecutor(6) as pool:
+        yield {trial: pool.submit(trial, spark, tables) for trial in dict.fromkeys(selected)}
+
+
+@pytest.mark.parametrize("trial", EXACT)
+def test_job_gives_the_rows_of_its_sql(started, tables, trial):
+    assert_matches_sql(started[trial].result(), tables, EXACT[trial])
 
 
-@pytest.mark.parametrize("job", FLOATING_POINT)
-def test_report_gives_the_figures_of_its_sql(spark, tables, job):
-    assert_matches_sql(job(spark, tables), tables, FLOATING_POINT[job], rounded=True)
+@pytest.mark.parametrize("trial", FLOATING_POINT)
+def test_report_gives_the_figures_of_its_sql(started, tables, trial):
+    assert_matches_sql(started[trial].result(), tables, FLOATING_POINT[trial], rounded=True)
 
 
 def test_audit_table_counts_what_each_merge_wrote(spark, tables):

@@ -6,7 +6,7 @@ its error and leaves the target as it was.
 
 from __future__ import annotations
 
-from contextlib import nullcontext
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from factload.functions.names import column, columns, without
 from factload.operators.columns import remove_columns
 from factload.operators.key_summary import extend_summary, screen, summarize_keys
 from factload.operators.merge import AUDIT_COLUMNS, CREATED_AT, Merge, latest_versions
-from factload.operators.new_records import new_records, repeated_keys
+from factload.operators.new_records import new_records, repeated_keys, within_key_range
 from factload.plans.merges import apply_merge
 from factload.plans.result import LoadResult, reported
 from factload.plans.spec import LoadSpec
@@ -140,12 +140,14 @@ def _insert_new(batch: DataFrame, table: Table, spec: LoadSpec, load_id: str | N
     stored = table.read()
     batch_rows = batch.count()
 
-    # The planner overestimates the result of a join by far. Spooling a small batch shows it the
-    # true size, so that the target is filtered by the batch's keys instead of being shuffled.
-    small = batch_rows * _SMALL_BATCH_RATIO < estimated_bytes(stored)
-    with spooled(batch) if small else nullcontext((batch, batch_rows)) as (rows, _):
-        new = new_records(rows, stored, spec.natural_key, spec.null_safe_keys)
-        inserted = _append(new, table, spec, load_id)
+    with ExitStack() as scratch:
+        if batch_rows * _SMALL_BATCH_RATIO < estimated_bytes(stored):
+            # The planner overestimates a join's result by far. Spooling shows it the true size, so
+            # that the target is filtered by the batch's keys instead of being shuffled.
+            batch, batch_rows = scratch.enter_context(spooled(batch))
+            stored = within_key_range(stored, batch, spec.natural_key)
+        new = new_records(batch, stored, spec.natural_key, spec.null_safe_keys)
+        inserted = _append(new, table, spec, load_id) if batch_rows else 0
     return LoadResult.of(table, batch_rows, Written(inserted_rows=inserted))
 
 

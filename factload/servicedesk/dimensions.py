@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +28,19 @@ def add_placeholder_accounts(warehouse: Warehouse) -> LoadResult:
         .groupBy("account_id")
         .agg(F.min("ingested_at").alias(CREATED_AT))
     )
-    return _merge_accounts(warehouse, mentioned)
+    return upsert_load(warehouse.spark, _account_spec(warehouse, mentioned))
 
 
-def refresh_accounts(warehouse: Warehouse) -> LoadResult:
-    """Merge each account's latest version into the account dimension."""
+def refresh_accounts(warehouse: Warehouse, null_safe_changes: bool = False) -> LoadResult:
+    """Merge each account's latest version into the account dimension.
+
+    Placeholders have only nulls to compare, so it takes ``null_safe_changes`` to fill them in.
+    """
     versions = warehouse.read("accounts").select("account_id", *ACCOUNT_ATTRIBUTES, *VERSION_ORDER)
     audited = versions.withColumns(dict.fromkeys(AUDIT_COLUMNS, F.col("updated_at")))
-    return _merge_accounts(warehouse, audited, latest_by=VERSION_ORDER)
+    spec = _account_spec(warehouse, audited)
+    spec = replace(spec, latest_by=VERSION_ORDER, null_safe_changes=null_safe_changes)
+    return upsert_load(warehouse.spark, spec)
 
 
 def load_segment_history(warehouse: Warehouse) -> LoadResult:
@@ -121,16 +126,12 @@ def account_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_account_survivors(Warehouse.trial(spark, data_dir)).target.read()
 
 
-def _merge_accounts(
-    warehouse: Warehouse, batch: DataFrame, latest_by: Sequence[str] = ()
-) -> LoadResult:
+def _account_spec(warehouse: Warehouse, batch: DataFrame) -> LoadSpec:
     """Facts refer to the surrogate keys that were issued, so a merge must never replace them."""
-    spec = LoadSpec(
+    return LoadSpec(
         source=batch,
         target=warehouse.target("dim_accounts"),
         natural_key=["account_id"],
         surrogate_key="account_sk",
         excluded_columns=[*AUDIT_COLUMNS, "account_sk"],
-        latest_by=latest_by,
     )
-    return upsert_load(warehouse.spark, spec)

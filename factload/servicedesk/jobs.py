@@ -53,6 +53,7 @@ LOADS = {
     "remove_purged": repairs.remove_purged_steps,
     "deduplicate": repairs.deduplicate_interactions,
     "rekey": repairs.rekey_interactions,
+    "compact": repairs.compact,
     "nightly": scheduled.refresh_warehouse,
     "ticket_replay": scheduled.replay_ticket_changes,
     "catch_up": scheduled.catch_up_interactions,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factload.operators.merge import CREATED_AT, UPDATED_AT
 from factload.plans.repairs import (
+    compact_table,
     deduplicate_table,
     fill_missing_lookups,
     rekey_table,
@@ -59,6 +60,11 @@ def rekey_interactions(warehouse: Warehouse, natural_key: Sequence[str], length:
     return rekey_table(warehouse.spark, facts, natural_key, "interaction_sk", length, "old_sk")
 
 
+def compact(warehouse: Warehouse, table: str = "fact_interactions") -> LoadResult:
+    """Gather the small files that many appends have left in a table."""
+    return compact_table(warehouse.spark, warehouse.target(table))
+
+
 def facts_with_filled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after filling in the segments that were missing when they were loaded."""
     return fill_missing_segments(Warehouse.trial(spark, data_dir)).target.read()

@@ -13,15 +13,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from factload.errors import LoadError
 from factload.functions.keys import is_complete
-from factload.functions.names import as_names, column
+from factload.functions.names import as_names
 from factload.operators.columns import no_rows
 from factload.operators.merge import MergeRules
-from factload.operators.new_records import one_per_new_key
+from factload.operators.new_records import one_per_new_key, within_key_range
 from factload.plans.merges import merge_into
 from factload.scratch import cached
 from factload.sinks.opening import open_table
@@ -55,18 +54,12 @@ def insert_new_keys(
 
     def load(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
-            lead = column(key[0])
-            extent = batch.agg(F.count_if(~complete), F.min(lead), F.max(lead))
-            keyless, least, greatest = extent.first()
+            keyless = batch.where(~complete).count()
             if set_aside:
                 set_aside.append(batch.where(~complete), load_id)
             elif keyless:
                 raise LoadError(f"{keyless} keyless rows for {table.name} have no quarantine.")
-
-            stored = table.read()
-            if isinstance(least, int):
-                # Where ids grow with time, this lets the scan skip most of the target.
-                stored = stored.where(lead.between(least, greatest))
+            stored = within_key_range(table.read(), batch, key)
             table.append(enrich(one_per_new_key(batch, stored, key, latest_by)), load_id)
 
     return _each_batch(stream, load)

@@ -3,7 +3,7 @@
 import pytest
 
 from factload import lookup, new_records
-from factload.operators.new_records import repeated_keys
+from factload.operators.new_records import repeated_keys, within_key_range
 from tests.support import assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -46,6 +46,14 @@ def test_everything_is_new_to_an_empty_table_given_by_name(database):
     assert_rows(new_records(batch(), f"spark_catalog.{database}.facts", KEY), BATCH)
 
 
+def test_key_range_keeps_every_row_that_might_match():
+    rows = [("a", 0), ("z", 1), ("a", 2), ("a", 3), ("a", None)]
+    target = frame("desk string, id bigint", rows)
+    assert_rows(within_key_range(target, batch(), KEY), [*rows[1:3], rows[4]])
+    assert_rows(within_key_range(target, batch().limit(0), KEY), rows[4:])
+    assert_rows(within_key_range(target, frame("id string", [("02",)]), "id"), rows)
+
+
 def test_only_keys_that_can_match_count_as_repeated():
     assert_rows(repeated_keys(batch(), KEY), [("a", 2, 2)])
     assert_rows(repeated_keys(batch(), KEY, null_safe=True), [("a", 2, 2), (None, 1, 2)])

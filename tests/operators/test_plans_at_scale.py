@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factload import MergeRules, add_surrogate_key, latest_per_key, lookup, merge_frame, new_records
+from factload.operators.new_records import within_key_range
 from factload.scratch import materialize
 from tests.support import NO_BROADCAST, executed_plan
 
@@ -55,6 +56,11 @@ def test_a_small_batch_filters_the_keys_of_a_large_target(skewed, small_batch, c
     assert "ReadSchema: struct<k:bigint>" in plan and "payload" not in plan
 
 
+def test_the_range_of_a_batchs_ids_reaches_the_targets_scan(skewed, small_batch):
+    plan = executed_plan(within_key_range(skewed, small_batch, "k"))
+    assert "GreaterThanOrEqual(k,0),LessThanOrEqual(k,9)" in plan
+
+
 def test_a_small_batch_is_merged_without_shuffling_the_target(skewed, small_batch, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     assert "SortMergeJoin" not in executed_plan(merge_frame(skewed, small_batch, MergeRules("k")))

@@ -23,6 +23,7 @@ def warehouse(spark):
         ("backfill", {"start": "2025-02-10", "end": "2025-04-01"}, "fact_interactions"),
         ("fill_segments", {}, "fact_interactions"),
         ("deduplicate", {}, "fact_interactions"),
+        ("compact", {}, "fact_interactions"),
         ("nightly", {"night": "2025-07-01"}, "fact_interactions"),
         ("ticket_merge", {"null_safe_keys": True, "null_safe_changes": True}, "fact_tickets"),
         ("ticket_desk_merge", {"desk": ""}, "fact_tickets"),
@@ -54,6 +55,19 @@ def test_target_and_quarantine_gain_what_the_ledger_says(warehouse, job, table,
     assert warehouse.read(table).dtypes == types
 
 
+def test_placeholders_are_filled_in_and_keep_their_surrogate_keys(spark, warehouse):
+    jobs = desk_jobs(warehouse)
+    jobs["account_placeholders"](spark, {})
+    placeholders = warehouse.read("dim_accounts").where("tbl_updt_dttm IS NULL").collect()
+    jobs["account_refresh"](spark, {"null_safe_changes": True})
+    refreshed = warehouse.read("dim_accounts").where("tbl_updt_dttm IS NULL")
+
+    issued = [(row.account_id, row.account_sk) for row in placeholders]
+    assert_rows(refreshed.select("account_id", "account_sk"), issued)
+    nameless = sum(row.account_name is None for row in placeholders)
+    assert refreshed.where("account_name IS NULL").count() < nameless
+
+
 def test_a_stream_job_takes_each_landed_file_once(spark, warehouse, tmp_path):
     params = {"landing": str(tmp_path / "landing"), "checkpoint": str(tmp_path / "checkpoint")}
     interactions = warehouse.read("interactions")

@@ -11,7 +11,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factload.errors import RepeatedNewKeys, SettingsError
+from factload.errors import LoadError, RepeatedNewKeys, SettingsError
 from factload.functions.names import column, columns, without
 from factload.operators.columns import remove_columns
 from factload.operators.key_summary import extend_summary, screen, summarize_keys
@@ -34,6 +34,10 @@ def full_load(spark: SparkSession, spec: LoadSpec, load_id: str | None = None) -
     """Replace the target's rows and schema with the batch, or create it, in one pass."""
     table = open_table(spark, spec.target)
     batch = latest_versions(spec.read_batch(spark), spec.merge_rules)
+    if spec.min_share and table.exists():
+        offered, stored = batch.count(), table.read().count()
+        if offered < spec.min_share * stored:
+            raise LoadError(f"Refused to replace the {stored} rows of {table.name} with {offered}.")
     count = table.overwrite(spec.keyed(batch), load_id)
     return LoadResult(table, batch_rows=count, wrote=True, inserted_rows=count)
 

@@ -32,6 +32,7 @@ class LoadSpec:
         null_safe_changes: In an upsert, a step to or from null is a change.
         latest_by: Columns that order a key's versions in the batch; only the latest is loaded.
         refuse_repeated_keys: Fail an incremental load that would insert a key more than once.
+        min_share: Fail a full load whose batch has fewer rows than this share of the target's.
     """
 
     source: str | DataFrame
@@ -45,6 +46,7 @@ class LoadSpec:
     null_safe_changes: bool = False
     latest_by: Sequence[str] = ()
     refuse_repeated_keys: bool = False
+    min_share: float = 0
 
     def __post_init__(self) -> None:
         check_key_length(self.surrogate_length)

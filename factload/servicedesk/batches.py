@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factload.functions.base62 import FULL_LENGTH
-from factload.functions.keys import key_hash, key_text, surrogate_key
+from factload.functions.keys import DEFAULT_KEY_LENGTH, key_hash, key_text, surrogate_key
 from factload.operators.columns import add_surrogate_key, remove_columns
 from factload.operators.new_records import new_records
 from factload.servicedesk.tables import TICKET_KEY, read_table
@@ -19,8 +22,11 @@ INTERACTIONS_WITH_QUEUES = """
     LEFT JOIN IDENTIFIER(:queues) AS q ON i.queue_id = q.queue_id
 """
 
+# Such lists are shared between sources, so case, repeats and unknown names must do no harm.
 UNWANTED_COLUMNS = ("NOTE", "account_id", "account_id", "no_such_column")
+
 TYPED_TICKET_KEY = ("desk_code", "ticket_id", "opened_on", "refund", "tbl_crt_dttm")
+SHORT_KEY_LENGTH = 8
 
 
 def interactions_with_queues(
@@ -37,17 +43,22 @@ def stripped_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_columns(read_table(spark, data_dir, "interactions"), UNWANTED_COLUMNS)
 
 
-def ticket_key_derivation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_key_derivation(
+    spark: SparkSession,
+    data_dir: str,
+    natural_key: Sequence[str] = TYPED_TICKET_KEY,
+    length: int = DEFAULT_KEY_LENGTH,
+) -> DataFrame:
     """Each ticket's way from a natural key of mixed types to surrogate keys of three lengths."""
     stages = {
-        "key_text": key_text(TYPED_TICKET_KEY),
-        "key_hash": key_hash(TYPED_TICKET_KEY),
-        "sk_full": surrogate_key(TYPED_TICKET_KEY, FULL_LENGTH),
-        "sk_short": surrogate_key(TYPED_TICKET_KEY, 8),
+        "key_text": key_text(natural_key),
+        "key_hash": key_hash(natural_key),
+        "sk_full": surrogate_key(natural_key, FULL_LENGTH),
     }
     tickets = read_table(spark, data_dir, "tickets").withColumns(stages)
-    keyed = add_surrogate_key(tickets, TYPED_TICKET_KEY, "ticket_sk")
-    return keyed.select("ticket_id", *stages, "ticket_sk")
+    short = F.substring("sk_full", 1, SHORT_KEY_LENGTH).alias("sk_short")
+    keyed = add_surrogate_key(tickets, natural_key, "ticket_sk", length)
+    return keyed.select("ticket_id", *stages, short, "ticket_sk")
 
 
 def changes_to_unknown_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

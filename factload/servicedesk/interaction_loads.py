@@ -26,7 +26,7 @@ from factload.plans.spec import LoadSpec
 from factload.servicedesk.tables import RECORD_ORDER, STEP_KEY
 from factload.servicedesk.warehouse import Warehouse
 from factload.sinks.partitioning import Partitioning
-from factload.sinks.table import Period
+from factload.sinks.table import Period, Table
 from factload.sources.sql import parse_params
 
 # An account with several versions gives each of its interactions once per version.
@@ -60,7 +60,7 @@ def interaction_spec(
     warehouse: Warehouse,
     sql: str = INTERACTIONS,
     source: str | None = None,
-    target: str | None = None,
+    target: str | Table | None = None,
 ) -> LoadSpec:
     """The settings that all loads of the interaction facts share.
 
@@ -93,9 +93,15 @@ def load_new_interactions(
     return incremental_load(warehouse.spark, spec)
 
 
-def reload_interactions(warehouse: Warehouse, source: str | None = None) -> LoadResult:
-    """Replace the facts' rows and schema with the source's."""
-    return full_load(warehouse.spark, interaction_spec(warehouse, source=source))
+def reload_interactions(
+    warehouse: Warehouse, source: str | None = None, min_share: float = 0
+) -> LoadResult:
+    """Replace the facts' rows and schema with the source's.
+
+    The load is refused if it would leave fewer rows than ``min_share`` of the present ones.
+    """
+    spec = interaction_spec(warehouse, source=source)
+    return full_load(warehouse.spark, replace(spec, min_share=min_share))
 
 
 def load_corrected_interactions(warehouse: Warehouse) -> LoadResult:
@@ -123,8 +129,7 @@ def backfill_interactions(warehouse: Warehouse, start: str, end: str) -> LoadRes
     """
     period = Period("started_at", datetime.fromisoformat(start), datetime.fromisoformat(end))
     facts = warehouse.divided("fact_interactions", Partitioning.by_month(period.column))
-    spec = replace(interaction_spec(warehouse), target=facts)
-    return backfill_load(warehouse.spark, spec, period)
+    return backfill_load(warehouse.spark, interaction_spec(warehouse, target=facts), period)
 
 
 def facts_after_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

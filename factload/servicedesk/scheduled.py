@@ -20,7 +20,6 @@ from factload.servicedesk.interaction_loads import LANDED_INTERACTIONS, interact
 from factload.servicedesk.tables import CHANGE_ORDER, TICKET_KEY, VERSION_ORDER, schema_of
 from factload.servicedesk.ticket_merges import TICKET_RULES
 from factload.servicedesk.warehouse import Warehouse
-from factload.sinks.opening import open_for_merges
 
 MONTHLY_SUMMARY = """
     SELECT trunc(CAST(started_at AS DATE), 'month') AS fact_month,
@@ -70,7 +69,7 @@ def replay_ticket_changes(warehouse: Warehouse) -> list[RunRecord]:
 
     Large facts are stored in ranges of ticket ids, and a month rewrites only those it changes.
     """
-    facts = open_for_merges(warehouse.spark, warehouse.target("fact_tickets"), "ticket_id")
+    facts = warehouse.in_ticket_ranges("fact_tickets")
     rules = replace(TICKET_RULES, latest_by=CHANGE_ORDER)
 
     def merge_month(changes: DataFrame, load_id: str) -> LoadResult:

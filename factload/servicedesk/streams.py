@@ -34,7 +34,6 @@ from factload.servicedesk.tables import (
 )
 from factload.servicedesk.warehouse import Warehouse
 from factload.session import configured
-from factload.sinks.opening import open_for_merges
 from factload.streaming.loads import insert_new_keys, merge_batches
 from factload.streaming.replay import landed_files, replay, run_available
 
@@ -87,7 +86,7 @@ def ticket_state_writer(warehouse: Warehouse, changes: DataFrame) -> DataStreamW
 
     Large facts are stored in ranges of ticket ids, and a batch rewrites only those it changes.
     """
-    facts = open_for_merges(warehouse.spark, warehouse.target("fact_tickets"), "ticket_id")
+    facts = warehouse.in_ticket_ranges("fact_tickets")
     facts.add_columns(changes.select("change_id", "changed_at").schema)
     keyed = changes.where(is_complete(TICKET_KEY)).select(*TICKET_KEY, *TICKET_STATE, *CHANGE_ORDER)
     rules = MergeRules(TICKET_KEY, latest_by=CHANGE_ORDER, only_newer=True)

@@ -12,7 +12,7 @@ from factload.operators.columns import no_rows
 from factload.plans.runs import RunLog
 from factload.scratch import scratch_folder
 from factload.servicedesk.tables import path_of, schema_of
-from factload.sinks.opening import attach_table, open_table
+from factload.sinks.opening import attach_table, open_for_merges, open_table
 from factload.sinks.partitioned import without_labels
 from factload.sinks.partitioning import Partitioning
 from factload.sinks.table import Table
@@ -73,6 +73,13 @@ class Warehouse:
         """One of the desk's targets, which from its next write on is stored in parts."""
         return open_table(self.spark, self.target(table), partitioning=partitioning)
 
+    def in_ticket_ranges(self, table: str) -> Table:
+        """One of the desk's targets which, once it is large, is stored in ranges of ticket ids.
+
+        A merge then rewrites only the ranges that it changes, which pays if its batch is small.
+        """
+        return open_for_merges(self.spark, self.target(table), "ticket_id")
+
     def ensure(self, table: str, schema: StructType) -> Table:
         """A table that is created empty if the database lacks it."""
         opened = open_table(self.spark, self.name(table))

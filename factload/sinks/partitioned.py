@@ -17,7 +17,7 @@ from factload.functions.literals import literal, sql_text
 from factload.functions.names import without
 from factload.operators.columns import fit_to_schema
 from factload.operators.merge import ACTION, Merge
-from factload.sinks.parquet import StagedTable
+from factload.sinks.parquet import ParquetTable, StagedTable
 from factload.sinks.partitioning import Partitioning
 from factload.sinks.table import Period, Written, action_counts, load_label
 
@@ -75,6 +75,8 @@ class PartitionedTable(StagedTable):
     def rows_of_load(self, load_id: str | None) -> int | None:
         if load_id is None:
             return None
+        if not self._is_divided():
+            return ParquetTable(self.spark, self.name, self.home).rows_of_load(load_id)
         label = load_label(load_id)
         written = [found for found in self.partitions() if found.load.startswith(label)]
         return self._rows_in(written).count() if written else None

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from factload import (
+    LoadError,
     LoadSpec,
     Period,
     RepeatedNewKeys,
@@ -111,6 +112,15 @@ def test_full_load_replaces_rows_and_schema_or_creates_the_target(spark):
         assert_rows(spark.table(target), [(n, key_of(n, length=5)) for n in (1, 2, 3, None)])
 
 
+def test_a_full_load_can_refuse_a_source_that_has_shrunk(spark, facts):
+    empty = SPEC.with_params({"wanted": False})
+    with pytest.raises(LoadError, match="the 1 rows of facts with 0"):
+        full_load(spark, replace(empty, min_share=0.5))
+    assert_rows(facts.read(), STORED)
+    assert full_load(spark, replace(SPEC, min_share=0.5)).inserted_rows == 5
+    assert full_load(spark, empty).wrote and facts.read().isEmpty()
+
+
 def test_upsert_also_corrects_stored_rows(spark, facts):
     result = upsert_load(spark, replace(SPEC, excluded_columns=["sk"]))
     assert (result.batch_rows, result.inserted_rows, result.updated_rows) == (5, 4, 1)

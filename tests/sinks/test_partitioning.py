@@ -75,6 +75,13 @@ def test_ranges_begin_at_their_bounds(spark, bounds):
     assert_rows(labelled, [(None, "_null"), *expected])
 
 
+def test_a_load_is_remembered_when_the_restart_would_divide_the_table(spark):
+    rows = frame("desk string", [("a",)])
+    open_table(spark, "facts").append(rows, "tonight")
+    open_table(spark, "facts", partitioning=Partitioning.by_value("desk")).append(rows, "tonight")
+    assert_rows(open_table(spark, "facts").read(), rows)
+
+
 def test_a_grown_table_is_divided_once_and_merges_rewrite_only_changed_ranges(spark, configure):
     rows = [(number, 0) for number in range(400)]
     stored(spark, None, "id bigint, v int", rows)

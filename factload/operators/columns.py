@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,5 +70,15 @@ def expect_columns(rows: DataFrame, expected: StructType) -> DataFrame:
 
 def _as(present: StructField | None, wanted: StructField) -> Column:
     """A column with the ``wanted`` name and type, holding the ``present`` one's values or null."""
-    value = F.lit(None) if present is None else column(present.name)
-    return value if present == wanted else value.cast(wanted.dataType).alias(wanted.name)
+    if present == wanted:
+        return column(present.name)
+    if present is None:
+        return F.lit(None).cast(wanted.dataType).alias(wanted.name)
+    # Spark casts a struct's fields by position, which would mix their values up.
+    if _inner_names(present) not in ([], _inner_names(wanted)):
+        raise SchemaMismatch(f"{present.simpleString()} does not fit {wanted.simpleString()}.")
+    return column(present.name).cast(wanted.dataType).alias(wanted.name)
+
+
+def _inner_names(field: StructField) -> list[str]:
+    return re.findall(r"([^<>,:]+):", field.dataType.simpleString().lower())

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from factload.functions.keys import DEFAULT_KEY_LENGTH, check_key_length
-from factload.functions.names import as_names, require
+from factload.functions.names import as_names, require, without
 from factload.operators.columns import add_surrogate_key
 from factload.operators.merge import AUDIT_COLUMNS, MergeRules
 from factload.sinks.table import Table
@@ -74,10 +74,21 @@ class LoadSpec:
         if isinstance(batch, str):
             batch = sql_source(spark, batch, self.params)
         require([*self.natural_key, *self.latest_by], batch.columns, "batch")
-        return batch
+        return self._with_surrogate_key(batch) if self._matches_on_surrogate_key else batch
 
     def keyed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with this load's surrogate key, if it has one."""
-        if self.surrogate_key is None:
+        """Rows of the batch with this load's surrogate key, if it has one.
+
+        Loads call this as late as they can, so that rows which they discard are never hashed.
+        """
+        if self.surrogate_key is None or self._matches_on_surrogate_key:
             return rows
+        return self._with_surrogate_key(rows)
+
+    @property
+    def _matches_on_surrogate_key(self) -> bool:
+        """Whether the surrogate key replaces a natural key column, and so is needed at once."""
+        return bool(self.surrogate_key) and not without([self.surrogate_key], self.natural_key)
+
+    def _with_surrogate_key(self, rows: DataFrame) -> DataFrame:
         return add_surrogate_key(rows, self.natural_key, self.surrogate_key, self.surrogate_length)

@@ -96,7 +96,7 @@ def load_new_interactions(
 def reload_interactions(
     warehouse: Warehouse, source: str | None = None, min_share: float = 0
 ) -> LoadResult:
-    """Replace the facts' rows and schema with the source's.
+    """Replace the facts' rows and schema with the source's, which has no audit columns.
 
     The load is refused if it would leave fewer rows than ``min_share`` of the present ones.
     """

@@ -95,7 +95,10 @@ class ParquetTable(StagedTable):
         staged, count = self._stage(fit_to_schema(rows, self.read().schema), label)
         try:
             if count:
-                staged.move_out(label, f"{self._own_location()}/{label}")
+                location = self._own_location()
+                staged.move_out(label, f"{location}/{label}")
+                # Cached DataFrames keep lists of files that refreshing the table does not reach.
+                self.spark.catalog.refreshByPath(location)
                 self.spark.catalog.refreshTable(self.name)
         finally:
             staged.discard()

@@ -175,7 +175,8 @@ class PartitionedTable(StagedTable):
     def _replace(self, old: Collection[Partition], rows: DataFrame, load_id: str | None) -> int:
         """Publish ``rows`` in place of the ``old`` partitions, and return their number."""
         staged, count = self._stage(rows, load_id)
-        if old:
+        # Spark adds many partitions in several steps, and a stop between them would publish some.
+        if old or len(staged) > int(self.spark.conf.get("spark.sql.addPartitionInBatch.size")):
             self._publish(self.partitions().difference(old) | staged, self.read().schema)
         else:
             self._add(self.name, staged)

@@ -41,6 +41,14 @@ def test_fitting_never_drops_a_column():
         fit_to_schema(frame("id int, extra int"), StructType.fromDDL("id int"))
 
 
+def test_a_structs_fields_may_change_their_types_but_not_their_places():
+    target = StructType.fromDDL("at array<struct<x:bigint,y:bigint>>")
+    rows = frame("at array<struct<X:int,y:int>>", [([{"X": 1, "y": 2}],)])
+    assert_rows(fit_to_schema(rows, target), [([(1, 2)],)])
+    with pytest.raises(SchemaMismatch, match="does not fit"):
+        fit_to_schema(frame("at array<struct<y:int,x:int>>"), target)
+
+
 def test_casting_leaves_unknown_columns_alone():
     cast = cast_like(frame("extra int, ID int"), StructType.fromDDL("id bigint, other string"))
     assert cast.dtypes == [("extra", "int"), ("id", "bigint")]

@@ -81,6 +81,13 @@ def test_a_load_with_an_id_inserts_even_keyless_rows_once(spark, facts):
     assert_rows(facts.read(), STORED + NEW + KEYLESS)
 
 
+def test_a_key_that_is_replaced_by_its_surrogate_is_still_recognized(spark):
+    spec = LoadSpec("SELECT explode(:ids) AS id", "hashed", "id", surrogate_key="id")
+    full_load(spark, spec.with_params({"ids": ["a"]}))
+    incremental_load(spark, spec.with_params({"ids": ["a", "b"]}))
+    assert_rows(spark.table("hashed"), [(key_of("a"),), (key_of("b"),)])
+
+
 def test_repeated_new_keys_can_stop_the_load(spark, facts):
     with pytest.raises(RepeatedNewKeys, match="1 repeated keys") as refusal:
         incremental_load(spark, replace(SPEC, refuse_repeated_keys=True))

@@ -108,6 +108,14 @@ def test_a_failed_write_leaves_rows_and_schema_as_they_were(spark, table, write)
     assert_rows(open_table(spark, "facts").read(), STORED)
 
 
+def test_readers_of_a_cached_table_see_every_write(spark, table):
+    spark.catalog.cacheTable("facts")
+    for name, rows, count in [("append", MORE, 6), ("append", MORE, 8), ("replace_period", [], 5)]:
+        WRITES[name](open_table(spark, "facts"), frame(SCHEMA, rows))
+        assert spark.table("facts").count() == count
+    spark.catalog.clearCache()
+
+
 def test_a_retried_task_neither_doubles_rows_nor_counts_them_twice(spark, table):
     def lost_after_some_rows(batches):
         yield from batches

@@ -60,6 +60,22 @@ def test_replacing_a_period_reads_only_its_months(spark):
     assert_rows(spark.sql("SELECT at FROM facts WHERE tbl_part = '2025-03'"), rows[2:3])
 
 
+def test_an_append_to_very_many_parts_is_published_whole_or_not_at_all(spark, monkeypatch):
+    table = stored(spark, Partitioning.by_value("n"), "n int", [(-1,)])
+    rows, add = [(number,) for number in range(101)], table._add
+
+    def add_some_and_die(name, partitions):
+        add(name, sorted(partitions)[:100])
+        raise InterruptedError("made to fail")
+
+    with monkeypatch.context() as dying, pytest.raises(InterruptedError):
+        dying.setattr(table, "_add", add_some_and_die)
+        table.append(frame("n int", rows), "tonight")
+    assert_rows(table.read(), [(-1,)])
+    table.append(frame("n int", rows), "tonight")
+    assert_rows(table.read(), [(-1,), *rows])
+
+
 def test_a_period_must_not_be_empty():
     with pytest.raises(SettingsError):
         Period("at", datetime(2025, 3, 1), datetime(2025, 3, 1))

@@ -24,6 +24,11 @@ _TABLE_NAME = re.compile(rf"(?:(?P<namespace>{_PART}(?:\.{_PART})*)\.)?(?P<table
 # Suffix of the name under which a table waits while its successor takes its place.
 _OUTGOING = "__outgoing"
 
+# Spark reports this in place of a property that contains a word such as "token" or "url", which
+# even a folder called "hourly" does. The library's own properties are therefore stored in hex.
+_MASK = "*********(redacted)"
+_OWN_PREFIX = "factload."
+
 
 @dataclass(frozen=True)
 class TableDetails:
@@ -78,7 +83,10 @@ def describe(spark: SparkSession, name: str) -> TableDetails | None:
         managed=details.get("type") == "MANAGED",
         partitioned=bool(details.get("partition_columns")),
         comment=details.get("comment"),
-        properties=details.get("table_properties", {}),
+        properties={
+            key: bytes.fromhex(value).decode() if key.startswith(_OWN_PREFIX) else value
+            for key, value in details.get("table_properties", {}).items()
+        },
     )
 
 
@@ -104,8 +112,14 @@ def register_parquet(
     clauses.append(f"LOCATION {sql_text(location)}")
     if comment:
         clauses.append(f"COMMENT {sql_text(comment)}")
-    if properties:
-        pairs = (f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
+    pairs = []
+    for key, value in (properties or {}).items():
+        if value == _MASK:
+            logger.warning("The table property %s is masked, and has to be set again.", key)
+        else:
+            stored = value.encode().hex() if key.startswith(_OWN_PREFIX) else value
+            pairs.append(f"{sql_text(key)} = {sql_text(stored)}")
+    if pairs:
         clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
     spark.sql(" ".join(clauses))
 

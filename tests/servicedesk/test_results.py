@@ -1,6 +1,8 @@
 """Every job with a fixed result, against the SQL that states that result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from os.path import abspath
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -122,6 +124,12 @@ def test_report_gives_the_figures_of_its_sql(started, tables, trial):
     assert_matches_sql(started[trial].result(), tables, FLOATING_POINT[trial], rounded=True)
 
 
+def test_trials_keep_their_tables_in_the_shared_folder(spark, started, tables):
+    allowed = (abspath(tables), spark.conf.get("spark.checkpoint.dir"))
+    files = [file for trial in started.values() for file in trial.result().inputFiles()]
+    assert [file for file in files if not unquote(urlparse(file).path).startswith(allowed)] == []
+
+
 def test_audit_table_counts_what_each_merge_wrote(spark, tables):
     audit = ticket_merges.ticket_merge_audit(spark, tables)
     counts = audit.drop("start_time", "end_time")

@@ -41,6 +41,24 @@ def test_a_table_may_have_an_unusual_home(spark, tmp_path):
     assert table.unused_folders() == []
 
 
+@pytest.mark.parametrize("partitioning", [None, Partitioning.by_value("url")])
+def test_words_that_spark_masks_do_not_lead_a_table_astray(spark, tmp_path, partitioning):
+    rows = frame("url string", [("a",)])
+    open_table(spark, "hourly_tokens", partitioning=partitioning).overwrite(rows)
+    table = open_table(spark, "hourly_tokens")
+    table.append(rows)
+    assert table.home.startswith(f"file:{tmp_path}/")
+    assert_rows(table.read(), [("a",), ("a",)])
+
+
+def test_a_masked_property_is_reported_rather_than_copied_as_its_mask(spark, caplog):
+    open_table(spark, "facts").overwrite(ids(1))
+    spark.sql("ALTER TABLE facts SET TBLPROPERTIES ('refresh' = 'hourly')")
+    open_table(spark, "facts").overwrite(frame("other int"))
+    assert "refresh" not in catalog.describe(spark, "facts").properties
+    assert "property refresh is masked" in caplog.text
+
+
 def test_a_managed_table_is_set_aside_rather_than_deleted(spark):
     spark.sql("CREATE TABLE facts USING parquet COMMENT 'kept' AS SELECT 1 AS id")
     spark.sql("ALTER TABLE facts SET TBLPROPERTIES ('team' = 'data')")

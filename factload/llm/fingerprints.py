@@ -90,14 +90,19 @@ class Fingerprinter:
         )
 
     def _densified(self, minima: Column) -> Column:
-        """Each empty bin borrows from the first filled one along a probe sequence of its own."""
+        """Each empty bin borrows from the first filled one along a probe sequence of its own.
+
+        The value is hashed with the bin. Otherwise bins that borrow from one lender would all
+        agree by chance together, and one short text in sixteen would pass for any other.
+        """
 
         def fill(filled: Column) -> Column:
             def value(probes: Column, own: Column) -> Column:
                 lender = F.when(F.array_contains(filled, own), own).otherwise(
                     F.array_intersect(probes, filled)[0]
                 )
-                return F.element_at(minima, F.array_position(filled, lender).cast("int"))
+                place = F.array_position(filled, lender).cast("int")
+                return F.xxhash64(F.element_at(minima, place), own)
 
             return F.transform(constant(_probe_sequences(self.bins), "array<array<int>>"), value)
 

@@ -17,10 +17,12 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# A number with the usual separators, or else a whole run of the characters of codes and addresses.
+# A whole run of the characters of codes and addresses, with a digit or an at sign in it. One that
+# begins as a number may also have the spaces and brackets with which numbers are written.
 _CANDIDATE = re.compile(
-    r"(?<![\w@.+-])(?:[+(]?[0-9](?:[ ().-]{0,2}[0-9])++(?![\w@])"
-    r"|(?=(?:[^\W0-9]|[.+-])*+[0-9@])[\w@.+-]++)"
+    r"(?<![\w@.+-])"
+    r"(?:[+(]?[0-9](?:[ ().-]{0,2}[0-9])++|(?:[^\W0-9]|[.+-])*+[0-9@])"
+    r"[\w@.+-]*+"
 )
 _CANDIDATE_LENGTHS = range(6, 129)
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")

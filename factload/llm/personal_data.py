@@ -21,6 +21,7 @@ from factload.llm.blocks import text_slices
 from factload.llm.documents import ROW_KEY_TYPE, keyed_texts, row_key, unused_name
 from factload.llm.identifiers import KINDS, mentions, patterns
 from factload.llm.tasks import Batches, keep, keep_counted, map_batches
+from factload.operators.joins import lookup
 
 _MENTION_SCHEMA = (
     f"key {ROW_KEY_TYPE}, start int, end int, kind string, value string, patterns array<string>"
@@ -86,12 +87,12 @@ def score_values(
     reach = edges.groupBy("pattern").agg(F.count("*").alias("values"))
     known = seeds.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"))
     for _ in range(settings.rounds):
-        support = edges.join(known, "value").groupBy("pattern", "kind").sum("confidence")
+        support = lookup(edges, known, "value", "inner").groupBy("pattern", "kind").sum("confidence")
         # Rounded, so that the order of summing cannot tip a pattern over the threshold.
         confidence = F.round(F.col("sum(confidence)") / (F.col("values") + settings.doubt), 6)
         scored = support.join(reach, "pattern").withColumn("confidence", confidence)
         trusted = _best(scored.where(F.col("confidence") >= settings.min_confidence), "pattern")
-        fitting = edges.join(trusted, "pattern").join(known, "value", "left_anti")
+        fitting = lookup(lookup(edges, trusted, "pattern", "inner"), known, "value", "left_anti")
         discovered, count = keep_counted(_best(fitting, "value"))
         if not count:
             break
@@ -112,7 +113,7 @@ def _spans(documents: DataFrame, seeds: DataFrame | None, settings: Bootstrappin
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(F.lower("value"), "kind").dropna())
     scores = score_values(edges, all_seeds, settings)
-    learned = listed.where(F.col("kind").isNull()).drop("kind").join(scores, "value")
+    learned = lookup(listed.where(F.isnull("kind")).drop("kind"), scores, "value", "inner")
     spans = formal.withColumns({"confidence": F.lit(1.0), "learned": F.lit(False)}).unionByName(
         learned.withColumn("learned", F.lit(True))
     )

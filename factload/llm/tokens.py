@@ -6,6 +6,7 @@ import json
 import os
 import string
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -78,7 +79,9 @@ class Encoder:
             solid = (data > ord(" ")) & ~among(_SPACE_LEADS)
             cut[:-2] = (data[:-1] == ord(" ")) & solid[1:]
             cut[1:-1] |= alphanumeric[:-1] & punctuation[1:]
-            cut[1:-1] |= (alphanumeric | punctuation)[:-1] & (data[1:] == ord("\n"))
+            lone_break = (alphanumeric | punctuation)[:-2] & (data[1:-1] == ord("\n")) & solid[2:]
+            cut[1:-2] |= lone_break
+            cut[2:-1] |= lone_break
             # Added tokens are found before the pattern applies, so their texts stay whole.
             for token in filter(block.raw.__contains__, self._added):
                 for start, end in zip(block.offsets, block.offsets[1:]):
@@ -89,14 +92,15 @@ class Encoder:
     def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, chunks))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > _MAX_REMEMBERED:
-            self._known.clear()
-        for place in missing:
-            chunk = chunks[place]
-            found = self._tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False)
-            encoded[place] = np.array(found.ids, TOKEN_ID).tobytes()
-            if len(chunk) <= _MAX_REMEMBERED_BYTES:
-                self._known[chunk] = encoded[place]
+        if len(self._known) > _MAX_REMEMBERED:
+            # Common words turn up early, so the later half is the one to forget.
+            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED // 2))
+        texts = [chunks[place].decode(errors="replace") for place in missing]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        for place, encoding in zip(missing, encodings):
+            encoded[place] = np.array(encoding.ids, TOKEN_ID).tobytes()
+            if len(chunks[place]) <= _MAX_REMEMBERED_BYTES:
+                self._known[chunks[place]] = encoded[place]
         return encoded
 
 

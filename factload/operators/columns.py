@@ -16,7 +16,8 @@ from factload.functions.names import as_names, column, columns, require, without
 
 def remove_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """``rows`` without the named columns. Case is ignored, and so are unknown names."""
-    return rows.select(columns(without(rows.columns, as_names(names))))
+    kept = without(rows.columns, as_names(names))
+    return rows.drop(*(name for name in rows.columns if name not in kept))
 
 
 def add_surrogate_key(

@@ -18,6 +18,13 @@ def test_removal_ignores_case_repeats_and_unknown_names():
     assert remove_columns(rows, "a.b").columns == ["id", "Note"]
 
 
+def test_removal_works_on_a_join_with_repeated_names():
+    left, right = frame("id int, `a.b` int", [(1, 2)]), frame("id int, note string", [(1, "x")])
+    joined = left.join(right, left.id == right.id)
+    assert_rows(remove_columns(joined, ["note"]), [(1, 2, 1)])
+    assert_rows(remove_columns(joined, ["ID", "a.b"]), [("x",)])
+
+
 def test_surrogate_key_replaces_its_namesake_and_comes_last():
     rows = frame("SK string, `odd.``name` int, hashed_key string", [("old", 1, "kept")])
     keyed = add_surrogate_key(rows, ["odd.`name"], "sk", length=8)

@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             spark.catalog.setCurrentDatabase(options.database)
         if options.tables:
             register_folder(spark, options.tables)
-        run_job(jobs, RunLog(spark, options.run_log), options.job, options.params)
+        run_job(jobs, RunLog(spark, options.run_log, stages=True), options.job, options.params)
     except CallRefused as refusal:
         logger.error("%s", refusal)
         return 2

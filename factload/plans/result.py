@@ -9,6 +9,7 @@ from dataclasses import asdict, dataclass
 from typing import ParamSpec
 
 from factload.errors import cause_of
+from factload.plans.progress import Progress
 from factload.sinks.table import Table, Written
 
 logger = logging.getLogger("factload.loads")
@@ -59,14 +60,16 @@ class LoadResult:
 
 
 def reported(load: Callable[Arguments, LoadResult]) -> Callable[Arguments, LoadResult]:
-    """Log a load's counts, or the cause of its failure. The error still reaches the caller."""
+    """Log a load's counts, or the cause and stage of its failure. The error is passed on."""
 
     @functools.wraps(load)
     def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> LoadResult:
+        progress = Progress()
         try:
-            result = load(*args, **kwargs)
+            with progress.following():
+                result = load(*args, **kwargs)
         except Exception as error:
-            logger.error("%s failed: %s", load.__name__, cause_of(error))
+            logger.error("%s failed: %s (stage: %s)", load.__name__, cause_of(error), progress.stage)
             raise
         logger.info("%s succeeded: %s", load.__name__, result)
         return result

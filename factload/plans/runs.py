@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from factload import catalog
 from factload.errors import LoadError, cause_of
+from factload.plans.progress import Progress
 from factload.plans.result import LoadResult
 from factload.sinks.opening import open_table
 from factload.sinks.table import Table
@@ -30,6 +31,7 @@ ERROR = "ERROR"
 FATAL_ERROR = "FATAL_ERROR"
 SUCCESS_MESSAGE = "Pipeline executed successfully."
 FAILURE_PREFIX = "Pipeline failed: "
+STOP_MESSAGE = "The run was asked to stop."
 
 _COUNTS = (
     "batch_rows",
@@ -52,6 +54,16 @@ _SCHEMA = pa.schema(
         "wrote": pa.bool_(),
     }
 )
+_STAGE_SCHEMA = pa.schema(
+    {
+        "run_id": pa.int64(),
+        **dict.fromkeys(["job_name", "params_json", "stage", "level", "message"], pa.string()),
+        "status": pa.string(),
+        "batch_rows": pa.int64(),
+        "merged_rows": pa.int64(),
+        "logged_at": pa.timestamp("us", "UTC"),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -96,14 +108,16 @@ def params_text(params: Mapping[str, Any] | None) -> str:
 class RunLog:
     """Records runs in the table ``name``, one row for each run that has ended.
 
-    Runs that have begun are noted in ``<name>_started``. Both tables are only ever appended to,
-    so once they exist, many jobs can share them. A run whose process was killed stays in progress.
+    Runs that have begun are noted in ``<name>_started``. With ``stages``, each stage that a run
+    reaches is written to ``<name>_stages`` at once. All three are only ever appended to, so once
+    they exist, many jobs can share them. A run whose process was killed stays in progress.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, stages: bool = False):
         self.spark = spark
         self._ended = open_table(spark, name)
         self._started = open_table(spark, catalog.sibling(name, "_started"))
+        self._stages = open_table(spark, catalog.sibling(name, "_stages")) if stages else None
 
     def run(
         self, job_name: str, work: Callable[[], Any], params: Mapping[str, Any] | None = None
@@ -111,27 +125,46 @@ class RunLog:
         """Do ``work`` as one run of a job, and return its record.
 
         If the work raises, or returns ``False``, the run is recorded as failed, with the cause,
-        and ``RunFailed`` is raised to the caller.
+        and ``RunFailed`` is raised to the caller. A request to exit is passed on as it is; the run
+        gets its end time, but stays in progress, since it neither failed nor got done.
         """
         clock = time.monotonic()
-        started = RunRecord(
+        record = RunRecord(
             secrets.randbits(63), job_name, params_text(params), IN_PROGRESS, datetime.now(UTC)
         )
-        self._append(self._started, started)
+        self._append(self._started, record)
 
-        def end(status: str, message: str, **counts: int) -> RunRecord:
-            end_time = started.start_time + timedelta(seconds=time.monotonic() - clock)
-            record = replace(started, status=status, end_time=end_time, message=message, **counts)
-            self._append(self._ended, record)
-            return record
+        def now() -> datetime:
+            return record.start_time + timedelta(seconds=time.monotonic() - clock)
+
+        def note(stage: str, message: str, level: str = "INFO", **outcome: Any) -> None:
+            if self._stages:
+                run = {name: getattr(record, name) for name in ("run_id", "job_name", "params_json")}
+                entry = {"stage": stage, "level": level, "message": message, "logged_at": now()}
+                self._stages.append(self._frame([outcome | run | entry], _STAGE_SCHEMA))
 
+        progress, failure = Progress(note), None
         try:
-            outcome = work()
+            with progress.following():
+                outcome = work()
             if outcome is False:
                 raise LoadError(f"The job {job_name} reported a failure.")
+            record = replace(record, status=SUCCESS, message=SUCCESS_MESSAGE, **_counts(outcome))
         except Exception as error:
-            raise RunFailed(end(FATAL_ERROR, FAILURE_PREFIX + cause_of(error))) from error
-        return end(SUCCESS, SUCCESS_MESSAGE, **_counts(outcome))
+            failure, cause = error, cause_of(error)
+            record = replace(record, status=FATAL_ERROR, message=FAILURE_PREFIX + cause)
+            note("failed", f"Failed in stage {progress.stage}: {cause}", "ERROR")
+        finally:
+            record = replace(record, end_time=now(), message=record.message or STOP_MESSAGE)
+            self._append(self._ended, record)
+            note("finished", **asdict(record))
+        if failure is not None:
+            raise RunFailed(record) from failure
+        return record
+
+    def stage_entries(self) -> DataFrame:
+        """The stages that runs have reached, and a ``finished`` entry with each one's outcome."""
+        return self._read(self._stages, _STAGE_SCHEMA)
 
     def ended_runs(self) -> DataFrame:
         """The audit table: every run that succeeded or failed."""
@@ -157,19 +190,26 @@ class RunLog:
         )
         return calls.intersection(tuple(row) for row in found.collect())
 
-    def _read(self, table: Table) -> DataFrame:
-        if not table.exists():
-            return self._frame([])
+    def attempts(self, job_name: str) -> list[tuple[dict[str, Any], bool]]:
+        """Each set of parameters that a job was started with, and whether it ever succeeded."""
+        if not self._started.exists():
+            return []
+        calls = self.history().where(F.col("job_name") == job_name).groupBy("params_json")
+        outcomes = calls.agg(F.bool_or(F.col("status") == SUCCESS)).collect()
+        return [(json.loads(params), succeeded) for params, succeeded in outcomes]
+
+    def _read(self, table: Table | None, schema: pa.Schema = _SCHEMA) -> DataFrame:
+        if table is None or not table.exists():
+            return self._frame([], schema)
         self.spark.catalog.refreshTable(table.name)
         return table.read()
 
     def _append(self, table: Table, record: RunRecord) -> None:
-        table.append(self._frame([record]))
+        table.append(self._frame([asdict(record)], _SCHEMA))
         logger.info("%s %s: %s %s", record.job_name, record.run_id, record.status, record.message)
 
-    def _frame(self, records: list[RunRecord]) -> DataFrame:
-        rows = pa.Table.from_pylist([asdict(record) for record in records], _SCHEMA)
-        return self.spark.createDataFrame(rows)
+    def _frame(self, rows: list[dict], schema: pa.Schema) -> DataFrame:
+        return self.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def _counts(outcome: Any) -> dict[str, int]:

@@ -7,6 +7,7 @@ from factload.errors import (
     RepeatedNewKeys,
     SchemaMismatch,
     SettingsError,
+    TargetChanged,
     UnknownJob,
 )
 from factload.operators.columns import add_surrogate_key, remove_columns
@@ -14,6 +15,7 @@ from factload.operators.joins import lookup
 from factload.operators.merge import Merge, MergeRules, merge_frame
 from factload.operators.new_records import new_records
 from factload.operators.versions import latest_per_key
+from factload.plans.dimensions import history_load, replace_groups
 from factload.plans.jobs import load_job, run_job
 from factload.plans.loads import (
     backfill_load,
@@ -30,7 +32,7 @@ from factload.plans.spec import LoadSpec
 from factload.plans.steps import Step, run_by_month, run_steps
 from factload.plans.validated import Validation, validated_load
 from factload.session import build_session
-from factload.sinks.opening import attach_table, open_for_merges, open_table
+from factload.sinks.opening import adopt_table, attach_table, open_table
 from factload.sinks.partitioning import Partitioning
 from factload.sinks.table import Period, Table
 from factload.sources.sql import sql_source
@@ -52,14 +54,17 @@ __all__ = [
     "SettingsError",
     "Step",
     "Table",
+    "TargetChanged",
     "UnknownJob",
     "Validation",
     "add_surrogate_key",
+    "adopt_table",
     "attach_table",
     "backfill_load",
     "build_session",
     "full_load",
     "high_water_mark_load",
+    "history_load",
     "incremental_load",
     "latest_per_key",
     "load_job",
@@ -67,9 +72,9 @@ __all__ = [
     "merge_frame",
     "merge_into",
     "new_records",
-    "open_for_merges",
     "open_table",
     "remove_columns",
+    "replace_groups",
     "run_by_month",
     "run_job",
     "run_steps",

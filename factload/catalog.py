@@ -6,7 +6,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,6 +29,8 @@ _OUTGOING = "__outgoing"
 _MASK = "*********(redacted)"
 _OWN_PREFIX = "factload."
 
+_WITH_SUBFOLDERS = "'recursiveFileLookup' = 'true'"
+
 
 @dataclass(frozen=True)
 class TableDetails:
@@ -95,35 +97,30 @@ def register_parquet(
     name: str,
     location: str,
     schema: StructType,
-    partition_columns: Sequence[str] = (),
     properties: Mapping[str, str] | None = None,
     comment: str | None = None,
 ) -> None:
-    """Create an external table over Parquet files. No file is read, written or owned by it.
+    """Create an external table over the Parquet files in ``location`` and all its subfolders.
 
-    Without partition columns, the table takes in all subfolders of ``location``. With them it
-    starts empty, and shows only the partitions that are then added to the catalog.
+    No file is read, written or owned by it.
     """
-    clauses = [f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"]
-    if partition_columns:
-        clauses.append(f"PARTITIONED BY ({', '.join(map(quote, partition_columns))})")
-    else:
-        clauses.append("OPTIONS (recursiveFileLookup 'true')")
-    clauses.append(f"LOCATION {sql_text(location)}")
+    clauses = [
+        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet",
+        f"OPTIONS ({_WITH_SUBFOLDERS}) LOCATION {sql_text(location)}",
+    ]
     if comment:
         clauses.append(f"COMMENT {sql_text(comment)}")
-    pairs = []
-    for key, value in (properties or {}).items():
-        if value == _MASK:
-            logger.warning("The table property %s is masked, and has to be set again.", key)
-        else:
-            stored = value.encode().hex() if key.startswith(_OWN_PREFIX) else value
-            pairs.append(f"{sql_text(key)} = {sql_text(stored)}")
-    if pairs:
-        clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
+    if pairs := _property_list(properties or {}):
+        clauses.append(f"TBLPROPERTIES ({pairs})")
     spark.sql(" ".join(clauses))
 
 
+def take_in_subfolders(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
+    """Make a Parquet table read its location's subfolders too, and give it some properties."""
+    spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ({_WITH_SUBFOLDERS})")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_property_list(properties)})")
+
+
 def exchange(spark: SparkSession, name: str, successor: str) -> None:
     """Let the finished table ``successor`` take the place of the table ``name``.
 
@@ -155,5 +152,16 @@ def settle(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {outgoing}")
 
 
+def _property_list(properties: Mapping[str, str]) -> str:
+    pairs = []
+    for key, value in properties.items():
+        if value == _MASK:
+            logger.warning("The table property %s is masked, and has to be set again.", key)
+        else:
+            stored = value.encode().hex() if key.startswith(_OWN_PREFIX) else value
+            pairs.append(f"{sql_text(key)} = {sql_text(stored)}")
+    return ", ".join(pairs)
+
+
 def _rename(spark: SparkSession, name: str, new_name: str) -> None:
     spark.sql(f"ALTER TABLE {name} RENAME TO {quote(split_name(new_name)[1])}")

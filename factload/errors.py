@@ -18,6 +18,10 @@ class SchemaMismatch(LoadError):
     """Rows lack a column that is needed, or have one that their destination cannot take."""
 
 
+class TargetChanged(LoadError):
+    """Something else wrote to a table while a load was working from its earlier rows."""
+
+
 class CallRefused(LoadError):
     """A job call was malformed, so no run was started."""
 

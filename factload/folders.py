@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,13 +40,45 @@ def existing(spark: SparkSession, path: str) -> str:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob ``pattern``, in order of their names."""
     file_system, located = _locate(spark, pattern)
-    return sorted(entry.getPath().toString() for entry in file_system.globStatus(located) or [])
+    return _paths(spark, file_system.globStatus(located))
+
+
+def listing(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in the folder ``path``, in order."""
+    file_system, located = _locate(spark, path)
+    entries = file_system.listStatus(located) if file_system.exists(located) else None
+    return [found.rpartition("/")[2] for found in _paths(spark, entries)]
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever something is put into the folder ``path`` or taken out."""
+    return hashlib.sha256("/".join([path, *listing(spark, path)]).encode()).hexdigest()
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a folder to ``destination``, which must not exist yet."""
+    file_system, located = _locate(spark, source)
+    _, target = _locate(spark, destination)
+    if file_system.exists(target):
+        raise FileExistsError(destination)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(located, target):
+        raise OSError(f"Could not move {source} to {destination}.")
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The sorted paths of some entries, fetched from the JVM in one piece."""
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(joined.split("\0"))
 
 
 class OwnFolder:
     """A folder with a fresh random name, which only this process has ever written to.
 
-    Such folders are the only ones that the library moves things out of, or deletes.
+    Such folders are the only ones that the library deletes.
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
@@ -55,13 +88,7 @@ class OwnFolder:
 
     def move_out(self, child: str, destination: str) -> None:
         """Rename the subfolder ``child`` to ``destination``, which must not exist yet."""
-        file_system, source = _locate(self._spark, f"{self.path}/{child}")
-        _, target = _locate(self._spark, destination)
-        if file_system.exists(target):
-            raise FileExistsError(destination)
-        file_system.mkdirs(target.getParent())
-        if not file_system.rename(source, target):
-            raise OSError(f"Could not move {self.path}/{child} to {destination}.")
+        move(self._spark, f"{self.path}/{child}", destination)
 
     def discard(self) -> None:
         """Delete the folder with whatever was written to it."""

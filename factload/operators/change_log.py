@@ -55,14 +55,24 @@ class Undo:
 
     def rows(self) -> DataFrame:
         """The target's rows as they were before the changes."""
+        return self.untouched(self.target).unionByName(self.restored_rows())
+
+    def touched(self, stored: DataFrame) -> DataFrame:
+        """Those of the ``stored`` rows that the changes added or removed copies of."""
+        return lookup(stored, self.ledger, self.target.columns, "left_semi", null_safe=True)
+
+    def untouched(self, stored: DataFrame) -> DataFrame:
+        """All other ``stored`` rows."""
+        return lookup(stored, self.ledger, self.target.columns, "left_anti", null_safe=True)
+
+    def restored_rows(self) -> DataFrame:
+        """What stood in place of the touched rows before the changes."""
         names, copies = self.target.columns, F.col("_copies")
         first_of_lot = F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_LOT)))
         lots = self.ledger.where(copies > 0).withColumn("_first", first_of_lot)
         last_of_lot = F.least(F.col("_first") + (_COPIES_PER_LOT - 1), copies)
-        restored = (
+        return (
             lots.repartition(*columns(names), "_first")
             .withColumn("_copy", F.explode(F.sequence("_first", last_of_lot)))
             .select(columns(names))
         )
-        untouched = lookup(self.target, self.ledger, names, "left_anti", null_safe=True)
-        return untouched.unionByName(restored)

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factload.functions.comparisons import differs
+from factload.functions.comparisons import differs, holds
 from factload.functions.keys import is_complete
 from factload.functions.names import as_names, column, columns
 from factload.operators.joins import lookup
 from factload.operators.ordered import OrderedGroups, largest_group, running_min
 from factload.operators.versions import latest_per_key
+from factload.scratch import materialize
 
 # Up to this many versions per key, testing each one is cheaper than sorting the facts.
 _FEW_VERSIONS = 64
@@ -44,6 +45,36 @@ def validity_periods(
     )
 
 
+def further_periods(
+    history: DataFrame,
+    versions: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    tracked: Sequence[str],
+) -> DataFrame:
+    """The ``validity_periods`` with which ``versions`` continue a stored ``history``.
+
+    A version counts if it took effect after every stored period of its key began, and before none
+    ended. The first starts no period if the key has open periods that all agree with it.
+    """
+    key, order_by, tracked = as_names(key), as_names(order_by), as_names(tracked)
+    time, open_state = column(order_by[0]), F.when(F.isnull("valid_to"), F.struct(*columns(tracked)))
+    stored = history.groupBy(columns(key)).agg(
+        F.max("valid_from").alias("_began"),
+        F.max("valid_to").alias("_ended"),
+        F.when(F.min(open_state) == F.max(open_state), F.min(open_state)).alias("_state"),
+    )
+    covered = holds((time <= F.col("_began")) | (time < F.col("_ended")))
+    later = lookup(versions, stored, key).where(~covered).select(columns(versions.columns))
+    # The open state goes in front as a version of its own, and is taken out again afterwards.
+    standing = stored.where(F.col("_state").isNotNull()).select(
+        *columns(key), F.col("_began").alias(order_by[0]), "_state.*", F.lit(True).alias("_stored")
+    )
+    timeline = materialize(later.unionByName(standing, allowMissingColumns=True))
+    periods = validity_periods(timeline, key, order_by, tracked)
+    return periods.where(F.isnull("_stored")).drop("_stored")
+
+
 def lookup_as_of(
     facts: DataFrame,
     versions: DataFrame,

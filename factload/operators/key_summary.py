@@ -44,6 +44,11 @@ def extend_summary(summary: DataFrame, rows: DataFrame, key: StructType) -> Data
     return _combine(summary.unionByName(_bits(rows, key, block_count)))
 
 
+def capacity_of(summary: DataFrame) -> int:
+    """The number of keys that ``summary`` was sized for."""
+    return (_block_count(summary) or 0) * _KEYS_PER_BLOCK
+
+
 def screen(batch: DataFrame, summary: DataFrame, key: StructType) -> DataFrame:
     """``batch`` with ``maybe_known``, which is false only if the key is surely not summarized."""
     blocks = summary.select(F.col("block").alias("_block"), F.struct(*_WORDS).alias("_words"))

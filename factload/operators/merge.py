@@ -180,6 +180,14 @@ class Merge:
         )
         return self._paired().select(*self._values_after(), action.alias(ACTION))
 
+    def outcomes(self, *group_by: str) -> DataFrame:
+        """The numbers of ``stored_rows``, and of ``updated_rows`` and ``unchanged_rows`` in them."""
+        counts = [
+            F.count_if(F.col(ACTION) == action).alias(f"{action}_rows")
+            for action in (UPDATED, UNCHANGED)
+        ]
+        return self.stored_rows().groupBy(*group_by).agg(F.count("*").alias("stored_rows"), *counts)
+
     def inserted_rows(self) -> DataFrame:
         """The rows that the merge adds, in the target's schema."""
         rules = self.rules

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from factload.functions.keys import is_complete
 from factload.functions.names import as_names, columns
@@ -15,25 +14,6 @@ from factload.operators.versions import latest_per_key
 from factload.session import fits_broadcast
 
 
-def within_key_range(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``target`` less the rows in which an integer key part lies outside its range in ``batch``.
-
-    The ranges are fetched, so that they reach the scan as constants. Where ids grow with time, it
-    then skips most of the target's files by their statistics.
-    """
-    sides = zip(target.select(columns(key)).schema, batch.select(columns(key)).schema)
-    ids = [
-        stored.name
-        for stored, given in sides
-        if isinstance(stored.dataType, IntegralType) and isinstance(given.dataType, IntegralType)
-    ]
-    if ids:
-        ranges = batch.agg(*[F.array(F.min(part), F.max(part)) for part in columns(ids)]).first()
-        for part, (least, greatest) in zip(columns(ids), ranges):
-            target = target.where(part.isNull() | part.between(least, greatest))
-    return target
-
-
 def stored_keys(
     target: DataFrame, batch: DataFrame, key: Sequence[str], null_safe: bool = False
 ) -> DataFrame:
@@ -66,6 +46,19 @@ def new_records(
     return lookup(batch, known, key, "left_anti", null_safe)
 
 
+def counted_new_records(
+    batch: DataFrame, target: DataFrame, key: Sequence[str], null_safe: bool, seen: Observation
+) -> DataFrame:
+    """Like ``new_records``. Writing them also tells ``seen`` how many ``rows`` the batch has.
+
+    They are counted after the last shuffle, in the stage that writes, since Spark would count the
+    rows of an earlier stage again if it had to repeat it.
+    """
+    known = stored_keys(target, batch, key, null_safe).distinct().withColumn("_known", F.lit(True))
+    marked = lookup(batch, known, key, null_safe=null_safe).observe(seen, F.count("*").alias("rows"))
+    return marked.where(F.isnull("_known")).drop("_known")
+
+
 def one_per_new_key(
     batch: DataFrame, target: DataFrame, key: Sequence[str], latest_by: Sequence[str] = ()
 ) -> DataFrame:

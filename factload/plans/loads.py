@@ -7,38 +7,42 @@ its error and leaves the target as it was.
 from __future__ import annotations
 
 from contextlib import ExitStack
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factload.errors import LoadError, RepeatedNewKeys, SettingsError
-from factload.functions.names import column, columns, without
-from factload.operators.columns import remove_columns
-from factload.operators.key_summary import extend_summary, screen, summarize_keys
+from factload.functions.names import column, columns, require, without
+from factload.operators.columns import cast_like, remove_columns
+from factload.operators.key_ranges import KeyRanges
+from factload.operators.key_summary import capacity_of, extend_summary, screen, summarize_keys
 from factload.operators.merge import AUDIT_COLUMNS, CREATED_AT, Merge, latest_versions
-from factload.operators.new_records import new_records, repeated_keys, within_key_range
+from factload.operators.new_records import counted_new_records, new_records, repeated_keys
 from factload.plans.merges import apply_merge
+from factload.plans.progress import FILTER, NOTHING_NEW, WRITE, reach
 from factload.plans.result import LoadResult, reported
 from factload.plans.spec import LoadSpec
-from factload.scratch import materialize_counted, spooled
-from factload.session import estimated_bytes
-from factload.sinks.opening import open_table
+from factload.scratch import materialize_counted, spooled, spooled_apart
+from factload.session import input_bytes
+from factload.sinks.opening import loading, open_table
 from factload.sinks.table import Period, Table, Written
 
-# A batch counts as small if the target has this many bytes for each of its rows.
-_SMALL_BATCH_RATIO = 1000
+# A batch counts as small if its target is this many times the size of the tables it comes from.
+_SMALL_BATCH_RATIO = 4
 
 
 @reported
 def full_load(spark: SparkSession, spec: LoadSpec, load_id: str | None = None) -> LoadResult:
     """Replace the target's rows and schema with the batch, or create it, in one pass."""
-    table = open_table(spark, spec.target)
-    batch = latest_versions(spec.read_batch(spark), spec.merge_rules)
-    if spec.min_share and table.exists():
-        offered, stored = batch.count(), table.read().count()
-        if offered < spec.min_share * stored:
-            raise LoadError(f"Refused to replace the {stored} rows of {table.name} with {offered}.")
-    count = table.overwrite(spec.keyed(batch), load_id)
+    with loading(spark, spec.target) as table:
+        batch = latest_versions(spec.read_batch(spark), spec.merge_rules)
+        if spec.min_share and table.exists():
+            _refuse_if_shrunk(batch.count(), table, spec.min_share)
+        keyed = spec.keyed(batch)
+        reach(WRITE, f"Replacing the rows of {table.name}.")
+        count = table.overwrite(keyed, load_id)
     return LoadResult(table, batch_rows=count, wrote=True, inserted_rows=count)
 
 
@@ -46,27 +50,39 @@ def full_load(spark: SparkSession, spec: LoadSpec, load_id: str | None = None) -
 def incremental_load(spark: SparkSession, spec: LoadSpec, load_id: str | None = None) -> LoadResult:
     """Insert the batch rows whose natural key the target lacks. Stored rows never change.
 
-    Of the target only the key columns are read, and only new rows get a surrogate key and are
-    written. If there are none, the load succeeds and leaves the target untouched.
+    The source is run once, of the target only the key columns are read, and only new rows get a
+    surrogate key. If there are none, the load succeeds and leaves the target untouched.
     """
-    table = open_table(spark, spec.target)
-    return _insert_new(spec.read_batch(spark), table, spec, load_id)
+    with loading(spark, spec.target) as table:
+        stored = table.read()
+        batch = spec.read_batch(spark, like=stored)
+        small = input_bytes(batch) * _SMALL_BATCH_RATIO < input_bytes(stored)
+        return _insert_new(batch, table, spec, load_id, small)
 
 
 @reported
 def upsert_load(spark: SparkSession, spec: LoadSpec, load_id: str | None = None) -> LoadResult:
     """Merge the whole batch, so that corrections reach the rows that were loaded before."""
-    table = open_table(spark, spec.target)
-    merge = Merge.of(table.read(), spec.keyed(spec.read_batch(spark)), spec.merge_rules)
-    return apply_merge(merge, table, spool=True, load_id=load_id)
+    with loading(spark, spec.target) as table, ExitStack() as scratch:
+        stored, batch = table.read(), spec.read_batch(spark)
+        if spec.latest_by and not spec.null_safe_keys:
+            # Keyless rows go round the choice of versions, which would run the source twice.
+            batch, _ = scratch.enter_context(spooled(batch))
+        merge = Merge.of(stored, batch, spec.merge_rules)
+        keyed = spec.keyed(merge.batch)
+        require(keyed.columns, stored.columns, "target")
+        merge = replace(merge, batch=cast_like(keyed, stored.schema))
+        return apply_merge(merge, table, spool=True, load_id=load_id)
 
 
 @reported
 def backfill_load(spark: SparkSession, spec: LoadSpec, period: Period) -> LoadResult:
     """Reload one period: its stored rows give way to the batch's, and all other rows stay."""
-    table = open_table(spark, spec.target)
-    batch = _current_rows(spec.read_batch(spark), table, spec).where(period.contains())
-    written = table.replace_period(spec.keyed(batch), period)
+    with loading(spark, spec.target) as table:
+        batch = _current_rows(spec.read_batch(spark, like=table.read()), table, spec)
+        keyed = spec.keyed(batch.where(period.contains()))
+        reach(WRITE, f"Replacing {period.start} to {period.end} in {table.name}.")
+        written = table.replace_period(keyed, period)
     return LoadResult.of(table, written.inserted_rows, written)
 
 
@@ -79,19 +95,19 @@ def high_water_mark_load(
     Inserted rows get their ``landed_at`` value as both audit times. The mark is therefore the
     target's latest creation time, and cannot get out of step with the rows.
     """
-    table = open_table(spark, spec.target)
-    stored = table.read()
-    batch = spec.read_batch(spark)
+    with loading(spark, spec.target) as table:
+        stored = table.read()
+        batch = spec.read_batch(spark, like=stored)
 
-    # The mark is fetched first so that, as a constant, it can be pushed down to the source.
-    mark = stored.agg(F.max(CREATED_AT).cast("string")).first()[0]
-    if mark is not None:
-        mark_type = stored.schema[CREATED_AT].dataType
-        batch = batch.where(column(landed_at) > F.lit(mark).cast(mark_type))
+        # The mark is fetched first so that, as a constant, it can be pushed down to the source.
+        mark = stored.agg(F.max(CREATED_AT).cast("string")).first()[0]
+        if mark is not None:
+            mark_type = stored.schema[CREATED_AT].dataType
+            batch = batch.where(column(landed_at) > F.lit(mark).cast(mark_type))
 
-    batch = batch.withColumns({name: column(landed_at) for name in AUDIT_COLUMNS})
-    batch = remove_columns(batch, without([landed_at], [*stored.columns, *spec.latest_by]))
-    return _insert_new(batch, table, spec, load_id)
+        batch = batch.withColumns({name: column(landed_at) for name in AUDIT_COLUMNS})
+        batch = remove_columns(batch, without([landed_at], [*stored.columns, *spec.latest_by]))
+        return _insert_new(batch, table, spec, load_id, small=mark is not None)
 
 
 @reported
@@ -101,35 +117,46 @@ def screened_load(
     """An incremental load for large batches of mostly new rows.
 
     The table ``key_summary`` proves most of them new. Only the others are looked up in the target,
-    which is not shuffled if they are few. The summary notes which of the target's files it covers,
-    and is built afresh if anything else has written to the target since.
+    which is not shuffled if they are few. The summary notes which state of the target it covers. It
+    is built afresh, with room to double, if anything else has written or the target outgrows it.
     """
     if spec.null_safe_keys:
         raise SettingsError("A key summary knows only complete keys, so null parts cannot match.")
-    table, summary = open_table(spark, spec.target), open_table(spark, key_summary)
+    summary = open_table(spark, key_summary)
+    with loading(spark, spec.target) as table:
+        stored, seen = table.read(), Observation()
+        batch = spec.read_batch(spark, like=stored)
+        key = stored.select(columns(spec.natural_key)).schema
+        reach(FILTER, f"Screening the batch with {summary.name}.")
+        if summary.rows_of_load(table.state()) is None:
+            _summarize(table, summary, key)
+
+        screened = screen(batch, summary.read(), key).observe(seen, F.count("*").alias("rows"))
+        with spooled_apart(screened, "maybe_known") as rows_with:
+            surely_new = rows_with("false")
+            new = surely_new.unionByName(new_records(rows_with("true"), stored, spec.natural_key))
+            inserted = _append(new, table, spec, load_id)
+            if inserted:
+                _summarize(table, summary, key, added=surely_new)
+    return LoadResult.of(table, seen.get["rows"], Written(inserted_rows=inserted))
+
+
+def _refuse_if_shrunk(offered: int, table: Table, min_share: float) -> None:
+    stored = table.read().count()
+    if offered < min_share * stored:
+        raise LoadError(f"Refused to replace the {stored} rows of {table.name} with {offered}.")
+
+
+def _summarize(
+    table: Table, summary: Table, key: StructType, added: DataFrame | None = None
+) -> None:
+    """Extend the summary by the ``added`` rows if it has room for them, else build it afresh."""
     stored = table.read()
-    key, covered = stored.select(columns(spec.natural_key)).schema, _files_id(stored)
-    if summary.rows_of_load(covered) is None:
-        summary.overwrite(summarize_keys(stored, key, capacity=2 * stored.count()), covered)
-
-    with (
-        spooled(screen(spec.read_batch(spark), summary.read(), key)) as (batch, batch_rows),
-        spooled(batch.where("maybe_known")) as (doubtful, doubtful_rows),
-    ):
-        new = surely_new = batch.where("NOT maybe_known")
-        if doubtful_rows:
-            new = surely_new.unionByName(new_records(doubtful, stored, spec.natural_key))
-        inserted = _append(new.drop("maybe_known"), table, spec, load_id)
-        if inserted:
-            extended = extend_summary(summary.read(), surely_new, key)
-            summary.overwrite(extended, _files_id(table.read()))
-    return LoadResult.of(table, batch_rows, Written(inserted_rows=inserted))
-
-
-def _files_id(stored: DataFrame) -> str:
-    """A name for the set of files that hold a table's rows. No column is read to find it."""
-    files = stored.select(F.input_file_name().alias("file")).distinct()
-    return f"files {files.agg(F.bit_xor(F.xxhash64('file'))).first()[0]}"
+    count = stored.count()
+    if added is not None and count <= capacity_of(summary.read()):
+        summary.overwrite(extend_summary(summary.read(), added, key), table.state())
+    else:
+        summary.overwrite(summarize_keys(stored, key, capacity=2 * count), table.state())
 
 
 def _current_rows(batch: DataFrame, table: Table, spec: LoadSpec) -> DataFrame:
@@ -140,22 +167,27 @@ def _current_rows(batch: DataFrame, table: Table, spec: LoadSpec) -> DataFrame:
     return remove_columns(latest_versions(batch, spec.merge_rules), transient)
 
 
-def _insert_new(batch: DataFrame, table: Table, spec: LoadSpec, load_id: str | None) -> LoadResult:
-    stored = table.read()
-    batch_rows = batch.count()
-
+def _insert_new(
+    batch: DataFrame, table: Table, spec: LoadSpec, load_id: str | None, small: bool
+) -> LoadResult:
+    stored, seen = table.read(), Observation()
+    key, null_safe = spec.natural_key, spec.null_safe_keys
     with ExitStack() as scratch:
-        if batch_rows * _SMALL_BATCH_RATIO < estimated_bytes(stored):
+        if small:
             # The planner overestimates a join's result by far. Spooling shows it the true size, so
             # that the target is filtered by the batch's keys instead of being shuffled.
-            batch, batch_rows = scratch.enter_context(spooled(batch))
-            stored = within_key_range(stored, batch, spec.natural_key)
-        new = new_records(batch, stored, spec.natural_key, spec.null_safe_keys)
-        inserted = _append(new, table, spec, load_id) if batch_rows else 0
-    return LoadResult.of(table, batch_rows, Written(inserted_rows=inserted))
-
-
-def _append(new: DataFrame, table: Table, spec: LoadSpec, load_id: str | None) -> int:
+            batch, _ = scratch.enter_context(spooled(batch))
+            stored = KeyRanges.of(batch, key).restrict(stored, null_safe)
+        reach(FILTER, f"Dropping the rows whose key is in {table.name}.")
+        new = counted_new_records(batch, stored, key, null_safe, seen)
+        new, new_rows = scratch.enter_context(spooled(new))
+        inserted = _append(new, table, spec, load_id, known_empty=not new_rows)
+    return LoadResult.of(table, seen.get["rows"], Written(inserted_rows=inserted))
+
+
+def _append(
+    new: DataFrame, table: Table, spec: LoadSpec, load_id: str | None, known_empty: bool = False
+) -> int:
     """Give rows with new keys their surrogate keys, add them to the table, and count them."""
     new = _current_rows(new, table, spec)
     if spec.refuse_repeated_keys:
@@ -163,4 +195,10 @@ def _append(new: DataFrame, table: Table, spec: LoadSpec, load_id: str | None) -
         if count:
             message = f"Refused to load {table.name}: {count} repeated keys among the new rows."
             raise RepeatedNewKeys(message, keys, count)
-    return table.append(spec.keyed(new), load_id)
+    keyed = spec.keyed(new)
+    if known_empty:
+        require(keyed.columns, table.read().columns, "target")
+        reach(NOTHING_NEW, f"No new records for {table.name}.")
+        return table.rows_of_load(load_id) or 0
+    reach(WRITE, f"Appending the new rows to {table.name}.")
+    return table.append(keyed, load_id)

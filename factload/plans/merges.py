@@ -12,10 +12,11 @@ from factload import catalog
 from factload.errors import AmbiguousMerge, LoadError
 from factload.operators.change_log import BEFORE, CHANGE_KIND, INSERT, Undo
 from factload.operators.merge import Merge, MergeRules
+from factload.plans.progress import WRITE, reach
 from factload.plans.result import LoadResult, reported
 from factload.scratch import materialize_counted, spooled
-from factload.sinks.opening import open_table
-from factload.sinks.table import Table, Written
+from factload.sinks.opening import loading, open_table
+from factload.sinks.table import Revision, Table, Written
 
 
 @reported
@@ -41,15 +42,14 @@ def merge_into(
         change_log: A table to which the rows before and after each change are appended.
         load_id: Names this merge, in the change log too. If the target has had it, it is skipped.
     """
-    table = open_table(batch.sparkSession, target)
-    merge = Merge.of(table.read(), batch, rules)
-    if change_log is None:
-        return apply_merge(merge, table, spool, load_id)
-
-    # The changes wait in a table of their own until the merge is published. So the log never shows
-    # a merge that failed, and a restart can complete the log of one that died just after its write.
-    pending = open_table(table.spark, catalog.sibling(change_log, "_pending"))
-    result = apply_merge(merge, table, spool, load_id, changes=pending)
+    with loading(batch.sparkSession, target) as table:
+        merge = Merge.of(table.read(), batch, rules)
+        if change_log is None:
+            return apply_merge(merge, table, spool, load_id)
+        # The changes wait in a table of their own until the merge is published. So the log shows no
+        # merge that failed, and a restart can complete the log of one that died after its write.
+        pending = open_table(table.spark, catalog.sibling(change_log, "_pending"))
+        result = apply_merge(merge, table, spool, load_id, changes=pending)
     changes = pending.read().where(F.col("load_id").eqNullSafe(load_id))
     open_table(table.spark, change_log).append(changes, load_id)
     return result
@@ -61,17 +61,14 @@ def undo_merge(changes: DataFrame, target: str | Table) -> LoadResult:
 
     Raises ``LoadError`` before anything is written if a row that they wrote has changed since.
     """
-    table = open_table(changes.sparkSession, target)
-    undo = Undo.of(table.read(), changes)
-    missing = undo.missing_rows()
-    if missing:
-        raise LoadError(f"Refused to undo: {missing} logged rows are no longer in {table.name}.")
-
     kind = F.col(CHANGE_KIND)
     counts = changes.agg(F.count("*"), F.count_if(kind == BEFORE), F.count_if(kind == INSERT))
     logged, restored, removed = counts.first()
-    if logged:
-        table.overwrite(undo.rows())
+    with loading(changes.sparkSession, target) as table:
+        undo = Undo.of(table.read(), changes)
+        if lost := undo.missing_rows():
+            raise LoadError(f"Refused to undo: {lost} logged rows are no longer in {table.name}.")
+        table.revise(Revision(undo.touched, undo.untouched, undo.restored_rows()))
     return LoadResult.of(table, logged, Written(updated_rows=restored, deleted_rows=removed))
 
 
@@ -92,6 +89,7 @@ def apply_merge(
                 _refuse_if_ambiguous(merge, table)
             merge = replace(merge, unique_keys=not repeated_keys)
 
+        reach(WRITE, f"Merging {batch_rows} batch rows into {table.name}.")
         if changes:
             label = F.lit(load_id).cast("string")
             changes.overwrite(merge.change_log().withColumn("load_id", label))

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factload.errors import LoadError
+from factload.functions import keys
 from factload.functions.keys import DEFAULT_KEY_LENGTH, is_complete
-from factload.functions.names import column, columns
+from factload.functions.names import column, columns, without
 from factload.operators.columns import add_surrogate_key
 from factload.operators.joins import lookup
 from factload.operators.new_records import new_records
 from factload.operators.versions import drop_duplicates
 from factload.plans.result import LoadResult, reported
 from factload.scratch import spooled
-from factload.sinks.opening import open_table
-from factload.sinks.table import Table, Written
+from factload.sinks.opening import loading
+from factload.sinks.table import Revision, Table, Written
 
 
 @reported
@@ -33,21 +34,21 @@ def fill_missing_lookups(
     This repairs facts that were loaded before their lookup row arrived. Only the rows with a gap
     are joined, and the table is rewritten only if some were filled; ``updated_rows`` counts them.
     """
-    table = open_table(spark, target)
-    stored = table.read()
     value = column(attribute)
     has_gap = value.isNull() & is_complete(lookup_key)
 
-    values = current.select(
-        *columns(lookup_key), value.cast(stored.schema[attribute].dataType).alias(attribute)
-    )
-    gaps = stored.where(has_gap).drop(attribute)
-    with spooled(lookup(gaps, values, lookup_key)) as (retried, _):
-        filled = retried.where(value.isNotNull()).count()
-        if not filled:
-            return LoadResult(table, stored.count(), wrote=False)
-        count = table.overwrite(stored.where(~has_gap).unionByName(retried))
-    return LoadResult(table, count, wrote=True, updated_rows=filled)
+    def fillable(rows: DataFrame) -> DataFrame:
+        return lookup(rows.where(has_gap), values, lookup_key, "left_semi")
+
+    def filled_in(rows: DataFrame) -> DataFrame:
+        gaps = rows.where(has_gap).drop(attribute)
+        return rows.where(~has_gap).unionByName(lookup(gaps, values, lookup_key))
+
+    with loading(spark, target) as table:
+        typed = value.cast(table.read().schema[attribute].dataType).alias(attribute)
+        values = current.where(value.isNotNull()).select(*columns(lookup_key), typed)
+        filled = table.revise(Revision(fillable, filled_in, decided_by=values.columns))
+    return LoadResult.of(table, table.read().count(), Written(updated_rows=filled))
 
 
 @reported
@@ -59,21 +60,22 @@ def repoint_rows(
     Each old value has at most one row. The table is rewritten only if some row refers to one;
     ``updated_rows`` counts those.
     """
-    table = open_table(spark, target)
-    stored = table.read()
     moves = moves.toDF(foreign_key, "_moved_to").where(column(foreign_key) != F.col("_moved_to"))
-    referring = stored.groupBy(column(foreign_key)).agg(F.count("*").alias("_rows"))
-    moved = lookup(referring, moves, [foreign_key], "left_semi").agg(F.sum("_rows")).first()[0]
-    if not moved:
-        return LoadResult(table, stored.count(), wrote=False)
 
-    moved_to = F.col("_moved_to").cast(stored.schema[foreign_key].dataType)
-    rows = (
-        lookup(stored, moves, [foreign_key])
-        .withColumn(foreign_key, F.coalesce(moved_to, column(foreign_key)))
-        .drop("_moved_to")
-    )
-    return LoadResult(table, table.overwrite(rows), wrote=True, updated_rows=moved)
+    def referring(rows: DataFrame) -> DataFrame:
+        return lookup(rows, moves, [foreign_key], "left_semi")
+
+    def repointed(rows: DataFrame) -> DataFrame:
+        moved_to = F.col("_moved_to").cast(rows.schema[foreign_key].dataType)
+        return (
+            lookup(rows, moves, [foreign_key])
+            .withColumn(foreign_key, F.coalesce(moved_to, column(foreign_key)))
+            .drop("_moved_to")
+        )
+
+    with loading(spark, target) as table:
+        moved = table.revise(Revision(referring, repointed, decided_by=[foreign_key]))
+    return LoadResult.of(table, table.read().count(), Written(updated_rows=moved))
 
 
 @reported
@@ -89,16 +91,21 @@ def remove_purged_rows(
     An incomplete source would take the table's rows with it. So if more than ``max_share`` of them
     would go, ``LoadError`` is raised before anything is written.
     """
-    table = open_table(spark, target)
-    stored = table.read()
-    keyed = stored.where(is_complete(natural_key))
-    per_key = keyed.groupBy(columns(natural_key)).agg(F.count("*").alias("_rows"))
-    with spooled(new_records(per_key, source, natural_key)) as (purged, _):
-        total, doomed = stored.count(), purged.agg(F.sum("_rows")).first()[0] or 0
-        if doomed > max_share * total:
-            raise LoadError(f"Refused to delete {doomed} of the {total} rows of {table.name}.")
-        if doomed:
-            table.overwrite(lookup(stored, purged, natural_key, "left_anti"))
+
+    def matching(how: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: lookup(rows, purged, natural_key, how)
+
+    with loading(spark, target) as table:
+        stored = table.read()
+        keyed = stored.where(is_complete(natural_key))
+        per_key = keyed.groupBy(columns(natural_key)).agg(F.count("*").alias("_rows"))
+        with spooled(new_records(per_key, source, natural_key)) as (purged, _):
+            total, doomed = stored.count(), purged.agg(F.sum("_rows")).first()[0] or 0
+            if doomed > max_share * total:
+                raise LoadError(f"Refused to delete {doomed} of the {total} rows of {table.name}.")
+            if doomed:
+                revision = Revision(matching("left_semi"), matching("left_anti"), None, natural_key)
+                table.revise(revision)
     return LoadResult.of(table, total, Written(deleted_rows=doomed))
 
 
@@ -114,10 +121,11 @@ def deduplicate_table(
 
     ``deleted_rows`` counts the others.
     """
-    table = open_table(spark, target)
-    stored = table.read()
-    before = stored.count()
-    after = table.overwrite(drop_duplicates(stored, natural_key, keep_first_by, keyless_identity))
+    with loading(spark, target) as table:
+        stored = table.read()
+        before = stored.count()
+        kept = drop_duplicates(stored, natural_key, keep_first_by, keyless_identity)
+        after = table.overwrite(kept)
     return LoadResult(table, before, wrote=True, deleted_rows=before - after)
 
 
@@ -130,18 +138,27 @@ def rekey_table(
     length: int = DEFAULT_KEY_LENGTH,
     keep_old_as: str | None = None,
 ) -> LoadResult:
-    """Reissue all surrogate keys. The old ones can be kept, for repointing what refers to them."""
-    table = open_table(spark, target)
-    rows = table.read()
-    if keep_old_as:
-        rows = rows.withColumn(keep_old_as, column(surrogate_key))
-    count = table.overwrite(add_surrogate_key(rows, natural_key, surrogate_key, length))
+    """Reissue all surrogate keys. The old ones can be kept, for repointing what refers to them.
+
+    Kept keys are never overwritten. If the table has the column ``keep_old_as``, a repeat of the
+    same run does nothing, and any other raises ``LoadError``.
+    """
+    with loading(spark, target) as table:
+        rows = table.read()
+        if keep_old_as and not without([keep_old_as], rows.columns):
+            wanted = keys.surrogate_key(natural_key, length)
+            if not rows.where(~column(surrogate_key).eqNullSafe(wanted)).isEmpty():
+                raise LoadError(f"Refused to overwrite the keys in {table.name}.{keep_old_as}.")
+            return LoadResult(table, rows.count(), wrote=False)
+        if keep_old_as:
+            rows = rows.withColumn(keep_old_as, column(surrogate_key))
+        count = table.overwrite(add_surrogate_key(rows, natural_key, surrogate_key, length))
     return LoadResult(table, count, wrote=True, updated_rows=count)
 
 
 @reported
 def compact_table(spark: SparkSession, target: str | Table) -> LoadResult:
     """Rewrite the small files that many appends have left as few large ones. No row changes."""
-    table = open_table(spark, target)
-    count = table.overwrite(table.read().hint("rebalance"))
+    with loading(spark, target) as table:
+        count = table.overwrite(table.read().hint("rebalance"))
     return LoadResult(table, count, wrote=True, unchanged_rows=count)

@@ -9,9 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from factload.functions.keys import DEFAULT_KEY_LENGTH, check_key_length
-from factload.functions.names import as_names, require, without
-from factload.operators.columns import add_surrogate_key
+from factload.functions.names import as_names, columns, require, without
+from factload.operators.columns import add_surrogate_key, cast_like
 from factload.operators.merge import AUDIT_COLUMNS, MergeRules
+from factload.plans.progress import KEYS, QUERY, reach
 from factload.sinks.table import Table
 from factload.sources.sql import sql_source
 
@@ -68,13 +69,23 @@ class LoadSpec:
         """This load, with a run's parameters taking precedence over its own."""
         return replace(self, params={**self.params, **params})
 
-    def read_batch(self, spark: SparkSession) -> DataFrame:
-        """The source's rows. Raises ``SchemaMismatch`` if they lack a column named here."""
+    def read_batch(self, spark: SparkSession, like: DataFrame | None = None) -> DataFrame:
+        """The source's rows. Raises ``SchemaMismatch`` if they lack a column named here.
+
+        The natural key gets the types that it has in the stored rows ``like``, so that it is
+        matched and hashed as it will be stored.
+        """
+        reach(QUERY, "Reading the source.")
         batch = self.source
         if isinstance(batch, str):
             batch = sql_source(spark, batch, self.params)
         require([*self.natural_key, *self.latest_by], batch.columns, "batch")
-        return self._with_surrogate_key(batch) if self._matches_on_surrogate_key else batch
+        if self._matches_on_surrogate_key:
+            batch = self._with_surrogate_key(batch)
+        if like is None:
+            return batch
+        require(self.natural_key, like.columns, "target")
+        return cast_like(batch, like.select(columns(self.natural_key)).schema)
 
     def keyed(self, rows: DataFrame) -> DataFrame:
         """Rows of the batch with this load's surrogate key, if it has one.
@@ -91,4 +102,5 @@ class LoadSpec:
         return bool(self.surrogate_key) and not without([self.surrogate_key], self.natural_key)
 
     def _with_surrogate_key(self, rows: DataFrame) -> DataFrame:
+        reach(KEYS, f"Deriving {self.surrogate_key} from {', '.join(self.natural_key)}.")
         return add_surrogate_key(rows, self.natural_key, self.surrogate_key, self.surrogate_length)

@@ -6,16 +6,18 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
+from operator import itemgetter
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from factload.errors import LoadError
 from factload.functions.names import column
 from factload.functions.times import month_start
 from factload.plans.runs import RunLog, RunRecord, params_text
-from factload.scratch import scratch_folder
+from factload.scratch import spooled_apart
 
 logger = logging.getLogger("factload.runs")
 
@@ -78,27 +80,48 @@ def run_by_month(
 ) -> list[RunRecord]:
     """Work off ``backlog`` with one step per calendar month of ``time_column``, oldest first.
 
-    ``load`` is given a month's rows and a load id. Each step is recorded with the parameter
-    ``month``, the month's first day, and a month recorded as finished is never loaded again.
+    ``load`` is given a month's rows and a load id. Each step is recorded with its ``month``, the
+    time ``through`` which it reaches, and the month's ``rows`` up to there. The next run takes what
+    lies beyond that time, so a month that was still filling gets a further step. If that month has
+    gained rows before it, which would never be loaded, ``LoadError`` is raised.
 
-    The backlog is computed once and filed by month, so that each step reads only its own rows.
+    Earlier months are not read again. The rest is computed once and filed by month.
     """
-    spark = backlog.sparkSession
-    folder = scratch_folder(spark, "backlog")
-    seen = Observation()
-    dated = backlog.withColumn(_MONTH, month_start(column(time_column)).cast("string"))
-    by_month = dated.observe(
-        seen, F.collect_set(_MONTH).alias("months"), F.max(F.isnull(_MONTH)).alias("gaps")
+    attempts = run_log.attempts(job_name)
+    finished = [params for params, succeeded in attempts if succeeded]
+    last = max(finished, key=itemgetter("through"), default={"through": ""})
+    time, seen = column(time_column), Observation()
+
+    def at(text: str) -> Column:
+        return F.lit(text).cast(backlog.select(time).schema[0].dataType)
+
+    def after(text: str) -> Column:
+        return time.isNull() | (time > at(text)) if text else F.lit(True)
+
+    recent = backlog.where(time.isNull() | (time >= at(last["month"]))) if finished else backlog
+    waiting = (
+        recent.withColumn(_MONTH, month_start(time).cast("string"))
+        .hint("rebalance", _MONTH)
+        .observe(seen, F.count_if(~after(last["through"])).alias("loaded"))
+        .where(after(last["through"]))
     )
-
-    def step(month: str) -> Step:
-        rows = spark.read.schema(backlog.schema).parquet(f"{folder.path}/{_MONTH}={month}")
-        return Step(job_name, partial(load, rows), {"month": month})
-
-    try:
-        by_month.write.partitionBy(_MONTH).parquet(folder.path)
-        if seen.get["gaps"]:
-            raise LoadError(f"Some backlog rows have no {time_column}, and so belong to no month.")
-        return run_steps(run_log, [step(month) for month in sorted(seen.get["months"])])
-    finally:
-        folder.discard()
+    with spooled_apart(waiting, _MONTH) as rows_of:
+        if seen.get["loaded"] > last.get("rows", 0):
+            raise LoadError(f"Rows have landed at or before {last['through']}, which is loaded.")
+        # An attempt may have died just after its write. It keeps its end, and so its load id.
+        begun = [params for params, _ in attempts if params["through"] > last["through"]]
+        ends = {params["through"]: params for params in _month_ends(rows_of("*"), time) + begun}
+        steps = []
+        for start, end in pairwise([last["through"], *sorted(ends)]):
+            rows = rows_of(ends[end]["month"]).where(after(start) & ~after(end))
+            steps.append(Step(job_name, partial(load, rows), ends[end]))
+        return run_steps(run_log, steps)
+
+
+def _month_ends(rows: DataFrame, time: Column) -> list[dict[str, Any]]:
+    months = rows.groupBy(month_start(time).cast("string").alias("month"))
+    ends = months.agg(F.max(time).cast("string").alias("through"), F.count("*").alias("rows"))
+    found = [row.asDict() for row in ends.collect()]
+    if any(end["month"] is None for end in found):
+        raise LoadError("Some backlog rows have no time, and so belong to no month.")
+    return found

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from factload.functions.names import without
 from factload.operators.columns import remove_columns
+from factload.operators.new_records import new_records
 from factload.operators.triage import INSERTED, OUTCOME, REASON, REJECTED, triage
+from factload.plans.progress import FILTER, WRITE, reach
 from factload.plans.result import LoadResult, reported
 from factload.plans.spec import LoadSpec
-from factload.sinks.opening import open_table
+from factload.sinks.opening import loading, open_table
 from factload.sinks.table import Table, Written
 
 
@@ -26,12 +28,15 @@ class Validation:
         quarantine: The table to which rejected rows are appended.
         ledger: The table that is replaced by all batch rows, with ``reason`` and ``outcome``.
         quarantined: What to keep of a rejected row; by default all columns and the reason.
+        identity: The kept columns that identify a source row. A row that the quarantine has from
+            an earlier run is then not added again.
     """
 
     faults: Mapping[str, Column]
     quarantine: str | Table
     ledger: str | Table
     quarantined: Sequence[Column | str] = ("*",)
+    identity: Sequence[str] = ()
 
 
 @reported
@@ -44,21 +49,29 @@ def validated_load(
     judged once, into the ledger, so quarantine and target cannot disagree with it. A restart with
     the same ``load_id`` goes on from those verdicts.
     """
-    table = open_table(spark, spec.target)
     ledger = open_table(spark, validation.ledger)
-    stored = table.read()
-    batch = spec.read_batch(spark)
-    batch_rows = ledger.rows_of_load(load_id)
-    if batch_rows is None:
-        verdicts = triage(batch, stored, spec.merge_rules, validation.faults)
-        batch_rows = ledger.overwrite(verdicts, load_id)
+    with loading(spark, spec.target) as table:
+        stored = table.read()
+        batch = spec.read_batch(spark, like=stored)
+        reach(FILTER, f"Judging the batch rows, into {ledger.name}.")
+        batch_rows = ledger.rows_of_load(load_id)
+        if batch_rows is None:
+            verdicts = triage(batch, stored, spec.merge_rules, validation.faults)
+            batch_rows = ledger.overwrite(verdicts, load_id)
 
-    judged = ledger.read()
-    rejected = judged.where(F.col(OUTCOME) == REJECTED).drop(OUTCOME)
-    quarantine = open_table(spark, validation.quarantine)
-    quarantine.append(rejected.select(*validation.quarantined), load_id)
-
-    for_checks_only = [REASON, OUTCOME, *without(batch.columns, stored.columns)]
-    accepted = remove_columns(judged.where(F.col(OUTCOME) == INSERTED), for_checks_only)
-    inserted = table.append(spec.keyed(accepted), load_id)
+        judged = ledger.read()
+        _set_aside(judged.where(F.col(OUTCOME) == REJECTED).drop(OUTCOME), validation, load_id)
+        for_checks_only = [REASON, OUTCOME, *without(batch.columns, stored.columns)]
+        accepted = remove_columns(judged.where(F.col(OUTCOME) == INSERTED), for_checks_only)
+        keyed = spec.keyed(accepted)
+        reach(WRITE, f"Appending the accepted rows to {table.name}.")
+        inserted = table.append(keyed, load_id)
     return LoadResult.of(table, batch_rows, Written(inserted_rows=inserted))
+
+
+def _set_aside(rejected: DataFrame, validation: Validation, load_id: str | None) -> None:
+    quarantine = open_table(rejected.sparkSession, validation.quarantine)
+    rows = rejected.select(*validation.quarantined)
+    if validation.identity and quarantine.exists():
+        rows = new_records(rows, quarantine.read(), validation.identity, null_safe=True)
+    quarantine.append(rows, load_id)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from factload.folders import OwnFolder
+from factload.folders import OwnFolder, matching
 from factload.session import shared_folder
 
 
@@ -41,6 +41,27 @@ def spooled(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         folder.discard()
 
 
+@contextmanager
+def spooled_apart(rows: DataFrame, name: str) -> Iterator[Callable[[str], DataFrame]]:
+    """``rows`` filed by the column ``name`` for the length of a block, as a function of its text.
+
+    Each value's rows are read alone, without that column, and the planner knows their true size.
+    The text ``*`` stands for all values.
+    """
+    spark, schema = rows.sparkSession, rows.drop(name).schema
+    folder = scratch_folder(spark, "spool")
+
+    def rows_with(value: str) -> DataFrame:
+        found = matching(spark, f"{folder.path}/{name}={value}")
+        return spark.read.schema(schema).parquet(*found, recursiveFileLookup=True)
+
+    try:
+        rows.write.partitionBy(name).parquet(folder.path)
+        yield rows_with
+    finally:
+        folder.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. A cache of the caller's is left alone."""

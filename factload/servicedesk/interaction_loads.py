@@ -72,7 +72,7 @@ def interaction_spec(
         natural_key=STEP_KEY,
         surrogate_key="interaction_sk",
         params={
-            "source": source or warehouse.source("interactions"),
+            "source": warehouse.resolve(source or "interactions"),
             "accounts": warehouse.source("accounts"),
         },
     )

@@ -65,11 +65,8 @@ def refresh_warehouse(
 
 
 def replay_ticket_changes(warehouse: Warehouse) -> list[RunRecord]:
-    """Merge the change feed into the ticket facts month by month, in the order it landed.
-
-    Large facts are stored in ranges of ticket ids, and a month rewrites only those it changes.
-    """
-    facts = warehouse.in_ticket_ranges("fact_tickets")
+    """Merge the change feed into the ticket facts month by month, in the order it landed."""
+    facts = warehouse.target("fact_tickets")
     rules = replace(TICKET_RULES, latest_by=CHANGE_ORDER)
 
     def merge_month(changes: DataFrame, load_id: str) -> LoadResult:

@@ -34,6 +34,7 @@ from factload.servicedesk.tables import (
 )
 from factload.servicedesk.warehouse import Warehouse
 from factload.session import configured
+from factload.sinks.opening import open_table
 from factload.streaming.loads import insert_new_keys, merge_batches
 from factload.streaming.replay import landed_files, replay, run_available
 
@@ -82,11 +83,8 @@ def new_records_writer(warehouse: Warehouse, interactions: DataFrame) -> DataStr
 
 
 def ticket_state_writer(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
-    """Keep each ticket at its latest change. The facts get two columns that say which that was.
-
-    Large facts are stored in ranges of ticket ids, and a batch rewrites only those it changes.
-    """
-    facts = warehouse.in_ticket_ranges("fact_tickets")
+    """Keep each ticket at its latest change. The facts get two columns that say which that was."""
+    facts = open_table(warehouse.spark, warehouse.target("fact_tickets"))
     facts.add_columns(changes.select("change_id", "changed_at").schema)
     keyed = changes.where(is_complete(TICKET_KEY)).select(*TICKET_KEY, *TICKET_STATE, *CHANGE_ORDER)
     rules = MergeRules(TICKET_KEY, latest_by=CHANGE_ORDER, only_newer=True)

@@ -66,6 +66,7 @@ def merge_status_and_refund(warehouse: Warehouse) -> LoadResult:
 def merge_one_desk(warehouse: Warehouse, desk: str) -> LoadResult:
     """Merge one desk's tickets. The facts are stored by desk, so no other desk's files are read."""
     facts = warehouse.divided("fact_tickets", Partitioning.by_value("desk_code"))
+    facts.arrange()
     batch = warehouse.read("tickets").where(F.col("desk_code") == desk)
     return merge_into(batch, facts, TICKET_RULES)
 

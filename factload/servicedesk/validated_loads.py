@@ -62,6 +62,7 @@ def import_ticket_lists(warehouse: Warehouse) -> LoadResult:
         quarantine=warehouse.name("rejected_ticket_imports"),
         ledger=warehouse.name(IMPORT_LEDGER),
         quarantined=["received.*", F.col(REASON).alias("bad_field")],
+        identity=["line_id"],
     )
     return validated_load(warehouse.spark, LoadSpec(lines, target, TICKET_KEY), validation)
 
@@ -80,6 +81,7 @@ def load_valid_interactions(warehouse: Warehouse) -> LoadResult:
         },
         quarantine=warehouse.name("rejected_interactions"),
         ledger=warehouse.name(INTERACTION_LEDGER),
+        identity=["record_id"],
     )
     facts = warehouse.target("fact_interactions")
     with spooled(lookup(records, accounts, "account_id")) as (batch, _):

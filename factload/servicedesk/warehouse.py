@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from factload.catalog import split_name
 from factload.functions.literals import sql_text
 from factload.operators.columns import no_rows
 from factload.plans.runs import RunLog
 from factload.scratch import scratch_folder
-from factload.servicedesk.tables import path_of, schema_of
-from factload.sinks.opening import attach_table, open_for_merges, open_table
-from factload.sinks.partitioned import without_labels
+from factload.servicedesk.tables import SCHEMAS, path_of, schema_of
+from factload.sinks.opening import attach_table, open_table
+from factload.sinks.parquet import ParquetTable
 from factload.sinks.partitioning import Partitioning
 from factload.sinks.table import Table
 from factload.sources.files import register_source
@@ -65,20 +66,26 @@ class Warehouse:
             attach_table(self.spark, name, path_of(self.data_dir, table), schema_of(table))
         return name
 
+    def resolve(self, name: str) -> str:
+        """The table that a job's parameter means. A bare name is one in this database."""
+        namespace, table = split_name(name)
+        if namespace:
+            return name
+        return self.source(table) if table in SCHEMAS else self.name(name)
+
     def read(self, table: str) -> DataFrame:
         """The rows of one of the desk's tables."""
-        return without_labels(self.spark.table(self.source(table)))
+        return self.spark.table(self.source(table))
 
     def divided(self, table: str, partitioning: Partitioning) -> Table:
-        """One of the desk's targets, which from its next write on is stored in parts."""
-        return open_table(self.spark, self.target(table), partitioning=partitioning)
-
-    def in_ticket_ranges(self, table: str) -> Table:
-        """One of the desk's targets which, once it is large, is stored in ranges of ticket ids.
+        """One of the desk's targets, which from its next write on is stored in parts.
 
-        A merge then rewrites only the ranges that it changes, which pays if its batch is small.
+        A table in a format with transactions is opened as it is, since the format lays it out.
         """
-        return open_for_merges(self.spark, self.target(table), "ticket_id")
+        opened = open_table(self.spark, self.target(table))
+        if not isinstance(opened, ParquetTable):
+            return opened
+        return open_table(self.spark, opened.name, partitioning=partitioning)
 
     def ensure(self, table: str, schema: StructType) -> Table:
         """A table that is created empty if the database lacks it."""
@@ -87,9 +94,9 @@ class Warehouse:
             opened.overwrite(no_rows(self.spark, schema))
         return opened
 
-    def run_log(self) -> RunLog:
-        """This database's run log."""
-        return RunLog(self.spark, self.name("run_log"))
+    def run_log(self, stages: bool = False) -> RunLog:
+        """This database's run log, which with ``stages`` also records each run's progress."""
+        return RunLog(self.spark, self.name("run_log"), stages)
 
     def _starts_as_files(self, name: str) -> bool:
         return self.data_dir is not None and not self.spark.catalog.tableExists(name)

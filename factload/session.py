@@ -19,11 +19,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# The library's own settings: the most rows of one group that a single task may sort, and the size
-# of the ranges into which a table is divided for repeated merges. Neither changes any result.
+# The library's own setting: the most rows of one group that a single task may sort. It changes
+# only the plan.
 MAX_GROUP_ROWS = "spark.factload.maxGroupRows"
-BYTES_PER_RANGE = "spark.factload.bytesPerRange"
-_TUNING_DEFAULTS = {MAX_GROUP_ROWS: 20_000, BYTES_PER_RANGE: 1 << 30}
+_TUNING_DEFAULTS = {MAX_GROUP_ROWS: 20_000}
 
 
 def tuning(spark: SparkSession, name: str) -> int:
@@ -62,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise SettingsError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="factload-"))
     return context.getCheckpointDir()
@@ -73,6 +72,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are made from. Joins do not inflate this figure."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from factload import catalog, folders
 from factload.errors import SettingsError
-from factload.sinks.parquet import HOME_PROPERTY, ParquetTable
-from factload.sinks.partitioned import PARTITIONING_PROPERTY, PartitionedTable
+from factload.sinks.divided import PARTITIONING_PROPERTY, DividedTable
+from factload.sinks.parquet import ADOPTED_PROPERTY, HOME_PROPERTY, ParquetTable
 from factload.sinks.partitioning import Partitioning
 from factload.sinks.table import Table
 from factload.sinks.transactional import TransactionalTable
@@ -57,9 +60,11 @@ def open_table(
             raise SettingsError(f"{name} is partitioned; say with which partitioning to load it.")
 
     home = properties.get(HOME_PROPERTY) or home or _default_home(spark, name)
-    if partitioning:
-        return PartitionedTable(spark, name, home, partitioning)
-    return ParquetTable(spark, name, home)
+    if partitioning is None:
+        return ParquetTable(spark, name, home)
+    table = DividedTable(spark, name, home, partitioning)
+    table.settle()
+    return table
 
 
 def attach_table(spark: SparkSession, name: str, path: str, schema: StructType) -> Table:
@@ -70,18 +75,26 @@ def attach_table(spark: SparkSession, name: str, path: str, schema: StructType)
     return table
 
 
-def open_for_merges(spark: SparkSession, name: str, id_column: str) -> Table:
-    """An existing table that is to take many merges, none of which should rewrite all of it.
+def adopt_table(spark: SparkSession, name: str) -> Table:
+    """Let loads append to the folder of a Parquet table that something else created.
 
-    An undivided Parquet table that has outgrown one range is divided into ranges of the integer
-    ``id_column`` by its next write. Any other table is opened as it is.
+    Without this, the first append copies the table and leaves its folder alone. Appends arrive as
+    subfolders, which Spark is told to read; other engines may have to be told too.
     """
     table = open_table(spark, name)
-    if isinstance(table, ParquetTable):
-        ranges = Partitioning.by_range(id_column, like=table.read())
-        if ranges.bounds:
-            return PartitionedTable(spark, name, table.home, ranges)
-    return table
+    if not isinstance(table, ParquetTable) or not table.exists():
+        raise SettingsError(f"{name} is not an existing Parquet table.")
+    location = folders.qualified(spark, catalog.describe(spark, name).location)
+    catalog.take_in_subfolders(spark, name, {HOME_PROPERTY: table.home, ADOPTED_PROPERTY: location})
+    return open_table(spark, name)
+
+
+@contextmanager
+def loading(spark: SparkSession, name: str | Table) -> Iterator[Table]:
+    """Open a table for a load that fails if something else writes to it meanwhile."""
+    table = open_table(spark, name)
+    with table.undisturbed():
+        yield table
 
 
 def _default_format(spark: SparkSession) -> str:

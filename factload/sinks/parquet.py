@@ -1,4 +1,4 @@
-"""Plain Parquet tables, written by staging and then publishing.
+"""Parquet tables, written by staging and then publishing.
 
 Spark will not overwrite a table that it is reading, and an overwrite that fails has already
 destroyed the old rows. So rows are first written to a new folder that no reader looks at. A single
@@ -9,160 +9,186 @@ table at it for a rewrite. Files that were published are never changed or delete
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factload import catalog, folders
+from factload.errors import TargetChanged
 from factload.folders import OwnFolder
 from factload.functions.literals import sql_text
 from factload.operators.columns import fit_to_schema
-from factload.operators.merge import ACTION, Merge
-from factload.sinks.table import Period, Table, Written, action_counts, load_label
+from factload.sinks.table import Period, Table, Written, load_label
 
-# Table property that names the folder below which all of a table's loads are written.
+# Table properties: the folder below which all of a table's loads are written, and a folder outside
+# it to which the table's owner has allowed appends.
 HOME_PROPERTY = "factload.home"
+ADOPTED_PROPERTY = "factload.adopted"
 
 
-class StagedTable(Table):
-    """What plain and partitioned Parquet tables share: a home folder, and a way to succeed."""
+class ParquetTable(Table):
+    """A table whose files lie in ``<home>/<version>/<load>/``.
+
+    An append writes only the new rows, and needs a file system that renames folders atomically.
+    Changing a stored row makes a whole new version, so large tables that get updates belong in a
+    ``DividedTable`` or in a format with transactions.
+    """
 
     def __init__(self, spark: SparkSession, name: str, home: str):
         super().__init__(spark, name)
         self.home = folders.qualified(spark, home)
-
-    def _describe(self) -> catalog.TableDetails | None:
-        return catalog.describe(self.spark, self.name)
-
-    def _register_successor(
-        self,
-        location: str,
-        schema: StructType,
-        partition_columns: Sequence[str] = (),
-        properties: Mapping[str, str] | None = None,
-    ) -> str:
-        """Register a table that is to replace this one, and return its temporary name."""
-        current = self._describe()
-        successor = catalog.sibling(self.name, f"__incoming_{uuid.uuid4().hex[:8]}")
-        inherited = current.properties if current else {}
-        catalog.register_parquet(
-            self.spark,
-            successor,
-            location,
-            schema,
-            partition_columns,
-            {**inherited, HOME_PROPERTY: self.home, **(properties or {})},
-            current.comment if current else None,
-        )
-        return successor
-
-    def _write(self, rows: DataFrame, staged: OwnFolder, path: str, *partition_by: str) -> None:
-        """Write to a ``path`` within ``staged``, and leave nothing there if that fails."""
+        self._expected_state: str | None = None
+
+    def state(self) -> str:
+        location = self._location()
+        return "missing" if location is None else folders.listing_digest(self.spark, location)
+
+    @contextmanager
+    def undisturbed(self) -> Iterator[None]:
+        if self._expected_state is not None:
+            yield
+            return
+        self._expected_state = self.state()
         try:
-            rows.write.parquet(path, partitionBy=list(partition_by) or None)
-        except Exception:
-            staged.discard()
-            raise
-
-
-class ParquetTable(StagedTable):
-    """An unpartitioned table whose files lie in ``<home>/<version>/<load>/``.
-
-    An append writes only the new rows, and needs a file system that renames folders atomically.
-    Any other write makes a whole new version, so large tables that get updates belong in a
-    ``PartitionedTable``.
-    """
+            if self.exists():
+                self.spark.catalog.refreshTable(self.name)
+            yield
+        finally:
+            self._expected_state = None
 
     def rows_of_load(self, load_id: str | None) -> int | None:
-        details = self._describe() if load_id is not None else None
-        if details is None:
-            return None
-        folder = f"{details.location}/{load_label(load_id)}"
-        if not folders.exists(self.spark, folder):
+        location = None if load_id is None else self._location()
+        folder = f"{location}/{load_label(load_id)}"
+        if location is None or not folders.exists(self.spark, folder):
             return None
-        return self.spark.read.schema(self.read().schema).parquet(folder).count()
+        return self._read_folders([folder]).count()
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
-        if not self.exists():
+        details = self._describe()
+        if details is None:
             return self.overwrite(rows, load_id)
         published = self.rows_of_load(load_id)
         if published is not None:
             return published
 
-        label = load_label(load_id)
-        staged, count = self._stage(fit_to_schema(rows, self.read().schema), label)
-        try:
-            if count:
-                location = self._own_location()
-                staged.move_out(label, f"{location}/{label}")
-                # Cached DataFrames keep lists of files that refreshing the table does not reach.
-                self.spark.catalog.refreshByPath(location)
-                self.spark.catalog.refreshTable(self.name)
-        finally:
+        label, schema = load_label(load_id), self.read().schema
+        staged = self._new_version()
+        count = self._stage(fit_to_schema(rows, schema), staged, label)
+        if not count:
             staged.discard()
+        elif self._takes_loads(details):
+            with self._publishing(staged):
+                self._move_in(staged, label, folders.qualified(self.spark, details.location))
+        else:
+            with self.undisturbed():
+                self._stage(self.read(), staged, load_label(None))
+                self._point_at(staged, schema)
         return count
 
     def overwrite(self, rows: DataFrame, load_id: str | None = None) -> int:
-        staged, count = self._stage(rows, load_label(load_id))
-        self._publish(staged, rows.schema)
+        with self.undisturbed():
+            staged = self._new_version()
+            count = self._stage(rows, staged, load_label(load_id))
+            self._point_at(staged, rows.schema)
         return count
 
-    def merge(self, merge: Merge, load_id: str | None = None) -> Written:
-        actions = Observation()
-        rows = merge.all_rows().observe(actions, *action_counts()).drop(ACTION)
-        staged, _ = self._stage(rows, load_label(load_id))
-        written = Written(**actions.get)
-        if written.changed_anything:
-            self._publish(staged, merge.target.schema)
-        else:
-            staged.discard()
-        return written
-
     def replace_period(self, rows: DataFrame, period: Period) -> Written:
-        stored = self.read()
-        total, deleted = stored.agg(F.count("*"), F.count_if(period.contains())).first()
-        incoming = fit_to_schema(rows, stored.schema).where(period.contains())
-        count = self.overwrite(stored.where(~period.contains()).unionByName(incoming))
+        with self.undisturbed():
+            stored = self.read()
+            total, deleted = stored.agg(F.count("*"), F.count_if(period.contains())).first()
+            incoming = fit_to_schema(rows, stored.schema).where(period.contains())
+            if not deleted:
+                return Written(inserted_rows=self.append(incoming))
+            count = self.overwrite(stored.where(~period.contains()).unionByName(incoming))
         return Written(inserted_rows=count - (total - deleted), deleted_rows=deleted)
 
     def unused_folders(self) -> list[str]:
-        """Superseded versions and leftovers of killed loads, for a retention job to remove.
+        """Superseded files and leftovers of killed loads, for a retention job to remove.
 
         Ask only while no load is running, since the folder that it is staging would be listed.
         """
-        details = self._describe()
-        in_use = folders.qualified(self.spark, details.location) if details else None
-        found = folders.matching(self.spark, f"{self.home}/version-*")
+        in_use, found = self._location(), folders.matching(self.spark, f"{self.home}/version-*")
         return [folder for folder in found if folder != in_use]
 
-    def _stage(self, rows: DataFrame, label: str) -> tuple[OwnFolder, int]:
-        """Write ``rows`` as the only load of a new version, counting them on the way.
+    def _describe(self) -> catalog.TableDetails | None:
+        return catalog.describe(self.spark, self.name)
+
+    def _location(self) -> str | None:
+        details = self._describe()
+        return details and folders.qualified(self.spark, details.location)
+
+    def _read_folders(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.read().schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _layout(self) -> dict[str, str]:
+        """The table properties that say how this object stores rows."""
+        return {HOME_PROPERTY: self.home}
+
+    def _has_layout(self, details: catalog.TableDetails | None) -> bool:
+        return details is not None and self._layout().items() <= details.properties.items()
+
+    def _takes_loads(self, details: catalog.TableDetails | None) -> bool:
+        """Whether a load may be added to the present folder. If not, the rows have to be copied."""
+        if not self._has_layout(details):
+            return False
+        location = folders.qualified(self.spark, details.location)
+        adopted = location == details.properties.get(ADOPTED_PROPERTY)
+        return adopted or location.startswith(f"{self.home}/version-")
+
+    def _new_version(self) -> OwnFolder:
+        return OwnFolder(self.spark, self.home, "version-")
+
+    def _stage(self, rows: DataFrame, staged: OwnFolder, label: str) -> int:
+        """Write ``rows`` as a load of the version ``staged``, counting them on the way.
 
         The count is taken in the write's own stage, where Spark counts a retried task once.
         """
-        staged = OwnFolder(self.spark, self.home, "version-")
         seen = Observation()
-        counted = rows.observe(seen, F.count("*").alias("rows"))
-        self._write(counted, staged, f"{staged.path}/{label}")
-        return staged, seen.get["rows"]
+        self._write(rows.observe(seen, F.count("*").alias("rows")), staged, label)
+        return seen.get["rows"]
 
-    def _publish(self, version: OwnFolder, schema: StructType) -> None:
-        details = self._describe()
-        if details and HOME_PROPERTY in details.properties and self._has_schema(schema):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(version.path)}")
-        else:
-            successor = self._register_successor(version.path, schema)
+    def _write(self, rows: DataFrame, staged: OwnFolder, label: str, *partition_by: str) -> None:
+        """Write a folder within ``staged``, and leave nothing there if that fails."""
+        try:
+            rows.write.parquet(f"{staged.path}/{label}", partitionBy=list(partition_by) or None)
+        except Exception:
+            staged.discard()
+            raise
+
+    @contextmanager
+    def _publishing(self, staged: OwnFolder) -> Iterator[None]:
+        watched = self._expected_state is not None
+        if watched and self.state() != self._expected_state:
+            staged.discard()
+            raise TargetChanged(f"Something else wrote to {self.name} during the load.")
+        yield
+        if watched:
+            self._expected_state = self.state()
+
+    def _move_in(self, staged: OwnFolder, label: str, location: str) -> None:
+        try:
+            staged.move_out(label, f"{location}/{label}")
+        finally:
+            staged.discard()
+        # Cached DataFrames keep lists of files that refreshing the table does not reach.
+        self.spark.catalog.refreshByPath(location)
+        self.spark.catalog.refreshTable(self.name)
+
+    def _point_at(self, version: OwnFolder, schema: StructType) -> None:
+        with self._publishing(version):
+            current = self._describe()
+            if self._has_layout(current) and self._has_schema(schema):
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(version.path)}")
+                return
+            successor = catalog.sibling(self.name, f"__incoming_{uuid.uuid4().hex[:8]}")
+            properties = {**(current.properties if current else {}), **self._layout()}
+            comment = current and current.comment
+            catalog.register_parquet(self.spark, successor, version.path, schema, properties, comment)
             catalog.exchange(self.spark, self.name, successor)
 
     def _has_schema(self, schema: StructType) -> bool:
         return self.read().schema.simpleString() == schema.simpleString()
-
-    def _own_location(self) -> str:
-        """The folder of the current version. Rows that lie in someone else's are copied first."""
-        location = folders.qualified(self.spark, self._describe().location)
-        if location.startswith(f"{self.home}/version-"):
-            return location
-        self.overwrite(self.read())
-        return self._describe().location

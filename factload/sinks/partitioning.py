@@ -1,39 +1,36 @@
 """Ways to divide a table, so that a load rewrites only the parts that it changes.
 
-A row's part is a label derived from one of its columns. The column itself stays in the files:
-as a folder name, null and the empty string would become one, and case might be lost.
+A row's part is a label derived from one of its columns, and names the folder that the row lies in.
+The column itself stays in the files: as a folder name, null and the empty string would become one,
+and case might be lost. The label is no column of the table.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from factload.functions.names import column
 from factload.functions.times import month_label
-from factload.session import BYTES_PER_RANGE, estimated_bytes, tuning
 
+# Every part is a folder in every load, and a load lists the labels of those that it touches.
+MAX_PARTS = 5000
 _NULL_LABEL = "_null"
 
-# Beyond this, ranges grow instead: every one of them is an entry in the catalog.
-_MAX_RANGES = 4096
-
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is divided. Build it with ``by_value``, ``by_month`` or ``by_range``."""
+    """How a table is divided. Build it with ``by_value`` or ``by_month``."""
 
     kind: str
     column: str
-    bounds: tuple[int, ...] = ()
 
     @classmethod
     def by_value(cls, name: str) -> Partitioning:
-        """One part for each value of a column that has few of them."""
+        """One part for each value of a column that has no more than ``MAX_PARTS`` of them."""
         return cls("value", name)
 
     @classmethod
@@ -41,49 +38,22 @@ class Partitioning:
         """One part for each calendar month of a date or timestamp."""
         return cls("month", name)
 
-    @classmethod
-    def by_range(cls, name: str, like: DataFrame) -> Partitioning:
-        """Ranges of an integer id that hold equal shares of the rows ``like``.
-
-        There is about one range per gigabyte, unless the session says otherwise. Where ids grow
-        with time and mostly recent rows change, merges leave the older ranges alone.
-        """
-        wanted = math.ceil(estimated_bytes(like) / tuning(like.sparkSession, BYTES_PER_RANGE))
-        ranges = min(wanted, _MAX_RANGES)
-        shares = [step / ranges for step in range(1, ranges)]
-        bounds = shares and like.agg(F.percentile_approx(column(name), shares)).first()[0]
-        return cls("range", name, tuple(sorted(set(bounds or ()))))
-
     @classmethod
     def from_json(cls, text: str) -> Partitioning:
         """The partitioning that ``to_json`` described."""
-        stored = json.loads(text)
-        return cls(stored["kind"], stored["column"], tuple(stored["bounds"]))
+        return cls(**json.loads(text))
 
     def to_json(self) -> str:
         """A description to keep in a table property."""
         return json.dumps(asdict(self))
 
-    def label(self, value: Column | None = None) -> Column:
-        """The part that a row, or else the given ``value``, belongs to. Never null."""
-        value = column(self.column) if value is None else value
+    def label(self) -> Column:
+        """The part that a row belongs to. Never null."""
+        value = column(self.column)
         if self.kind == "month":
             label = month_label(value)
-        elif self.kind == "range":
-            label = F.lpad(self._range_number(value).cast("string"), 4, "0")
         else:
             text = value.cast("string")
             plain = text.rlike(r"\A[a-z0-9-]{1,64}\z")
             label = F.when(plain, text).otherwise(F.concat(F.lit("_"), F.md5(text)))
         return F.when(value.isNull(), _NULL_LABEL).otherwise(label)
-
-    def _range_number(self, value: Column) -> Column:
-        """How many bounds are not above ``value``, found by bisection."""
-        bounds = F.lit(list(self.bounds)).cast("array<bigint>")
-        strides = [2**power for power in reversed(range(len(self.bounds).bit_length() + 1))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reaches = F.get(bounds, passed + stride - 1) <= value
-            return F.when(reaches, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)

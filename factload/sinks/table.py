@@ -6,6 +6,8 @@ import hashlib
 import re
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -15,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from factload.errors import SettingsError
 from factload.functions.literals import literal
-from factload.functions.names import column, without
-from factload.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, Merge
+from factload.functions.names import column, columns, without
+from factload.operators.merge import ACTION, Merge
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,38 @@ class Written:
         return bool(self.inserted_rows or self.updated_rows or self.deleted_rows)
 
 
+@dataclass(frozen=True)
+class Revision:
+    """A change to some of a table's rows, which can be made to any share of them at a time.
+
+    Attributes:
+        affected: Picks, from some stored rows, those that the change alters or deletes.
+        change: Gives what is to be stored in place of some stored rows.
+        added: Further rows to store.
+        decided_by: The only columns that ``affected`` looks at, if they are few. Rows that agree in
+            them are counted before they are tested, so that a hot key is tested once.
+    """
+
+    affected: Callable[[DataFrame], DataFrame]
+    change: Callable[[DataFrame], DataFrame]
+    added: DataFrame | None = None
+    decided_by: Sequence[str] = ()
+
+    def count_affected(self, stored: DataFrame, *group_by: str) -> DataFrame:
+        """The number of affected rows among ``stored``, for each group that has some."""
+        if self.decided_by:
+            alike = stored.groupBy(*columns(self.decided_by), *group_by)
+            weighted = alike.agg(F.count("*").alias("_alike"))
+        else:
+            weighted = stored.withColumn("_alike", F.lit(1))
+        return self.affected(weighted).groupBy(*group_by).agg(F.sum("_alike"))
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The rows that take the place of ``stored``, which include all affected ones."""
+        changed = self.change(stored)
+        return changed if self.added is None else changed.unionByName(self.added)
+
+
 class Table(ABC):
     """A named table that one load at a time writes to.
 
@@ -83,6 +117,51 @@ class Table(ABC):
             definitions = StructType(missing).toNullable().toDDL()
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({definitions})")
 
+    def state(self) -> str:
+        """A text that changes with every write to the table. No column is read to find it."""
+        files = self.read().select(F.input_file_name().alias("file")).groupBy("file").count()
+        return str(files.agg(F.bit_xor(F.xxhash64("file", "count"))).first()[0])
+
+    def undisturbed(self) -> AbstractContextManager[None]:
+        """A block in which to read the table and write what follows from its rows.
+
+        A Parquet table is compared with its state at the start just before anything is published,
+        and ``TargetChanged`` is raised if another writer was at work. That leaves only the moment
+        of publishing unguarded; it is no lock. Formats with transactions do their own checking.
+        """
+        return nullcontext()
+
+    def arrange(self) -> None:
+        """Store the rows in the layout that the table was opened with, if it has one."""
+
+    def merge(self, merge: Merge, load_id: str | None = None) -> Written:
+        """Apply a merge whose target is this table and whose batch is not ambiguous.
+
+        Key and compared columns are read first. Unless a stored row changes, nothing is rewritten.
+        """
+        with self.undisturbed():
+            stored, updated, unchanged = merge.outcomes().first()
+            if updated:
+                inserted = self._write_merged(merge, load_id) - stored
+            else:
+                inserted = self.append(merge.inserted_rows(), load_id)
+        return Written(inserted, updated, unchanged)
+
+    def revise(self, revision: Revision) -> int:
+        """Return the number of rows that ``revision`` affects. With none, nothing is rewritten."""
+        with self.undisturbed():
+            stored = self.read()
+            count = revision.count_affected(stored).first()[0] or 0
+            if count:
+                self.overwrite(revision.applied_to(stored))
+            elif revision.added is not None:
+                self.append(revision.added)
+        return count
+
+    def _write_merged(self, merge: Merge, load_id: str | None) -> int:
+        """Store the outcome of a merge that updates rows, and return the new row count."""
+        return self.overwrite(merge.all_rows().drop(ACTION), load_id)
+
     @abstractmethod
     def rows_of_load(self, load_id: str | None) -> int | None:
         """How many rows that load wrote, or ``None`` if it has not been published.
@@ -101,23 +180,11 @@ class Table(ABC):
     def overwrite(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Replace rows and schema, and return the new row count. ``rows`` may read this table."""
 
-    @abstractmethod
-    def merge(self, merge: Merge, load_id: str | None = None) -> Written:
-        """Apply a merge whose target is this table and whose batch is not ambiguous."""
-
     @abstractmethod
     def replace_period(self, rows: DataFrame, period: Period) -> Written:
         """Delete the stored rows of ``period`` and insert those of ``rows`` that lie in it."""
 
 
-def action_counts() -> list[Column]:
-    """Aggregates over a merge's rows, named like the fields of ``Written``."""
-    return [
-        F.count_if(F.col(ACTION) == action).alias(f"{action}_rows")
-        for action in (INSERTED, UPDATED, UNCHANGED)
-    ]
-
-
 def load_label(load_id: str | None) -> str:
     """A short name for a load that is safe in paths and DDL; a random one without an id."""
     if load_id is None:

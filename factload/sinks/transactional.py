@@ -16,7 +16,7 @@ from factload.functions.names import quote
 from factload.operators.columns import fit_to_schema
 from factload.operators.merge import Merge
 from factload.scratch import cached
-from factload.sinks.table import Period, Table, Written, action_counts
+from factload.sinks.table import Period, Table, Written
 
 # Table property that records the latest load that came with an id.
 LAST_LOAD_PROPERTY = "factload.last_load"
@@ -59,11 +59,7 @@ class TransactionalTable(Table):
         self._record(load_id, count)
         return count
 
-    def merge(self, merge: Merge, load_id: str | None = None) -> Written:
-        written = Written(**merge.all_rows().agg(*action_counts()).first().asDict())
-        if not written.changed_anything:
-            return written
-
+    def _write_merged(self, merge: Merge, load_id: str | None) -> int:
         def stored(name: str) -> Column:
             return F.col(f"{self.name}.{quote(name)}")
 
@@ -87,8 +83,9 @@ class TransactionalTable(Table):
             .insert(assignments(merge.inserted_values(incoming)))
             .merge()
         )
-        self._record(load_id, written.inserted_rows + written.updated_rows)
-        return written
+        count = self.read().count()
+        self._record(load_id, count)
+        return count
 
     def replace_period(self, rows: DataFrame, period: Period) -> Written:
         stored = self.read()

@@ -19,8 +19,9 @@ from factload.errors import LoadError
 from factload.functions.keys import is_complete
 from factload.functions.names import as_names
 from factload.operators.columns import no_rows
+from factload.operators.key_ranges import KeyRanges
 from factload.operators.merge import MergeRules
-from factload.operators.new_records import one_per_new_key, within_key_range
+from factload.operators.new_records import one_per_new_key
 from factload.plans.merges import merge_into
 from factload.scratch import cached
 from factload.sinks.opening import open_table
@@ -53,13 +54,14 @@ def insert_new_keys(
         table.overwrite(enrich(no_rows(spark, stream.schema)))
 
     def load(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            keyless = batch.where(~complete).count()
-            if set_aside:
-                set_aside.append(batch.where(~complete), load_id)
-            elif keyless:
+        with cached(batch), table.undisturbed():
+            ranges = KeyRanges.of(batch, key)
+            keyless = ranges.keyless_rows
+            if keyless and not set_aside:
                 raise LoadError(f"{keyless} keyless rows for {table.name} have no quarantine.")
-            stored = within_key_range(table.read(), batch, key)
+            if keyless or (set_aside and not set_aside.exists()):
+                set_aside.append(batch.where(~complete), load_id)
+            stored = ranges.restrict(table.read())
             table.append(enrich(one_per_new_key(batch, stored, key, latest_by)), load_id)
 
     return _each_batch(stream, load)

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from factload import MergeRules, add_surrogate_key, latest_per_key, lookup, merge_frame, new_records
-from factload.operators.new_records import within_key_range
+from factload.operators.key_ranges import KeyRanges
+from factload.operators.new_records import counted_new_records
 from factload.scratch import materialize
 from tests.support import NO_BROADCAST, executed_plan
 
@@ -44,6 +47,28 @@ def test_a_hot_key_of_the_batch_is_split_and_that_of_the_target_reduced(skewed,
     assert "skew=true" in plan and "HashAggregate" in plan
 
 
+@pytest.mark.parametrize("partitions", ["24", "64"])
+def test_a_counted_batch_has_its_hot_lookup_key_split(skewed, configure, partitions):
+    configure({**SPLIT_EARLY, "spark.sql.shuffle.partitions": partitions})
+    batch = skewed.join(skewed.selectExpr("id AS k", "id AS looked_up"), "k", "left")
+    seen = Observation()
+    plan = executed_plan(counted_new_records(batch, skewed.where("id > 9"), ["id"], False, seen))
+    assert re.search(r"skew=true\) \[k#", plan) and seen.get["rows"] == 20_000
+
+
+def test_a_batch_is_counted_once_although_its_tasks_are_repeated(skewed, configure):
+    def lost_after_its_rows(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made to fail once")
+
+    configure(NO_BROADCAST)
+    batch, seen = skewed.mapInArrow(lost_after_its_rows, skewed.schema), Observation()
+    new = counted_new_records(batch, skewed.where("id > 9"), ["id"], False, seen)
+    plan = executed_plan(new.mapInArrow(lost_after_its_rows, new.schema))
+    assert seen.get["rows"] == 20_000 and plan.index("CollectMetrics") < plan.index("Exchange")
+
+
 def test_a_hot_key_of_a_merge_target_is_split(skewed, small_batch, configure):
     configure(SPLIT_EARLY)
     assert "skew=true" in executed_plan(merge_frame(skewed, small_batch, MergeRules("k")))
@@ -57,8 +82,8 @@ def test_a_small_batch_filters_the_keys_of_a_large_target(skewed, small_batch, c
 
 
 def test_the_range_of_a_batchs_ids_reaches_the_targets_scan(skewed, small_batch):
-    plan = executed_plan(within_key_range(skewed, small_batch, "k"))
-    assert "GreaterThanOrEqual(k,0),LessThanOrEqual(k,9)" in plan
+    plan = executed_plan(KeyRanges.of(small_batch, ["k"]).restrict(skewed))
+    assert "GreaterThanOrEqual(k,0), LessThanOrEqual(k,9)" in plan
 
 
 def test_a_small_batch_is_merged_without_shuffling_the_target(skewed, small_batch, configure):

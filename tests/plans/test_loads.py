@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -26,8 +26,9 @@ from factload import (
     upsert_load,
     validated_load,
 )
+from factload.operators.key_summary import screen
 from factload.session import shared_folder
-from tests.support import assert_rows, frame, key_of
+from tests.support import assert_rows, failing, frame, key_of
 
 SPEC = LoadSpec(
     source="SELECT s.id, n.name FROM landed AS s LEFT JOIN names AS n USING (code) WHERE :wanted",
@@ -160,6 +161,55 @@ def test_screened_load_knows_a_key_that_comes_in_another_type(spark, facts):
     assert not screened_load(spark, replace(SPEC, source=source), "facts_keys").wrote
 
 
+def test_the_key_summary_grows_with_its_target(spark, facts):
+    for ids in (range(10, 110), range(110, 10_110)):
+        screened_load(spark, replace(SPEC, source=spark.range(ids.start, ids.stop)), "facts_keys")
+    key = facts.read().select("id").schema
+    unseen = screen(spark.range(20_000, 25_000), spark.table("facts_keys"), key)
+    assert unseen.where("maybe_known").count() < 0.02 * 5000
+
+
+@pytest.mark.parametrize("load", [incremental_load, upsert_load])
+def test_a_key_is_matched_and_hashed_as_the_target_stores_it(spark, load):
+    open_table(spark, "days").overwrite(frame("day date, sk string"))
+    spec = LoadSpec(frame("day timestamp_ntz", [(datetime(2025, 3, 1, 9),)]), "days", "day", "sk")
+    assert [load(spark, spec).inserted_rows for _ in range(2)] == [1, 0]
+    assert_rows(spark.table("days"), [(date(2025, 3, 1), key_of("2025-03-01"))])
+
+
+@pytest.mark.parametrize("load", [incremental_load, upsert_load])
+@pytest.mark.parametrize("stored_ids", [0, 20_000])
+def test_the_source_is_run_once(spark, facts, load, stored_ids):
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    facts.append(spark.range(100, 100 + stored_ids))
+    seen = spark.sparkContext.accumulator(0)
+    rows = frame("id int, name string, at int", [(1, "a", 1), (2, "b", 1), (None, "n", 1)])
+    load(spark, replace(SPEC, source=rows.mapInArrow(counting, rows.schema), latest_by="at"))
+    assert seen.value == 3
+
+
+def test_an_upsert_hashes_only_the_versions_that_it_keeps(spark, monkeypatch):
+    keyed, hashed = LoadSpec.keyed, []
+    monkeypatch.setattr(
+        LoadSpec, "keyed", lambda spec, rows: hashed.append(rows.count()) or keyed(spec, rows)
+    )
+    source = frame("id int, name string, at int", [(2, "late", 2), (2, "early", 1)])
+    upsert_load(spark, replace(SPEC, source=source, latest_by="at"))
+    assert hashed == [1]
+
+
+def test_stages_are_logged_as_they_are_reached(spark, caplog):
+    caplog.set_level(logging.INFO, "factload")
+    with pytest.raises(Exception, match="made to fail"):
+        incremental_load(spark, replace(SPEC, source=failing(spark.range(900), "id", 5)))
+    assert [record.message.partition(":")[0] for record in caplog.records][:2] == ["query", "filter"]
+    assert "(stage: filter)" in caplog.text
+
+
 def test_high_water_mark_moves_with_the_loaded_rows(spark):
     early, late = datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30, 0, 1)
     table = open_table(spark, "marked")

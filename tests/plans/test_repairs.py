@@ -62,6 +62,16 @@ def test_rekeying_keeps_the_old_keys_or_fails_cleanly(spark, facts):
     assert_rows(facts.read(), expected)
 
 
+def test_a_second_rekeying_never_overwrites_the_kept_keys(spark, facts):
+    def rekey(length):
+        return rekey_table(spark, "facts", ["id"], "segment", length, keep_old_as="old")
+
+    assert [rekey(20).wrote, rekey(20).wrote] == [True, False]
+    with pytest.raises(LoadError, match="Refused to overwrite"):
+        rekey(24)
+    assert_rows(facts.read().select("id", "old", "account"), STORED)
+
+
 def test_compaction_leaves_the_rows_in_fewer_files(spark, facts):
     facts.append(facts.read())
     compact_table(spark, "facts")

@@ -8,6 +8,7 @@ import pytest
 from factload import (
     CallRefused,
     LoadError,
+    LoadResult,
     LoadSpec,
     RunFailed,
     RunLog,
@@ -22,6 +23,7 @@ from factload import (
     run_steps,
 )
 from factload.monitoring.history import summarize_jobs, unfinished_jobs
+from factload.scratch import materialize
 from tests.support import assert_rows, failing, frame
 
 
@@ -72,6 +74,22 @@ def test_a_killed_run_shows_up_as_one_to_restart(log):
     waiting = unfinished_jobs(log.history()).select("status", "params_json", "runs_since_success")
     assert_rows(waiting, [("IN_PROGRESS", '{"day": 2}', 1)])
     assert_rows(summarize_jobs(log.history()).select("succeeded", "unfinished"), [(1, 1)])
+    assert log.history().where("end_time IS NULL").isEmpty()
+
+
+def test_a_run_whose_target_cannot_be_counted_still_gets_an_end(spark, log):
+    with pytest.raises(RunFailed):
+        log.run("job", lambda: LoadResult(open_table(spark, "absent"), 0, wrote=False))
+    assert_rows(log.history().selectExpr("status", "end_time IS NULL"), [("FATAL_ERROR", False)])
+
+
+def test_stages_can_be_read_while_the_run_goes_on(spark, database):
+    def work():
+        full_load(spark, LoadSpec(spark.range(3), "facts", ["id"], "sk"))
+        assert_rows(log.stage_entries().select("stage"), [("query",), ("keys",), ("write",)])
+
+    log = RunLog(spark, "runs", stages=True)
+    log.run("job", work)
 
 
 def test_a_job_gets_its_parameters_and_its_counts_are_recorded(spark, log):
@@ -130,6 +148,37 @@ def test_months_are_loaded_oldest_first_and_resumed(log):
     assert loaded == [days[1:2], days[2:], days[:1]]
 
 
+def june(*days):
+    return frame("day date", [(date(2025, 6, day),) for day in days])
+
+
+def test_a_month_that_was_still_filling_is_continued_or_refused(log):
+    def catch_up(backlog):
+        run_by_month(log, "catch_up", backlog, "day", lambda rows, _: loaded.append(rows.count()))
+
+    loaded = []
+    for backlog in (june(1, 14), june(1, 14), june(1, 14, 15, 16, 30)):
+        catch_up(backlog)
+    assert loaded == [2, 3]
+    with pytest.raises(LoadError, match="at or before 2025-06-30"):
+        catch_up(june(1, 14, 15, 16, 30, 30))
+
+
+def test_a_restart_does_not_compute_the_earlier_months(spark, log):
+    backlog = materialize(frame("day date, n int", [(date(2025, n, 1), n) for n in (4, 5, 6)]))
+    run_by_month(log, "catch_up", backlog.where("n < 6"), "day", lambda *_: None)
+    (record,) = run_by_month(log, "catch_up", failing(backlog, "n", 4), "day", lambda *_: None)
+    assert "2025-06-01" in record.params_json
+
+
+def test_a_step_that_died_after_its_write_keeps_its_rows_when_more_land(spark, log):
+    facts = open_table(spark, "facts")
+    with pytest.raises(RunFailed):
+        run_by_month(log, "catch_up", june(1, 2), "day", lambda *given: stop(facts.append(*given)))
+    run_by_month(log, "catch_up", june(1, 2, 3), "day", facts.append)
+    assert_rows(facts.read(), june(1, 2, 3))
+
+
 def test_rows_without_a_month_are_not_passed_over(log):
     with pytest.raises(LoadError, match="no month"):
         run_by_month(log, "catch_up", frame("day date", [(None,)]), "day", stop)

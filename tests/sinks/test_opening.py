@@ -3,7 +3,7 @@
 import pytest
 
 from factload import Partitioning, SettingsError, catalog
-from factload.sinks.opening import attach_table, open_table
+from factload.sinks.opening import adopt_table, attach_table, open_table
 from factload.sources.files import register_source
 from tests.support import assert_rows, frame
 
@@ -32,6 +32,15 @@ def test_files_that_a_table_started_as_are_never_changed(spark, tmp_path, regist
     assert contents(original) == before
 
 
+def test_an_adopted_table_takes_appends_where_it_is(spark):
+    spark.sql("CREATE TABLE facts USING parquet AS SELECT 1 AS id")
+    before = set(spark.table("facts").inputFiles())
+    adopt_table(spark, "facts")
+    open_table(spark, "facts").append(ids(2))
+    assert_rows(spark.table("facts"), ids(1, 2))
+    assert before < set(spark.table("facts").inputFiles())
+
+
 def test_a_table_may_have_an_unusual_home(spark, tmp_path):
     table = open_table(spark, "facts", home=str(tmp_path / "it's café 100%"))
     table.append(ids(1))

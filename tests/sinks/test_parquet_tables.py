@@ -8,7 +8,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from factload import Merge, MergeRules, Partitioning, Period, SchemaMismatch, open_table
+from factload import (
+    Merge,
+    MergeRules,
+    Partitioning,
+    Period,
+    SchemaMismatch,
+    TargetChanged,
+    open_table,
+)
 from factload.sinks.table import Written
 from tests.support import assert_rows, failing, frame
 
@@ -62,6 +70,27 @@ def test_writes_that_change_nothing_leave_nothing_behind(table):
     assert files(table) == before and table.unused_folders() == []
 
 
+@pytest.mark.parametrize("batch, written", [(STORED, 0), (STORED + MORE, 2)])
+def test_a_merge_without_updates_writes_only_its_new_rows(table, monkeypatch, batch, written):
+    stage, counts = table._stage, []
+    monkeypatch.setattr(table, "_stage", lambda *given: counts.append(stage(*given)) or counts[-1])
+    WRITES["merge"](table, frame(SCHEMA, batch))
+    assert sum(counts) == written
+    assert_rows(table.read(), batch)
+
+
+def test_a_merge_does_not_erase_an_append_that_ran_beside_it(spark, table, monkeypatch):
+    def stage_beside_an_append(*given):
+        open_table(spark, "facts").append(frame(SCHEMA, MORE))
+        return stage(*given)
+
+    stage = table._stage
+    monkeypatch.setattr(table, "_stage", stage_beside_an_append)
+    with pytest.raises(TargetChanged):
+        WRITES["merge"](table, frame(SCHEMA, [(1, FEBRUARY, "changed")]))
+    assert_rows(spark.table("facts"), STORED + MORE)
+
+
 def test_a_load_is_appended_once(spark, table):
     assert table.rows_of_load("night 1") is None
     assert table.append(frame(SCHEMA, MORE), "night 1") == 2

@@ -1,21 +1,22 @@
 """Tables stored in parts: which part a row is in, and which parts a load touches."""
 
-from bisect import bisect_right
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from factload import MergeRules, Partitioning, Period, SettingsError, merge_into
-from factload.session import BYTES_PER_RANGE
-from factload.sinks.opening import open_for_merges, open_table
-from factload.sinks.parquet import ParquetTable
-from tests.support import assert_rows, frame
+from factload import MergeRules, Partitioning, Period, SettingsError, merge_into, open_table
+from factload.plans.repairs import repoint_rows
+from factload.sinks import divided
+from tests.support import assert_rows, failing, frame
 
 pytestmark = pytest.mark.usefixtures("database")
 
 DESKS = ["cards", "Cards", "cards ", "", None, "_null", "café", "a/b=c%20", "007", "7", "x" * 500]
+BY_DESK = Partitioning.by_value("desk")
+SCHEMA = "desk string, id int, v int"
+TWO_DESKS = [("a", 1, 0), ("b", 2, 0)]
 
 
 def stored(spark, partitioning, schema, rows):
@@ -24,92 +25,117 @@ def stored(spark, partitioning, schema, rows):
     return table
 
 
-def make_unreadable(table, part):
-    """Overwrite a part's files with made-up bytes, so that any load which reads them fails."""
-    (partition,) = (found for found in table.partitions() if found.part == part)
-    for file in Path(urlparse(table.home).path, partition.folder).glob("*.parquet"):
-        file.write_bytes(b"not a Parquet file")
-    return partition
+def files_by_part(table):
+    paths = [Path(urlparse(file).path) for file in table.read().inputFiles()]
+    return {path.parent.name.partition("=")[2]: path for path in paths}
 
 
-def test_storage_alters_no_value(spark):
+@pytest.fixture
+def unreadable():
+    """Fill some parts' files with made-up bytes, so that any load which reads them fails.
+
+    The function that this returns puts them back, and asserts that they are still the table's.
+    """
+
+    def spoil(table, *parts):
+        contents = {files_by_part(table)[part]: None for part in parts}
+        for file in contents:
+            contents[file] = file.read_bytes()
+            file.write_bytes(b"not a Parquet file".ljust(len(contents[file])))
+
+        def restore():
+            assert set(contents) <= set(files_by_part(table).values())
+            for file, content in contents.items():
+                file.write_bytes(content)
+
+        return restore
+
+    return spoil
+
+
+def test_storage_alters_no_value_and_adds_no_column(spark):
     rows = [(desk,) for desk in DESKS]
-    table = stored(spark, Partitioning.by_value("desk"), "desk string", rows)
-    assert_rows(table.read(), rows)
-    assert len({found.part.lower() for found in table.partitions()}) == len(DESKS)
+    table = stored(spark, BY_DESK, "desk string", rows)
+    assert_rows(spark.table("facts"), rows)
+    assert len({part.lower() for part in files_by_part(table)}) == len(DESKS)
 
 
-def test_merge_reads_only_the_parts_that_its_keys_belong_to(spark):
-    schema = "desk string, id int, v int"
-    table = stored(spark, Partitioning.by_value("desk"), schema, [("a", 1, 0), ("b", 1, 0)])
-    other = make_unreadable(table, "b")
+def test_merge_reads_only_the_parts_that_its_keys_belong_to(spark, unreadable):
+    restore = unreadable(stored(spark, BY_DESK, SCHEMA, TWO_DESKS), "b")
     batch = [("a", 1, 1), ("c", 1, 1)]
-    result = merge_into(frame(schema, batch), "facts", MergeRules(["desk", "id"]))
+    result = merge_into(frame(SCHEMA, batch), "facts", MergeRules(["desk", "id"]))
     assert (result.updated_rows, result.inserted_rows) == (1, 1)
-    assert other in table.partitions()
-    assert_rows(spark.sql("SELECT desk, id, v FROM facts WHERE tbl_part <> 'b'"), batch)
+    restore()
+    assert_rows(spark.table("facts"), [*batch, TWO_DESKS[1]])
+
+
+def test_merges_and_repairs_on_other_keys_rewrite_only_the_parts_that_change(spark):
+    table = stored(spark, BY_DESK, SCHEMA, TWO_DESKS)
+    other = files_by_part(table)["b"]
+    merge_into(frame("id int, v int", [(1, 5), (2, 0)]), "facts", MergeRules("id"))
+    assert repoint_rows(spark, "facts", "v", frame("old int, new int", [(5, 6)])).updated_rows == 1
+    assert files_by_part(table)["b"] == other
+    assert_rows(spark.table("facts"), [("a", 1, 6), TWO_DESKS[1]])
 
 
-def test_replacing_a_period_reads_only_its_months(spark):
+def test_replacing_a_period_reads_only_its_months(spark, unreadable):
     rows = [(datetime(2025, month, day),) for month in (2, 3, 4) for day in (1, 20)]
     table = stored(spark, Partitioning.by_month("at"), "at timestamp_ntz", rows)
-    outside = {make_unreadable(table, "2025-02"), make_unreadable(table, "2025-04")}
+    restore = unreadable(table, "2025-02", "2025-04")
     period = Period("at", datetime(2025, 3, 10), datetime(2025, 4, 1))
     assert table.replace_period(frame("at timestamp_ntz"), period).deleted_rows == 1
-    assert outside < table.partitions()
-    assert_rows(spark.sql("SELECT at FROM facts WHERE tbl_part = '2025-03'"), rows[2:3])
+    restore()
+    assert_rows(spark.table("facts"), rows[:3] + rows[4:])
 
 
-def test_an_append_to_very_many_parts_is_published_whole_or_not_at_all(spark, monkeypatch):
-    table = stored(spark, Partitioning.by_value("n"), "n int", [(-1,)])
-    rows, add = [(number,) for number in range(101)], table._add
+def test_a_failed_first_write_leaves_the_table_undivided(spark):
+    schema, march = "id int, at timestamp_ntz", datetime(2025, 3, 1)
+    before = stored(spark, None, schema, [(1, march)]).state()
+    table = open_table(spark, "facts", partitioning=Partitioning.by_month("at"))
+    period = Period("at", march, datetime(2025, 4, 1))
+    with pytest.raises(Exception, match="made to fail"):
+        table.replace_period(failing(frame(schema, [(2, march)]), "id", 2), period)
+    assert table.state() == before and spark.table("facts").columns == ["id", "at"]
+
 
-    def add_some_and_die(name, partitions):
-        add(name, sorted(partitions)[:100])
+def test_parts_come_back_after_a_death_between_two_renames(spark, monkeypatch):
+    def die(*_):
         raise InterruptedError("made to fail")
 
-    with monkeypatch.context() as dying, pytest.raises(InterruptedError):
-        dying.setattr(table, "_add", add_some_and_die)
+    table = stored(spark, BY_DESK, SCHEMA, TWO_DESKS)
+    monkeypatch.setattr(table, "_move_in", die)
+    monkeypatch.setattr(table, "settle", die)
+    with pytest.raises(InterruptedError):
+        merge_into(frame(SCHEMA, [("a", 1, 1)]), table, MergeRules(["desk", "id"]))
+    assert_rows(open_table(spark, "facts").read(), TWO_DESKS)
+
+
+def test_an_append_to_very_many_parts_is_published_whole_or_not_at_all(spark, monkeypatch):
+    table = stored(spark, Partitioning.by_value("n"), "n int", [(-1,)])
+    rows = [(number,) for number in range(101)]
+    with monkeypatch.context() as strict, pytest.raises(SettingsError, match="over 50 parts"):
+        strict.setattr(divided, "MAX_PARTS", 50)
         table.append(frame("n int", rows), "tonight")
     assert_rows(table.read(), [(-1,)])
     table.append(frame("n int", rows), "tonight")
     assert_rows(table.read(), [(-1,), *rows])
 
 
+def test_rows_that_sql_put_beside_the_parts_are_merged_too(spark):
+    table = stored(spark, BY_DESK, SCHEMA, TWO_DESKS)
+    spark.sql("INSERT INTO facts VALUES ('a', 3, 0)")
+    merge_into(frame(SCHEMA, [("a", 3, 1)]), "facts", MergeRules(["desk", "id"]))
+    assert_rows(spark.table("facts"), [*TWO_DESKS, ("a", 3, 1)])
+    assert table.is_divided()
+
+
 def test_a_period_must_not_be_empty():
     with pytest.raises(SettingsError):
         Period("at", datetime(2025, 3, 1), datetime(2025, 3, 1))
 
 
-@pytest.mark.parametrize("bounds", [(), (0,), (-5, 0, 3, 9), tuple(range(-8, 9))])
-def test_ranges_begin_at_their_bounds(spark, bounds):
-    values = range(-10, 11)
-    labelled = frame("id int", [(value,) for value in [None, *values]]).select(
-        "id", Partitioning("range", "id", bounds).label()
-    )
-    expected = [(value, f"{bisect_right(bounds, value):04d}") for value in values]
-    assert_rows(labelled, [(None, "_null"), *expected])
-
-
 def test_a_load_is_remembered_when_the_restart_would_divide_the_table(spark):
     rows = frame("desk string", [("a",)])
     open_table(spark, "facts").append(rows, "tonight")
-    open_table(spark, "facts", partitioning=Partitioning.by_value("desk")).append(rows, "tonight")
+    open_table(spark, "facts", partitioning=BY_DESK).append(rows, "tonight")
     assert_rows(open_table(spark, "facts").read(), rows)
-
-
-def test_a_grown_table_is_divided_once_and_merges_rewrite_only_changed_ranges(spark, configure):
-    rows = [(number, 0) for number in range(400)]
-    stored(spark, None, "id bigint, v int", rows)
-    assert isinstance(open_for_merges(spark, "facts", "id"), ParquetTable)
-
-    configure({BYTES_PER_RANGE: "1000"})
-    table = open_for_merges(spark, "facts", "id")
-    merge_into(frame("id bigint, v int", [(0, 1)]), table, MergeRules("id"))
-    before = table.partitions()
-    assert len(before) > 2
-
-    table = open_for_merges(spark, "facts", "id")
-    merge_into(frame("id bigint, v int", [(1, 0), (399, 1)]), table, MergeRules("id"))
-    assert len(before - table.partitions()) == 1
-    assert_rows(table.read(), [(0, 1), *rows[1:-1], (399, 1)])

@@ -21,9 +21,13 @@ from factload import (
     merge_into,
     open_table,
 )
+from factload.servicedesk.interaction_loads import backfill_interactions
+from factload.servicedesk.interaction_loads_sql import FACTS_WITH_MARCH_RELOADED
 from factload.servicedesk.scheduled import refresh_warehouse
 from factload.servicedesk.scheduled_sql import MONTHLY_SUMMARY
 from factload.servicedesk.tables import read_table
+from factload.servicedesk.ticket_merges import merge_one_desk
+from factload.servicedesk.ticket_merges_sql import TICKETS_WITH_RETAIL_MERGED
 from factload.servicedesk.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, data_dir, frame
 
@@ -116,6 +120,18 @@ def test_a_whole_warehouse_can_live_in_the_format(spark, configure):
     assert_matches_sql(summary, folder, MONTHLY_SUMMARY)
 
 
+def test_jobs_that_would_divide_a_table_take_it_as_it_is(spark, configure):
+    configure({"spark.sql.sources.default": "MemoryCatalog"})
+    folder, warehouse = data_dir("sf0.001"), Warehouse(spark, "lake.divided")
+    for table in ("accounts", "interactions", "fact_interactions", "tickets", "fact_tickets"):
+        read_table(spark, folder, table).write.saveAsTable(warehouse.name(table))
+
+    facts = backfill_interactions(warehouse, "2025-03-01", "2025-04-01").target.read()
+    assert_matches_sql(facts, folder, FACTS_WITH_MARCH_RELOADED)
+    tickets = merge_one_desk(warehouse, "retail").target.read()
+    assert_matches_sql(tickets, folder, TICKETS_WITH_RETAIL_MERGED)
+
+
 def test_the_format_lays_its_tables_out_itself(spark):
     with pytest.raises(SettingsError):
         open_table(spark, FACTS, partitioning=Partitioning.by_value("id"))

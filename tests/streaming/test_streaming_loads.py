@@ -70,7 +70,7 @@ def test_keyless_rows_are_never_dropped_silently(deliver):
 
 
 def test_late_and_repeated_changes_overwrite_nothing(spark, deliver, monkeypatch):
-    facts = open_table(spark, "facts", partitioning=Partitioning("range", "id", (2,)))
+    facts = open_table(spark, "facts", partitioning=Partitioning.by_value("id"))
     facts.overwrite(frame(SCHEMA, [(1, None, "stored"), (1, None, "copy"), (3, None, "kept")]))
 
     def load(stream):

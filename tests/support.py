@@ -19,12 +19,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from factload.servicedesk.tables import SCHEMAS, path_of
-from factload.session import BYTES_PER_RANGE, MAX_GROUP_ROWS
+from factload.session import MAX_GROUP_ROWS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-# Makes a few rows take the paths that huge tables take: shuffled joins, slices and ranges.
-AS_IF_HUGE = {**NO_BROADCAST, MAX_GROUP_ROWS: "1", BYTES_PER_RANGE: "2000"}
+# Makes a few rows take the paths that huge tables take: shuffled joins and slices.
+AS_IF_HUGE = {**NO_BROADCAST, MAX_GROUP_ROWS: "1"}
 
 
 def frame(schema: str, rows: Iterable[tuple] = ()) -> DataFrame:
@@ -55,6 +55,8 @@ def key_of(*parts, length: int = 16) -> str:
 
 def data_dir(scale: str) -> str:
     """The folder with the desk's tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from factload.operators.chains import Chains
 from factload.operators.history import validity_periods
+from factload.operators.joins import lookup
 from factload.operators.merge import AUDIT_COLUMNS, CREATED_AT
+from factload.plans.dimensions import history_load, replace_groups
 from factload.plans.loads import full_load, upsert_load
 from factload.plans.result import LoadResult
 from factload.plans.spec import LoadSpec
-from factload.scratch import materialize
+from factload.scratch import materialize, spooled
 from factload.servicedesk.tables import VERSION_ORDER, current_accounts
 from factload.servicedesk.warehouse import Warehouse
 
@@ -57,6 +59,34 @@ def load_segment_history(warehouse: Warehouse) -> LoadResult:
     return full_load(warehouse.spark, spec)
 
 
+def extend_segment_history(warehouse: Warehouse) -> LoadResult:
+    """Add the periods that began since the stored history was loaded, and close those they end."""
+    spec = LoadSpec(
+        source=warehouse.read("accounts").select("account_id", "segment", *VERSION_ORDER),
+        target=warehouse.target("dim_account_history"),
+        natural_key=["account_id", "version_id"],
+        surrogate_key="period_sk",
+        latest_by=VERSION_ORDER,
+    )
+    return history_load(warehouse.spark, spec, member=["account_id"], tracked=["segment"])
+
+
+def refresh_tag_bridge(warehouse: Warehouse) -> LoadResult:
+    """Give each account in the bridge table exactly the tags of its latest version.
+
+    An account's weights add up to 1, so facts can be totalled by tag without counting them twice.
+    The bridge starts with the tags in the account dimension.
+    """
+    spark, starting = warehouse.spark, _weighted_tags(warehouse.read("dim_accounts"))
+    bridge = warehouse.name("bridge_account_tags")
+    spec = LoadSpec(starting, bridge, ["account_id", "tag"], surrogate_key="bridge_sk")
+    if not spark.catalog.tableExists(bridge):
+        full_load(spark, spec)
+    with spooled(current_accounts(warehouse.read("accounts"), "tags")) as (accounts, _):
+        current = replace(spec, source=_weighted_tags(accounts))
+        return replace_groups(spark, current, groups=accounts.select("account_id"))
+
+
 def load_queue_hierarchy(warehouse: Warehouse) -> LoadResult:
     """Load each queue with its root and depth, and the records in it and in the queues below it."""
     records = materialize(
@@ -116,6 +146,16 @@ def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_segment_history(Warehouse.trial(spark, data_dir)).target.read()
 
 
+def extended_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history dimension after adding the versions that arrived since."""
+    return extend_segment_history(Warehouse.trial(spark, data_dir)).target.read()
+
+
+def refreshed_tag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge between accounts and their tags after its first refresh."""
+    return refresh_tag_bridge(Warehouse.trial(spark, data_dir)).target.read()
+
+
 def queue_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue dimension as loaded: the flattened hierarchy, with records rolled up."""
     return load_queue_hierarchy(Warehouse.trial(spark, data_dir)).target.read()
@@ -126,6 +166,12 @@ def account_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_account_survivors(Warehouse.trial(spark, data_dir)).target.read()
 
 
+def _weighted_tags(accounts: DataFrame) -> DataFrame:
+    tags = accounts.select("account_id", F.explode("tags").alias("tag")).dropna().distinct()
+    weights = tags.groupBy("account_id").agg((1 / F.count("*")).alias("weight"))
+    return lookup(tags, weights, "account_id")
+
+
 def _account_spec(warehouse: Warehouse, batch: DataFrame) -> LoadSpec:
     """Facts refer to the surrogate keys that were issued, so a merge must never replace them."""
     return LoadSpec(

@@ -39,6 +39,53 @@ SEGMENT_HISTORY = f"""
     FROM periods
 """
 
+EXTENDED_SEGMENT_HISTORY = f"""
+    WITH later AS (
+        SELECT * FROM {latest_sql("accounts", "account_id, updated_at", "updated_at", "version_id")} v
+        ANTI JOIN dim_account_history AS h ON h.account_id = v.account_id
+            AND (v.updated_at <= h.valid_from OR v.updated_at < h.valid_to)
+    ), open_rows AS (
+        SELECT * FROM dim_account_history WHERE valid_to IS NULL
+    ), starts AS (
+        SELECT account_id, version_id, segment, updated_at AS valid_from
+        FROM (
+            SELECT *, row_number() OVER versions AS place, lag(segment) OVER versions AS earlier
+            FROM later WINDOW versions AS (PARTITION BY account_id ORDER BY updated_at)
+        ) AS v
+        WHERE CASE WHEN place > 1 THEN segment IS DISTINCT FROM earlier ELSE coalesce((
+            SELECT bool_or(o.segment IS DISTINCT FROM v.segment)
+            FROM open_rows AS o WHERE o.account_id = v.account_id
+        ), true) END
+    ), periods AS (
+        SELECT *, lead(valid_from) OVER (PARTITION BY account_id ORDER BY valid_from) AS valid_to
+        FROM starts
+    ), firsts AS (
+        SELECT account_id, min(valid_from) AS closes_at FROM starts GROUP BY account_id
+    )
+    SELECT h.* REPLACE (
+        coalesce(closes_at, valid_to) AS valid_to,
+        CASE WHEN closes_at IS NULL THEN is_current ELSE false END AS is_current
+    )
+    FROM dim_account_history AS h
+    LEFT JOIN firsts AS f ON f.account_id = h.account_id AND h.valid_to IS NULL
+    UNION ALL
+    SELECT *, valid_to IS NULL, {key_sql("account_id, version_id")} FROM periods
+"""
+
+TAG_BRIDGE = f"""
+    WITH lists AS (
+        SELECT account_id, tags FROM {LATEST_ACCOUNTS}
+        UNION ALL
+        SELECT account_id, tags FROM dim_accounts ANTI JOIN accounts USING (account_id)
+    ), pairs AS (
+        SELECT DISTINCT * FROM (SELECT account_id, unnest(tags) AS tag FROM lists)
+        WHERE account_id IS NOT NULL AND tag IS NOT NULL
+    )
+    SELECT *, 1 / count(*) OVER (PARTITION BY account_id) AS weight,
+           {key_sql("account_id, tag")} AS bridge_sk
+    FROM pairs
+"""
+
 QUEUE_HIERARCHY = """
     WITH RECURSIVE rooted AS (
         SELECT queue_id, queue_id AS root_id, 0 AS depth

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factload.functions.keys import is_complete
+from factload.functions.literals import literal
 from factload.functions.times import date_key
 from factload.operators.history import lookup_as_of
 from factload.operators.joins import lookup
+from factload.operators.lifecycles import summarize_lifecycles
 from factload.operators.merge import MergeRules
 from factload.operators.sequences import summarize_sequences
 from factload.operators.snapshots import daily_state_counts
-from factload.plans.loads import full_load
+from factload.plans.loads import full_load, upsert_load
 from factload.plans.merges import merge_into
 from factload.plans.result import LoadResult
 from factload.plans.spec import LoadSpec
@@ -32,6 +35,7 @@ from factload.sources.sql import parse_params
 
 UNKNOWN_ACCOUNT_SK = "unknown"
 OPEN_STATUSES = ("new", "open", "pending")
+RESOLVED_STATUSES = ("solved", "closed")
 
 
 def load_star_facts(warehouse: Warehouse) -> LoadResult:
@@ -133,6 +137,28 @@ def load_backlog_snapshots(warehouse: Warehouse, first_day: str, last_day: str)
     return full_load(warehouse.spark, spec)
 
 
+def load_ticket_lifecycles(warehouse: Warehouse, since: str) -> LoadResult:
+    """Revise the milestones of the tickets with changes that landed at or after ``since``.
+
+    A late change can fall anywhere in a ticket's past, so such tickets are summed up again from all
+    their changes. A missing table is first loaded from what landed before ``since``.
+    """
+
+    def spec(changes: DataFrame) -> LoadSpec:
+        rows = summarize_lifecycles(
+            changes, TICKET_KEY, CHANGE_ORDER, "status", OPEN_STATUSES, RESOLVED_STATUSES
+        )
+        return LoadSpec(rows, target, TICKET_KEY, "ticket_sk", null_safe_changes=True)
+
+    spark, target = warehouse.spark, warehouse.name("fact_ticket_lifecycles")
+    feed = warehouse.read("ticket_changes").where(is_complete(TICKET_KEY))
+    is_recent = F.col("ingested_at") >= literal(datetime.fromisoformat(since))
+    if not spark.catalog.tableExists(target):
+        full_load(spark, spec(feed.where(~is_recent)))
+    touched = feed.where(is_recent).select(*TICKET_KEY).distinct()
+    return upsert_load(spark, spec(lookup(feed, touched, TICKET_KEY, "left_semi")))
+
+
 def star_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star-schema facts as loaded: one per step, whatever the dimensions repeat or lack."""
     return load_star_facts(Warehouse.trial(spark, data_dir)).target.read()
@@ -163,6 +189,14 @@ def backlog_snapshots(
     return load_backlog_snapshots(warehouse, **parse_params(params_json)).target.read()
 
 
+def ticket_lifecycles(
+    spark: SparkSession, data_dir: str, params_json: str = '{"since": "2025-06-01"}'
+) -> DataFrame:
+    """Each ticket's milestones, loaded up to the time in the parameters and then revised."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    return load_ticket_lifecycles(warehouse, **parse_params(params_json)).target.read()
+
+
 def _daily_totals(steps: DataFrame) -> DataFrame:
     return (
         steps.where(F.col("started_at").isNotNull() & F.col("channel").isNotNull())

@@ -76,3 +76,25 @@ BACKLOG_SNAPSHOTS = f"""
     )
     SELECT *, {key_sql("snapshot_day, queue_id")} AS snapshot_sk FROM backlog
 """
+
+TICKET_LIFECYCLES = f"""
+    WITH changes AS (
+        SELECT *, status IN ('new', 'open', 'pending') AS is_open,
+               status IN ('solved', 'closed') AS is_resolved
+        FROM (SELECT DISTINCT * FROM ticket_changes WHERE {HAS_TICKET_KEY})
+    ), paired AS (
+        SELECT *, lead(changed_at) OVER in_order AS next_at,
+               lag(is_resolved) OVER in_order AS was_resolved
+        FROM changes
+        WINDOW in_order AS (PARTITION BY desk_code, ticket_id ORDER BY changed_at, change_id)
+    )
+    SELECT desk_code, ticket_id, min(changed_at) AS first_changed_at,
+           min(changed_at) FILTER (is_resolved) AS first_resolved_at,
+           max(status) FILTER (next_at IS NULL) AS last_status,
+           coalesce(
+               sum((epoch_us(next_at) - epoch_us(changed_at)) // 1000000) FILTER (is_open), 0
+           )::BIGINT AS open_secs,
+           count(*) FILTER (is_open AND was_resolved) AS reopens,
+           {key_sql("desk_code, ticket_id")} AS ticket_sk
+    FROM paired GROUP BY desk_code, ticket_id
+"""

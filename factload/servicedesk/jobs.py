@@ -41,11 +41,14 @@ LOADS = {
     "account_placeholders": dimensions.add_placeholder_accounts,
     "account_refresh": dimensions.refresh_accounts,
     "account_history": dimensions.load_segment_history,
+    "account_history_update": dimensions.extend_segment_history,
+    "account_tags": dimensions.refresh_tag_bridge,
     "account_survivors": dimensions.load_account_survivors,
     "queue_hierarchy": dimensions.load_queue_hierarchy,
     "star_facts": fact_models.load_star_facts,
     "point_in_time_facts": fact_models.load_point_in_time_facts,
     "ticket_summaries": fact_models.load_ticket_summaries,
+    "ticket_lifecycles": fact_models.load_ticket_lifecycles,
     "daily_totals": fact_models.refresh_daily_totals,
     "backlog_snapshots": fact_models.load_backlog_snapshots,
     "fill_segments": repairs.fill_missing_segments,

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factload.errors import LoadError
 from factload.folders import OwnFolder
 from factload.plans.loads import full_load, incremental_load
 from factload.plans.result import LoadResult
-from factload.plans.runs import RunFailed
+from factload.plans.runs import RunFailed, run_param
 from factload.plans.spec import LoadSpec
 from factload.scratch import materialize
 from factload.servicedesk.interaction_loads import (
+    KEYED_INTERACTIONS,
     interaction_spec,
     load_new_interactions,
     reload_interactions,
@@ -28,15 +31,44 @@ from factload.sinks.parquet import ParquetTable
 class InterruptedTable(ParquetTable):
     """A table whose writes stop about halfway and leave their files, as a killed job's do."""
 
-    def _write(self, rows: DataFrame, staged: OwnFolder, path: str, *partition_by: str) -> None:
-        super()._write(rows.where(F.xxhash64("*") > 0), staged, path, *partition_by)
-        raise InterruptedError(f"The write to {self.name} was stopped halfway, as a drill.")
+    def __init__(self, table: ParquetTable, stop: type[BaseException]):
+        super().__init__(table.spark, table.name, table.home)
+        self.stop = stop(f"The write to {self.name} was stopped halfway, as a drill.")
+
+    def _write(self, rows: DataFrame, staged: OwnFolder, label: str, *partition_by: str) -> None:
+        super()._write(rows.where(F.xxhash64("*") > 0), staged, label, *partition_by)
+        raise self.stop
+
+
+def attempt_and_stop(
+    warehouse: Warehouse,
+    job_name: str,
+    load: Callable[[SparkSession, LoadSpec], LoadResult],
+    spec: LoadSpec | None = None,
+    stop: type[BaseException] = InterruptedError,
+    params: Mapping[str, Any] | None = None,
+) -> None:
+    """Run ``load`` so that ``stop`` is raised in mid-write, and let the run log record that.
+
+    Only a load that has nothing to write can get through; any other that does fails the drill.
+    """
+    spark, spec = warehouse.spark, spec or interaction_spec(warehouse)
+    table = InterruptedTable(open_table(spark, spec.target), stop)
+    doomed, run_log = replace(spec, target=table), warehouse.run_log(stages=True)
+    try:
+        record = run_log.run(job_name, lambda: load(spark, doomed), params)
+    except (RunFailed, stop) as ending:
+        if table.stop not in (ending, ending.__cause__):
+            raise
+    else:
+        if record.wrote:
+            raise LoadError(f"The drill did not stop the write to {table.name}.")
 
 
 def facts_after_restarted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction facts after an incremental load that was stopped and then started again."""
     warehouse = Warehouse.trial(spark, data_dir)
-    _attempt_and_stop(warehouse, "incremental", incremental_load)
+    attempt_and_stop(warehouse, "incremental", incremental_load)
     warehouse.run_log().run("incremental", lambda: load_new_interactions(warehouse))
     return warehouse.read("fact_interactions")
 
@@ -49,21 +81,21 @@ def facts_around_restarted_reload(spark: SparkSession, data_dir: str) -> DataFra
         facts = warehouse.read("fact_interactions")
         return facts.select(F.lit(stage).alias("stage"), *STEP_KEY, "segment", "interaction_sk")
 
-    _attempt_and_stop(warehouse, "full", full_load)
+    attempt_and_stop(warehouse, "full", full_load)
     after_failure = materialize(as_read("after_failure"))
     warehouse.run_log().run("full", lambda: reload_interactions(warehouse))
     return after_failure.unionByName(as_read("after_restart"))
 
 
-def _attempt_and_stop(
-    warehouse: Warehouse, job_name: str, load: Callable[[SparkSession, LoadSpec], LoadResult]
-) -> None:
-    """Run ``load`` so that it stops in mid-write. The run log records it as failed, and why."""
-    spark, spec = warehouse.spark, interaction_spec(warehouse)
-    target = open_table(spark, spec.target)
-    doomed = replace(spec, target=InterruptedTable(spark, target.name, target.home))
-    try:
-        warehouse.run_log().run(job_name, lambda: load(spark, doomed))
-    except RunFailed as failure:
-        if not isinstance(failure.__cause__, InterruptedError):
-            raise
+def stages_of_four_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loads log as they go: one that inserts, one with nothing new, a failure and an exit."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    spec, run_log = interaction_spec(warehouse, KEYED_INTERACTIONS), warehouse.run_log(stages=True)
+    for run_no in (1, 2):
+        run_log.run("incremental", lambda: incremental_load(spark, spec), {"run_no": run_no})
+    for run_no, stop in ((3, InterruptedError), (4, SystemExit)):
+        attempt_and_stop(warehouse, "full", full_load, spec, stop, {"run_no": run_no})
+    return run_log.stage_entries().select(
+        run_param("run_no").cast("int").alias("run_no"),
+        *["stage", "level", "message", "status", "batch_rows", "merged_rows", "logged_at"],
+    )

@@ -41,6 +41,10 @@ SCHEMAS = {
         f"review_note string, {_AUDIT}"
     ),
     "dim_accounts": f"{_ACCOUNT}, {_AUDIT}, account_sk string",
+    "dim_account_history": (
+        "account_id bigint, version_id bigint, segment string, valid_from timestamp_ntz, "
+        "valid_to timestamp_ntz, is_current boolean, period_sk string"
+    ),
     "job_runs": (
         "run_id bigint, job_name string, params_json string, status string, "
         "start_time timestamp_ntz, end_time timestamp_ntz, message string, batch_rows bigint, "

@@ -39,6 +39,7 @@ CHOICES = {
     "status": ["new", "open", "pending", "closed", "Open", ""],
     "handle_secs": [-1, 0, 30, 2**31 - 1],
     "priority": [1, 2],
+    "is_current": [False, True],
     "limit_secs": [0, 60],
     "refund": [Decimal("0.50"), Decimal("-3.00"), Decimal("9999999999.99")],
     "opened_on": [date(1900, 1, 1), date(2025, 2, 28)],
@@ -53,6 +54,7 @@ CHOICES = {
     "merged_rows": [0, 7],
 }
 OWN_CHOICES = {
+    "dim_account_history": {"valid_from": TIMES[:4], "valid_to": [None] * 6 + TIMES[:4]},
     "job_runs": {"status": ["SUCCESS"] * 4 + ["FATAL_ERROR", "ERROR", "IN_PROGRESS", "success"]},
     "ticket_imports": {
         "desk_code": ["retail", "a", "a!!@#%*1", "1", ""],
@@ -74,6 +76,7 @@ SHAPES = {
     "fact_interactions": (90, None, []),
     "fact_tickets": (120, None, []),
     "dim_accounts": (25, None, []),
+    "dim_account_history": (30, "version_id", ["account_id", "valid_from"]),
     "job_runs": (200, "run_id", ["job_name", "status", "start_time", "message"]),
 }
 UNIQUE = {"tickets", "ticket_imports", "accounts", "queues", "job_runs"}

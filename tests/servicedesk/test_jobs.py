@@ -1,14 +1,31 @@
 """The desk's loads as a scheduler runs them: by name, and again and again on the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from factload import run_job
+from factload import open_table, run_job
 from factload.__main__ import main
-from factload.servicedesk import interaction_loads_sql, streams_sql
-from factload.servicedesk.jobs import desk_jobs
+from factload.servicedesk import interaction_loads_sql, restart_drills, streams_sql
+from factload.servicedesk.jobs import LOADS, desk_jobs
 from factload.servicedesk.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, data_dir
 
+REQUIRED = {
+    "backfill": {"start": "2025-02-10", "end": "2025-04-01"},
+    "backlog_snapshots": {"first_day": "2025-01-01", "last_day": "2025-01-31"},
+    "nightly": {"night": "2025-07-01"},
+    "rekey": {"natural_key": ["account_id", "ticket_id", "step_no"], "length": 20},
+    "remove_purged": {"max_share": 1},
+    "ticket_desk_merge": {"desk": "retail"},
+    "ticket_lifecycles": {"since": "2025-05-01"},
+}
+WRITE_ONLY_ONCE = [
+    *["account_history_update", "account_placeholders", "account_refresh", "account_tags"],
+    *["catch_up", "daily_totals", "fill_segments", "nightly", "recent", "rekey", "remove_purged"],
+    *["repoint_accounts", "ticket_desk_merge", "ticket_lifecycles", "ticket_replay", "validated"],
+]
+
 
 @pytest.fixture
 def warehouse(spark):
@@ -54,6 +71,57 @@ def test_target_and_quarantine_gain_what_the_ledger_says(warehouse, job, table,
     assert warehouse.read(quarantine).count() == outcomes["rejected"]
     assert warehouse.read(table).dtypes == types
 
+    run_job(desk_jobs(warehouse), warehouse.run_log(), job)
+    assert warehouse.read(quarantine).count() == outcomes["rejected"]
+
+
+def test_every_job_can_run_twice_on_one_warehouse(spark, tmp_path):
+    def run_twice(job):
+        warehouse, params = Warehouse.trial(spark, data_dir("sf0.001")), REQUIRED.get(job, {})
+        jobs = desk_jobs(warehouse)
+        if job.startswith("stream_"):
+            params = {name: str(tmp_path / job / name) for name in ("landing", "checkpoint")}
+            source = "ticket_changes" if job == "stream_tickets" else "interactions"
+            warehouse.read(source).write.parquet(params["landing"])
+        for night in ("first", "second"):
+            if job == "ticket_merge_undo":
+                jobs["ticket_merge"](spark, {"log_as": night})
+                params = {"logged_as": night}
+            outcome = jobs[job](spark, params)
+        return getattr(outcome, "wrote", bool(outcome))
+
+    with ThreadPoolExecutor(6) as pool:
+        wrote_again = dict(zip(LOADS, pool.map(run_twice, LOADS)))
+    assert not [job for job in WRITE_ONLY_ONCE if wrote_again[job]]
+
+
+def test_the_facts_keep_their_own_columns_after_any_order_of_jobs(spark, warehouse):
+    jobs, facts = desk_jobs(warehouse), warehouse.target("fact_interactions")
+    before = spark.table(facts).columns
+    jobs["backfill"](spark, REQUIRED["backfill"])
+    assert spark.table(facts).columns == before
+    jobs["full"](spark, {"source": "interactions"})
+    assert_matches_sql(spark.table(facts), warehouse.data_dir, interaction_loads_sql.RELOADED_FACTS)
+
+
+@pytest.mark.parametrize(
+    "drill", [restart_drills.facts_after_restarted_load, restart_drills.facts_around_restarted_reload]
+)
+def test_a_drill_fails_in_mid_write_before_it_restarts(spark, warehouse, monkeypatch, drill):
+    def attempt_and_look(*given):
+        attempt(*given)
+        (leftover,) = facts.unused_folders()
+        assert spark.read.parquet(f"{leftover}/*").count() > 0 and facts.state() == before
+
+    facts = open_table(spark, warehouse.target("fact_interactions"))
+    attempt, before = restart_drills.attempt_and_stop, facts.state()
+    monkeypatch.setattr(restart_drills, "attempt_and_stop", attempt_and_look)
+    monkeypatch.setattr(Warehouse, "trial", lambda *_: warehouse)
+    drill(spark, warehouse.data_dir)
+    failed, restarted = warehouse.run_log().history().orderBy("start_time").collect()
+    assert (failed.status, restarted.status) == ("FATAL_ERROR", "SUCCESS")
+    assert "stopped halfway" in failed.message
+
 
 def test_placeholders_are_filled_in_and_keep_their_surrogate_keys(spark, warehouse):
     jobs = desk_jobs(warehouse)

@@ -64,6 +64,9 @@ EXACT = {
     dimensions.accounts_with_placeholders: dimensions_sql.ACCOUNTS_WITH_PLACEHOLDERS,
     dimensions.refreshed_accounts: dimensions_sql.REFRESHED_ACCOUNTS,
     dimensions.segment_history: dimensions_sql.SEGMENT_HISTORY,
+    dimensions.extended_segment_history: dimensions_sql.EXTENDED_SEGMENT_HISTORY,
+    dimensions.refreshed_tag_bridge: dimensions_sql.TAG_BRIDGE,
+    fact_models.ticket_lifecycles: fact_models_sql.TICKET_LIFECYCLES,
     dimensions.queue_hierarchy: dimensions_sql.QUEUE_HIERARCHY,
     dimensions.account_survivors: dimensions_sql.ACCOUNT_SURVIVORS,
     fact_models.star_facts: fact_models_sql.STAR_FACTS,
@@ -150,6 +153,17 @@ def test_calls_succeed_fail_or_are_refused(spark, tables):
     assert all(call.start_time is call.end_time is None for call in (unnamed, malformed))
 
 
+def test_loads_log_their_stages_and_every_kind_of_ending(spark, tables):
+    log = restart_drills.stages_of_four_runs(spark, tables)
+    assert_matches_sql(log.drop("message", "logged_at"), tables, restart_drills_sql.LOGGED_STAGES)
+    entries = log.orderBy("logged_at").collect()
+    for run_no in range(1, 5):
+        stages = [entry.stage for entry in entries if entry.run_no == run_no]
+        assert (stages[0], stages[-1]) == ("query", "finished")
+    (failure,) = (entry.message for entry in entries if entry.stage == "failed")
+    assert "stage write" in failure and "stopped halfway" in failure
+
+
 def test_stream_adds_one_of_each_new_steps_records(spark, tables):
     added = bag(streams.streamed_new_steps(spark, tables))
     with duck(tables) as connection:

@@ -11,6 +11,11 @@ from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
 
+# Credentials have no form of their own, so their seeds are the values that are named as such.
+CREDENTIAL_PATTERNS = [
+    f"{name} {sign} <code>" for name in ("api_key", "password", "secret", "token") for sign in "=:"
+]
+
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
@@ -25,7 +30,7 @@ _CANDIDATE = re.compile(
     r"[\w@.+-]*+"
 )
 _CANDIDATE_LENGTHS = range(6, 129)
-_CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
+_CONTEXT_TOKEN = re.compile(r"""\w+|[^\w\s"']""")
 _CONTEXT_CHARACTERS = 48
 _DIGITS_TO_NINE = str.maketrans(string.digits, "9" * 10)
 

@@ -1,10 +1,11 @@
 """Find personal data by its form, and learn from its surroundings to find more.
 
-Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words
-around every identifier-like token make its patterns, such as ``call me on <number>``. Patterns and
-the values they fit form a graph, which is scored in turns (Agichtein and Gravano, 2000): a pattern
-is as good as the values it fits, and a value is as good as its best pattern. So a local phone
-number is found because it stands where international ones usually do.
+The seeds are well-formed e-mail addresses, IP addresses, card numbers and phone numbers, and codes
+that a text calls a password or token. The words around every identifier-like token make its
+patterns, such as ``call me on <number>``. Patterns and the values they fit form a graph, which is
+scored in turns (Agichtein and Gravano, 2000): a pattern is as good as the values it fits, and a
+value is as good as its best pattern. So a local phone number is found because it stands where
+international ones usually do.
 
 The texts are read once. Everything after that is joins and sums over the mentions.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from factload.llm.blocks import text_slices
 from factload.llm.documents import ROW_KEY_TYPE, keyed_texts, row_key, unused_name
-from factload.llm.identifiers import KINDS, mentions, patterns
+from factload.llm.identifiers import CREDENTIAL_PATTERNS, KINDS, mentions, patterns
 from factload.llm.tasks import Batches, keep, keep_counted, map_batches
 from factload.operators.joins import lookup
 
@@ -109,7 +110,8 @@ def _spans(documents: DataFrame, seeds: DataFrame | None, settings: Bootstrappin
     listed = keep(_mentions(documents))
     edges = listed.select(F.explode("patterns").alias("pattern"), "value").distinct()
     formal = listed.where(F.col("kind").isNotNull())
-    all_seeds = formal.select("value", "kind")
+    credentials = edges.where(F.col("pattern").isin(CREDENTIAL_PATTERNS))
+    all_seeds = formal.select("value", "kind").union(credentials.select("value", F.lit("secret")))
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(F.lower("value"), "kind").dropna())
     scores = score_values(edges, all_seeds, settings)

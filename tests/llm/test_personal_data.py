@@ -56,6 +56,12 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert learned(rows, seeds=seeds) == {(code, "customer") for code in codes}
 
 
+def test_named_credentials_are_found_elsewhere_and_lead_to_others(spark):
+    codes = [f"k3y{number}z" for number in range(100, 110)]
+    texts = [f'password = "{code}"' for code in codes[:9]] + [f"Bearer {code}" for code in codes]
+    assert learned(list(enumerate(texts))) == {(code, "secret") for code in codes}
+
+
 def test_masking_changes_only_the_spans(spark):
     plain = ["é a@b.org, 10.0.0.1.", "+424242424242 or 4242424242424241", "x" * 300_000 + " c@d.eu"]
     masked = ["é [EMAIL], [IP].", "[PHONE] or 4242424242424241", "x" * 300_000 + " [EMAIL]"]

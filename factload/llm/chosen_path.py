@@ -5,13 +5,16 @@ their Jaccard similarity. A node of a tree chooses a few places of the signature
 and deals its sets out by their tokens there. Small nodes are compared exhaustively; large ones
 branch again, several times over, so that a similar pair is likelier to go on than to be parted.
 
-No number of tokens parts a crowd of near copies. So each large node compares its sets with one of
-them, and stops branching once they all resemble that one.
+Branching takes a shuffle only until a node fits one task, which grows the rest of its subtree. No
+number of tokens parts a crowd of near copies, so a node stops branching once that saves few
+comparisons. One that is too large for a task is cut into chunks which share one set; if each chunk
+hangs together, so does the node, and it stops as well.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -21,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factload.errors import SettingsError
-from factload.llm.arrays import offsets_of, owners, scramble, smallest_reachable
+from factload.llm.arrays import changes, offsets_of, owners, runs, scramble, smallest_reachable
 from factload.llm.components import LINK_SCHEMA
 from factload.llm.tasks import Batches, keep, keep_counted, map_batches
+from factload.operators.joins import lookup
 
 SIGNATURE_TOKENS = 128
 _TOKENS_A_STEP = 3
@@ -35,17 +39,21 @@ class ChosenPaths:
     """Trees that find a pair of ``similarity`` with a chance of at least ``recall``.
 
     That holds for pairs that stay in large nodes at every depth; most are found far more surely.
-    Nodes of at most ``leaf_size`` sets are compared exhaustively.
+    Nodes of at most ``leaf_size`` sets are compared exhaustively, and a task takes about
+    ``chunk_size`` sets of one node.
     """
 
     similarity: float = 0.8
     recall: float = 0.999
     leaf_size: int = 256
+    chunk_size: int = 8192
     seed: int = 0
 
     def __post_init__(self):
-        if not (0.5 <= self.similarity <= 1 and 0 < self.recall < 1 and self.leaf_size >= 1):
-            raise SettingsError("Similarity is 0.5 to 1, recall below 1, and leaves not empty.")
+        if not (0.5 <= self.similarity <= 1 and 0 < self.recall < 1):
+            raise SettingsError("The similarity must be from 0.5 to 1, and the recall below 1.")
+        if not 1 <= self.leaf_size <= self.chunk_size:
+            raise SettingsError("A leaf must hold at least one set, and no more than a chunk.")
 
     @property
     def branches(self) -> int:
@@ -62,77 +70,88 @@ class ChosenPaths:
 
     @property
     def min_agreement(self) -> int:
-        """The equal tokens that make a candidate: five standard deviations below the expected."""
+        """The equal tokens that make a candidate: five standard deviations below the expected.
+
+        Pairs that branching would multiply rather than part are candidates too, so trees end.
+        """
         expected = SIGNATURE_TOKENS * self.similarity
-        return math.floor(expected - 5 * math.sqrt(expected * (1 - self.similarity)))
+        lasting = SIGNATURE_TOKENS * (0.8 / self.branches) ** (1 / _TOKENS_A_STEP)
+        return math.floor(min(expected - 5 * math.sqrt(expected * (1 - self.similarity)), lasting))
 
     def candidate_links(self, signatures: DataFrame) -> DataFrame:
         """Links that connect each similar pair of ``id``, directly or through others.
 
         ``signatures`` has ``id`` and ``tokens``. A node gives fewer links than it has sets.
         """
-        roots = F.transform(self._numbers(self.trees), lambda tree: F.xxhash64(F.lit(self.seed), tree))
-        paths = self._descend(signatures, roots)
-        leaves, links = [], []
+        paths, links = _descend(signatures, F.lit(self.seed), self.trees), []
+        is_mixed = F.col("path").isNotNull()
         while True:
-            large = F.col("size") > self.leaf_size
-            members, in_large_nodes = keep_counted(self._members(paths), large)
-            leaves.append(members.where(~large))
-            if not in_large_nodes:
-                break
-            compared, unlike = keep_counted(
-                self._compared_with_pivot(members.where(large), signatures), ~F.col("alike")
-            )
-            links.append(compared.where("alike").select("id", "pivot"))
-            if not unlike:
-                break
-            mixed = compared.where(~F.col("alike")).select("path").distinct()
-            going_on = compared.join(mixed, "path").join(signatures, "id")
-            forks = F.transform(self._numbers(self.branches), lambda fork: F.xxhash64("path", fork))
-            paths = keep(self._descend(going_on, forks))
-        in_leaves = reduce(DataFrame.union, leaves).join(signatures, "id")
-        return reduce(DataFrame.union, links, self._compare_leaves(in_leaves))
-
-    @staticmethod
-    def _numbers(count: int) -> Column:
-        return F.sequence(F.lit(1), F.lit(count))
-
-    @staticmethod
-    def _descend(sets: DataFrame, forks: Column) -> DataFrame:
-        """Each set's child under each fork: the fork, and the set's tokens where the fork looks."""
-        places = [F.xxhash64("fork", F.lit(draw)) for draw in range(_TOKENS_A_STEP)]
-        chosen = [F.get("tokens", F.pmod(place, SIGNATURE_TOKENS).cast("int")) for place in places]
-        forked = sets.select("id", "tokens", F.explode(forks).alias("fork"))
-        return forked.select(F.xxhash64("fork", *chosen).alias("path"), "id")
-
-    @staticmethod
-    def _members(paths: DataFrame) -> DataFrame:
-        """The sets that are not alone in their node, with its size and a random pivot."""
+            found, mixed = keep_counted(self._compare(self._chunks(paths, signatures)), is_mixed)
+            links.append(found.where(~is_mixed).drop("path"))
+            if not mixed:
+                return reduce(DataFrame.union, links)
+            going_on = lookup(paths, found.select("path").distinct(), "path", "left_semi")
+            paths = keep(_descend(going_on.join(signatures, "id"), F.col("path"), self.branches))
+
+    def _chunks(self, paths: DataFrame, signatures: DataFrame) -> DataFrame:
+        """The ``sets`` of each node that has several, in chunks that fit a task."""
         nodes = paths.groupBy("path").agg(
-            F.count("*").alias("size"), F.min_by("id", F.xxhash64("path", "id")).alias("pivot")
+            F.count("*").alias("size"), F.min_by("id", F.xxhash64("path", "id")).alias("shared")
         )
-        return paths.join(nodes.where(F.col("size") > 1), "path")
-
-    def _compared_with_pivot(self, members: DataFrame, signatures: DataFrame) -> DataFrame:
-        pivots = members.select("path", F.col("pivot").alias("id")).distinct().join(signatures, "id")
-        both = members.join(signatures, "id").join(
-            pivots.select("path", F.col("tokens").alias("pivot_tokens")), "path"
+        chunks = F.ceil(F.col("size") / self.chunk_size)
+        own = F.when(F.col("id") == F.col("shared"), F.sequence(F.lit(0), chunks - 1)).otherwise(
+            F.array(F.pmod(F.xxhash64("id", "path"), chunks))
         )
-        equal = F.zip_with("tokens", "pivot_tokens", lambda own, other: own == other)
-        alike = F.size(F.array_remove(equal, False)) >= self.min_agreement
-        return both.select("path", "id", "pivot", alike.alias("alike"))
+        members = lookup(paths, nodes.where(F.col("size") > 1), "path", "inner")
+        return (
+            members.join(signatures, "id")
+            .withColumn("chunk", F.explode(own))
+            .groupBy("path", "chunk", (chunks > 1).alias("large"))
+            .agg(F.collect_list(F.struct("id", "tokens")).alias("sets"))
+        )
+
+    def _compare(self, chunks: DataFrame) -> DataFrame:
+        """Rows that are links, and rows with the ``path`` of a large node that falls apart."""
 
-    def _compare_leaves(self, members: DataFrame) -> DataFrame:
         def compare(batches: Batches):
             for batch in batches:
-                sets = batch["sets"].flatten()
+                sets, sizes = batch["sets"].flatten(), batch["sets"].value_lengths().to_numpy()
+                ids, starts = sets.field("id").to_numpy(), offsets_of(sizes)[:-1]
                 tokens = sets.field("tokens").flatten().to_numpy().reshape(-1, SIGNATURE_TOKENS)
-                leaf_of = owners(batch["sets"].value_lengths().to_numpy())
-                yield _links_in_leaves(sets.field("id").to_numpy(), tokens, leaf_of, needed)
-
-        needed = self.min_agreement
-        leaves = members.groupBy("path").agg(F.collect_list(F.struct("id", "tokens")).alias("sets"))
-        return map_batches(leaves.select("sets"), compare, LINK_SCHEMA)
+                leaves = [
+                    leaf
+                    for path, start, size in zip(batch["path"].to_pylist(), starts, sizes)
+                    for leaf in self._leaves(tokens, np.arange(start, start + size), [abs(path)])
+                ]
+                first = _first_connected(tokens, leaves, self.min_agreement)
+                nodes, roots = smallest_reachable(ids, ids[first])
+                yield nodes, roots, [None] * len(nodes)
+                apart = batch.filter(np.maximum.reduceat(first, starts) > starts)
+                mixed = apart["path"].filter(apart["large"])
+                yield [None] * len(mixed), [None] * len(mixed), mixed
+
+        return map_batches(chunks, compare, f"{LINK_SCHEMA}, path long")
+
+    def _leaves(
+        self, tokens: np.ndarray, rows: np.ndarray, path: list[int]
+    ) -> Iterator[np.ndarray]:
+        """The nodes to compare exhaustively in the subtree of the signatures at ``rows``."""
+        if len(rows) <= self.leaf_size:
+            yield rows
+            return
+        children, random = [], np.random.default_rng(path)
+        for fork in range(self.branches):
+            chosen = tokens[rows[:, None], random.integers(SIGNATURE_TOKENS, size=_TOKENS_A_STEP)]
+            keys = chosen.view(np.uint16) @ (1 << 16 * np.arange(_TOKENS_A_STEP))
+            order = keys.argsort()
+            for start, size in zip(*runs(changes(keys[order]))):
+                if size > 1:
+                    children.append((rows[order[start : start + size]], [fork, keys[order[start]]]))
+        if 2 * sum(len(child) ** 2 for child, _ in children) > len(rows) ** 2:
+            yield rows
+            return
+        for child, step in children:
+            yield from self._leaves(tokens, child, path + step)
 
 
 def minwise_tokens(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -142,15 +161,32 @@ def minwise_tokens(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return scramble(least.astype(np.uint64)).astype(np.int16)
 
 
-def _links_in_leaves(
-    ids: np.ndarray, tokens: np.ndarray, leaf_of: np.ndarray, needed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each set with the next in its leaf, the one after that, and so on to the end."""
-    leaf_of, rows, left, right = np.append(leaf_of, -1), np.arange(len(ids)), [], []
+def _descend(sets: DataFrame, node: Column, forks: int) -> DataFrame:
+    """Each set's child under each fork of its node: the set's tokens where the fork looks."""
+    numbered = sets.withColumn("fork", F.explode(F.sequence(F.lit(1), F.lit(forks))))
+    fork = F.xxhash64(node, "fork")
+    places = [F.xxhash64(fork, F.lit(draw)) for draw in range(_TOKENS_A_STEP)]
+    chosen = [F.get("tokens", F.pmod(place, SIGNATURE_TOKENS).cast("int")) for place in places]
+    return numbered.select(F.xxhash64(fork, *chosen).alias("path"), "id")
+
+
+def _first_connected(tokens: np.ndarray, leaves: list[np.ndarray], needed: int) -> np.ndarray:
+    """For each signature, the first to which similar ones within ``leaves`` lead.
+
+    Each is compared with the next, the one after that, and so on, unless connected by then.
+    """
+    first = np.arange(len(tokens))
+    rows = np.concatenate([first[:0], *leaves])
+    leaf_of, places = np.append(owners(list(map(len, leaves))), -1), np.arange(len(rows))
     for distance in count(1):
-        rows = rows[leaf_of[rows] == leaf_of[rows + distance]]
-        alike = rows[np.count_nonzero(tokens[rows] == tokens[rows + distance], axis=1) >= needed]
-        left.append(ids[alike])
-        right.append(ids[alike + distance])
-        if not len(rows):
-            return smallest_reachable(np.concatenate(left), np.concatenate(right))
+        places = places[leaf_of[places] == leaf_of[places + distance]]
+        if not len(places):
+            return first
+        left, right = rows[places], rows[places + distance]
+        apart = first[left] != first[right]
+        left, right = left[apart], right[apart]
+        alike = np.count_nonzero(tokens[left] == tokens[right], axis=1) >= needed
+        if alike.any():
+            merged, into = smallest_reachable(first[left[alike]], first[right[alike]])
+            first[merged] = into
+            first = first[first]

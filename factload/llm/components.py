@@ -1,7 +1,8 @@
-"""Connected components of a graph that is too large for one machine."""
+"""Connected components of a graph that may be too large for one machine."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,44 +11,39 @@ from pyspark.sql import functions as F
 
 from factload.llm.arrays import smallest_reachable
 from factload.llm.tasks import Batches, keep, keep_counted, map_batches
+from factload.operators.joins import lookup
 
 LINK_SCHEMA = "node long, root long"
-_LINKS_AT_ONCE = 1 << 20
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_a_task: int = 1 << 20) -> DataFrame:
     """Each ``node`` with its ``root``, the least id it can reach. Roots have no row of their own.
 
-    ``links`` has two columns of ids, in any order and with any repeats. Each task first contracts
-    the links it holds. Then, in rounds, every node takes its least neighbour as its parent, and
-    links are moved up to their ends' parents, which halves long chains. A root with a great many
-    nodes is only ever a key of a sum or of a join that Spark can split.
+    ``links`` has two columns of ids, in any order and with any repeats. They are dealt out in
+    shares of ``links_a_task``, and each task contracts its share. Rounds of joins then connect the
+    shares: every node takes its least neighbour as its parent, and links move up to their ends'
+    parents, which halves long chains. Those joins split a root with a great many nodes.
     """
-    links = keep(map_batches(links.hint("rebalance"), _contract, LINK_SCHEMA))
-    while True:
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
-        raised = links.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
-        is_own = F.col("root") == F.col("parent")
-        ends = F.when(is_own, F.col("node")).otherwise(F.col("parent")), F.coalesce("above", "root")
-        moved = raised.groupBy(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).agg(
-            F.bool_or(~is_own | F.col("above").isNotNull()).alias("changed")
-        )
-        moved, changed = keep_counted(moved, F.col("changed"))
+    links, count = keep_counted(links)
+    shares = max(math.ceil(count / links_a_task), 1)
+    links = keep(map_batches(links.repartition(shares), _contract, LINK_SCHEMA))
+    unsettled = shares > 1
+    while unsettled:
+        moved, unsettled = keep_counted(_moved_up(links), F.col("changed"))
         links = moved.where(F.col("node") != F.col("root")).drop("changed")
-        if not changed:
-            return links
+    return links
+
+
+def _moved_up(links: DataFrame) -> DataFrame:
+    parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+    raised = lookup(lookup(links, parents, "node"), parents.toDF("root", "above"), "root")
+    is_own = F.col("root") == F.col("parent")
+    ends = F.when(is_own, F.col("node")).otherwise(F.col("parent")), F.coalesce("above", "root")
+    return raised.groupBy(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).agg(
+        F.bool_or(~is_own | F.col("above").isNotNull()).alias("changed")
+    )
 
 
 def _contract(batches: Batches) -> Iterator[tuple]:
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= _LINKS_AT_ONCE:
-            yield _contracted(held)
-            held = []
-    if held:
-        yield _contracted(held)
-
-
-def _contracted(batches: list[pa.RecordBatch]) -> tuple:
-    return smallest_reachable(*(ids.to_numpy() for ids in pa.Table.from_batches(batches).columns))
+    if share := list(batches):
+        yield smallest_reachable(*(ids.to_numpy() for ids in pa.Table.from_batches(share).columns))

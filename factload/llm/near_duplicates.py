@@ -26,6 +26,7 @@ from factload.llm.chosen_path import SIGNATURE_TOKENS, ChosenPaths, minwise_toke
 from factload.llm.components import LINK_SCHEMA, connected_components
 from factload.llm.documents import ROW_KEY_TYPE, keyed_texts, row_key, unused_name
 from factload.llm.tasks import Batches, keep, keep_counted, map_batches
+from factload.operators.joins import lookup
 
 _SET_SCHEMA = f"key {ROW_KEY_TYPE}, n_shingles long, digest binary, tokens array<short>"
 _BLOCK_SHINGLES = 1 << 18
@@ -78,24 +79,20 @@ def _groups(
     documents: DataFrame, search: ChosenPaths, shingle_words: int, block_documents: int
 ) -> DataFrame:
     texts = keyed_texts(documents)
-    # Row numbers stand in for ids, which may repeat. They are fixed once they are written.
-    numbered = _sets(texts, shingle_words).withColumn("id", F.monotonically_increasing_id())
-    sets = keep(numbered)
+    sets = keep(_sets(texts, shingle_words))
     linkable = (F.col("n_shingles") > 0) & F.col("key.doc_id").isNotNull()
-    folded = keep(
-        sets.where(linkable)
-        .groupBy("digest")
-        .agg(F.min("key.doc_id").alias("doc_id"), F.min_by("id", "key.doc_id").alias("id"))
-    )
-    distinct = keep(sets.drop("digest").join(folded, "id", "left_semi"))
+    first = F.min(F.struct("key", "n_shingles", "tokens")).alias("first")
+    folded = sets.where(linkable).groupBy("digest").agg(first)
+    # Row numbers stand in for ids, which may repeat. They are fixed once they are written.
+    distinct = keep(folded.select("digest", "first.*", F.monotonically_increasing_id().alias("id")))
     neighbours = connected_components(search.candidate_links(distinct.select("id", "tokens")))
-    members = _with_roots(neighbours).toDF("id", "area").join(distinct.drop("tokens"), "id")
+    members = _with_roots(neighbours).toDF("id", "area").join(distinct, "id")
     confirmation = _Confirmation(search.similarity, shingle_words, block_documents)
-    roots = confirmation.components(members, texts).toDF("id", "root")
+    roots = confirmation.components(members.drop("digest", "tokens"), texts).toDF("id", "root")
 
-    rooted = folded.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    least = rooted.groupBy("root").agg(F.min("doc_id").alias("least"))
-    by_set = rooted.join(least, "root").select("digest", "least")
+    rooted = distinct.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    least = rooted.groupBy("root").agg(F.min("key.doc_id").alias("least"))
+    by_set = lookup(rooted, least, "root").select("digest", "least")
     component = F.when(linkable, F.col("least")).otherwise(F.col("key.doc_id"))
     return sets.join(by_set, "digest", "left").select(
         "key",
@@ -111,7 +108,8 @@ def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
             sets = shingle_sets(batch["text"], shingle_words)
             sizes = np.fromiter(map(len, sets), np.int64)
             tokens = minwise_tokens(np.concatenate(sets), sizes[sizes > 0]).ravel()
-            signatures = pa.ListArray.from_arrays(offsets_of((sizes > 0) * SIGNATURE_TOKENS), tokens)
+            offsets = offsets_of((sizes > 0) * SIGNATURE_TOKENS)
+            signatures = pa.ListArray.from_arrays(offsets, tokens)
             yield batch["key"], sizes, list(map(xxhash.xxh3_128_digest, sets)), signatures
 
     return map_batches(texts, describe, _SET_SCHEMA)
@@ -135,7 +133,8 @@ class _Confirmation:
         )
         areas = members.groupBy("area").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
         own, blocks = F.col("block"), F.col("blocks")
-        placed = members.join(areas, "area").withColumn("block", F.pmod(F.xxhash64("key"), blocks))
+        block = F.pmod(F.xxhash64("key"), blocks)
+        placed = lookup(members, areas, "area").withColumn("block", block)
         members, in_many_blocks = keep_counted(
             placed.join(texts, "key").dropDuplicates(["key"]).drop("key", "n_shingles"), blocks > 3
         )
@@ -151,7 +150,7 @@ class _Confirmation:
         visiting = outsiders.groupBy("area").agg(F.collect_set("block").alias("visiting"))
         as_hosts = F.transform("visiting", lambda guest: own * blocks + guest)
         as_guests = F.transform(F.sequence(F.lit(0), blocks - 1), lambda host: host * blocks + own)
-        hosts = self._in_tiles(crowd.join(visiting, "area"), as_hosts)
+        hosts = self._in_tiles(lookup(crowd, visiting, "area", "inner"), as_hosts)
         more = self._links(hosts.union(self._in_tiles(outsiders, as_guests)))
         return connected_components(found.union(more))
 
@@ -161,7 +160,7 @@ class _Confirmation:
         rooted = rooted.select("area", "id", F.coalesce("root", "id").alias("root"))
         sizes = rooted.groupBy("area", "root").count()
         largest = sizes.groupBy("area").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-        return rooted.join(largest, "root", "left_anti").select("id")
+        return lookup(rooted, largest.drop("area"), "root", "left_anti").select("id")
 
     @staticmethod
     def _in_tiles(members: DataFrame, tiles: Column) -> DataFrame:

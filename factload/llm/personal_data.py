@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factload.llm.blocks import text_slices
@@ -88,7 +88,8 @@ def score_values(
     reach = edges.groupBy("pattern").agg(F.count("*").alias("values"))
     known = seeds.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"))
     for _ in range(settings.rounds):
-        support = lookup(edges, known, "value", "inner").groupBy("pattern", "kind").sum("confidence")
+        proven = lookup(edges, known, "value", "inner")
+        support = proven.groupBy("pattern", "kind").sum("confidence")
         # Rounded, so that the order of summing cannot tip a pattern over the threshold.
         confidence = F.round(F.col("sum(confidence)") / (F.col("values") + settings.doubt), 6)
         scored = support.join(reach, "pattern").withColumn("confidence", confidence)

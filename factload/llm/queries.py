@@ -46,8 +46,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, sf_dir, "documents"), fold(3).eqNullSafe(1)
     labels = read_table(spark, sf_dir, "labels").where(~held_out)
     scored = fit_quality_classifier(documents, labels).score(documents)
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's shard, with the shard's hash prefix and size."""
     assigned = assign_shards(read_table(spark, sf_dir, "documents"))
     size = F.octet_length(whole_text()).cast("long").alias("n_bytes")
-    return assigned.select("doc_id", size, "shard_id", "depth", "prefix", "shard_bytes", "oversized")
+    shard = ("shard_id", "depth", "prefix", "shard_bytes", "oversized")
+    return assigned.select("doc_id", size, *shard)
 
 
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ SYLLABLES = "ba ke li mo nu ra se ti vo zu ché ñi grö pla sto dri".split()
 COMMON_WORDS = "the of and to in is on a".split()
 
 # Names that the operators use for their own columns, in their results or on the way there.
-CLASHING = "key score id size spans bucket slot shard depth part row kept ids length hash a.b".split()
+CLASHING = "key score id size spans bucket slot shard depth part row kept ids length hash a.b"
 
 
 def prose(seed: int, length: int) -> str:
@@ -54,5 +54,5 @@ ODD_ROWS = [
 
 def documents(rows=()) -> DataFrame:
     """Rows of id and text over a few partitions, with extra columns that must not interfere."""
-    extras = [F.lit(name).alias(name) for name in CLASHING]
+    extras = [F.lit(name).alias(name) for name in CLASHING.split()]
     return frame("doc_id long, text string", rows).repartition(3).select("*", *extras)

@@ -65,7 +65,8 @@ def test_copies_and_rewordings_are_found_and_other_texts_left_alone(spark):
     rows, items = [*planted, *harmless, at_the_end, planted[0]], [*enumerate(ITEMS), *ODD_ITEMS]
     expected = [(number, True, [number % len(ITEMS)]) for number, _ in [*planted, planted[0]]]
     expected += [(number, False, []) for number, _ in harmless] + [(None, True, [5])]
-    assert_rows(found_items(find_contamination(documents(rows), benchmark(items)).collect()), expected)
+    report = find_contamination(documents(rows), benchmark(items))
+    assert_rows(found_items(report.collect()), expected)
 
 
 def test_a_loose_rewording_counts_only_beside_its_answer(spark):

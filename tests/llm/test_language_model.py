@@ -22,7 +22,8 @@ def test_the_probabilities_in_any_context_add_up_to_one():
     levels = trie_levels(grams, np.ones_like(grams), range(4))
     contexts, _ = grams_of(TextBlock.of(pa.array(["abrac zab"])), 3)
     for context in contexts >> SYMBOL_BITS << SYMBOL_BITS:
-        assert (10 ** log10_probabilities(context + np.arange(257), levels)).sum() == pytest.approx(1)
+        logs = log10_probabilities(context + np.arange(257), levels)
+        assert (10**logs).sum() == pytest.approx(1)
 
 
 @pytest.mark.parametrize("order, broadcast", [(5, 10**6), (2, 50), (4, 0)])

@@ -37,13 +37,15 @@ def test_repeat_removal(spark, folder, texts):
 
 def test_quality_is_predicted_for_held_out_documents(spark, folder):
     labels = queries.read_table(spark, folder, "labels")
-    held_out = queries.quality_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
+    scores = queries.quality_scores(spark, folder)
+    held_out = scores.where("held_out").join(labels, "doc_id").collect()
     assert all(zlib.crc32(b"%d" % row.doc_id) % 3 == 1 for row in held_out)
     assert sum(row.predicted == row.quality for row in held_out) >= 0.95 * len(held_out) > 0
 
 
 def test_contaminated_documents_are_those_that_quote_an_item(spark, folder, texts):
-    items = [row.text.casefold() for row in queries.read_table(spark, folder, "benchmark").collect()]
+    benchmark = queries.read_table(spark, folder, "benchmark")
+    items = [row.text.casefold() for row in benchmark.collect()]
     quoted = [(key, sum(item in text.casefold() for item in items)) for key, text in texts.items()]
     assert_rows(queries.contamination_report(spark, folder).select("doc_id", "n_items"), quoted)
 
@@ -51,8 +53,9 @@ def test_contaminated_documents_are_those_that_quote_an_item(spark, folder, text
 def test_pieces_and_shards_cover_every_document(spark, folder, texts):
     pieces = queries.packed_pieces(spark, folder).groupBy("doc_id", "doc_tokens").sum("length")
     assert [total == tokens for _, tokens, total in pieces.collect()] == [True] * len(texts)
-    sizes = queries.shard_assignments(spark, folder).where("NOT oversized").select("doc_id", "n_bytes")
-    assert_rows(sizes, [(doc_id, len(text.encode())) for doc_id, text in texts.items()])
+    sizes = queries.shard_assignments(spark, folder).where("NOT oversized")
+    expected = [(doc_id, len(text.encode())) for doc_id, text in texts.items()]
+    assert_rows(sizes.select("doc_id", "n_bytes"), expected)
 
 
 def test_personal_data(spark, folder, texts):

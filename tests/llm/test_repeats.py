@@ -20,7 +20,8 @@ FEW_BYTES = st.lists(st.sampled_from(b"\0ab\xff"), max_size=60).map(bytes)
 def assert_as_brute_force(rows, length, **options):
     results = without_repeats([text for _, text in rows], length)
     expected = [
-        (doc_id, len((text or "").encode()), *result) for (doc_id, text), result in zip(rows, results)
+        (doc_id, len((text or "").encode()), *result)
+        for (doc_id, text), result in zip(rows, results)
     ]
     assert_rows(remove_repeats(documents(rows), length, **options), expected)
 

@@ -58,7 +58,8 @@ def further_periods(
     ended. The first starts no period if the key has open periods that all agree with it.
     """
     key, order_by, tracked = as_names(key), as_names(order_by), as_names(tracked)
-    time, open_state = column(order_by[0]), F.when(F.isnull("valid_to"), F.struct(*columns(tracked)))
+    time = column(order_by[0])
+    open_state = F.when(F.isnull("valid_to"), F.struct(*columns(tracked)))
     stored = history.groupBy(columns(key)).agg(
         F.max("valid_from").alias("_began"),
         F.max("valid_to").alias("_ended"),

@@ -92,7 +92,8 @@ def _rounded(value: Column) -> Column:
 
 def _within(name: str, bounds: Sequence[Row], null_safe: bool) -> str:
     values = [value for each in bounds for value in each[:2] if value is not None]
-    allowed = [f"{quote(name)} >= {min(values)} AND {quote(name)} <= {max(values)}"] if values else []
+    part = quote(name)
+    allowed = [f"{part} >= {min(values)} AND {part} <= {max(values)}"] if values else []
     if null_safe and any(each.has_null for each in bounds):
-        allowed.append(f"{quote(name)} IS NULL")
+        allowed.append(f"{part} IS NULL")
     return f"({' OR '.join(allowed) or 'false'})"

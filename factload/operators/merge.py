@@ -181,7 +181,7 @@ class Merge:
         return self._paired().select(*self._values_after(), action.alias(ACTION))
 
     def outcomes(self, *group_by: str) -> DataFrame:
-        """The numbers of ``stored_rows``, and of ``updated_rows`` and ``unchanged_rows`` in them."""
+        """The numbers of ``stored_rows``, ``updated_rows`` and matched ``unchanged_rows``."""
         counts = [
             F.count_if(F.col(ACTION) == action).alias(f"{action}_rows")
             for action in (UPDATED, UNCHANGED)

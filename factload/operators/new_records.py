@@ -55,8 +55,8 @@ def counted_new_records(
     rows of an earlier stage again if it had to repeat it.
     """
     known = stored_keys(target, batch, key, null_safe).distinct().withColumn("_known", F.lit(True))
-    marked = lookup(batch, known, key, null_safe=null_safe).observe(seen, F.count("*").alias("rows"))
-    return marked.where(F.isnull("_known")).drop("_known")
+    marked = lookup(batch, known, key, null_safe=null_safe)
+    return marked.observe(seen, F.count("*").alias("rows")).where(F.isnull("_known")).drop("_known")
 
 
 def one_per_new_key(

@@ -84,7 +84,9 @@ def replace_groups(spark: SparkSession, spec: LoadSpec, groups: DataFrame) -> Lo
                 reach(WRITE, f"Replacing {count} groups in {table.name}.")
                 added = of(batch, changed)
                 revision = Revision(
-                    lambda rows: of(rows, changed), lambda rows: of(rows, changed, "left_anti"), added
+                    affected=lambda rows: of(rows, changed),
+                    change=lambda rows: of(rows, changed, "left_anti"),
+                    added=added,
                 )
                 written = Written(inserted_rows=added.count(), deleted_rows=table.revise(revision))
     return LoadResult.of(table, batch_rows, written)

@@ -69,7 +69,8 @@ def reported(load: Callable[Arguments, LoadResult]) -> Callable[Arguments, LoadR
             with progress.following():
                 result = load(*args, **kwargs)
         except Exception as error:
-            logger.error("%s failed: %s (stage: %s)", load.__name__, cause_of(error), progress.stage)
+            cause = f"{cause_of(error)} (stage: {progress.stage})"
+            logger.error("%s failed: %s", load.__name__, cause)
             raise
         logger.info("%s succeeded: %s", load.__name__, result)
         return result

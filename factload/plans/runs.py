@@ -139,7 +139,7 @@ class RunLog:
 
         def note(stage: str, message: str, level: str = "INFO", **outcome: Any) -> None:
             if self._stages:
-                run = {name: getattr(record, name) for name in ("run_id", "job_name", "params_json")}
+                run = {key: getattr(record, key) for key in ("run_id", "job_name", "params_json")}
                 entry = {"stage": stage, "level": level, "message": message, "logged_at": now()}
                 self._stages.append(self._frame([outcome | run | entry], _STAGE_SCHEMA))
 

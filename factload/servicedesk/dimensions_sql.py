@@ -41,7 +41,8 @@ SEGMENT_HISTORY = f"""
 
 EXTENDED_SEGMENT_HISTORY = f"""
     WITH later AS (
-        SELECT * FROM {latest_sql("accounts", "account_id, updated_at", "updated_at", "version_id")} v
+        SELECT *
+        FROM {latest_sql("accounts", "account_id, updated_at", "updated_at", "version_id")} AS v
         ANTI JOIN dim_account_history AS h ON h.account_id = v.account_id
             AND (v.updated_at <= h.valid_from OR v.updated_at < h.valid_to)
     ), open_rows AS (

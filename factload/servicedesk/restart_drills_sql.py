@@ -17,7 +17,8 @@ LOGGED_STAGES = f"""
         SELECT (SELECT count(*) FROM batch) AS size, count(*) AS fresh
         FROM batch ANTI JOIN fact_interactions USING (ticket_id, step_no)
     ), runs (run_no, stages, status, batch_rows, merged_rows) AS (
-        SELECT 1, ['filter', if(fresh > 0, 'write', 'nothing_new')], 'SUCCESS', size, fresh FROM sizes
+        SELECT 1, ['filter', if(fresh > 0, 'write', 'nothing_new')], 'SUCCESS', size, fresh
+        FROM sizes
         UNION ALL SELECT 2, ['filter', 'nothing_new'], 'SUCCESS', size, 0 FROM sizes
         UNION ALL SELECT 3, ['write', 'failed'], 'FATAL_ERROR', NULL, NULL
         UNION ALL SELECT 4, ['write'], 'IN_PROGRESS', NULL, NULL

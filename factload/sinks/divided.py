@@ -96,7 +96,9 @@ class DividedTable(ParquetTable):
     def settle(self) -> None:
         """End a replacement: bring the old parts back if no new ones arrived, else retire them."""
         location = self._location()
-        for outgoing in folders.matching(self.spark, f"{location}/{_OUTGOING}*") if location else ():
+        if location is None:
+            return
+        for outgoing in folders.matching(self.spark, f"{location}/{_OUTGOING}*"):
             if not folders.exists(self.spark, f"{location}/{outgoing.rpartition(_OUTGOING)[2]}"):
                 for folder in folders.matching(self.spark, f"{outgoing}/*/*"):
                     folders.move(self.spark, folder, location + folder.removeprefix(outgoing))

@@ -186,8 +186,9 @@ class ParquetTable(Table):
                 return
             successor = catalog.sibling(self.name, f"__incoming_{uuid.uuid4().hex[:8]}")
             properties = {**(current.properties if current else {}), **self._layout()}
-            comment = current and current.comment
-            catalog.register_parquet(self.spark, successor, version.path, schema, properties, comment)
+            catalog.register_parquet(
+                self.spark, successor, version.path, schema, properties, current and current.comment
+            )
             catalog.exchange(self.spark, self.name, successor)
 
     def _has_schema(self, schema: StructType) -> bool:

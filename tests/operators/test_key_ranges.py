@@ -25,11 +25,11 @@ def test_a_days_batch_needs_little_of_the_facts_despite_the_alert_ticket(spark):
 @pytest.mark.parametrize("key", [["desk", "id", "step"], ["step"], ["desk"]])
 def test_no_matching_row_is_lost(spark, key, null_safe):
     chance = random.Random(1)
-    ids = [None, -(2**63), 2**63 - 1, 2**53 + 1, *(chance.getrandbits(40) for _ in range(60)), -1, 0]
+    ids = [None, -(2**63), 2**63 - 1, 2**53 + 1, -1, 0]
+    ids += [chance.getrandbits(40) for _ in range(200)]
     rows = [(desk, id_, step) for desk in ("a", None) for id_ in ids for step in (None, -3, 0, 90)]
-    target, batch = (
-        frame("desk string, id bigint, step tinyint", some) for some in (rows, chance.sample(rows, 90))
-    )
+    schema = "desk string, id bigint, step tinyint"
+    target, batch = frame(schema, rows), frame(schema, chance.sample(rows, 400))
     narrowed = KeyRanges.of(batch, key).restrict(target, null_safe)
     assert_rows(*(lookup(side, batch, key, "left_semi", null_safe) for side in (narrowed, target)))
 

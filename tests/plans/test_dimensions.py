@@ -25,14 +25,16 @@ def test_history_goes_on_from_its_open_periods(spark):
     first, second = (history_load(spark, spec, ["id"], ["tier"]) for _ in range(2))
     assert (first.inserted_rows, first.updated_rows, second.wrote) == (4, 3, False)
     closed = [(1, "a", 0, 2, False), (2, "a", 0, 3, False), (2, None, 1, 3, False)]
-    opened = [(*start, None, True) for start in [(1, "b", 2), (2, "a", 3), (3, "a", 5), (5, None, 0)]]
+    starts = [(1, "b", 2), (2, "a", 3), (3, "a", 5), (5, None, 0)]
+    opened = [(*start, None, True) for start in starts]
     assert_rows(spark.table("history"), closed + stored[3:] + opened)
 
 
 @pytest.mark.parametrize("partitioning", [None, Partitioning.by_value("tag")])
 def test_named_groups_get_exactly_their_rows_and_others_stay(spark, partitioning):
     stored = [(1, "a"), (1, "b"), (2, "a"), (3, "c"), (4, "d")]
-    open_table(spark, "tags", partitioning=partitioning).overwrite(frame("id int, tag string", stored))
+    table = open_table(spark, "tags", partitioning=partitioning)
+    table.overwrite(frame("id int, tag string", stored))
     wanted = [(1, "b"), (1, "c"), (3, "c"), (5, "e")]
     spec = LoadSpec(frame("id int, tag string", wanted), "tags", ["id", "tag"])
     groups = frame("id int", [(1,), (2,), (3,), (5,), (5,)])

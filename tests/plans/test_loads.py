@@ -206,7 +206,7 @@ def test_stages_are_logged_as_they_are_reached(spark, caplog):
     caplog.set_level(logging.INFO, "factload")
     with pytest.raises(Exception, match="made to fail"):
         incremental_load(spark, replace(SPEC, source=failing(spark.range(900), "id", 5)))
-    assert [record.message.partition(":")[0] for record in caplog.records][:2] == ["query", "filter"]
+    assert [message.partition(":")[0] for message in caplog.messages[:2]] == ["query", "filter"]
     assert "(stage: filter)" in caplog.text
 
 

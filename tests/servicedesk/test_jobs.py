@@ -105,7 +105,8 @@ def test_the_facts_keep_their_own_columns_after_any_order_of_jobs(spark, warehou
 
 
 @pytest.mark.parametrize(
-    "drill", [restart_drills.facts_after_restarted_load, restart_drills.facts_around_restarted_reload]
+    "drill",
+    [restart_drills.facts_after_restarted_load, restart_drills.facts_around_restarted_reload],
 )
 def test_a_drill_fails_in_mid_write_before_it_restarts(spark, warehouse, monkeypatch, drill):
     def attempt_and_look(*given):

@@ -56,7 +56,7 @@ def key_of(*parts, length: int = 16) -> str:
 def data_dir(scale: str) -> str:
     """The folder with the desk's tables at one scale."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

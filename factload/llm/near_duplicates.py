@@ -4,8 +4,9 @@
 2. Chosen-path trees link the sets that look similar. Sets that are linked, directly or not, make a
    *neighbourhood*, which holds every true group whole.
 3. Links are confirmed on the full sets. A text travels once, to its neighbourhood, rather than once
-   for every candidate pair. A large neighbourhood is cut into blocks, each compared with itself and
-   the next. Only documents that this leaves outside the largest group meet all the other blocks.
+   for every candidate pair. A large neighbourhood is cut into blocks, each compared with itself,
+   the next and the most typical text. Only documents that this leaves outside the largest group
+   meet all the other blocks, which is the one step whose cost is not linear.
 
 Pairs are never written out: each comparison returns just enough links to connect what it found.
 """
@@ -88,7 +89,7 @@ def _groups(
     neighbours = connected_components(search.candidate_links(distinct.select("id", "tokens")))
     members = _with_roots(neighbours).toDF("id", "area").join(distinct, "id")
     confirmation = _Confirmation(search.similarity, shingle_words, block_documents)
-    roots = confirmation.components(members.drop("digest", "tokens"), texts).toDF("id", "root")
+    roots = confirmation.components(members.drop("digest"), texts).toDF("id", "root")
 
     rooted = distinct.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     least = rooted.groupBy("root").agg(F.min("key.doc_id").alias("least"))
@@ -140,10 +141,11 @@ class _Confirmation:
         )
         # With up to three blocks, every block is next to every other.
         ring = F.array_distinct(F.array(own, F.pmod(own + 1, blocks)))
-        found = connected_components(self._links(self._in_tiles(members, ring)))
+        tiled, crowd = self._in_tiles(members, ring), members.where(blocks > 3)
         if not in_many_blocks:
-            return found
-        crowd = members.where(blocks > 3)
+            return connected_components(self._links(tiled))
+        hubs = lookup(crowd.select("area", "block").distinct(), self._most_typical(crowd), "area")
+        found = connected_components(self._links(tiled.union(hubs)))
         outsiders, count = keep_counted(crowd.join(self._outside_largest(crowd, found), "id"))
         if not count:
             return found
@@ -154,6 +156,22 @@ class _Confirmation:
         more = self._links(hosts.union(self._in_tiles(outsiders, as_guests)))
         return connected_components(found.union(more))
 
+    @staticmethod
+    def _most_typical(crowd: DataFrame) -> DataFrame:
+        """Each area's text with most of its commonest tokens: the original, if there is one."""
+
+        def best_of(block: pa.Table) -> pa.Table:
+            tokens = np.stack(block["tokens"].to_numpy())
+            # A token that most of a block has is also its median.
+            agreement = (tokens == np.sort(tokens, axis=0)[len(tokens) // 2]).sum(axis=1)
+            scored = block.select(["area", "id"]).append_column("agreement", [agreement])
+            return scored.slice(agreement.argmax(), 1)
+
+        blocks = crowd.select("area", "block", "id", "tokens").groupBy("area", "block")
+        best = blocks.applyInArrow(best_of, "area long, id long, agreement long")
+        chosen = best.groupBy("area").agg(F.max_by("id", "agreement").alias("id")).select("id")
+        return crowd.join(chosen, "id").select("area", "id", "text")
+
     @staticmethod
     def _outside_largest(crowd: DataFrame, found: DataFrame) -> DataFrame:
         rooted = crowd.join(found.toDF("id", "root"), "id", "left")

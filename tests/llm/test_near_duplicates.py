@@ -5,6 +5,7 @@ import random
 import pytest
 
 from factload import SettingsError
+from factload.llm import near_duplicates
 from factload.llm.chosen_path import ChosenPaths
 from factload.llm.components import connected_components
 from factload.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -48,6 +49,18 @@ def test_a_crowd_with_a_fringe_loses_no_link_when_it_is_split(spark):
     assert_rows(found, near_duplicate_rows(texts, "0.85"))
 
 
+def test_copies_that_resemble_only_their_original_need_one_pass(spark, monkeypatch):
+    def counted(*given):
+        passes.append(given)
+        return compare(*given)
+
+    passes, compare = [], near_duplicates._Confirmation._links
+    monkeypatch.setattr(near_duplicates._Confirmation, "_links", counted)
+    texts = {seed: edited(prose(1, 300), 4, seed) for seed in range(120)} | {999: prose(1, 300)}
+    found = near_duplicate_groups(documents(texts.items()), ChosenPaths(0.85), block_documents=10)
+    assert {row.component_id for row in found.collect()} == {0} and len(passes) == 1
+
+
 def test_odd_rows_are_groups_of_their_own(spark):
     rows = [*ODD_ROWS, (None, "one")]
     expected = [(doc_id, len(shingles(text)), doc_id, True) for doc_id, text in rows]

@@ -20,7 +20,7 @@ def connected_components(links: DataFrame, links_a_task: int = 1 << 20) -> DataF
     """Each ``node`` with its ``root``, the least id it can reach. Roots have no row of their own.
 
     ``links`` has two columns of ids, in any order and with any repeats. They are dealt out in
-    shares of ``links_a_task``, and each task contracts its share. Rounds of joins then connect the
+    shares of ``links_a_task``, and each task contracts its share. Repeated joins then connect the
     shares: every node takes its least neighbour as its parent, and links move up to their ends'
     parents, which halves long chains. Those joins split a root with a great many nodes.
     """

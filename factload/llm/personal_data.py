@@ -33,13 +33,13 @@ _MENTION_SCHEMA = (
 class Bootstrapping:
     """How far to trust the surroundings of a value.
 
-    ``rounds``: at most so many turns of scoring patterns and then values.
+    ``iterations``: at most so many turns of scoring patterns and then values.
     ``min_confidence``: what a pattern needs. Its confidence for a kind is the total score of its
     different values of that kind, over the number of all its different values plus ``doubt``.
     ``doubt``: keeps a pattern that was seen with two or three seeds from counting as proven.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_confidence: float = 0.7
     doubt: float = 2.0
 
@@ -87,7 +87,7 @@ def score_values(
     """
     reach = edges.groupBy("pattern").agg(F.count("*").alias("values"))
     known = seeds.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"))
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         proven = lookup(edges, known, "value", "inner")
         support = proven.groupBy("pattern", "kind").sum("confidence")
         # Rounded, so that the order of summing cannot tip a pattern over the threshold.

@@ -4,7 +4,7 @@ A shard holds the documents whose hash begins with its ``prefix`` of ``depth`` b
 start in one bucket of depth 0, and only a bucket over the limit is split, on its next bit. So when
 a corpus grows, the documents of all other shards stay where they are.
 
-One aggregation weighs eight further bits at once, which settles eight rounds of splitting. The
+One aggregation weighs eight further bits at once, which settles eight successive splits. The
 directory has a level for each such step, indexed by the hash's first 8, 16, ... bits. A flat
 directory would double in size with every bit that its deepest shard needs.
 """

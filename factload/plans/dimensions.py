@@ -11,12 +11,13 @@ from factload.functions.names import columns
 from factload.operators.columns import fit_to_schema, remove_columns
 from factload.operators.history import further_periods
 from factload.operators.joins import lookup
+from factload.operators.revision import Revision
 from factload.plans.progress import NOTHING_NEW, WRITE, reach
 from factload.plans.result import LoadResult, reported
 from factload.plans.spec import LoadSpec
 from factload.scratch import spooled
 from factload.sinks.opening import loading
-from factload.sinks.table import Revision, Written
+from factload.sinks.table import Written
 
 
 @reported

@@ -66,7 +66,7 @@ def upsert_load(spark: SparkSession, spec: LoadSpec, load_id: str | None = None)
     with loading(spark, spec.target) as table, ExitStack() as scratch:
         stored, batch = table.read(), spec.read_batch(spark)
         if spec.latest_by and not spec.null_safe_keys:
-            # Keyless rows go round the choice of versions, which would run the source twice.
+            # Keyless rows bypass the choice of versions, which would run the source twice.
             batch, _ = scratch.enter_context(spooled(batch))
         merge = Merge.of(stored, batch, spec.merge_rules)
         keyed = spec.keyed(merge.batch)

@@ -12,11 +12,12 @@ from factload import catalog
 from factload.errors import AmbiguousMerge, LoadError
 from factload.operators.change_log import BEFORE, CHANGE_KIND, INSERT, Undo
 from factload.operators.merge import Merge, MergeRules
+from factload.operators.revision import Revision
 from factload.plans.progress import WRITE, reach
 from factload.plans.result import LoadResult, reported
 from factload.scratch import materialize_counted, spooled
 from factload.sinks.opening import loading, open_table
-from factload.sinks.table import Revision, Table, Written
+from factload.sinks.table import Table, Written
 
 
 @reported

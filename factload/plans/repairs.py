@@ -14,11 +14,12 @@ from factload.functions.names import column, columns, without
 from factload.operators.columns import add_surrogate_key
 from factload.operators.joins import lookup
 from factload.operators.new_records import new_records
+from factload.operators.revision import Revision
 from factload.operators.versions import drop_duplicates
 from factload.plans.result import LoadResult, reported
 from factload.scratch import spooled
 from factload.sinks.opening import loading
-from factload.sinks.table import Revision, Table, Written
+from factload.sinks.table import Table, Written
 
 
 @reported

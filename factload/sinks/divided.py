@@ -14,9 +14,10 @@ from factload.folders import OwnFolder
 from factload.functions.names import without
 from factload.operators.columns import fit_to_schema
 from factload.operators.merge import ACTION, Merge
+from factload.operators.revision import Revision
 from factload.sinks.parquet import ParquetTable
 from factload.sinks.partitioning import MAX_PARTS, Partitioning
-from factload.sinks.table import Period, Revision, Written, load_label
+from factload.sinks.table import Period, Written, load_label
 
 # Table property that says how the table is divided.
 PARTITIONING_PROPERTY = "factload.partitioning"

@@ -95,8 +95,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, that ``find_contamination`` calls clean."""
     name = unused_name(documents, "contaminated")
-    found = _matches(documents, benchmark, rules, rank, block_bytes).select(F.col("key").alias(name))
-    return documents.join(found.distinct(), row_key() == F.col(name), "left_anti")
+    found = _matches(documents, benchmark, rules, rank, block_bytes).select("key").distinct()
+    return documents.join(found.toDF(name), row_key() == F.col(name), "left_anti")
 
 
 def weighted_lcs(item: np.ndarray, weights: np.ndarray, region: np.ndarray) -> float:
@@ -122,7 +122,8 @@ class _ItemIndex:
             for own, answer in zip(self._words, _by_text(plain_words(items["answer"])))
         ]
         passages = cut_passages(words, 2 * PASSAGE_WORDS, PASSAGE_WORDS)
-        self._item_of, self._norms = passages.text, norms(passages.terms, self._idf)
+        self._item_of, self._terms = passages.text, passages.terms
+        self._norms = norms(passages.terms, self._idf)
         latent = project(passages.terms, self._basis) / self._norms[:, None]
         # The space keeps only a part of each item. Scaled so, an item's cosine with itself is 1.
         self._probes = latent / np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-12)
@@ -154,9 +155,13 @@ class _ItemIndex:
             cosines = (project(terms, self._basis) / lengths) @ self._probes.T
             # Where one passage holds the other, their cosine is the ratio of their lengths.
             ratios = lengths / self._norms
-            hits, probes = np.nonzero(
-                cosines >= self._rules.min_cosine * np.minimum(ratios, 1 / ratios)
-            )
+            needed = self._rules.min_cosine * np.minimum(ratios, 1 / ratios)
+            hits, probes = np.nonzero(cosines >= needed)
+            # Most hits fail on their exact cosine, which is far cheaper than a subsequence.
+            shared = terms[hits] * (terms[hits, :, None] == self._terms[probes, None]).any(axis=2)
+            exact = np.square(norms(shared, self._idf)) / (lengths[hits, 0] * self._norms[probes])
+            confirmed = exact >= needed[hits, probes]
+            hits, probes = hits[confirmed], probes[confirmed]
             places = passages.text[first + hits], passages.first_word[first + hits]
             found = *places, self._item_of[probes], cosines[hits, probes]
             yield from zip(*(column.tolist() for column in found))
@@ -177,10 +182,8 @@ def _matches(
     total = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0] or 0
     blocks = total // block_bytes + 1
     block_of = F.pmod(F.xxhash64("item_id", "text"), blocks)
-    found = [
-        _search(texts, _ItemIndex(items.where(block_of == block).distinct().toArrow(), space, rules))
-        for block in range(blocks)
-    ]
+    fetched = (items.where(block_of == block).distinct().toArrow() for block in range(blocks))
+    found = [_search(texts, _ItemIndex(block, space, rules)) for block in fetched]
     return reduce(DataFrame.union, found)
 
 

@@ -124,6 +124,11 @@ class _ItemIndex:
         passages = cut_passages(words, 2 * PASSAGE_WORDS, PASSAGE_WORDS)
         self._item_of, self._terms = passages.text, passages.terms
         self._norms = norms(passages.terms, self._idf)
+        # A passage that holds some share of an item has a cosine of that share times the ratio of
+        # their lengths. Even a copy's passages hold no more than fits into them.
+        sizes = np.minimum(words.counts[passages.text] - passages.first_word, 2 * PASSAGE_WORDS)
+        fitting = np.minimum(PASSAGE_WORDS / sizes, 1, dtype=np.float32)
+        self._needed = rules.min_cosine * fitting * self._norms
         latent = project(passages.terms, self._basis) / self._norms[:, None]
         # The space keeps only a part of each item. Scaled so, an item's cosine with itself is 1.
         self._probes = latent / np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-12)
@@ -153,9 +158,7 @@ class _ItemIndex:
             terms = passages.terms[first : first + step]
             lengths = norms(terms, self._idf)[:, None]
             cosines = (project(terms, self._basis) / lengths) @ self._probes.T
-            # Where one passage holds the other, their cosine is the ratio of their lengths.
-            ratios = lengths / self._norms
-            needed = self._rules.min_cosine * np.minimum(ratios, 1 / ratios)
+            needed = self._needed / lengths
             hits, probes = np.nonzero(cosines >= needed)
             # Most hits fail on their exact cosine, which is far cheaper than a subsequence.
             shared = terms[hits] * (terms[hits, :, None] == self._terms[probes, None]).any(axis=2)

@@ -12,7 +12,7 @@ The texts are read once. Everything after that is joins and sums over the mentio
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from factload.llm.blocks import text_slices
 from factload.llm.documents import ROW_KEY_TYPE, keyed_texts, row_key, unused_name
-from factload.llm.identifiers import CREDENTIAL_PATTERNS, KINDS, mentions, patterns
+from factload.llm.identifiers import CREDENTIAL_PATTERNS, KINDS, mentions, patterns, recognised
 from factload.llm.tasks import Batches, keep, keep_counted, map_batches
 from factload.operators.joins import lookup
 
@@ -66,8 +66,9 @@ def mask_personal_data(
 ) -> DataFrame:
     """``documents`` with each span of ``find_personal_data`` replaced by a mark like ``[EMAIL]``.
 
-    Overlapping spans get one mark. Texts without spans, null ones too, and all other columns stay
-    as they are.
+    Overlapping spans get one mark. A number that ran into its neighbour, and is well formed once
+    that is gone, is masked too. Texts without spans, null ones too, and all other columns stay as
+    they are.
     """
     key, spans = unused_name(documents, "key"), unused_name(documents, "spans")
     found = _spans(documents, seeds, settings).toDF(key, spans)
@@ -143,12 +144,13 @@ def _mentions(documents: DataFrame) -> DataFrame:
     return map_batches(texts.withColumn("text", F.make_valid_utf8("text")), scan, _MENTION_SCHEMA)
 
 
-def _masked(text: str | None, spans: Iterable | None) -> str | None:
-    if text is None:
-        return None
-    pieces, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
-        done = max(done, span.end)
-    return "".join([*pieces, text[done:]])
+def _masked(text: str | None, spans: Sequence | None) -> str | None:
+    while spans:
+        pieces, done = [], 0
+        for span in spans:
+            if span.start >= done:
+                pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
+            done = max(done, span.end)
+        text = "".join([*pieces, text[done:]])
+        spans = recognised(text)
+    return text

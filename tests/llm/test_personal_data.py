@@ -65,7 +65,8 @@ def test_named_credentials_are_found_elsewhere_and_lead_to_others(spark):
 def test_masking_changes_only_the_spans(spark):
     plain = ["é a@b.org, 10.0.0.1.", "+424242424242 or 4242424242424241", "x" * 300_000 + " c@d.eu"]
     masked = ["é [EMAIL], [IP].", "[PHONE] or 4242424242424241", "x" * 300_000 + " [EMAIL]"]
-    before, after = ([*zip([None, 1, 1], texts), *ODD_ROWS] * 2 for texts in (plain, masked))
+    plain, masked = [*plain, "+1 (202) 555-0100 192.0.2.100"], [*masked, "[PHONE] [IP]"]
+    before, after = ([*zip([None, 1, 1, 2], texts), *ODD_ROWS] * 2 for texts in (plain, masked))
     assert_rows(mask_personal_data(documents(before)), documents(after))
 
 

@@ -147,12 +147,12 @@ class DividedTable(ParquetTable):
             return self.append(rows, load_id)
         staged, label, location = self._new_version(), load_label(load_id), self._location()
         count = self._stage(fit_to_schema(rows, self.read().schema), staged, label)
-        with self._publishing(staged):
-            try:
-                for folder in self._folders_of(parts.__contains__):
-                    aside = f"{location}/{_OUTGOING}{label}{folder.removeprefix(location)}"
-                    folders.move(self.spark, folder, aside)
-                self._move_in(staged, label, location)
-            finally:
-                self.settle()
+        self._check_undisturbed(staged)
+        try:
+            for folder in self._folders_of(parts.__contains__):
+                aside = f"{location}/{_OUTGOING}{label}{folder.removeprefix(location)}"
+                folders.move(self.spark, folder, aside)
+            self._move_in(staged, label, location)
+        finally:
+            self.settle()
         return count

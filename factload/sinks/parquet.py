@@ -43,8 +43,7 @@ class ParquetTable(Table):
         self._expected_state: str | None = None
 
     def state(self) -> str:
-        location = self._location()
-        return "missing" if location is None else folders.listing_digest(self.spark, location)
+        return self._state_of(self._describe())
 
     @contextmanager
     def undisturbed(self) -> Iterator[None]:
@@ -80,8 +79,8 @@ class ParquetTable(Table):
         if not count:
             staged.discard()
         elif self._takes_loads(details):
-            with self._publishing(staged):
-                self._move_in(staged, label, folders.qualified(self.spark, details.location))
+            self._check_undisturbed(staged)
+            self._move_in(staged, label, folders.qualified(self.spark, details.location))
         else:
             with self.undisturbed():
                 self._stage(self.read(), staged, load_label(None))
@@ -159,15 +158,16 @@ class ParquetTable(Table):
             staged.discard()
             raise
 
-    @contextmanager
-    def _publishing(self, staged: OwnFolder) -> Iterator[None]:
-        watched = self._expected_state is not None
-        if watched and self.state() != self._expected_state:
+    def _check_undisturbed(self, staged: OwnFolder) -> catalog.TableDetails | None:
+        """The table's details just before ``staged`` is published, unless it has been written."""
+        details, expected, self._expected_state = self._describe(), self._expected_state, None
+        if expected is not None and self._state_of(details) != expected:
             staged.discard()
             raise TargetChanged(f"Something else wrote to {self.name} during the load.")
-        yield
-        if watched:
-            self._expected_state = self.state()
+        return details
+
+    def _state_of(self, details: catalog.TableDetails | None) -> str:
+        return folders.listing_digest(self.spark, details.location) if details else "missing"
 
     def _move_in(self, staged: OwnFolder, label: str, location: str) -> None:
         try:
@@ -179,17 +179,15 @@ class ParquetTable(Table):
         self.spark.catalog.refreshTable(self.name)
 
     def _point_at(self, version: OwnFolder, schema: StructType) -> None:
-        with self._publishing(version):
-            current = self._describe()
-            if self._has_layout(current) and self._has_schema(schema):
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(version.path)}")
-                return
-            successor = catalog.sibling(self.name, f"__incoming_{uuid.uuid4().hex[:8]}")
-            properties = {**(current.properties if current else {}), **self._layout()}
-            catalog.register_parquet(
-                self.spark, successor, version.path, schema, properties, current and current.comment
-            )
-            catalog.exchange(self.spark, self.name, successor)
+        current = self._check_undisturbed(version)
+        if self._has_layout(current) and self._has_schema(schema):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(version.path)}")
+            return
+        successor = catalog.sibling(self.name, f"__incoming_{uuid.uuid4().hex[:8]}")
+        properties = {**(current.properties if current else {}), **self._layout()}
+        comment = current and current.comment
+        catalog.register_parquet(self.spark, successor, version.path, schema, properties, comment)
+        catalog.exchange(self.spark, self.name, successor)
 
     def _has_schema(self, schema: StructType) -> bool:
         return self.read().schema.simpleString() == schema.simpleString()

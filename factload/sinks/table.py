@@ -91,9 +91,9 @@ class Table(ABC):
         return str(files.agg(F.bit_xor(F.xxhash64("file", "count"))).first()[0])
 
     def undisturbed(self) -> AbstractContextManager[None]:
-        """A block in which to read the table and write what follows from its rows.
+        """A block in which to read the table and make one write that follows from its rows.
 
-        A Parquet table is compared with its state at the start just before anything is published,
+        A Parquet table is compared with its state at the start just before that is published,
         and ``TargetChanged`` is raised if another writer was at work. That leaves only the moment
         of publishing unguarded; it is no lock. Formats with transactions do their own checking.
         """

@@ -32,10 +32,12 @@ from factload.llm.ppm import (
     trie_levels,
 )
 from factload.llm.tasks import Batches, keep, map_batches
+from factload.operators.joins import lookup
 
 SMOOTHING = 0.1
-# Contexts shorter than this are shared by all parts of the trie. They have under 70,000 grams.
-_SPLIT_ORDER = 2
+# The orders near the root of the trie. The crown has under 70,000 grams, whatever the corpus.
+_CROWN, _TRUNK = range(2), range(2, 3)
+_PARTS_A_TASK = 8
 _KEYS_AT_ONCE = 1 << 21
 
 
@@ -59,8 +61,8 @@ def score_documents(
     unless ``training`` names them. Without training rows all bytes are equally likely, and no rows
     give no rows. Words are told apart by 62-bit hashes. ``max_broadcast_keys`` changes no result.
     """
-    if not _SPLIT_ORDER <= order <= MAX_ORDER:
-        raise SettingsError(f"The order must be from {_SPLIT_ORDER} to {MAX_ORDER}.")
+    if not _TRUNK.start <= order <= MAX_ORDER:
+        raise SettingsError(f"The order must be from {_TRUNK.start} to {MAX_ORDER}.")
     trained_on = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     texts = documents.select(
         F.col("doc_id").cast("long"), trained_on.alias("trained_on"), whole_text().alias("text")
@@ -105,7 +107,8 @@ def _counted(texts: DataFrame, order: int) -> DataFrame:
         for keys in flagged_keys(batches):
             keys.sort()
             starts, sizes = runs(changes(keys))
-            tally = Counts.summed(np.append(tally.keys, keys[starts]), np.append(tally.counts, sizes))
+            keys, sizes = np.append(tally.keys, keys[starts]), np.append(tally.counts, sizes)
+            tally = Counts.summed(keys, sizes)
             if len(tally.keys) >= _KEYS_AT_ONCE:
                 yield _unflagged(tally)
                 tally = nothing
@@ -130,18 +133,37 @@ def _priced_words(counts: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _priced_grams(counts: DataFrame, order: int) -> DataFrame:
-    near_bits = (1 << SYMBOL_BITS * _SPLIT_ORDER) - 1
-    short = counts.groupBy(F.col("key").bitwiseAND(near_bits)).agg(F.sum("seen")).toArrow()
-    crown = trie_levels(*(column.to_numpy() for column in short.columns), range(_SPLIT_ORDER))
-
-    def price(subtree: pa.Table) -> pa.Table:
-        subtree = subtree.select(["key", "seen", "uses"]).sort_by("key")
-        grams, seen = subtree["key"].to_numpy(), subtree["seen"].to_numpy()
-        levels = crown + trie_levels(grams, seen, range(_SPLIT_ORDER, order + 1))
-        return subtree.append_column("price", pa.array(log10_probabilities(grams, levels)))
-
-    parts = counts.withColumn("part", F.shiftright("key", SYMBOL_BITS).bitwiseAND(near_bits))
-    return parts.groupBy("part").applyInArrow(price, "key long, seen long, uses long, price double")
+    """Price each gram in the part of the trie that has its context's nearest three bytes.
+
+    The levels above those bytes are needed only for escapes. The deepest of them, the trunk, is
+    lent to the parts that can escape to it. The two of the crown go to all.
+    """
+
+    def nearest(gram: Column, places: int) -> Column:
+        return gram.bitwiseAND((1 << SYMBOL_BITS * places) - 1)
+
+    def levels(rows: pa.Table, orders: range) -> list[Counts]:
+        return trie_levels(rows["key"].to_numpy(), rows["seen"].to_numpy(), orders)
+
+    def price(own: pa.Table, lent: pa.Table) -> pa.Table:
+        own = own.select(["key", "seen", "uses"]).sort_by("key")
+        trie = crown + levels(lent, _TRUNK) + levels(own, range(_TRUNK.stop, order + 1))
+        prices = log10_probabilities(own["key"].to_numpy(), trie)
+        return own.append_column("price", pa.array(prices))
+
+    key, seen = F.col("key"), F.sum("seen").alias("seen")
+    context = F.shiftright(key, SYMBOL_BITS)
+    trunk = keep(counts.groupBy(nearest(key, _TRUNK.stop).alias("key")).agg(seen))
+    shortest = trunk.groupBy(nearest(key, _CROWN.stop).alias("key")).agg(seen)
+    crown = levels(shortest.toArrow(), _CROWN)
+
+    parts = _PARTS_A_TASK * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = counts.withColumn("part", F.pmod(F.xxhash64(nearest(context, _TRUNK.stop)), parts))
+    escaping = dealt.where((F.col("seen") == 0) | F.lit(order in _TRUNK))
+    wanted = escaping.select("part", nearest(context, _TRUNK.start).alias("context")).distinct()
+    lent = lookup(wanted, trunk.withColumn("context", context), "context", "inner")
+    paired = dealt.groupBy("part").cogroup(lent.toDF(*lent.columns).groupBy("part"))
+    return paired.applyInArrow(price, "key long, seen long, uses long, price double")
 
 
 def _commonest(prices: DataFrame, limit: int) -> tuple[np.ndarray, ...]:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
+import struct
 from functools import lru_cache
 from itertools import islice
 from pathlib import Path
@@ -24,6 +26,13 @@ _MAX_REMEMBERED_BYTES = 64
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _PUNCTUATION = string.punctuation.encode()
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# A byte-level vocabulary spells the bytes that Latin-1 cannot print with the characters after it.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLING = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -57,6 +66,9 @@ class Encoder:
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
         )
+        in_words = (_PLAIN_WORD.fullmatch(f"{token.decode()}a") for token in self._added)
+        self._takes_plain_words = self._splits_words and not any(in_words)
+        self._model = self._tokenizer.model
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens added, and their offsets."""
@@ -95,14 +107,22 @@ class Encoder:
         if len(self._known) > _MAX_REMEMBERED:
             # Common words turn up early, so the later half is the one to forget.
             self._known = dict(islice(self._known.items(), _MAX_REMEMBERED // 2))
-        texts = [chunks[place].decode(errors="replace") for place in missing]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for place, encoding in zip(missing, encodings):
-            encoded[place] = np.array(encoding.ids, TOKEN_ID).tobytes()
-            if len(chunks[place]) <= _MAX_REMEMBERED_BYTES:
-                self._known[chunks[place]] = encoded[place]
+        for place in missing:
+            chunk = chunks[place]
+            ids = self._tokenized(chunk)
+            encoded[place] = struct.pack(f"<{len(ids)}I", *ids)
+            if len(chunk) <= _MAX_REMEMBERED_BYTES:
+                self._known[chunk] = encoded[place]
         return encoded
 
+    def _tokenized(self, chunk: bytes) -> list[int]:
+        """A plain word needs no splitting, and goes to the model in a third of the time."""
+        text = chunk.decode(errors="replace")
+        if self._takes_plain_words and _PLAIN_WORD.fullmatch(text):
+            spelled = chunk.decode("latin-1").translate(_BYTE_SPELLING)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(vocabulary: str) -> Encoder:

@@ -16,7 +16,7 @@ from factload.llm.tokens import TOKEN_ID, Encoder, read_vocabulary
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows
 
-AWKWARD = [*" \n\t\r\x1c\x85\xa0 　'.,<é東🙂1", "  ", "'s", "'ll", "it", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0 　'.,<éßœ×東🙂1", "  ", "'s", "'ll", "it", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -10,7 +10,7 @@ bucket, and neighbouring ones mostly do, so they travel together as one *segment
 2. Copies of a segment are counted, and the bytes of one of them are fetched.
 3. Each bucket gets a suffix array, in which neighbouring windows are compared byte by byte.
 4. A bucket with too many different segments, such as the edge of a passage that thousands of
-   documents quote, is dealt anew by longer grams. In the last round the gram is the whole window.
+   documents quote, is dealt anew by longer grams. At the last level the gram is the whole window.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from factload.llm.blocks import TextBlock, slices, text_slices
 from factload.llm.documents import bind, keyed_texts
 from factload.llm.suffix_array import suffix_arrays
 from factload.llm.tasks import Batches, keep, keep_counted, map_batches
+from factload.operators.joins import lookup
 
 _SORTED_AT_ONCE = 1 << 19
 _COMPARED_AT_ONCE = 1 << 11
@@ -71,7 +72,7 @@ def _repeated(texts: DataFrame, length: int, grams: list[int], max_segments: int
         .agg(F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("chances"))
         .where(F.col("chances") > 1)
     )
-    suspects = keep(located.join(shared, "bucket", "left_semi"))
+    suspects = keep(lookup(located, shared, "bucket", "left_semi"))
     crowded = (F.col("bucket_segments") > max_segments) & F.lit(len(grams) > 1)
     segments, n_crowded = keep_counted(_fetched(suspects, texts), crowded)
     found = keep(_search_buckets(segments.where(~crowded), length))
@@ -135,7 +136,7 @@ def _fetched(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     )
     sizes = distinct.groupBy("bucket").agg(F.count("*").alias("bucket_segments"))
     request = F.struct("bucket", "bucket_segments", "digest", "copies", "first.at", "first.size")
-    requests = distinct.join(sizes, "bucket").groupBy("first.key")
+    requests = lookup(distinct, sizes, "bucket").groupBy("first.key")
     wanted = requests.agg(F.collect_list(request).alias("requests"))
     found = texts.select("key", "text").join(wanted, "key").select("text", F.inline("requests"))
     piece = F.substring("text", F.col("at") + 1, F.col("size"))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from factload.folders import OwnFolder, matching
 from factload.session import shared_folder
 
+# Deletes what the innermost running ``materialize_result`` has materialized so far.
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder inside the cluster's shared folder."""
@@ -23,12 +27,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts their lineage, fixes their content even if a table they came from changes later, and
     tells the planner their true size.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+    return _written(rows, _rows_folder(rows.sparkSession))
 
 
 def materialize_counted(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and, in the same pass, count them, or those that meet ``counted``."""
-    return _written_counted(rows, scratch_folder(rows.sparkSession, "rows"), counted)
+    return _written_counted(rows, _rows_folder(rows.sparkSession), counted)
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and then delete all that it materialized on the way.
+
+    That is deleted after a failure too. Calls may be nested: an inner result is one of the steps
+    of the call around it.
+    """
+    with ExitStack() as steps:
+        outer = _clean_up.set(steps)
+        try:
+            rows = compute()
+        finally:
+            _clean_up.reset(outer)
+        return materialize(rows)
 
 
 @contextmanager
@@ -76,6 +95,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _rows_folder(spark: SparkSession) -> OwnFolder:
+    folder = scratch_folder(spark, "rows")
+    if (steps := _clean_up.get()) is not None:
+        steps.callback(folder.discard)
+    return folder
+
+
 def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

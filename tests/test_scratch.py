@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factload import SettingsError
-from factload.scratch import cached, materialize_counted, spooled
+from factload.scratch import cached, materialize, materialize_counted, materialize_result, spooled
 from factload.session import shared_folder
 
 
@@ -30,6 +30,35 @@ def test_a_spool_is_removed_even_after_a_failure(spark):
     assert files and not any(path.exists() for path in files)
 
 
+def test_a_result_outlasts_its_steps_and_leaves_earlier_rows_alone(spark):
+    given, steps = materialize(spark.range(10)), []
+
+    def noted(rows):
+        steps.extend(paths(rows))
+        return rows
+
+    def halves():
+        even = materialize_result(lambda: noted(materialize(given)).where("id % 2 = 0"))
+        assert not any(path.exists() for path in steps)
+        return noted(even).selectExpr("id div 2 AS half")
+
+    assert sorted(row.half for row in materialize_result(halves).collect()) == [0, 1, 2, 3, 4]
+    assert steps and not any(path.exists() for path in steps)
+    assert given.count() == 10
+
+
+def test_the_steps_of_a_failed_result_are_removed(spark):
+    steps = []
+
+    def failing():
+        steps.extend(paths(materialize(spark.range(10))))
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        materialize_result(failing)
+    assert steps and not any(path.exists() for path in steps)
+
+
 def test_only_the_blocks_own_cache_is_released(spark):
     rows = spark.range(11)
     with cached(rows):

@@ -5,8 +5,10 @@
    *neighbourhood*, which holds every true group whole.
 3. Links are confirmed on the full sets. A text travels once, to its neighbourhood, rather than once
    for every candidate pair. A large neighbourhood is cut into blocks, each compared with itself,
-   the next and the most typical text. Only documents that this leaves outside the largest group
-   meet all the other blocks, which is the one step whose cost is not linear.
+   the next and the most typical text.
+4. Of the documents that this leaves outside the largest group, most have too many shingles of their
+   own to be linked with anything: pages from one template, say. The rest meet every block of their
+   possible partners, which is the one step whose cost is not linear.
 
 Pairs are never written out: each comparison returns just enough links to connect what it found.
 """
@@ -129,15 +131,12 @@ class _Confirmation:
 
     def components(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The connected components of the confirmed links between ``members``."""
-        load = F.greatest(
-            F.count("*") / self._block_documents, F.sum("n_shingles") / _BLOCK_SHINGLES
-        )
-        areas = members.groupBy("area").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
+        areas = members.groupBy("area").agg(self._blocks_needed().alias("blocks"))
         own, blocks = F.col("block"), F.col("blocks")
         block = F.pmod(F.xxhash64("key"), blocks)
         placed = lookup(members, areas, "area").withColumn("block", block)
         members, in_many_blocks = keep_counted(
-            placed.join(texts, "key").dropDuplicates(["key"]).drop("key", "n_shingles"), blocks > 3
+            placed.join(texts, "key").dropDuplicates(["key"]).drop("key"), blocks > 3
         )
         # With up to three blocks, every block is next to every other.
         ring = F.array_distinct(F.array(own, F.pmod(own + 1, blocks)))
@@ -146,15 +145,58 @@ class _Confirmation:
             return connected_components(self._links(tiled))
         hubs = lookup(crowd.select("area", "block").distinct(), self._most_typical(crowd), "area")
         found = connected_components(self._links(tiled.union(hubs)))
-        outsiders, count = keep_counted(crowd.join(self._outside_largest(crowd, found), "id"))
+        outsiders, count = keep_counted(self._outside_largest(crowd, found))
+        if not count:
+            return found
+        reaches = keep(self._reaches(crowd))
+        guests, count = keep_counted(_within_reach(reaches.join(outsiders, "id"), reaches))
         if not count:
             return found
-        visiting = outsiders.groupBy("area").agg(F.collect_set("block").alias("visiting"))
-        as_hosts = F.transform("visiting", lambda guest: own * blocks + guest)
-        as_guests = F.transform(F.sequence(F.lit(0), blocks - 1), lambda host: host * blocks + own)
-        hosts = self._in_tiles(lookup(crowd, visiting, "area", "inner"), as_hosts)
-        more = self._links(hosts.union(self._in_tiles(outsiders, as_guests)))
-        return connected_components(found.union(more))
+        meetings = self._meetings(keep(_within_reach(reaches, guests)), guests, crowd)
+        return connected_components(found.union(self._links(meetings)))
+
+    def _blocks_needed(self) -> Column:
+        by_documents = F.count("*") / self._block_documents
+        load = F.greatest(by_documents, F.sum("n_shingles") / _BLOCK_SHINGLES)
+        return F.least(F.ceil(load), F.count("*"))
+
+    def _reaches(self, crowd: DataFrame) -> DataFrame:
+        """Each set's ``reach``: the size of the largest set that it could be linked with.
+
+        A shingle that no other set of the area has is in no intersection, and so shortens it.
+        """
+
+        def tally(batches: Batches):
+            for batch in text_slices(batches):
+                sets = shingle_sets(batch["text"], self._shingle_words)
+                rows = owners(np.fromiter(map(len, sets), np.int64))
+                in_area = np.concatenate(sets).view(np.int64) ^ batch["area"].to_numpy()[rows]
+                shingles, first, holders = np.unique(in_area, return_index=True, return_counts=True)
+                yield shingles, batch["id"].take(rows[first]), holders
+
+        texts = crowd.select("area", "id", "text")
+        held = map_batches(texts, tally, "shingle long, id long, holders long").groupBy("shingle")
+        held = held.agg(F.sum("holders").alias("holders"), F.min("id").alias("id"))
+        unshared = held.where(F.col("holders") == 1).groupBy("id").count()
+        part, whole = self._threshold.as_integer_ratio()
+        both_sizes = F.expr(f"(n_shingles - coalesce(count, 0)) * {part + whole} div {part}")
+        reach = (both_sizes - F.col("n_shingles")).alias("reach")
+        return crowd.join(unshared, "id", "left").select("area", "id", "n_shingles", reach)
+
+    def _meetings(self, hosts: DataFrame, guests: DataFrame, crowd: DataFrame) -> DataFrame:
+        """A tile for each block of an area's ``hosts`` with each block of its ``guests``."""
+        grid = hosts.groupBy("area").agg(self._blocks_needed().alias("height"))
+        grid = grid.join(guests.groupBy("area").agg(self._blocks_needed().alias("width")), "area")
+        height, width = F.col("height"), F.col("width")
+        row, column = (F.pmod(F.xxhash64("id"), blocks) for blocks in (height, width))
+
+        def spread(side: DataFrame, tiles: Column) -> DataFrame:
+            placed = lookup(side, grid, "area", "inner").join(crowd.select("id", "text"), "id")
+            return self._in_tiles(placed, tiles)
+
+        along_row = F.sequence(row * width, (row + 1) * width - 1)
+        down_column = F.sequence(column, height * width - 1, width)
+        return spread(hosts, along_row).union(spread(guests, down_column))
 
     @staticmethod
     def _most_typical(crowd: DataFrame) -> DataFrame:
@@ -204,6 +246,19 @@ class _Confirmation:
         return smallest_reachable(*(ids[rows] for rows in np.triu(linked, 1).nonzero()))
 
 
+def _within_reach(sets: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``sets`` that reach one of the ``others`` in their area, and are reached by it."""
+    # One offer for each size of set, however many sets the area has.
+    furthest = others.groupBy("area", "n_shingles").agg(F.max("reach").alias("reach"))
+    listed = F.collect_list(F.struct("n_shingles", "reach")).alias("offers")
+
+    def fits(offer: Column) -> Column:
+        return (offer["n_shingles"] <= F.col("reach")) & (F.col("n_shingles") <= offer["reach"])
+
+    offered = lookup(sets, furthest.groupBy("area").agg(listed), "area", "inner")
+    return offered.where(F.exists("offers", fits)).drop("offers")
+
+
 def _intersection_sizes(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many elements each two different sets share, as a product of incidence matrices."""
     order = elements.argsort()

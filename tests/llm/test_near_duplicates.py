@@ -18,6 +18,19 @@ def numbered(start, stop):
     return " ".join(f"w{number}" for number in range(start, stop))
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """How many texts each pass of exact comparisons takes, counting one for each of its tiles."""
+
+    def counted(confirmation, tiled):
+        sizes.append(tiled.count())
+        return compare(confirmation, tiled)
+
+    sizes, compare = [], near_duplicates._Confirmation._links
+    monkeypatch.setattr(near_duplicates._Confirmation, "_links", counted)
+    return sizes
+
+
 @pytest.mark.parametrize("links_a_task", [70, 1000])
 def test_components_of_chains_and_stars(spark, links_a_task):
     chance = random.Random(1)
@@ -49,18 +62,25 @@ def test_a_crowd_with_a_fringe_loses_no_link_when_it_is_split(spark):
     assert_rows(found, near_duplicate_rows(texts, "0.85"))
 
 
-def test_copies_that_resemble_only_their_original_need_one_pass(spark, monkeypatch):
-    def counted(*given):
-        passes.append(given)
-        return compare(*given)
-
-    passes, compare = [], near_duplicates._Confirmation._links
-    monkeypatch.setattr(near_duplicates._Confirmation, "_links", counted)
+def test_copies_that_resemble_only_their_original_need_one_pass(spark, passes):
     texts = {seed: edited(prose(1, 300), 4, seed) for seed in range(120)} | {999: prose(1, 300)}
     found = near_duplicate_groups(documents(texts.items()), ChosenPaths(0.85), block_documents=10)
     assert {row.component_id for row in found.collect()} == {0} and len(passes) == 1
 
 
+def test_pages_from_one_template_are_not_all_compared(spark, passes):
+    # The template has 170 shingles. With 15 more each, two pages are exactly at the threshold.
+    def page(number, own_words):
+        return f"{numbered(0, 174)} {numbered(1000 * number, 1000 * number + own_words)}"
+
+    texts = {number: page(number, 16) for number in range(1, 200)}
+    texts |= {number: page(number, 15) for number in range(200, 204)}
+    texts |= {300 + number: page(number, 17) for number in range(1, 4)}
+    found = near_duplicate_groups(documents(texts.items()), ChosenPaths(0.85), block_documents=10)
+    assert_rows(found, near_duplicate_rows(texts, "0.85"))
+    assert found.where("NOT kept").count() == 6 and passes[1] <= 20
+
+
 def test_odd_rows_are_groups_of_their_own(spark):
     rows = [*ODD_ROWS, (None, "one")]
     expected = [(doc_id, len(shingles(text)), doc_id, True) for doc_id, text in rows]

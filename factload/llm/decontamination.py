@@ -36,6 +36,7 @@ _MATCH_SCHEMA = (
     f"key {ROW_KEY_TYPE}, item_id long, cosine double, lcs_share double, answer_found boolean"
 )
 _COSINES_AT_ONCE = 1 << 21
+_HITS_AT_ONCE = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -161,14 +162,26 @@ class _ItemIndex:
             needed = self._needed / lengths
             hits, probes = np.nonzero(cosines >= needed)
             # Most hits fail on their exact cosine, which is far cheaper than a subsequence.
-            shared = terms[hits] * (terms[hits, :, None] == self._terms[probes, None]).any(axis=2)
-            exact = np.square(norms(shared, self._idf)) / (lengths[hits, 0] * self._norms[probes])
+            exact = self._products(terms, hits, probes) / (lengths[hits, 0] * self._norms[probes])
             confirmed = exact >= needed[hits, probes]
             hits, probes = hits[confirmed], probes[confirmed]
             places = passages.text[first + hits], passages.first_word[first + hits]
             found = *places, self._item_of[probes], cosines[hits, probes]
             yield from zip(*(column.tolist() for column in found))
 
+    def _products(self, terms: np.ndarray, hits: np.ndarray, probes: np.ndarray) -> np.ndarray:
+        """The product of each hit's TF-IDF vector with its probe's.
+
+        Items from one template all hit the same passages, so the hits are taken a few at a time.
+        """
+        products = np.empty(len(hits), np.float32)
+        for first in range(0, len(hits), _HITS_AT_ONCE):
+            some = slice(first, first + _HITS_AT_ONCE)
+            found, wanted = terms[hits[some]], self._terms[probes[some]]
+            shared = found * (found[:, :, None] == wanted[:, None]).any(axis=2)
+            products[some] = np.square(norms(shared, self._idf))
+        return products
+
 
 def _matches(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules, rank: int, block_bytes: int

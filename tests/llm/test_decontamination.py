@@ -69,6 +69,16 @@ def test_copies_and_rewordings_are_found_and_other_texts_left_alone(spark):
     assert_rows(found_items(report.collect()), expected)
 
 
+def test_recall_holds_with_far_more_items_than_dimensions(spark):
+    items = [prose(10_000 + number, 20 + number % 40) for number in range(5000)]
+    reworded = [edited(item, len(item.split()) // 8, 1) for item in items[:400]]
+    rows = [(number, inside_prose(number, text)) for number, text in enumerate(reworded)]
+    report = find_contamination(documents(rows), benchmark(enumerate(items))).where("contaminated")
+    found = found_items(report.collect())
+    assert all(matched == [doc_id] for doc_id, _, matched in found)
+    assert len(found) >= 0.98 * len(rows)
+
+
 def test_a_loose_rewording_counts_only_beside_its_answer(spark):
     question = " ".join(f"term{number}" for number in range(20))
     loose = edited(question, 8, seed=1)

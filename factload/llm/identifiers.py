@@ -29,6 +29,8 @@ _CANDIDATE = re.compile(
     r"(?:[+(]?[0-9](?:[ ().-]{0,2}[0-9])++|(?:[^\W0-9]|[.+-])*+[0-9@])"
     r"[\w@.+-]*+"
 )
+# Nobody writes a group of twelve digits within a longer number, so a space beside one parts two.
+_NUMBER_BREAK = re.compile(r"(?<=[0-9]{12})[ .]* | +(?=[0-9]{12})")
 _CANDIDATE_LENGTHS = range(6, 129)
 _CONTEXT_TOKEN = re.compile(r"""\w+|[^\w\s"']""")
 _CONTEXT_CHARACTERS = 48
@@ -61,13 +63,17 @@ def mentions(text: str) -> list[Mention]:
     found = recognised(text)
     starts = [mention.start for mention in found]
     reached = list(accumulate((mention.end for mention in found), max, initial=0))
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.start(), match.start() + len(match[0].rstrip(".+-"))
+    for start, end in _candidates(text):
         if end - start in _CANDIDATE_LENGTHS and reached[bisect_left(starts, end)] <= start:
             found.append(Mention(start, end, None))
     return found
 
 
+def form_of(value: str) -> str | None:
+    """The kind as which the whole of ``value`` is ``recognised`` when it stands alone, if any."""
+    return next((kind for start, end, kind in recognised(value) if end - start == len(value)), None)
+
+
 def patterns(text: str, mention: Mention) -> list[str]:
     """The lexical patterns that fit a mention: its rough shape between some of its neighbours."""
 
@@ -85,6 +91,14 @@ def patterns(text: str, mention: Mention) -> list[str]:
     ]
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    for match in _CANDIDATE.finditer(text):
+        breaks = list(_NUMBER_BREAK.finditer(text, *match.span()))
+        starts = [match.start(), *(gap.end() for gap in breaks)]
+        for start, end in zip(starts, [*(gap.start() for gap in breaks), match.end()]):
+            yield start, start + len(text[start:end].rstrip(".+-"))
+
+
 def _shape(value: str) -> str:
     if "@" in value:
         return "<address>"

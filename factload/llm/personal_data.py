@@ -20,12 +20,21 @@ from pyspark.sql import functions as F
 
 from factload.llm.blocks import text_slices
 from factload.llm.documents import ROW_KEY_TYPE, keyed_texts, row_key, unused_name
-from factload.llm.identifiers import CREDENTIAL_PATTERNS, KINDS, mentions, patterns, recognised
+from factload.llm.identifiers import (
+    CREDENTIAL_PATTERNS,
+    KINDS,
+    Mention,
+    form_of,
+    mentions,
+    patterns,
+    recognised,
+)
 from factload.llm.tasks import Batches, keep, keep_counted, map_batches
 from factload.operators.joins import lookup
 
 _MENTION_SCHEMA = (
-    f"key {ROW_KEY_TYPE}, start int, end int, kind string, value string, patterns array<string>"
+    f"key {ROW_KEY_TYPE}, start int, end int, kind string,"
+    " value string, form string, patterns array<string>"
 )
 
 
@@ -50,7 +59,8 @@ def find_personal_data(
     """For each input row, its ``doc_id`` and its ``spans``, by start and then by kind.
 
     A span has ``start`` and ``end`` in code points (end exclusive), ``kind``, ``confidence`` and
-    ``learned``, which is false if its form alone gave it away. ``seeds`` may add known ``value``
+    ``learned``, which is false if its form alone gave it away. A card or phone number that had to
+    be parted from a number next to it counts as learned. ``seeds`` may add known ``value``
     strings of any ``kind``, such as some customer numbers, from which others are then learned.
 
     Null and empty texts have no spans, and long ones are searched whole. Repeated rows get the
@@ -113,7 +123,8 @@ def _spans(documents: DataFrame, seeds: DataFrame | None, settings: Bootstrappin
     edges = listed.select(F.explode("patterns").alias("pattern"), "value").distinct()
     formal = listed.where(F.col("kind").isNotNull())
     credentials = edges.where(F.col("pattern").isin(CREDENTIAL_PATTERNS))
-    all_seeds = formal.select("value", "kind").union(credentials.select("value", F.lit("secret")))
+    well_formed = listed.select("value", F.col("form").alias("kind")).dropna()
+    all_seeds = well_formed.union(credentials.select("value", F.lit("secret")))
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(F.lower("value"), "kind").dropna())
     scores = score_values(edges, all_seeds, settings)
@@ -128,10 +139,14 @@ def _spans(documents: DataFrame, seeds: DataFrame | None, settings: Bootstrappin
 
 
 def _mentions(documents: DataFrame) -> DataFrame:
+    def described(text: str, mention: Mention) -> tuple:
+        value = text[mention.start : mention.end]
+        return *mention, value.lower(), mention.kind or form_of(value), patterns(text, mention)
+
     def scan(batches: Batches):
         for batch in text_slices(batches):
             found = [
-                (row, *mention, text[mention.start : mention.end].lower(), patterns(text, mention))
+                (row, *described(text, mention))
                 for row, text in enumerate(batch["text"].to_pylist())
                 for mention in mentions(text)
             ]

@@ -62,6 +62,14 @@ def test_named_credentials_are_found_elsewhere_and_lead_to_others(spark):
     assert learned(list(enumerate(texts))) == {(code, "secret") for code in codes}
 
 
+def test_numbers_that_run_into_each_other_are_parted(spark):
+    card, phone, order = "4242424242424242", "+1 (202) 555-0100", "1000000000000001"
+    plain = [f"{order} {card}.", f"{phone} {card}", f"{card} {card} 7", f"{order} {order} 12 34"]
+    masked = [f"{order} [CARD].", "[PHONE] [CARD]", "[CARD] [CARD] 7", plain[3]]
+    assert not any(map(recognised, plain))
+    assert_rows(mask_personal_data(documents(enumerate(plain))), documents(enumerate(masked)))
+
+
 def test_masking_changes_only_the_spans(spark):
     plain = ["é a@b.org, 10.0.0.1.", "+424242424242 or 4242424242424241", "x" * 300_000 + " c@d.eu"]
     masked = ["é [EMAIL], [IP].", "[PHONE] or 4242424242424241", "x" * 300_000 + " [EMAIL]"]

@@ -16,7 +16,7 @@ from factload.llm.packing import pack_documents
 from factload.llm.personal_data import mask_personal_data
 from factload.llm.quality import fit_quality_classifier
 from factload.llm.queries import read_table
-from factload.llm.tasks import keep
+from factload.llm.tasks import keep_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +61,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each reading what the one before it wrote as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, each reading what the one before it wrote as Parquet.
+
+    A stage's output is deleted once the next has written its own, so only the pieces remain.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return keep_result(spark, lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)

@@ -28,7 +28,7 @@ from factload.llm.blocks import TextBlock, text_slices
 from factload.llm.chosen_path import SIGNATURE_TOKENS, ChosenPaths, minwise_tokens
 from factload.llm.components import LINK_SCHEMA, connected_components
 from factload.llm.documents import ROW_KEY_TYPE, keyed_texts, row_key, unused_name
-from factload.llm.tasks import Batches, keep, keep_counted, map_batches
+from factload.llm.tasks import Batches, keep, keep_counted, keep_result, map_batches
 from factload.operators.joins import lookup
 
 _SET_SCHEMA = f"key {ROW_KEY_TYPE}, n_shingles long, digest binary, tokens array<short>"
@@ -53,8 +53,12 @@ def near_duplicate_groups(
     are kept. Long texts count whole. Repeated rows get the same answer. Where different texts share
     an id, each has the component of its own text. Other columns are ignored. No rows give no rows.
     """
-    groups = _groups(documents, search, shingle_words, block_documents)
-    return groups.select("key.doc_id", "n_shingles", "component_id", "kept")
+
+    def listed() -> DataFrame:
+        groups = _groups(documents, search, shingle_words, block_documents)
+        return groups.select("key.doc_id", "n_shingles", "component_id", "kept")
+
+    return keep_result(documents.sparkSession, listed)
 
 
 def drop_near_duplicates(
@@ -64,9 +68,13 @@ def drop_near_duplicates(
     block_documents: int = 512,
 ) -> DataFrame:
     """The rows, unchanged, that ``near_duplicate_groups`` keeps. A repeated row stays once."""
+
+    def copies() -> DataFrame:
+        groups = _groups(documents, search, shingle_words, block_documents)
+        return groups.where(~F.col("kept")).select("key").distinct()
+
     key = unused_name(documents, "key")
-    groups = _groups(documents, search, shingle_words, block_documents)
-    dropped = groups.where(~F.col("kept")).select(F.col("key").alias(key))
+    dropped = keep_result(documents.sparkSession, copies).toDF(key)
     staying = documents.withColumn(key, row_key()).join(dropped, key, "left_anti")
     return staying.dropDuplicates([key]).drop(key)
 

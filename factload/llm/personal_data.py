@@ -29,7 +29,7 @@ from factload.llm.identifiers import (
     patterns,
     recognised,
 )
-from factload.llm.tasks import Batches, keep, keep_counted, map_batches
+from factload.llm.tasks import Batches, keep, keep_counted, keep_result, map_batches
 from factload.operators.joins import lookup
 
 _MENTION_SCHEMA = (
@@ -67,7 +67,8 @@ def find_personal_data(
     same spans and lend a pattern no more weight than one row. Ids may be null, other columns are
     ignored, and no rows give no rows.
     """
-    found = keyed_texts(documents).join(_spans(documents, seeds, settings), "key", "left")
+    spans = keep_result(documents.sparkSession, lambda: _spans(documents, seeds, settings))
+    found = keyed_texts(documents).join(spans, "key", "left")
     return found.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -81,8 +82,8 @@ def mask_personal_data(
     they are.
     """
     key, spans = unused_name(documents, "key"), unused_name(documents, "spans")
-    found = _spans(documents, seeds, settings).toDF(key, spans)
-    joined = documents.join(found, row_key() == F.col(key), "left")
+    found = keep_result(documents.sparkSession, lambda: _spans(documents, seeds, settings))
+    joined = documents.join(found.toDF(key, spans), row_key() == F.col(key), "left")
     affected = F.when(F.col(spans).isNotNull(), F.make_valid_utf8("text"))
     masked = F.udf(_masked, "string", useArrow=True)(affected, spans)
     return joined.withColumn("text", F.coalesce(masked, "text")).drop(key, spans)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from factload.scratch import materialize_counted
+from factload.scratch import materialize_counted, materialize_result
 from factload.session import configured
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -63,6 +63,12 @@ def keep_counted(rows: DataFrame, counted=None) -> tuple[DataFrame, int]:
         return materialize_counted(rows, counted)
 
 
+def keep_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Keep what ``compute`` returns, and delete what it kept on the way there."""
+    with configured(spark, _DROP_SHUFFLE_FILES):
+        return materialize_result(compute)
+
+
 @cache
 def _send_library(context: SparkContext) -> None:
     package = Path(__file__).resolve().parents[1]

@@ -1,5 +1,7 @@
 """The stages from raw documents to packed sequences. The address in the texts is made up."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,16 @@ def test_every_stages_decisions_reach_the_sequences(spark, tmp_path):
     assert_rows(packed, [*CLEAN, (64, f"{prose(64, 150)} [EMAIL]")])
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
+    folder = write_tables(tmp_path, CLEAN + PLANTED, [], [(1, ITEM)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    pieces = corpus_pipeline.run(spark, folder)
+    (left,) = set(shared.glob("*")) - before
+    assert all(left.name in file for file in pieces.inputFiles()) and not pieces.isEmpty()
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == len(CLEAN + PLANTED)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "none"])
 def test_stages_pass_odd_rows_and_extra_columns_on(spark, tmp_path, rows):
     folder = write_tables(tmp_path, rows, [(None, None)], [(None, None)])

@@ -15,11 +15,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factload.llm.blocks import text_slices
-from factload.llm.documents import ROW_KEY_TYPE, keyed_texts, row_key, unused_name
+from factload.llm.documents import ROW_KEY_TYPE, keyed_texts, row_key, unused_name, whole_text
 from factload.llm.identifiers import (
     CREDENTIAL_PATTERNS,
     KINDS,
@@ -79,14 +79,15 @@ def mask_personal_data(
 
     Overlapping spans get one mark. A number that ran into its neighbour, and is well formed once
     that is gone, is masked too. Texts without spans, null ones too, and all other columns stay as
-    they are.
+    they are. Only texts that could hold a span are shuffled.
     """
     key, spans = unused_name(documents, "key"), unused_name(documents, "spans")
     found = keep_result(documents.sparkSession, lambda: _spans(documents, seeds, settings))
-    joined = documents.join(found.toDF(key, spans), row_key() == F.col(key), "left")
+    suspects, others = documents.where(_may_mention()), documents.where(~_may_mention())
+    joined = suspects.join(found.toDF(key, spans), row_key() == F.col(key), "left")
     affected = F.when(F.col(spans).isNotNull(), F.make_valid_utf8("text"))
     masked = F.udf(_masked, "string", useArrow=True)(affected, spans)
-    return joined.withColumn("text", F.coalesce(masked, "text")).drop(key, spans)
+    return joined.withColumn("text", F.coalesce(masked, "text")).drop(key, spans).union(others)
 
 
 def score_values(
@@ -139,6 +140,11 @@ def _spans(documents: DataFrame, seeds: DataFrame | None, settings: Bootstrappin
     return spans.groupBy("key").agg(ordered.alias("spans"))
 
 
+def _may_mention() -> Column:
+    """Every mention has a digit or an at sign, so other texts need not leave the JVM."""
+    return whole_text().rlike("[0-9@]")
+
+
 def _mentions(documents: DataFrame) -> DataFrame:
     def described(text: str, mention: Mention) -> tuple:
         value = text[mention.start : mention.end]
@@ -155,8 +161,7 @@ def _mentions(documents: DataFrame) -> DataFrame:
                 rows, *columns = zip(*found)
                 yield batch["key"].take(list(rows)), *columns
 
-    # Every mention has a digit or an at sign, so other texts need not leave the JVM.
-    texts = keyed_texts(documents).where(F.col("text").rlike("[0-9@]"))
+    texts = keyed_texts(documents.where(_may_mention()))
     return map_batches(texts.withColumn("text", F.make_valid_utf8("text")), scan, _MENTION_SCHEMA)
 
 

@@ -3,7 +3,8 @@
 import pytest
 
 from factload import lookup, new_records
-from factload.operators.new_records import repeated_keys, within_key_range
+from factload.operators.key_ranges import KeyRanges
+from factload.operators.new_records import repeated_keys
 from tests.support import assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -49,9 +50,9 @@ def test_everything_is_new_to_an_empty_table_given_by_name(database):
 def test_key_range_keeps_every_row_that_might_match():
     rows = [("a", 0), ("z", 1), ("a", 2), ("a", 3), ("a", None)]
     target = frame("desk string, id bigint", rows)
-    assert_rows(within_key_range(target, batch(), KEY), [*rows[1:3], rows[4]])
-    assert_rows(within_key_range(target, batch().limit(0), KEY), rows[4:])
-    assert_rows(within_key_range(target, frame("id string", [("02",)]), "id"), rows)
+    assert_rows(KeyRanges.of(batch(), KEY).restrict(target, null_safe=True), [*rows[1:3], rows[4]])
+    assert_rows(KeyRanges.of(batch().limit(0), KEY).restrict(target, null_safe=True), [])
+    assert_rows(KeyRanges.of(frame("id string", [("02",)]), ["id"]).restrict(target), rows)
 
 
 def test_only_keys_that_can_match_count_as_repeated():

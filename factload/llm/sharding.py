@@ -11,6 +11,7 @@ directory would double in size with every bit that its deepest shard needs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,11 +38,12 @@ class ShardDirectory:
         entries = reduce(DataFrame.union, self._levels)
         return entries.where(F.col("shard").isNotNull()).select("shard.*").distinct()
 
-    def assign(self, documents: DataFrame) -> DataFrame:
+    def assign(self, documents: DataFrame, columns: Sequence[str] = _SHARD_COLUMNS) -> DataFrame:
         """The documents that the directory was built for, each with its shard.
 
-        ``shard_id``, ``depth``, ``prefix``, ``shard_bytes`` and ``oversized`` are added, in place
-        of columns with those names. Spark broadcasts a level only if its stored size allows.
+        ``shard_id``, ``depth``, ``prefix``, ``shard_bytes`` and ``oversized`` are added, or those
+        of them that ``columns`` lists, in place of columns with their names. Spark broadcasts a
+        level only if its stored size allows.
         """
         slot, found, shard = (unused_name(documents, name) for name in ("slot", "found", "shard"))
         rows = documents.withColumn(shard, F.lit(None))
@@ -49,7 +51,7 @@ class ShardDirectory:
             wanted = _prefix(_hash(), F.lit(number * _LEVEL_BITS))
             rows = rows.join(level.toDF(slot, found), F.col(slot) == wanted, "left")
             rows = rows.withColumn(shard, F.coalesce(shard, found)).drop(slot, found)
-        return rows.withColumns({name: F.col(shard)[name] for name in _SHARD_COLUMNS}).drop(shard)
+        return rows.withColumns({name: F.col(shard)[name] for name in columns}).drop(shard)
 
 
 def build_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> ShardDirectory:
@@ -80,9 +82,12 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
 
 
 def write_shards(documents: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write a Parquet folder for each shard below the new folder ``path``; returns the shards."""
+    """Write a Parquet folder for each shard below the new folder ``path``; returns the shards.
+
+    Rows are written with all their columns, except that the folder's name replaces a ``shard_id``.
+    """
     directory = build_directory(documents, max_bytes)
-    assigned = directory.assign(documents).drop(*_SHARD_COLUMNS[1:])
+    assigned = directory.assign(documents, ["shard_id"])
     assigned.hint("rebalance", "shard_id").write.partitionBy("shard_id").parquet(path)
     return directory.shards()
 

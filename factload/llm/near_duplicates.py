@@ -75,8 +75,9 @@ def drop_near_duplicates(
 
     key = unused_name(documents, "key")
     dropped = keep_result(documents.sparkSession, copies).toDF(key)
-    staying = documents.withColumn(key, row_key()).join(dropped, key, "left_anti")
-    return staying.dropDuplicates([key]).drop(key)
+    # With the stored key's very type, the join's shuffle also serves to drop the repeats.
+    keyed = documents.withColumn(key, row_key().cast(ROW_KEY_TYPE))
+    return keyed.join(dropped, key, "left_anti").dropDuplicates([key]).drop(key)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

@@ -94,6 +94,12 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert_rows(kept, documents([*set(ODD_ROWS[:-1]), (5, edited(longest, 900, 1))]))
 
 
+def test_dropping_too_many_copies_to_broadcast_shuffles_each_side_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(documents([(1, prose(1, 50)), (2, prose(1, 50))]))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 2
+
+
 def test_a_higher_recall_or_a_lower_similarity_takes_more_trees():
     assert ChosenPaths(0.85, 0.9).trees < ChosenPaths(0.85).trees < ChosenPaths(0.6).trees
     with pytest.raises(SettingsError):

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from factload.functions.comparisons import all_of
 from factload.functions.keys import is_complete
 from factload.functions.names import as_names, column, columns, without
+from factload.session import broadcast_limit, estimated_bytes, fits_broadcast
 
 
 def lookup(
@@ -46,3 +47,17 @@ def lookup(
     if condition is not None:
         matches &= condition
     return rows.join(renamed, matches, how).drop(*aliases.values())
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """``table`` as the side of a join that is not broadcast merely because its files are small.
+
+    One that the planner itself finds large needs no hint. Its join then sorts, and so can spill.
+    """
+    looks_small = estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+    return table.hint("shuffle_hash") if looks_small else table
+
+
+def shuffled_if_large(table: DataFrame) -> DataFrame:
+    """``table`` as the side of a join that is broadcast only if its decoded rows are few enough."""
+    return table if fits_broadcast(table) else shuffled(table)

@@ -21,7 +21,7 @@ from factload.functions.literals import literal
 from factload.functions.names import as_names, column, columns, require, without
 from factload.operators.change_log import AFTER, BEFORE, CHANGE_KIND, INSERT
 from factload.operators.columns import cast_like, fit_to_schema, remove_columns
-from factload.operators.joins import lookup
+from factload.operators.joins import lookup, shuffled_if_large
 from factload.operators.new_records import new_records, repeated_keys, stored_keys
 from factload.operators.versions import drop_superseded, latest_per_key
 
@@ -248,7 +248,7 @@ class Merge:
 
         if self.unique_keys:
             per_key = self.batch.select(*columns(key), incoming.alias(_INCOMING))
-            paired = lookup(self.target, per_key, key, null_safe=null_safe)
+            paired = lookup(self.target, shuffled_if_large(per_key), key, null_safe=null_safe)
         else:
             per_key = self.batch.groupBy(columns(key)).agg(
                 F.any_value(incoming).alias(_INCOMING), F.count("*").alias("_batch_rows")
@@ -256,7 +256,7 @@ class Merge:
             # Naming the target's key also keeps the optimizer from testing unmatched batch rows.
             refusal = F.raise_error(F.concat(F.lit("Several batch rows match "), key_text(key)))
             checked = F.when(F.col("_batch_rows") > 1, refusal).otherwise(F.col(_INCOMING))
-            paired = lookup(self.target, per_key, key, null_safe=null_safe)
+            paired = lookup(self.target, shuffled_if_large(per_key), key, null_safe=null_safe)
             paired = paired.withColumn(_INCOMING, checked)
 
         changed = F.col(_INCOMING).isNotNull() & self.is_change(column, F.col(_INCOMING).getField)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factload.functions.keys import is_complete
 from factload.functions.names import as_names, columns
-from factload.operators.joins import lookup
+from factload.operators.joins import lookup, shuffled
 from factload.operators.versions import latest_per_key
 from factload.session import fits_broadcast
 
@@ -21,13 +21,23 @@ def stored_keys(
 
     Only the key columns are read. An anti-join can broadcast only the target's side, which is of
     no use for a small batch against a huge target. In that case the batch's keys are broadcast
-    to filter the target while it is scanned, and the target is never shuffled.
+    to filter the target while it is scanned, and the target is never shuffled. If neither side's
+    keys are within the broadcast limit, a join with the result shuffles both.
     """
     stored = target.select(columns(key))
+    if fits_broadcast(stored):
+        return stored
+    return _filtered_or_shuffled(stored, batch, key, null_safe)
+
+
+def _filtered_or_shuffled(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], null_safe: bool
+) -> DataFrame:
+    """Stored keys that are too many to broadcast, made ready for a join with ``batch``."""
     wanted = batch.select(columns(key)).distinct()
-    if not fits_broadcast(stored) and fits_broadcast(wanted):
+    if fits_broadcast(wanted):
         return lookup(stored, F.broadcast(wanted), key, "left_semi", null_safe)
-    return stored
+    return shuffled(stored)
 
 
 def new_records(
@@ -42,7 +52,7 @@ def new_records(
     known = target.select(columns(key))
     if not fits_broadcast(known):
         # Only the batch's side of an anti-join can be split, so the target's hot keys are reduced.
-        known = stored_keys(target, batch, key, null_safe).distinct()
+        known = _filtered_or_shuffled(known, batch, key, null_safe).distinct()
     return lookup(batch, known, key, "left_anti", null_safe)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factload.errors import SchemaMismatch
 from factload.functions.names import columns, without
-from factload.operators.joins import lookup
+from factload.operators.joins import lookup, shuffled_if_large
 from factload.operators.merge import MergeRules
 from factload.operators.new_records import stored_keys
 
@@ -47,7 +47,7 @@ def triage(
     if latest_by:
         version = F.struct(*columns(latest_by))
         valid = checked.where(F.col(REASON).isNull())
-        per_key = (
+        per_key = shuffled_if_large(
             valid.select(*columns(key), version.alias("_latest"))
             .unionByName(known, allowMissingColumns=True)
             .groupBy(columns(key))

@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
 MAX_GROUP_ROWS = "spark.factload.maxGroupRows"
 _TUNING_DEFAULTS = {MAX_GROUP_ROWS: 20_000}
 
+# Files that could grow this many times and still be broadcast are not worth a job to count them.
+_AMPLE_ROOM = 100
+_ROW_HEADER_BYTES = 8
+
 
 def tuning(spark: SparkSession, name: str) -> int:
     """One of the library's own settings, as the session has it."""
@@ -78,7 +82,20 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether ``rows``, once decoded, are within the session's broadcast limit.
+
+    The planner goes by the size of files, in which millions of keys take a few megabytes. So rows
+    that it finds small, but not tiny, are counted, and sized by their number and their types.
+    """
+    limit, estimate = broadcast_limit(rows.sparkSession), estimated_bytes(rows)
+    if estimate > limit:
+        return False
+    if estimate * _AMPLE_ROOM <= limit:
+        return True
+    return rows.count() * (_ROW_HEADER_BYTES + rows._jdf.schema().defaultSize()) <= limit

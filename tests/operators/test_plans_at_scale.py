@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from factload import MergeRules, add_surrogate_key, latest_per_key, lookup, merge_frame, new_records
 from factload.operators.key_ranges import KeyRanges
 from factload.operators.new_records import counted_new_records
+from factload.operators.triage import triage
 from factload.scratch import materialize
-from tests.support import NO_BROADCAST, executed_plan
+from factload.session import estimated_bytes
+from tests.support import NO_BROADCAST, assert_rows, executed_plan
 
 # Spark's skew thresholds, scaled down from hundreds of megabytes to these tables.
 SPLIT_EARLY = {
@@ -36,6 +38,15 @@ def small_batch(spark):
     return materialize(spark.range(0, 10, numPartitions=1).select(F.col("id").alias("k"), "id"))
 
 
+@pytest.fixture
+def compressed(spark, configure):
+    """Rows whose files are within the session's broadcast limit, although their keys are not."""
+    rows = materialize(spark.range(0, 20_000, numPartitions=1).selectExpr("id AS k", "0L AS id"))
+    assert estimated_bytes(rows) < 150_000 < 20_000 * 8
+    configure({"spark.sql.autoBroadcastJoinThreshold": "150000"})
+    return rows
+
+
 def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(skewed, configure):
     configure(SPLIT_EARLY)
     assert "skew=true" in executed_plan(lookup(skewed, skewed.groupBy("k").count(), "k"))
@@ -96,6 +107,43 @@ def test_nothing_is_broadcast_beyond_the_sessions_limit(skewed, small_batch, con
     assert "Broadcast" not in executed_plan(merge_frame(skewed, small_batch, MergeRules("k")))
 
 
+@pytest.mark.parametrize("latest_by", [(), "id"])
+def test_a_merge_broadcasts_no_side_that_is_small_only_as_files(compressed, latest_by):
+    batch = compressed.selectExpr("k + 5 AS k", "1L AS id")
+    rules = MergeRules("k", null_safe_keys=True, latest_by=latest_by)
+    merged = merge_frame(compressed, batch, rules)
+    assert "Broadcast" not in executed_plan(merged)
+    assert_rows(merged, [(k, int(k >= 5)) for k in range(20_005)])
+
+
+def test_stored_keys_that_are_small_only_as_files_are_not_broadcast(compressed):
+    batch = compressed.selectExpr("k + 5 AS k")
+    counted = counted_new_records(batch, compressed, ["k"], False, Observation())
+    for new in (new_records(batch, compressed, "k"), counted):
+        assert "Broadcast" not in executed_plan(new)
+        assert_rows(new, [(k,) for k in range(20_000, 20_005)])
+
+
+@pytest.mark.parametrize("latest_by", [(), "id"])
+def test_triage_broadcasts_no_keys_that_are_small_only_as_files(compressed, configure, latest_by):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "300000"})
+    judged = triage(compressed, compressed, MergeRules("k", latest_by=latest_by), {})
+    assert "Broadcast" not in executed_plan(judged)
+    assert_rows(judged.groupBy("outcome").count(), [("known", 20_000)])
+
+
+def test_a_small_batch_filters_stored_keys_that_are_small_only_as_files(compressed, small_batch):
+    plan = executed_plan(new_records(small_batch, compressed, "k"))
+    assert re.search(r"BroadcastHashJoin.*LeftSemi", plan)
+
+
+def test_a_hot_key_is_split_against_a_batch_that_is_small_only_as_files(
+    skewed, compressed, configure
+):
+    configure({name: value for name, value in SPLIT_EARLY.items() if name not in NO_BROADCAST})
+    assert "skew=true" in executed_plan(merge_frame(skewed, compressed, MergeRules("k")))
+
+
 def test_only_new_rows_reach_python(skewed, small_batch):
     plan = executed_plan(add_surrogate_key(new_records(small_batch, skewed, "k"), ["k"], "sk"))
     assert plan.index("ArrowEvalPython") < plan.index("LeftAnti")

@@ -43,6 +43,11 @@ class Words:
             hashes += self.hashes.take(firsts + place, mode="clip") * (place < available)
         return scramble(hashes), counts
 
+    def grams(self, size: int) -> np.ndarray:
+        """A hash of the ``size`` words from each word on, also where they reach the next text."""
+        sums = np.cumsum(np.insert(self.hashes, 0, 0) * _powers(_BASE, len(self.hashes) + 1))
+        return scramble((sums[size:] - sums[:-size]) * _powers(_INVERSE_BASE, len(sums))[:-size])
+
 
 @dataclass(frozen=True)
 class TextBlock:

@@ -29,15 +29,23 @@ def fold(folds: int) -> Column:
 
 
 def repeat_removal_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses to repeated strings of 400 bytes, and a digest of what it keeps."""
-    cleaned = remove_repeats(read_table(spark, sf_dir, "documents"))
-    lost = F.aggregate("removed", F.lit(0), lambda total, run: total + run["end"] - run["start"])
-    return cleaned.select(
+    """What each document loses to repeated strings of 400 bytes, and a digest of what it keeps.
+
+    ``n_passage_words`` counts its words in repeated passages of over 50 words, including passages
+    that have too few bytes to be removed.
+    """
+
+    def covered(runs: str) -> Column:
+        total = F.aggregate(runs, F.lit(0), lambda so_far, run: so_far + run["end"] - run["start"])
+        return total.cast("long")
+
+    return remove_repeats(read_table(spark, sf_dir, "documents"), passage_words=51).select(
         "doc_id",
         "n_bytes",
-        lost.cast("long").alias("n_removed"),
+        covered("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered("passages").alias("n_passage_words"),
     )
 
 

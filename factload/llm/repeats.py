@@ -11,30 +11,78 @@ bucket, and neighbouring ones mostly do, so they travel together as one *segment
 3. Each bucket gets a suffix array, in which neighbouring windows are compared byte by byte.
 4. A bucket with too many different segments, such as the edge of a passage that thousands of
    documents quote, is dealt anew by longer grams. At the last level the gram is the whole window.
+
+Windows of a number of words take the same steps in the same passes, with words in place of bytes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factload.errors import SettingsError
-from factload.llm.arrays import changes, owners, ranges
+from factload.llm.arrays import changes, offsets_of, owners, ranges, runs
 from factload.llm.blocks import TextBlock, slices, text_slices
 from factload.llm.documents import bind, keyed_texts
 from factload.llm.suffix_array import suffix_arrays
-from factload.llm.tasks import Batches, keep, keep_counted, map_batches
+from factload.llm.tasks import Batches, keep, keep_counted, keep_result, map_batches
 from factload.operators.joins import lookup
 
 _SORTED_AT_ONCE = 1 << 19
 _COMPARED_AT_ONCE = 1 << 11
+_LAST_LEVEL = 2
+
+
+class _InBytes:
+    """The texts of a block as sequences of bytes."""
+
+    def __init__(self, block: TextBlock):
+        self._block, self.values, self.offsets = block, block.data, block.offsets
+
+    def grams(self, size: int) -> np.ndarray:
+        """A hash of the ``size`` values from each one on."""
+        return self._block.hashes(slice(0, -size), slice(size, None))
+
+    def symbols(self) -> np.ndarray:
+        """The values as small integers."""
+        return self.values
+
+    def extents(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the values from each start to its end lie in the block's bytes."""
+        return starts, ends
+
+
+class _InWords:
+    """Like ``_InBytes``, with the hashes of the words as values."""
+
+    def __init__(self, block: TextBlock):
+        self._words = block.words()
+        self.values, self.offsets = self._words.hashes, offsets_of(self._words.counts)
+
+    def grams(self, size: int) -> np.ndarray:
+        return self._words.grams(size)
+
+    def symbols(self) -> np.ndarray:
+        return pa.array(self.values).dictionary_encode().indices.to_numpy()
+
+    def extents(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._words.starts[starts], self._words.ends[ends - 1]
+
+
+_BYTES, _WORDS = range(2)
+_READ_IN = {_BYTES: _InBytes, _WORDS: _InWords}
+_RUNS_IN = {_BYTES: "removed", _WORDS: "passages"}
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 400, max_bucket_segments: int = 32
+    documents: DataFrame,
+    length: int = 400,
+    max_bucket_segments: int = 32,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut out of each text all strings of ``length`` UTF-8 bytes that also start somewhere else.
 
@@ -43,81 +91,114 @@ def remove_repeats(
     and exclusive ``end``), and the ``kept`` bytes. Those are binary, since a run may begin or end
     inside a character. ``max_bucket_segments`` bounds one suffix array and changes no result.
 
+    A passage of many short words can have fewer than ``length`` bytes. With ``passage_words``, a
+    last column ``passages`` shows where that many words in a row also start somewhere else, removed
+    or not, as maximal runs of word offsets. Words are parted by ASCII white space of any kind and
+    amount, and told apart by 64-bit hashes. The other columns stay as they are.
+
     Null, empty and short texts lose nothing; long ones are searched whole. A repeated row is a copy
     like any other, and ids may be null. Other columns are ignored. No rows give no rows.
     """
-    if length < 1 or max_bucket_segments < 1:
+    lengths = {_BYTES: length} | ({} if passage_words is None else {_WORDS: passage_words})
+    if min(lengths.values()) < 1 or max_bucket_segments < 1:
         raise SettingsError("The length of a repeat and the size of a bucket must be positive.")
     texts = keyed_texts(documents).withColumn("text", F.col("text").cast("binary"))
-    grams = sorted({-(-length // 3), length - length // 16, length})
-    spans = _repeated(texts.withColumn("copies", F.lit(1)), length, grams, max_bucket_segments)
-    by_text = spans.groupBy("key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    )
-    removed = by_text.select("key", _merged(F.col("spans")).alias("removed"))
-    joined = texts.join(removed, "key", "left")
-    return joined.withColumn("removed", F.coalesce("removed", F.array())).select(
+    whole = texts.withColumns({"copies": F.lit(1), "unit": F.lit(None).cast("int")})
+    spans = _repeated(whole, lengths, 0, max_bucket_segments)
+    span, names = F.struct("start", "end"), [_RUNS_IN[unit] for unit in lengths]
+    listed = (F.sort_array(F.collect_set(F.when(F.col("unit") == unit, span))) for unit in lengths)
+    by_text = spans.groupBy("key").agg(*(one.alias(name) for one, name in zip(listed, names)))
+    merged = by_text.withColumns({name: _merged(F.col(name)) for name in names})
+    joined = texts.join(merged, "key", "left")
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in names}).select(
         "key.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         "removed",
         bind(F.col("text"), lambda text: _without(text, F.col("removed"))).alias("kept"),
+        *names[1:],
     )
 
 
-def _repeated(texts: DataFrame, length: int, grams: list[int], max_segments: int) -> DataFrame:
-    """``key``, ``start`` and ``end`` of runs of repeated windows. No window is in two runs."""
-    located = keep(_segments(texts, length, grams[0]))
+def _repeated(
+    texts: DataFrame, lengths: dict[int, int], level: int, max_segments: int
+) -> DataFrame:
+    """``key``, ``unit``, ``start`` and ``end`` of runs of repeated windows. None is in two runs."""
+    suspects = keep_result(texts.sparkSession, lambda: _suspects(texts, lengths, level))
+    crowded = (F.col("bucket_segments") > max_segments) & F.lit(level < _LAST_LEVEL)
+    segments, n_crowded = keep_counted(_fetched(suspects, texts), crowded)
+    found = keep(_search_buckets(segments.where(~crowded), lengths))
+    if n_crowded:
+        again = segments.where(crowded).selectExpr("digest AS key", "text", "copies", "unit")
+        found = found.union(_repeated(again, lengths, level + 1, max_segments).drop("unit"))
+    shifted = [(F.col("place") + F.col(edge)).alias(edge) for edge in ("start", "end")]
+    return suspects.join(found, "digest").select("key", "unit", *shifted)
+
+
+def _suspects(texts: DataFrame, lengths: dict[int, int], level: int) -> DataFrame:
+    """The segments that share their bucket or may repeat within themselves."""
+    located = keep(_segments(texts, lengths, level))
     shared = (
         located.groupBy("bucket")
         .agg(F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("chances"))
         .where(F.col("chances") > 1)
     )
-    suspects = keep(lookup(located, shared, "bucket", "left_semi"))
-    crowded = (F.col("bucket_segments") > max_segments) & F.lit(len(grams) > 1)
-    segments, n_crowded = keep_counted(_fetched(suspects, texts), crowded)
-    found = keep(_search_buckets(segments.where(~crowded), length))
-    if n_crowded:
-        again = segments.where(crowded).select(F.col("digest").alias("key"), "text", "copies")
-        found = found.union(_repeated(again, length, grams[1:], max_segments))
-    shifted = [(F.col("at") + F.col(edge)).alias(edge) for edge in ("start", "end")]
-    return suspects.join(found, "digest").select("key", *shifted)
+    return lookup(located, shared, "bucket", "left_semi")
 
 
-def _segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """Where each segment lies, its bucket and a 128-bit digest of it, but not its bytes."""
+def _segments(texts: DataFrame, lengths: dict[int, int], level: int) -> DataFrame:
+    """Where each segment lies, its bucket and a 128-bit digest of it, but not its bytes.
+
+    ``at`` and ``size`` count bytes, and ``place`` the segment's own ``unit``. A text without a unit
+    is cut in each unit that has a length.
+    """
+
+    def located(batch: pa.RecordBatch, block: TextBlock, unit: int, length: int):
+        read = _READ_IN[unit](block)
+        wanted = pc.equal(batch["unit"], unit).fill_null(True).to_numpy(zero_copy_only=False)
+        if not (wanted & (np.diff(read.offsets) >= length)).any():
+            return
+        gram = (-(-length // 3), length - length // 16, length)[level]
+        rows, starts, sizes, buckets = _cut(read, wanted, length, gram)
+        first_bytes, end_bytes = read.extents(starts, starts + sizes)
+        raw, width = read.values.tobytes(), read.values.itemsize
+        edges = zip((starts * width).tolist(), ((starts + sizes) * width).tolist())
+        pieces, window = [raw[a:z] for a, z in edges], length * width
+        yield (
+            batch["key"].take(rows),
+            batch["copies"].take(rows),
+            np.full(len(rows), unit),
+            starts - read.offsets[rows],
+            first_bytes - block.offsets[rows],
+            end_bytes - first_bytes,
+            buckets.view(np.int64),
+            list(map(xxhash.xxh3_128_digest, pieces)),
+            # If two of its windows are equal, the bytes that all of them cover come twice.
+            [piece[-window:window] in piece[len(piece) - window + 1 :] for piece in pieces],
+        )
 
     def locate(batches: Batches):
         for batch in text_slices(batches):
             block = TextBlock.of(batch["text"])
-            if block.lengths.max() < length:
-                continue
-            rows, starts, sizes, buckets = _cut(block, length, gram)
-            pieces = [block.raw[a:z] for a, z in zip(starts.tolist(), (starts + sizes).tolist())]
-            yield (
-                batch["key"].take(rows),
-                batch["copies"].take(rows),
-                starts - block.offsets[rows],
-                sizes,
-                buckets.view(np.int64),
-                list(map(xxhash.xxh3_128_digest, pieces)),
-                # If two of its windows are equal, the bytes that all of them cover come twice.
-                [piece[-length:length] in piece[len(piece) - length + 1 :] for piece in pieces],
-            )
+            for unit, length in lengths.items():
+                yield from located(batch, block, unit, length)
 
     key = texts.schema["key"].dataType.simpleString()
-    columns = "copies long, at int, size int, bucket long, digest binary, periodic boolean"
+    where = "unit int, place int, at int, size int"
+    columns = f"copies long, {where}, bucket long, digest binary, periodic boolean"
     return map_batches(texts, locate, f"key {key}, {columns}")
 
 
-def _cut(block: TextBlock, length: int, gram: int) -> tuple[np.ndarray, ...]:
+def _cut(
+    read: _InBytes | _InWords, wanted: np.ndarray, length: int, gram: int
+) -> tuple[np.ndarray, ...]:
     """The text, start, size and least gram hash of each run of windows that share that hash."""
     reach, covered = length - gram + 1, 1
-    least = block.hashes(slice(0, -gram), slice(gram, None))
+    least = read.grams(gram)
     while covered < reach:
         step = min(covered, reach - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    firsts = block.offsets[:-1]
-    stops = np.maximum(block.offsets[1:] - length + 1, firsts)
+    firsts = read.offsets[:-1]
+    stops = np.where(wanted, np.maximum(read.offsets[1:] - length + 1, firsts), firsts)
     edges = np.unique(np.concatenate([np.flatnonzero(changes(least)), firsts, stops]))
     rows = np.searchsorted(firsts, edges[:-1], side="right") - 1
     windows = np.where(edges[:-1] < stops[rows], np.diff(edges), 0)
@@ -131,11 +212,13 @@ def _cut(block: TextBlock, length: int, gram: int) -> tuple[np.ndarray, ...]:
 
 def _fetched(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """Each different segment once, with its bytes, its copies and the size of its bucket."""
-    distinct = suspects.groupBy("bucket", "digest").agg(
+    distinct = suspects.groupBy("bucket", "unit", "digest").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "at", "size")).alias("first")
     )
     sizes = distinct.groupBy("bucket").agg(F.count("*").alias("bucket_segments"))
-    request = F.struct("bucket", "bucket_segments", "digest", "copies", "first.at", "first.size")
+    request = F.struct(
+        "bucket", "bucket_segments", "unit", "digest", "copies", "first.at", "first.size"
+    )
     requests = lookup(distinct, sizes, "bucket").groupBy("first.key")
     wanted = requests.agg(F.collect_list(request).alias("requests"))
     found = texts.select("key", "text").join(wanted, "key").select("text", F.inline("requests"))
@@ -143,42 +226,45 @@ def _fetched(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     return found.withColumn("text", piece).drop("at", "size")
 
 
-def _search_buckets(segments: DataFrame, length: int) -> DataFrame:
+def _search_buckets(segments: DataFrame, lengths: dict[int, int]) -> DataFrame:
     """``digest``, ``start`` and ``end`` of the runs of repeated windows in each segment."""
 
     def search(batches: Batches):
         for batch in batches:
-            for part in slices(batch, batch["size"].to_numpy(), _SORTED_AT_ONCE):
-                yield _repeated_runs(part["segments"], length)
+            for unit, length in lengths.items():
+                own = batch.filter(pc.equal(batch["unit"], unit))
+                for part in slices(own, own["size"].to_numpy(), _SORTED_AT_ONCE):
+                    yield _repeated_runs(part["segments"], unit, length)
 
-    buckets = segments.groupBy("bucket").agg(
+    buckets = segments.groupBy("bucket", "unit").agg(
         F.sum(F.length("text")).alias("size"),
         F.collect_list(F.struct("digest", "copies", "text")).alias("segments"),
     )
     # Buckets are sorted side by side, which wastes least when they are of one size.
-    by_size = buckets.sortWithinPartitions("size")
+    by_size = buckets.sortWithinPartitions("unit", "size")
     return map_batches(by_size, search, "digest binary, start int, end int")
 
 
-def _repeated_runs(buckets: pa.ListArray, length: int) -> tuple:
+def _repeated_runs(buckets: pa.ListArray, unit: int, length: int) -> tuple:
     segments = buckets.flatten()
-    block = TextBlock.of(segments.field("text"))
-    bucket_offsets = buckets.offsets.to_numpy()
-    ordered = suffix_arrays(block.data, block.offsets[bucket_offsets - bucket_offsets[0]])
-    segment_of = owners(block.lengths)
-    windows = ordered[ordered + length <= block.offsets[1:][segment_of[ordered]]]
-    equals = np.cumsum(_differs_from_previous(block, windows, length)) - 1
+    read = _READ_IN[unit](TextBlock.of(segments.field("text")))
+    symbols, bucket_offsets = read.symbols(), buckets.offsets.to_numpy()
+    ordered = suffix_arrays(symbols, read.offsets[bucket_offsets - bucket_offsets[0]])
+    segment_of = owners(np.diff(read.offsets))
+    windows = ordered[ordered + length <= read.offsets[1:][segment_of[ordered]]]
+    equals = np.cumsum(_differs_from_previous(symbols, windows, length)) - 1
     occurrences = np.bincount(equals, segments.field("copies").to_numpy()[segment_of[windows]])
-    repeated = np.zeros(len(block.raw), bool)
+    repeated = np.zeros(len(symbols), bool)
     repeated[windows] = occurrences[equals] > 1
-    starts, ends = block.marked_runs(repeated)
+    starts, counts = runs(changes(repeated) | changes(segment_of))
+    starts, counts = starts[repeated[starts]], counts[repeated[starts]]
     rows = segment_of[starts]
-    origins = block.offsets[rows]
-    return segments.field("digest").take(rows), starts - origins, ends - origins + length - 1
+    places = starts - read.offsets[rows]
+    return segments.field("digest").take(rows), places, places + counts + length - 1
 
 
-def _differs_from_previous(block: TextBlock, starts: np.ndarray, length: int) -> np.ndarray:
-    windows = np.lib.stride_tricks.sliding_window_view(block.data, length)
+def _differs_from_previous(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    windows = np.lib.stride_tricks.sliding_window_view(symbols, length)
     differs = np.ones(len(starts), bool)
     for first in range(1, len(starts), _COMPARED_AT_ONCE):
         chosen = windows[starts[first - 1 : first + _COMPARED_AT_ONCE]]

@@ -1,12 +1,16 @@
 """Suffix arrays by grouping on Lyndon prefixes, without recursion (Baier, 2016).
 
-Suffixes start in groups by their first byte, which is their *context*. The groups are visited from
+Suffixes start in groups by their opening, which is their *context*. The groups are visited from
 the greatest to the least. Each member's previous-smaller pointer leads to the nearest suffix on
 its left in a lesser group; that one's context grows by the member's, and it moves to a new group
 just above its old one. When a group is visited, its context is the longest Lyndon prefix of its
 members. A second sweep, upwards, orders each group by the suffixes that follow the prefix, which
 lie in lesser groups and so are ranked already.
 
+An opening is a suffix's first few symbols, read as one. Where a group is just another group moved
+one place to the right, as all along a shared passage, its members come in the same order as that
+group's. The sweeps skip it.
+
 Many short texts are sorted side by side: every step visits one group of each text, which gives
 NumPy long enough arrays to work on.
 """
@@ -75,14 +79,23 @@ class _Groups:
 
 
 def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The suffix array of each text in the bytes ``data``, end to end, as positions in ``data``."""
-    # A sentinel, less than any byte, stands before each text and after the last.
+    """The suffix array of each text in ``data``, end to end, as positions in ``data``.
+
+    The symbols are bytes, or other small integers that are not negative.
+    """
+    # A sentinel, less than any symbol, stands before each text and after the last.
     sentinels = offsets + np.arange(len(offsets))
     text_of = owners(np.diff(sentinels, append=sentinels[-1] + 1))
     symbols = np.insert(data.astype(np.intp) + 1, offsets, 0)
-    groups = _Groups(text_of * 257 + symbols)
-    visits = _group_by_lyndon_prefix(groups, sentinels)
-    rank = _rank_within_groups(groups.of, visits)
+    rank, implied = _group_by_opening(text_of, symbols)
+    implied[sentinels] = False
+    swept = np.flatnonzero(~implied)
+    groups = _Groups(rank[swept])
+    first_slots = groups.of.copy()
+    visits = _group_by_lyndon_prefix(groups, np.searchsorted(swept, sentinels))
+    # The sweeps do not rank sentinels, each of which is the only member of its group.
+    places = np.maximum(_rank_within_groups(groups.of, visits) - first_slots, 0)
+    rank += places.repeat(np.diff(swept, append=len(rank)))
     suffixes = np.flatnonzero(symbols)
     shift = text_of[suffixes] + 1
     ordered = np.empty(len(data), np.intp)
@@ -90,6 +103,25 @@ def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return ordered
 
 
+def _group_by_opening(text_of: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first slot of each suffix's group, and whether the group's left neighbours are one."""
+    bits = max(int(symbols.max()).bit_length(), 1)
+    room = (63 - int(text_of[-1]).bit_length()) // bits
+    keys = text_of.copy()
+    for place in range(min(room, len(keys))):
+        keys <<= bits
+        keys[: len(keys) - place] |= symbols[place:]
+    order = keys.argsort()
+    begins = changes(keys[order])
+    starts, sizes = runs(begins)
+    numbers, group_of = owners(sizes), np.empty(len(keys), np.intp)
+    group_of[order] = numbers
+    on_left = group_of[order - 1]
+    implied = sizes[on_left[starts]] == sizes
+    implied[numbers[changes(on_left) & ~begins]] = False
+    return starts[group_of], implied[group_of]
+
+
 def _group_by_lyndon_prefix(groups: _Groups, sentinels: np.ndarray) -> list[_Visit]:
     # The suffixes not yet visited form a linked list, and their contexts tile the text.
     positions = np.arange(len(groups.of))

@@ -63,6 +63,23 @@ def without_repeats(texts: list[str | None], length: int) -> list[tuple[list[tup
     return results
 
 
+def repeated_passages(texts: list[str | None], length: int) -> list[list[tuple]]:
+    """The runs of words in each text that repeated passages cover, from counting every passage."""
+    split = [(text or "").encode().split() for text in texts]
+
+    def passages(found: list[bytes]) -> list[bytes]:
+        return [b" ".join(found[at : at + length]) for at in range(len(found) - length + 1)]
+
+    counts, results = Counter(passage for found in split for passage in passages(found)), []
+    for found in split:
+        covered = bytearray(len(found))
+        for start, passage in enumerate(passages(found)):
+            if counts[passage] > 1:
+                covered[start : start + length] = b"\1" * length
+        results.append([run.span() for run in re.finditer(b"\1+", covered)])
+    return results
+
+
 def well_formed(text: str | None) -> list[tuple[int, int, str]]:
     """Start, end and kind of the personal data that plain regular expressions find."""
 

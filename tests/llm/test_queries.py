@@ -9,7 +9,7 @@ import pytest
 from factload.llm import queries
 from factload.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.llm import brute_force
-from tests.support import assert_rows, data_dir
+from tests.support import assert_rows, data_dir, frame
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +32,22 @@ def test_repeat_removal(spark, folder, texts):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(runs), sha256(kept))
         for (doc_id, text), (runs, kept) in zip(texts.items(), results)
     ]
+    passages = brute_force.repeated_passages(list(texts.values()), 51)
+    expected = [(*row, sum(z - a for a, z in runs)) for row, runs in zip(expected, passages)]
     assert_rows(queries.repeat_removal_report(spark, folder), expected)
 
 
+def test_a_shared_passage_of_over_50_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, under = (" ".join(f"{mark}{at}" for at in range(n)) for mark, n in (("a", 51), ("b", 50)))
+    rows = list(enumerate([f"one {over} two", f"three {over}", f"four {under}", f"{under} five"]))
+    frame("doc_id long, text string", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, len(text), 0, 0, sha256(text.encode()), words)
+        for (doc_id, text), words in zip(rows, (51, 51, 0, 0))
+    ]
+    assert_rows(queries.repeat_removal_report(spark, str(tmp_path)), expected)
+
+
 def test_quality_is_predicted_for_held_out_documents(spark, folder):
     labels = queries.read_table(spark, folder, "labels")
     scores = queries.quality_scores(spark, folder)

@@ -2,15 +2,17 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from factload.llm.arrays import offsets_of
 from factload.llm.blocks import TextBlock
 from factload.llm.repeats import remove_repeats
 from factload.llm.suffix_array import suffix_arrays
-from tests.llm.brute_force import without_repeats
+from tests.llm.brute_force import repeated_passages, without_repeats
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows
 
@@ -26,6 +28,16 @@ def assert_as_brute_force(rows, length, **options):
     assert_rows(remove_repeats(documents(rows), length, **options), expected)
 
 
+def assert_passages_as_brute_force(rows, length, words, **options):
+    texts = [text for _, text in rows]
+    results = zip(rows, without_repeats(texts, length), repeated_passages(texts, words))
+    expected = [
+        (doc_id, len((text or "").encode()), *result, passages)
+        for (doc_id, text), result, passages in results
+    ]
+    assert_rows(remove_repeats(documents(rows), length, passage_words=words, **options), expected)
+
+
 @settings(deadline=None)
 @given(st.lists(FEW_BYTES | st.binary(max_size=8).map(lambda unit: unit * 9), max_size=6))
 def test_suffixes_come_in_the_order_that_sorting_gives(texts):
@@ -38,6 +50,19 @@ def test_suffixes_come_in_the_order_that_sorting_gives(texts):
     assert suffix_arrays(block.data, block.offsets).tolist() == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([0, 300, 70_000, 2**31 - 1]), max_size=60), max_size=6))
+def test_symbols_may_be_wider_than_bytes(texts):
+    offsets = offsets_of(np.array([len(text) for text in texts], int))
+    expected = [
+        offset + start
+        for text, offset in zip(texts, offsets)
+        for _, start in sorted((text[start:], start) for start in range(len(text)))
+    ]
+    symbols = np.array([symbol for text in texts for symbol in text], np.int32)
+    assert suffix_arrays(symbols, offsets).tolist() == expected
+
+
 def test_planted_repeats_go_and_odd_rows_have_their_results(spark):
     passage, ascii_text = prose(1, 120), prose(2, 300).encode("ascii", "ignore").decode()
     texts = [
@@ -59,6 +84,27 @@ def test_crowded_buckets_are_divided_without_losing_a_repeat(spark):
     assert_as_brute_force(list(enumerate(texts)), 32, max_bucket_segments=1)
 
 
+def test_passages_are_found_by_their_words_however_few_their_bytes(spark):
+    words = [f"w{number}" for number in range(300)]
+    texts = [
+        *(f"{prose(seed, 40)} {' '.join(words[:51])} {prose(-seed, 40)}" for seed in (1, 2)),
+        " \r\n".join(words[:51]),
+        *(f"{mark} {' '.join(words[100:150])} {mark}" for mark in "<>"),
+        *(" ".join(part) for part in (words[200:251], words[200:225], words[225:251])),
+        *("a " * 51, "b " * 52),
+    ]
+    assert_passages_as_brute_force([*enumerate(texts), *ODD_ROWS], 400, 51)
+
+
+@pytest.mark.parametrize("words", [1, 17])
+def test_crowded_buckets_are_divided_without_losing_a_passage(spark, words):
+    chance = random.Random(2)
+    spaced = ["a ", "b ", "a\n", "é  "]
+    units = ["".join(chance.choices(spaced, k=chance.randint(1, 8))) for _ in range(12)]
+    texts = ["".join(chance.choices(units, k=chance.randint(0, 20))) for _ in range(120)]
+    assert_passages_as_brute_force(list(enumerate(texts)), 48, words, max_bucket_segments=1)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "short")]])
 def test_there_may_be_nothing_to_search(spark, rows):
     assert_as_brute_force(rows, 400)
